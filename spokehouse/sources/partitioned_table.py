@@ -1,0 +1,86 @@
+"""A saved table of which single partitions can be replaced."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokehouse.sources.scratch import recovery_folder
+from spokehouse.sources.warehouse import Warehouse
+
+# The values of a partition's columns: whole numbers or nulls.
+Partition = tuple[int | None, ...]
+
+# The table property that names the staged rows while a replacement is under way.
+PENDING_ROWS = "spokehouse.pending_rows"
+
+
+class PartitionedTable:
+    """A table in a file format, partitioned by whole-number columns, with one writer at a time.
+
+    Spark commits a partition by deleting its folder and renaming the new one, and a stop between
+    the two would lose its rows. So the new rows are staged in the shared folder first, and
+    whoever uses the table next completes a replacement that was cut short.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str, partition_by: Sequence[str]):
+        self.warehouse = warehouse
+        self.table = table
+        self.partition_by = list(partition_by)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.warehouse.overwrite(self.table, self._gathered(rows), self.partition_by)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The saved rows. Given partitions, only their folders are listed and read."""
+        self._install_pending_rows()
+        rows = self.warehouse.read(self.table)
+        return rows if partitions is None else rows.where(self.is_in(partitions))
+
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row falls into one of the partitions."""
+        values = [F.expr(f"coalesce(string(`{column}`), 'NULL')") for column in self.partition_by]
+        return F.concat_ws("/", *values).isin(["/".join(map(_literal, p)) for p in partitions])
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions into which rows fall."""
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+
+    def replace(self, rows: DataFrame, including: Collection[Partition] = ()) -> None:
+        """Make `rows` the whole content of the partitions they fall into; they may read the table.
+
+        Partitions in `including` are replaced too, and so emptied if no row falls into them.
+        """
+        spark = self.warehouse.spark
+        with recovery_folder(spark, "pending") as folder:
+            self._gathered(rows).write.parquet(folder)
+            self.warehouse.set_property(self.table, PENDING_ROWS, folder)
+            self._install_pending_rows()
+            if including:
+                filled = self.partitions_of(spark.read.schema(rows.schema).parquet(folder))
+                for partition in set(including) - filled:
+                    self._empty(partition)
+
+    def _install_pending_rows(self) -> None:
+        folder = self.warehouse.get_property(self.table, PENDING_ROWS)
+        if folder is None:
+            return
+        reader = self.warehouse.spark.read.schema(self.warehouse.read(self.table).schema)
+        self.warehouse.overwrite_partitions(self.table, reader.parquet(folder))
+        self.warehouse.set_property(self.table, PENDING_ROWS, None)
+
+    def _empty(self, partition: Partition) -> None:
+        spark, name = self.warehouse.spark, self.warehouse.name(self.table)
+        spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(self.partition_by, partition))
+        nulls = ", ".join("NULL" for _ in self.read().drop(*self.partition_by).columns)
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so files are few; large ones get several tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
+
+def _literal(value: int | None) -> str:
+    return "NULL" if value is None else f"{value:d}"
