@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.money import AMOUNT
@@ -87,19 +87,15 @@ def estimate_hot_keys(rows: DataFrame, column: str, share: float = 0.005) -> Dat
             F.expr(f"approx_top_k_accumulate(`{column}`, {_TRACKED_ITEMS})").alias("sketch"),
         )
     )
-    merged = sketches.selectExpr(
-        "sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"
+    merged = sketches.groupBy(F.lit(column).alias("column_name")).agg(
+        F.sum("rows").alias("total_rows"),
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})").alias("sketch"),
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (key_value, row_estimate)"
     return (
-        merged.where("total_rows > 0")
-        .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
-        .where(F.col("count") >= F.col("total_rows") * share * 0.75)
-        .select(
-            F.lit(column).alias("column_name"),
-            F.col("item").alias("key_value"),
-            "total_rows",
-            F.col("count").alias("row_estimate"),
-        )
+        merged.selectExpr("column_name", "total_rows", leaders)
+        .where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
+        .select("column_name", "key_value", "total_rows", "row_estimate")
     )
 
 
@@ -125,5 +121,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(estimate_hot_keys(rows, column) for column, rows in columns.items())
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")
