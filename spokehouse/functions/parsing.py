@@ -47,14 +47,6 @@ def parse(column: str, kind: Kind) -> Column:
             return F.expr(f"if(trim({text}) = '', NULL, {text})")
 
 
-def parse_strictly(column: str, kind: Kind) -> Column:
-    """Like `parse`, but an unreadable number or flag fails the job. Bad dates still become null."""
-    if kind in (Kind.DATE, Kind.TEXT):
-        return parse(column, kind)
-    message = F.format_string(f"{column} holds '%s', which does not read as {kind.value}", column)
-    return F.coalesce(parse(column, kind), F.when(~is_blank(column), F.raise_error(message)))
-
-
 def is_blank(column: str) -> Column:
     """Whether the text is empty or only spaces; null for a null."""
     return F.expr(f"trim(`{column}`) = ''")

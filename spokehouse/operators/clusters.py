@@ -6,24 +6,36 @@ until there are enough.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Point = Sequence[float]
 
 _MAX_PASSES = 100
 
+# The last digits of a sum of doubles depend on the order of the rows, so moments are rounded to
+# this many significant digits before anything is decided by them.
+_DIGITS = 9
+
+
+class _Cluster(NamedTuple):
+    size: int
+    gained: int
+    mean: Point
+    variance: Point
+
 
 def standardize(rows: DataFrame, **measures: Column) -> DataFrame:
     """Add each measure scaled to mean 0 and variance 1. A constant one becomes 0."""
-    moments = rows.select([F.struct(F.avg(m), F.stddev_pop(m)) for m in measures.values()]).first()
-    return rows.withColumns(
-        {
-            name: (measure - mean) / deviation if deviation else F.lit(0.0)
-            for (name, measure), (mean, deviation) in zip(measures.items(), moments)
-        }
-    )
+    measured = rows.withColumns(measures)
+    scaled = dict.fromkeys(measures, F.lit(0.0))
+    for whole in _measure(measured, list(measures), F.lit(0), F.lit(0)):
+        for name, mean, variance in zip(measures, whole.mean, whole.variance):
+            if variance:
+                scaled[name] = (F.col(name) - mean) / variance**0.5
+    return measured.withColumns(scaled)
 
 
 def cluster_of(
@@ -37,41 +49,51 @@ def cluster_of(
     """
     before = centres = [[0.0] * len(coordinates)]
     for _ in range(_MAX_PASSES):
-        clusters = _measure(rows, coordinates, centres, before)
+        assignments = _nearest(coordinates, centres), _nearest(coordinates, before)
+        clusters = _measure(rows, coordinates, *assignments)
         if not clusters:
             break
-        means = [cluster.mean for cluster in clusters]
         if len(clusters) < k and any(any(cluster.variance) for cluster in clusters):
-            before, centres = None, _split_widest(clusters)
+            before, centres = centres[:1], _split_widest(clusters)
             continue
-        if before is not None and len(before) == len(clusters):
-            moved = sum(cluster.moved for cluster in clusters)
-            if moved <= tolerance * sum(cluster.size for cluster in clusters):
-                return _nearest(coordinates, sorted(before))
-        before, centres = centres, means
+        moved = sum(c.gained for c in clusters) / sum(c.size for c in clusters)
+        if len(before) == len(clusters) and moved <= tolerance:
+            return _nearest(coordinates, sorted(before))
+        before, centres = centres, [cluster.mean for cluster in clusters]
     return _nearest(coordinates, sorted(centres))
 
 
 def _measure(
-    rows: DataFrame, coordinates: Sequence[str], centres: list[Point], before: list[Point] | None
-) -> list[Row]:
-    """Each non-empty cluster's size, mean and variance, and the rows it has gained since `before`."""
-    assigned = rows.withColumns(
-        {"_now": _nearest(coordinates, centres), "_before": _nearest(coordinates, before or centres)}
+    rows: DataFrame, coordinates: Sequence[str], now: Column, before: Column
+) -> list[_Cluster]:
+    """The non-empty clusters of the assignment `now`, with the rows each gained since `before`."""
+    means = [f"avg({column})" for column in coordinates]
+    variances = [f"if(min({c}) = max({c}), 0, var_pop({c}))" for c in coordinates]
+    summaries = (
+        rows.withColumns({"_now": now, "_before": before})
+        .groupBy("_now")
+        .agg(
+            F.expr("count(*)"),
+            F.expr("count_if(_now != _before)"),
+            F.expr(f"array({', '.join(means)})"),
+            F.expr(f"array({', '.join(variances)})"),
+        )
     )
-    clusters = assigned.groupBy("_now").agg(
-        F.expr("count(*) AS size"),
-        F.expr("count_if(_now != _before) AS moved"),
-        F.expr(f"array({', '.join(f'avg({c})' for c in coordinates)}) AS mean"),
-        F.expr(f"array({', '.join(f'var_pop({c})' for c in coordinates)}) AS variance"),
-    )
-    return sorted(clusters.collect())
+    return [
+        _Cluster(size, gained, _rounded(mean), _rounded(variance))
+        for _, size, gained, mean, variance in sorted(summaries.collect())
+    ]
+
+
+def _rounded(moments: Point) -> Point:
+    return [float(f"{moment:.{_DIGITS}g}") for moment in moments]
 
 
-def _split_widest(clusters: list[Row]) -> list[Point]:
+def _split_widest(clusters: list[_Cluster]) -> list[Point]:
     """The clusters' means, with the most scattered cluster cut in two across its widest axis."""
     *others, widest = sorted(clusters, key=lambda cluster: cluster.size * sum(cluster.variance))
-    axis = widest.variance.index(max(widest.variance))
+    # Standardised axes are equally wide but for rounding; of such axes the first is taken.
+    axis = next(n for n, width in enumerate(widest.variance) if width > 0.999 * max(widest.variance))
     halves = [list(widest.mean), list(widest.mean)]
     for half, side in zip(halves, (-1, 1)):
         half[axis] += side * 0.01 * widest.variance[axis] ** 0.5

@@ -1,12 +1,14 @@
 """Checking and typing the columns of source tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokehouse.datasets import Dataset
-from spokehouse.errors import MissingColumnsError
-from spokehouse.functions.parsing import parse, parse_strictly
+from spokehouse.datasets import Dataset, Kind
+from spokehouse.errors import MissingColumnsError, UnreadableValuesError
+from spokehouse.functions.parsing import is_unreadable, parse
+from spokehouse.operators.rows import union_all
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], source: str) -> None:
@@ -16,13 +18,40 @@ def require_columns(rows: DataFrame, required: Sequence[str], source: str) -> No
         raise MissingColumnsError(source, sorted(absent, key=required.index))
 
 
-def type_columns(
-    raw: DataFrame, dataset: Dataset, keep: Sequence[str] = (), strict: bool = False
-) -> DataFrame:
-    """A dataset's columns, typed, followed by the columns in `keep` as they are.
-
-    Unreadable values become null. With `strict`, an unreadable number or flag fails the job.
-    """
-    read = parse_strictly if strict else parse
-    typed = [read(column, kind).alias(column) for column, kind in dataset.kinds.items()]
+def type_columns(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+    """A dataset's columns, typed, then those in `keep` as they are. Unreadable text is null."""
+    typed = [parse(column, kind).alias(column) for column, kind in dataset.kinds.items()]
     return raw.select(*typed, *keep)
+
+
+def list_unreadable(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """One row for each source value that holds something, yet does not read as its type."""
+    return union_all(_unreadable_in(rows, dataset) for dataset, rows in raw.items())
+
+
+def require_readable(rejects: DataFrame) -> None:
+    """Raise `UnreadableValuesError` if a number or flag was rejected. Bad dates are tolerated."""
+    fatal = rejects.where(F.col("expected_type") != Kind.DATE.value)
+    if counts := sorted(fatal.groupBy("dataset", "column_name").count().collect()):
+        listed = ", ".join(f"{count} in {dataset}.{column}" for dataset, column, count in counts)
+        raise UnreadableValuesError(f"Unreadable values: {listed}")
+
+
+def _unreadable_in(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    rejects = [
+        F.when(
+            is_unreadable(column, kind),
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(kind.value).alias("expected_type"),
+                F.col(column).alias("raw_value"),
+            ),
+        )
+        for column, kind in dataset.kinds.items()
+        if kind is not Kind.TEXT
+    ]
+    return (
+        raw.select(F.col(dataset.key).alias("record_key"), F.inline(F.array(*rejects)))
+        .where("raw_value IS NOT NULL")
+        .select(F.lit(dataset.name).alias("dataset"), "*")
+    )

@@ -12,7 +12,7 @@ from spokehouse.errors import KeyCheckError
 from spokehouse.operators.joins import flag_key_in
 from spokehouse.operators.keys import key_counts
 from spokehouse.operators.rows import report_rows, union_all
-from spokehouse.operators.schema import type_columns
+from spokehouse.operators.schema import list_unreadable, require_readable, type_columns
 from spokehouse.plans.layers import keep_most_complete
 from spokehouse.registry import job
 from spokehouse.sources.exports import read_dataset, read_datasets
@@ -39,16 +39,22 @@ _KEY_CHECK_COLUMNS = (
 )
 
 
-def to_store(raw: DataFrame, dataset: Dataset, strict: bool = False) -> DataFrame:
+def to_store(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows of a dataset's store table. Only products lose rows: their less complete records."""
-    typed = type_columns(raw, dataset, strict=strict)
+    typed = type_columns(raw, dataset)
     return keep_most_complete(typed) if dataset is PRODUCTS else typed
 
 
 def write_store_tables(
     raw: Mapping[Dataset, DataFrame], warehouse: Warehouse, strict: bool = False
 ) -> None:
-    warehouse.overwrite_all({d.store_table: to_store(raw[d], d, strict) for d in DATASETS})
+    """Replace the three store tables.
+
+    With `strict`, an unreadable number or flag raises `UnreadableValuesError` before any write.
+    """
+    if strict:
+        require_readable(list_unreadable(raw))
+    warehouse.overwrite_all({d.store_table: to_store(raw[d], d) for d in DATASETS})
 
 
 def read_store_tables(warehouse: Warehouse) -> dict[Dataset, DataFrame]:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import DATASETS, Dataset, Kind
-from spokehouse.errors import UnreadableValuesError
-from spokehouse.functions.parsing import is_blank, is_unreadable, parse
+from spokehouse.datasets import DATASETS, Dataset
+from spokehouse.functions.parsing import is_blank, parse
 from spokehouse.operators.rows import report_rows, union_all
+from spokehouse.operators.schema import list_unreadable, require_readable
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_dataset
+from spokehouse.sources.exports import read_dataset, read_datasets
 from spokehouse.sources.warehouse import Warehouse
 
 COLUMN_METRICS = "quality_column_metrics"
@@ -55,34 +55,6 @@ def measure_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def list_unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row for each value that holds something, yet does not read as its type."""
-    rejects = [
-        F.when(
-            is_unreadable(column, kind),
-            F.expr(
-                f"struct('{column}' AS column_name, '{kind.value}' AS expected_type,"
-                f" {column} AS raw_value)"
-            ),
-        )
-        for column, kind in dataset.kinds.items()
-        if kind is not Kind.TEXT
-    ]
-    return (
-        raw.select(F.col(dataset.key).alias("record_key"), F.inline(F.array(*rejects)))
-        .where("raw_value IS NOT NULL")
-        .select(F.lit(dataset.name).alias("dataset"), "*")
-    )
-
-
-def require_readable(rejects: DataFrame) -> None:
-    """Raise `UnreadableValuesError` if a number or flag was rejected. Bad dates are tolerated."""
-    fatal = rejects.where(F.col("expected_type") != Kind.DATE.value)
-    if counts := sorted(fatal.groupBy("dataset", "column_name").count().collect()):
-        listed = ", ".join(f"{count} in {dataset}.{column}" for dataset, column, count in counts)
-        raise UnreadableValuesError(f"Unreadable values: {listed}")
-
-
 @job
 def column_quality_metrics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -103,8 +75,7 @@ def unreadable_values(
     With `strict`, fail after saving them if a number or flag is among them.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    rejects = union_all(list_unreadable(read_dataset(spark, data_dir, d), d) for d in DATASETS)
-    saved = warehouse.save(REJECTED_VALUES, rejects)
+    saved = warehouse.save(REJECTED_VALUES, list_unreadable(read_datasets(spark, data_dir)))
     if strict:
         require_readable(saved)
     return saved

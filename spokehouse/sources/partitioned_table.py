@@ -60,7 +60,7 @@ class PartitionedTable:
             if including:
                 filled = self.partitions_of(spark.read.schema(rows.schema).parquet(folder))
                 for partition in set(including) - filled:
-                    self._empty(partition)
+                    self.warehouse.drop_partition(self.table, dict(zip(self.partition_by, partition)))
 
     def _install_pending_rows(self) -> None:
         folder = self.warehouse.get_property(self.table, PENDING_ROWS)
@@ -70,13 +70,6 @@ class PartitionedTable:
         self.warehouse.overwrite_partitions(self.table, reader.parquet(folder))
         self.warehouse.set_property(self.table, PENDING_ROWS, None)
 
-    def _empty(self, partition: Partition) -> None:
-        spark, name = self.warehouse.spark, self.warehouse.name(self.table)
-        spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(self.partition_by, partition))
-        nulls = ", ".join("NULL" for _ in self.read().drop(*self.partition_by).columns)
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
-
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so files are few; large ones get several tasks."""
         return rows.hint("rebalance", *self.partition_by)

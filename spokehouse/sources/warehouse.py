@@ -1,5 +1,6 @@
 """The schema of a Spark catalog into which tables are saved."""
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -42,8 +43,8 @@ class Warehouse:
         warehouse = cls(spark, schema, catalog, location, table_format)
         if schema:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {warehouse._namespace}")
-        forgetful = not catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if location is None and forgetful:
+        in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if location is None and in_memory and catalog in (None, "spark_catalog"):
             # The next session will not know managed tables, and refuse to reuse their folders.
             folder = spark.catalog.getDatabase(warehouse._namespace).locationUri
             return replace(warehouse, location=folder)
@@ -117,6 +118,19 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET {dynamic}")
         self._insert(table, rows, overwrite=True)
 
+    def drop_partition(self, table: str, partition: Mapping[str, int | None]) -> None:
+        """Take a partition, which must exist, out of a table.
+
+        Its folder is overwritten first: files left there would be rows again once the partition
+        is written to or recovered.
+        """
+        values = (f"{column} = {'NULL' if n is None else n}" for column, n in partition.items())
+        spec = f"PARTITION ({', '.join(values)})"
+        (details,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} {spec} AS JSON").first()
+        no_rows = self.read(table).drop(*partition).limit(0)
+        no_rows.write.save(json.loads(details)["location"], self.table_format, mode="overwrite")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {spec}")
+
     def append(self, table: str, rows: DataFrame) -> None:
         self._insert(table, rows, overwrite=False)
 

@@ -94,6 +94,20 @@ def test_a_missing_column_stops_a_load_before_any_write(spark, warehouse, tmp_pa
     assert not any(warehouse.exists(table) for table in TABLES)
 
 
+def test_a_strict_load_stops_before_the_store_on_a_bad_number_only(warehouse, tmp_path):
+    tables = sound_tables()
+    tables[HEADERS.name][0] |= {"ShipDate": "soon", "Freight": " ", "CustomerID": None}
+    tolerated = write_csv_folder(tmp_path / "tolerated", tables)
+    assert run_refresh(tolerated, warehouse, stop_after="store", strict=True).failure is None
+    stored = files_of(warehouse, STAGES["store"])
+
+    tables[LINES.name][0]["OrderQty"] = "2 pcs"
+    result = run_refresh(write_csv_folder(tmp_path / "refused", tables), warehouse, strict=True)
+    assert isinstance(result.failure, UnreadableValuesError)
+    assert "1 in sales_order_detail.OrderQty" in str(result.failure)
+    assert files_of(warehouse, STAGES["store"]) == stored
+
+
 def test_store_tables_marked_as_failed_cannot_be_published(spark, warehouse, tmp_path):
     store_and_check_keys(spark, write_tables(tmp_path, **with_orphan()), warehouse)
     assert warehouse.get_property(LINES.store_table, KEY_CHECKS) == "failed"

@@ -80,8 +80,8 @@ def test_a_balanced_join_splits_a_hot_key_where_a_plain_one_does_not(spark, conf
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS k", "xxhash64(id) AS v")
     totals = spark.range(30_000).groupBy(F.col("id").alias("k")).count()
-    assert "skew=true" in final_plan(balanced_join(rows, totals, ["k"], how).groupBy("k").max("v"))
-    assert "skew=true" not in final_plan(rows.join(totals, "k", how).groupBy("k").max("v"))
+    assert "skew=true" in final_plan(balanced_join(rows, totals, ["k"], how).groupBy("k").max())
+    assert "skew=true" not in final_plan(rows.join(totals, "k", how).groupBy("k").max())
 
 
 def test_an_as_of_join_finds_the_latest_version_on_or_before_the_day(spark, draw):
