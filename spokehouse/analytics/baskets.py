@@ -1,4 +1,4 @@
-"""Which products are ordered together. An order counts as its set of products, whatever its size."""
+"""Which products are ordered together. An order of any size counts as its set of products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from spokehouse.operators.itemsets import frequent_sets
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
 
-def find_partners(lines: DataFrame, n: int = 5, min_orders: int = 3) -> DataFrame:
+def find_partners(lines: DataFrame, n: int, min_orders: int) -> DataFrame:
     """For each product, the `n` others that share the most orders with it, `min_orders` at least.
 
     `confidence` is the share of the product's orders that hold the partner, and `lift` is how many
@@ -39,7 +39,7 @@ def find_partners(lines: DataFrame, n: int = 5, min_orders: int = 3) -> DataFram
     )
 
 
-def find_bundles(lines: DataFrame, min_orders: int = 10, max_size: int = 4) -> DataFrame:
+def find_bundles(lines: DataFrame, min_orders: int, max_size: int) -> DataFrame:
     """All sets of 2 to `max_size` products that at least `min_orders` orders hold in full."""
     return frequent_sets(_basket_entries(lines), min_orders, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
@@ -49,15 +49,19 @@ def find_bundles(lines: DataFrame, min_orders: int = 10, max_size: int = 4) -> D
 
 
 @job
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each product the five others that are most often on the same order."""
-    return find_partners(Layers(spark, data_dir).lines)
+def products_bought_together(
+    spark: SparkSession, source: Source, n: int = 5, min_orders: int = 3
+) -> DataFrame:
+    """Find for each product the `n` others that are most often on the same order."""
+    return find_partners(Layers(spark, source).lines, n, min_orders)
 
 
 @job
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every bundle of two to four products that ten or more orders hold."""
-    return find_bundles(Layers(spark, data_dir).lines)
+def frequent_product_sets(
+    spark: SparkSession, source: Source, min_orders: int = 10, max_size: int = 4
+) -> DataFrame:
+    """Find every bundle of two to `max_size` products that is ordered again and again."""
+    return find_bundles(Layers(spark, source).lines, min_orders, max_size)
 
 
 def _basket_entries(lines: DataFrame) -> DataFrame:

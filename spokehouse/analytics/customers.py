@@ -8,7 +8,7 @@ from spokehouse.functions.money import total_or_zero
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.quantiles import exact_percentiles
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -86,7 +86,8 @@ def group_by_account(headers: DataFrame) -> DataFrame:
     """
     uses = headers.dropna(subset=["CustomerID"]).select("CustomerID", "AccountNumber").distinct()
     holders = headers.groupBy("AccountNumber").agg(F.min("CustomerID").alias("holder"))
-    links = materialize(balanced_join(uses, holders, ["AccountNumber"], "left").drop("AccountNumber"))
+    with_holder = balanced_join(uses, holders, ["AccountNumber"], "left")
+    links = materialize(with_holder.select("CustomerID", "holder"))
 
     components = connected_components(links.toDF("a", "b")).toDF("CustomerID", "component")
     members = materialize(
@@ -104,18 +105,18 @@ def group_by_account(headers: DataFrame) -> DataFrame:
 
 
 @job
-def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every customer from 1 to 5 on recency, number of orders and revenue."""
-    return score_customers(summarize_customers(Layers(spark, data_dir).orders))
+    return score_customers(summarize_customers(Layers(spark, source).orders))
 
 
 @job
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow the customers won in each month, and count how many order again in later months."""
-    return follow_cohorts(Layers(spark, data_dir).headers)
+    return follow_cohorts(Layers(spark, source).headers)
 
 
 @job
-def customer_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the customers who share billing accounts, directly or through other customers."""
-    return group_by_account(Layers(spark, data_dir).headers)
+    return group_by_account(Layers(spark, source).headers)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import share_of, total
 from spokehouse.operators.ordered import OrderedGroups
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 
 
@@ -33,7 +33,7 @@ def classify_by_revenue(orders: DataFrame, a_percent: int = 80, b_percent: int =
 
 
 def find_peak_demand(orders: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
-    """Each known product's busiest run of `days` days, the earliest on a tie. Returns are left out."""
+    """Each known product's busiest run of `days` days, the earliest on a tie, without returns."""
     daily = (
         orders.where("OrderDate IS NOT NULL AND OrderQty > 0")
         .groupBy("ProductID", "OrderDate")
@@ -57,13 +57,13 @@ def find_peak_demand(orders: DataFrame, products: DataFrame, days: int = 28) ->
 
 
 @job
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class products as A (the first 80% of revenue), B (up to 95%) or C."""
-    return classify_by_revenue(Layers(spark, data_dir).orders)
+    return classify_by_revenue(Layers(spark, source).orders)
 
 
 @job
-def peak_demand_vs_reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_demand_vs_reorder_point(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the demand of each product's busiest 28 days with its reorder point."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return find_peak_demand(layers.orders, layers.products)

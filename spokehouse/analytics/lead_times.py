@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import business_days, is_weekday, lead_time
 from spokehouse.operators.quantiles import value_at_percent
-from spokehouse.plans.layers import Layers, with_product
+from spokehouse.plans.layers import Layers, Source, with_product
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_export
 
 # A day-by-day holiday calendar of up to this many rows, some 270 years, is broadcast.
 _MAX_BROADCAST_DAYS = 100_000
@@ -49,15 +48,15 @@ def count_working_days(headers: DataFrame, holidays: DataFrame) -> DataFrame:
     if last - first <= _MAX_BROADCAST_DAYS:
         calendar = F.broadcast(calendar)
 
-    def listed_day(date: str) -> Column:
-        return F.least(F.unix_date(date), F.lit(last + 1))
+    def is_listed_under(date: str, day: str) -> Column:
+        return F.least(F.unix_date(date), F.lit(last + 1)) == F.col(day)
 
     days = F.col("LeadTimeInBusinessDays")
     skipped = F.zeroifnull("before_ship") - F.zeroifnull("before_order")
     return (
         headers.select("SalesOrderID", "OrderDate", "ShipDate")
-        .join(calendar.toDF("start", "before_order"), listed_day("OrderDate") == F.col("start"), "left")
-        .join(calendar.toDF("end", "before_ship"), listed_day("ShipDate") == F.col("end"), "left")
+        .join(calendar.toDF("start", "before_order"), is_listed_under("OrderDate", "start"), "left")
+        .join(calendar.toDF("end", "before_ship"), is_listed_under("ShipDate", "end"), "left")
         .withColumn("LeadTimeInBusinessDays", lead_time())
         .withColumn("holidays_skipped", F.when(days > 0, skipped).otherwise(days))
         .withColumn("working_days", days - F.col("holidays_skipped"))
@@ -96,28 +95,28 @@ def find_percentiles(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 @job
-def lead_time_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_definitions(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each category's average lead time depends on the way that days are counted."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return compare_definitions(layers.orders, layers.products)
 
 
 @job
-def lead_time_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_with_holidays(spark: SparkSession, source: Source) -> DataFrame:
     """Give each order's lead time without weekends and without warehouse holidays."""
-    holidays = read_export(spark, data_dir, "holidays")
-    return count_working_days(Layers(spark, data_dir).headers, holidays)
+    layers = Layers(spark, source)
+    return count_working_days(layers.headers, layers.table("holidays"))
 
 
 @job
-def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give lead-time percentiles per category and channel, which placeholder dates hardly move."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return find_percentiles(layers.orders, layers.products)
 
 
 def _holidays_before_each_day(days_off: DataFrame) -> DataFrame:
-    """For each `day` after the first holiday, through the day after the last: earlier `holidays`."""
+    """The number of earlier `holidays` for each `day` after the first, up to one past the last."""
     listed = days_off.select(F.array_sort(F.collect_set("day")).alias("days"))
     steps = listed.selectExpr("posexplode(days) AS (position, day)", "days")
     return steps.selectExpr(

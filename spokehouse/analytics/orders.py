@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.money import AMOUNT, TOTAL, extended_price, prorate, total_or_zero
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ordered import OrderedGroups
-from spokehouse.plans.layers import Layers, order_year, with_product
+from spokehouse.plans.layers import Layers, Source, order_year, with_product
 from spokehouse.registry import job
 
 _PRODUCT_DETAILS = ["ProductDesc", "Color", "ProductCategoryName", "ProductSubCategoryName"]
@@ -100,7 +100,8 @@ def allocate_freight(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
     through = prorate("order_freight", "so_far", "whole")
     before = prorate("order_freight", "so_far - weight", "whole")
-    return weighed.select(*parts.columns, (through - before).cast(AMOUNT).alias("allocated_freight"))
+    allocated = (through - before).cast(AMOUNT).alias("allocated_freight")
+    return weighed.select(*parts.columns, allocated)
 
 
 def count_backlog(headers: DataFrame) -> DataFrame:
@@ -141,27 +142,27 @@ def count_backlog(headers: DataFrame) -> DataFrame:
 
 
 @job
-def orders_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_product(spark: SparkSession, source: Source) -> DataFrame:
     """Add product details to every published line, keeping lines whose product is unknown."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return describe_lines(layers.orders, layers.products)
 
 
 @job
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total each order, charging the freight that all of its lines repeat only once."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return sum_orders(layers.headers, layers.lines)
 
 
 @job
-def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Share each order's freight among its products by revenue, losing nothing to rounding."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return allocate_freight(layers.headers, layers.lines)
 
 
 @job
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Count the orders placed, closed and still waiting on every calendar day."""
-    return count_backlog(Layers(spark, data_dir).headers)
+    return count_backlog(Layers(spark, source).headers)

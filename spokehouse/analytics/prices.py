@@ -7,7 +7,7 @@ from spokehouse.datasets import PRODUCTS
 from spokehouse.operators.changes import VERSION, latest_changes, with_null_version
 from spokehouse.operators.joins import as_of_join, balanced_join
 from spokehouse.operators.quantiles import exact_percentiles
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -22,8 +22,8 @@ def add_list_prices(orders: DataFrame, products: DataFrame, changes: DataFrame)
     columns = ["ProductID", "ListPrice", *VERSION]
     states = with_null_version(products).select(*columns).unionByName(changes.select(*columns))
     next_midnight = F.expr("date(changed_at - INTERVAL 1 MICROSECOND) + 1")
-    daily = latest_changes(states.withColumn("first_day", next_midnight), ["ProductID", "first_day"])
-    prices = daily.selectExpr(
+    dated = states.withColumn("first_day", next_midnight)
+    prices = latest_changes(dated, ["ProductID", "first_day"]).selectExpr(
         "ProductID", "first_day", "update_id AS price_update_id", "ListPrice AS list_price"
     )
     return as_of_join(orders, prices, "ProductID", "OrderDate", "first_day").selectExpr(
@@ -56,13 +56,13 @@ def find_price_outliers(orders: DataFrame, factor: int = 3, min_peers: int = 5)
 
 
 @job
-def list_price_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_price_at_order_date(spark: SparkSession, source: Source) -> DataFrame:
     """Give each order line the list price of its day, and the markdown granted against it."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return add_list_prices(layers.orders, layers.stored_products, layers.changes(PRODUCTS))
 
 
 @job
-def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Flag lines priced far from the median of their product in their sales channel."""
-    return find_price_outliers(Layers(spark, data_dir).orders)
+    return find_price_outliers(Layers(spark, source).orders)

@@ -1,19 +1,41 @@
 """Revenue reports. Nulls form groups of their own, and names are compared exactly."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_number
 from spokehouse.functions.money import TOTAL, share_of, total, total_or_zero
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.plans.layers import Layers, order_year, with_product
+from spokehouse.plans.analysis import sum_color_revenue
+from spokehouse.plans.layers import Layers, Source, order_year, with_product
 from spokehouse.registry import job
 
-_CUBE_DIMENSIONS = ["OrderYear", "ProductCategoryName", "Color"]
+# The dimensions of the cube, with what each adds to `rolled_up` when it is summed over.
+_CUBE_DIMENSIONS = {"OrderYear": 4, "ProductCategoryName": 2, "Color": 1}
 
 
-def rank_products(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def rank_colors(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each year's colours, in the order that decides its top colour, with share and lead."""
+    revenue = F.col("Revenue")
+    best_first = [revenue.isNull(), -revenue, "Color"]
+    ranked = (
+        OrderedGroups.of(sum_color_revenue(orders, products), ["OrderYear"], best_first)
+        .with_running_sums(year=F.zeroifnull(revenue), colors=F.lit(1))
+        .with_next("next", "Revenue")
+    )
+    return ranked.rows().select(
+        "OrderYear",
+        F.col("colors_so_far").cast("int").alias("revenue_rank"),
+        "Color",
+        "line_count",
+        "Revenue",
+        share_of(revenue, F.col("year_total")).alias("revenue_share"),
+        (revenue - F.col("next.Revenue")).cast(TOTAL).alias("lead_over_next"),
+    )
+
+
+def rank_products(orders: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """The `n` products with the highest revenue in each year and category."""
     sales = (
         orders.dropna(subset=["ProductID"])
@@ -32,20 +54,37 @@ def build_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Totals for every subset of year, category and colour.
 
     `rolled_up` adds 4 if the row sums over years, 2 over categories and 1 over colours.
+
+    A distinct count inside the cube would shuffle every line eight times. Instead each order is
+    marked once in every group that it belongs to, and the marks are added up like revenue, so the
+    cube is taken over totals.
     """
     lines = with_product(orders, products, ["ProductCategoryName", "Color"])
-    return (
+    order_parts = (
         lines.select("*", order_year())
-        .cube(*_CUBE_DIMENSIONS)
+        .groupBy("SalesOrderID", *_CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.count("*").alias("line_count"),
-            F.count_distinct("SalesOrderID").alias("order_count"),
             F.sum("OrderQty").alias("units"),
-            total("TotalLineExtendedPrice").alias("Revenue"),
+            F.sum("TotalLineExtendedPrice").alias("Revenue"),
         )
-        .select("rolled_up", *_CUBE_DIMENSIONS, "line_count", "order_count", "units", "Revenue")
     )
+    marks = {f"orders_{level}": mark for level, mark in sorted(_order_marks().items())}
+    cells = (
+        order_parts.withColumns(marks)
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*[F.sum(name).alias(name) for name in ("line_count", "units", "Revenue", *marks)])
+    )
+    cube = cells.cube(*_CUBE_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("line_count").alias("line_count"),
+        F.array(*map(F.sum, marks)).alias("orders_by_level"),
+        F.sum("units").alias("units"),
+        total("Revenue").alias("Revenue"),
+    )
+    order_count = F.get("orders_by_level", "rolled_up").alias("order_count")
+    measures = ["line_count", order_count, "units", "Revenue"]
+    return cube.select("rolled_up", *_CUBE_DIMENSIONS, *measures)
 
 
 def build_monthly_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,7 +125,7 @@ def sum_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.expr(f"sum(OrderQty) {priced}").alias("units"),
     )
 
-    def costed(measure: str):
+    def costed(measure: str) -> Column:
         return F.expr(f"coalesce(sum({measure}) FILTER (WHERE StandardCost IS NOT NULL), 0)")
 
     return (
@@ -127,34 +166,58 @@ def rank_salespeople(orders: DataFrame) -> DataFrame:
 
 
 @job
-def top_products_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten products with the highest revenue in each category and year."""
-    layers = Layers(spark, data_dir)
-    return rank_products(layers.orders, layers.products)
+def color_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank all colours of each year by revenue, to show how safe the top colour's lead is."""
+    layers = Layers(spark, source)
+    return rank_colors(layers.orders, layers.products)
+
+
+@job
+def top_products_by_category_year(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
+    """Rank the `n` products with the highest revenue in each category and year."""
+    layers = Layers(spark, source)
+    return rank_products(layers.orders, layers.products, n)
 
 
 @job
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Report lines, orders, units and revenue by year, category and colour, with all subtotals."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return build_cube(layers.orders, layers.products)
 
 
 @job
-def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Track each category's monthly revenue, its year to date and its growth over a year."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return build_monthly_trend(layers.orders, layers.products)
 
 
 @job
-def gross_margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_margin_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
     """Set revenue against discounts and standard cost for each year and subcategory."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return sum_margins(layers.orders, layers.products)
 
 
 @job
-def salesperson_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def salesperson_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the salespeople of each year by revenue. Equal revenues share a rank."""
-    return rank_salespeople(Layers(spark, data_dir).orders)
+    return rank_salespeople(Layers(spark, source).orders)
+
+
+def _order_marks() -> dict[int, Column]:
+    """For each level of the cube, 1 on an order's first row in each group and 0 on its others.
+
+    Every subset of three dimensions begins one of their rotations, so three sorts serve all eight
+    levels. An order has at most one row per cell of the cube, however many lines it has.
+    """
+    names = list(_CUBE_DIMENSIONS)
+    marks = {}
+    for rotation in (names[n:] + names[:n] for n in range(len(names))):
+        in_order = Window.partitionBy("SalesOrderID").orderBy(*rotation)
+        for kept in range(len(names) + 1):
+            level = sum(_CUBE_DIMENSIONS[name] for name in rotation[kept:])
+            group = F.struct("SalesOrderID", *rotation[:kept])
+            marks[level] = (~F.lag(group).over(in_order).eqNullSafe(group)).cast("int")
+    return marks

@@ -6,20 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.money import AMOUNT
-from spokehouse.operators.quantiles import exact_percentiles
 from spokehouse.operators.rows import union_all
-from spokehouse.plans.layers import Layers, order_year, with_product
+from spokehouse.plans.layers import Layers, Source, order_year, with_product
 from spokehouse.registry import job
-from spokehouse.sources.scratch import materialize
 
 # A Theta sketch of 2^14 entries is exact up to that many values, then has a 0.8% standard error.
 _THETA_LOG_ENTRIES = 14
 
-# Quantile ranks are off by at most one in this many rows.
-_QUANTILE_ACCURACY = 2_000
-
-# From here on an amount has more than 15 digits, and does not survive being held as a double.
-_DOUBLE_AMOUNT_LIMIT = 1e11
+# With this size, the rank error of a KLL sketch is below 0.04% in 99 of 100 cases.
+_KLL_SIZE = 8_192
 
 # With this many counters, a frequent-items estimate is off by less than 0.1% of all rows.
 _TRACKED_ITEMS = 4_096
@@ -53,24 +48,25 @@ def estimate_line_values(
 ) -> DataFrame:
     """Percentiles of the line revenue in each category. Each is a value that occurs there.
 
-    The sketch holds doubles. If an estimate is too large for a double to hold exactly, the
-    percentiles are computed exactly instead.
+    Amounts are sketched as whole steps of 0.0001, so none is rounded.
     """
     category, value = "ProductCategoryName", "TotalLineExtendedPrice"
     lines = with_product(orders.dropna(subset=[value]), products, [category])
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col(value).cast("double"), shares, _QUANTILE_ACCURACY)
-    found = materialize(
-        lines.groupBy(category).agg(F.count("*").alias("row_count"), estimates.alias("values"))
+    steps = lines.select(category, (F.col(value) * 10_000).cast("bigint").alias("steps"))
+    sketches = steps.groupBy(category, _merge_group()).agg(
+        F.count("*").alias("lines"), F.kll_sketch_agg_bigint("steps", _KLL_SIZE).alias("sketch")
+    )
+    merged = sketches.groupBy(category).agg(
+        F.sum("lines").alias("line_count"),
+        F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
     )
-    if not found.where(F.exists("values", lambda v: F.abs(v) >= _DOUBLE_AMOUNT_LIMIT)).isEmpty():
-        exact = exact_percentiles(lines, [category], value, percents)
-        found = exact.withColumn("values", F.array(*[f"p{percent}" for percent in percents]))
-    return found.select(category, "row_count", F.posexplode("values")).select(
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    return merged.select(category, "line_count", estimates.alias("position", "steps")).select(
         category,
-        F.get(F.lit(list(percents)), "pos").alias("percentile"),
-        F.col("row_count").alias("line_count"),
-        F.col("col").cast(AMOUNT).alias("line_value"),
+        F.get(F.lit(list(percents)), "position").alias("percentile"),
+        "line_count",
+        F.expr("steps * 0.0001").cast(AMOUNT).alias("line_value"),
     )
 
 
@@ -91,32 +87,32 @@ def estimate_hot_keys(rows: DataFrame, column: str, share: float = 0.005) -> Dat
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})").alias("sketch"),
     )
-    leaders = f"inline(approx_top_k_estimate(sketch, {int(2 / share)})) AS (key_value, row_estimate)"
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})"))
     return (
-        merged.selectExpr("column_name", "total_rows", leaders)
+        merged.select("column_name", "total_rows", leaders.alias("key_value", "row_estimate"))
         .where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
         .select("column_name", "key_value", "total_rows", "row_estimate")
     )
 
 
 @job
-def approx_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customers_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct customers of each category, per year and over all years."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return estimate_customers(layers.orders, layers.products)
 
 
 @job
-def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_line_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate five percentiles of the line revenue in each category."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return estimate_line_values(layers.orders, layers.products)
 
 
 @job
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products on 0.5% or more of the lines, and the customers on as many of the orders."""
-    layers = Layers(spark, data_dir)
+def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the products on at least 0.5% of the lines, and the customers on 0.5% of the orders."""
+    layers = Layers(spark, source)
     columns = {"ProductID": layers.lines, "CustomerID": layers.headers}
     return union_all(estimate_hot_keys(rows, column) for column, rows in columns.items())
 

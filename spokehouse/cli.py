@@ -6,11 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
-from spokehouse.errors import DataCheckError
-from spokehouse.plans.analysis import read_analysis
+from spokehouse.errors import DataCheckError, KeyCheckError
+from spokehouse.plans.analysis import read_analysis, write_analysis_tables
+from spokehouse.plans.guarded import offer_load
+from spokehouse.plans.layers import Layers
+from spokehouse.plans.quarantine import load_with_quarantine
+from spokehouse.plans.raw import land_csv_folder, read_csv_datasets
 from spokehouse.plans.refresh import STAGES, run_refresh
+from spokehouse.plans.store import describe_failures
 from spokehouse.registry import Job, all_jobs
 from spokehouse.session import start_session
 from spokehouse.sources.warehouse import Warehouse
@@ -32,32 +35,59 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
+    """List the jobs."""
     for name, function in all_jobs().items():
         print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    warehouse = _open_warehouse(start_session("spokehouse refresh", dict(args.conf)), args)
-    result = run_refresh(args.source, warehouse, args.load_id, args.stop_after, args.strict)
+    """Load CSV files into all ten tables. Broken keys stop the load before it publishes."""
+    warehouse = _open_warehouse(args)
+    result = run_refresh(args.folder, warehouse, args.load_id, args.stop_after, args.strict)
     result.report().show(truncate=False)
     if result.failure:
         raise result.failure
-    for table in STAGES["analysis"]:
-        if table in result.written:
-            read_analysis(warehouse, table).show(args.show, truncate=False)
+    if args.stop_after in (None, "analysis"):
+        _show_analyses(warehouse, args)
+
+
+def _offer(args: argparse.Namespace) -> None:
+    """Load CSV files aside, and replace the served tables only if all keys are sound."""
+    warehouse = _open_warehouse(args)
+    checks = offer_load(read_csv_datasets(warehouse.spark, args.folder), warehouse)
+    if failures := describe_failures(checks):
+        raise KeyCheckError(failures)
+    write_analysis_tables(warehouse)
+    _show_analyses(warehouse, args)
+
+
+def _salvage(args: argparse.Namespace) -> None:
+    """Load CSV files, set the rows with broken keys aside, and publish the others."""
+    warehouse = _open_warehouse(args)
+    land_csv_folder(args.folder, warehouse)
+    outcomes = load_with_quarantine(Layers(warehouse.spark, warehouse).all_raw(), warehouse)
+    outcomes.orderBy("dataset", "outcome").show(truncate=False)
+    _show_analyses(warehouse, args)
 
 
 def _run_job(args: argparse.Namespace) -> None:
+    """Run one job, on Parquet exports or on the tables that a load has saved."""
     function = all_jobs()[args.job]
+    accepted = inspect.signature(function).parameters
     parameters = {name: _read_parameter(function, name, text) for name, text in args.set}
-    wants_warehouse = args.schema or args.location
-    if wants_warehouse and "warehouse" not in inspect.signature(function).parameters:
+    names_warehouse = bool(args.schema or args.location)
+    if not args.data and "source" not in accepted:
+        raise SystemExit(f"{args.job} needs a folder of exports")
+    if not args.data and not names_warehouse:
+        raise SystemExit(f"{args.job} needs a folder of exports, or the --schema of a load")
+    if args.data and names_warehouse and "warehouse" not in accepted:
         raise SystemExit(f"{args.job} keeps no tables; use --output to save its result")
 
     spark = start_session(f"spokehouse {args.job}", dict(args.conf))
-    if wants_warehouse:
-        parameters["warehouse"] = _open_warehouse(spark, args)
-    result = function(spark, args.data, **parameters)
+    warehouse = _open_warehouse(args) if names_warehouse else None
+    if "warehouse" in accepted:
+        parameters["warehouse"] = warehouse
+    result = function(spark, args.data or warehouse, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -77,10 +107,16 @@ def _read_parameter(function: Job, name: str, text: str) -> object:
         raise SystemExit(f"{name} must be a {kind.__name__}, not {text!r}") from None
 
 
-def _open_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _open_warehouse(args: argparse.Namespace) -> Warehouse:
+    spark = start_session("spokehouse", dict(args.conf))
     return Warehouse.open(spark, args.schema, args.catalog, args.location, args.format)
 
 
+def _show_analyses(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    for table in STAGES["analysis"]:
+        read_analysis(warehouse, table).show(args.show, truncate=False)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -91,28 +127,35 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--schema", help="schema for the saved tables; created if absent")
+    shared.add_argument("--schema", help="schema of the saved tables; created if absent")
     shared.add_argument("--catalog", help="catalog that holds the schema")
-    shared.add_argument("--location", help="folder for the tables; by default the catalog decides")
+    shared.add_argument("--location", help="folder of the tables; by default the catalog decides")
     shared.add_argument("--format", default="parquet", help="table format (default: parquet)")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     shared.add_argument("--conf", **assignments, help="a Spark setting")
+    load = argparse.ArgumentParser(add_help=False, parents=[shared])
+    load.add_argument("folder", help="folder that holds the three CSV datasets")
 
     parser = argparse.ArgumentParser(prog="spokehouse")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="run the whole load from CSV")
-    refresh.add_argument("source", help="folder that holds the three CSV datasets")
-    refresh.add_argument("--load-id", help="name of the delivery; lets a rerun skip finished stages")
+    def command(name, function, *parents) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(function)
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        added.set_defaults(command=function)
+        return added
+
+    refresh = command("refresh", _refresh, load)
+    refresh.add_argument("--load-id", help="name of the delivery; a rerun skips finished stages")
     refresh.add_argument("--stop-after", choices=STAGES, help="last stage to run")
-    refresh.add_argument("--strict", action="store_true", help="fail on unreadable numbers or flags")
-    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("--strict", action="store_true", help="stop on a bad number or flag")
+    command("offer", _offer, load)
+    command("salvage", _salvage, load)
 
-    run = commands.add_parser("run", parents=[shared], help="run one job on Parquet exports")
+    command("jobs", _list_jobs)
+    run = command("run", _run_job, shared)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one that `jobs` lists")
-    run.add_argument("data", help="folder that holds <table>.parquet")
+    run.add_argument("data", nargs="?", help="folder that holds <table>.parquet")
     run.add_argument("--set", **assignments, help="an optional parameter of the job")
     run.add_argument("--output", help="new folder to which the result is written as Parquet")
-    run.set_defaults(command=_run_job)
     return parser

@@ -1,7 +1,8 @@
-"""Submitting independent Spark actions side by side."""
+"""Submitting independent Spark actions side by side, so that a small one idles no cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,15 +12,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run `action` on each of a few items at once, so that a small table does not idle the cluster.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few actions at once, and return their results in order.
 
     The threads inherit the caller's job group and tags. An error is raised once all have ended.
     """
     with ThreadPoolExecutor() as pool:
-        futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
-    return {item: future.result() for item, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run `action` on each of a few items side by side."""
+    return dict(zip(items, side_by_side(spark, *[partial(action, item) for item in items])))

@@ -34,15 +34,19 @@ def share_of(part: Column, whole: Column) -> Column:
 def prorate(amount: str, part: str, whole: str) -> Column:
     """`amount * part / whole`, cut off toward zero after four places, for 0 <= part <= whole.
 
-    The arguments are SQL expressions: an amount and two totals. Their product can have 46 digits
-    where Spark's decimals hold 38, so the amount is divided in two halves of nine digits, as in
-    long division.
+    The arguments are SQL expressions: an amount and two totals. All are counted in steps of
+    0.0001, and everyday sums are worked out in 64 bits. The product of the largest ones has 46
+    digits where Spark's decimals hold 38, so there the amount is divided in two halves of nine
+    digits, as in long division.
     """
-    base = 10**9
-    units = f"cast(abs({amount}) * 10000 AS bigint)"
-    high, low = (f"cast({units} {operator} {base} AS decimal(9,0))" for operator in ("DIV", "%"))
+    steps = f"cast(abs({amount}) * 10000 AS bigint)"
     part, whole = (f"cast(({value}) * 10000 AS decimal(28,0))" for value in (part, whole))
+    fits = f"({steps} + 1D) * double({whole}) < 9e18"
+    direct = f"{steps} * bigint({part}) DIV bigint({whole})"
+
+    base = 10**9
+    high, low = (f"cast({steps} {operator} {base} AS decimal(9,0))" for operator in ("DIV", "%"))
     upper = f"({high} * {part}) DIV {whole}"
     lower = f"((({high} * {part}) % {whole}) * {base} + {low} * {part}) DIV {whole}"
-    signed = f"if({amount} < 0, -1, 1) * (({upper}) * {base} + {lower})"
-    return F.expr(f"cast({signed} * 0.0001 AS {AMOUNT})")
+    share = f"if({fits}, {direct}, ({upper}) * {base} + {lower})"
+    return F.expr(f"cast(if({amount} < 0, -1, 1) * {share} * 0.0001 AS {AMOUNT})")

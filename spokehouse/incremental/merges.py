@@ -7,8 +7,7 @@ from spokehouse.datasets import HEADERS, PRODUCTS, Dataset
 from spokehouse.functions.products import ATTRIBUTES
 from spokehouse.operators.changes import with_null_version
 from spokehouse.operators.joins import balanced_join
-from spokehouse.plans.layers import Layers, fill_product_gaps
-from spokehouse.plans.publish import PUBLISHED_PRODUCTS
+from spokehouse.plans.layers import PUBLISHED_PRODUCTS, Layers, fill_product_gaps
 from spokehouse.registry import job
 from spokehouse.sources.deliveries import split_into_deliveries
 from spokehouse.sources.keyed_table import KeyedTable
@@ -56,6 +55,6 @@ def merge_header_updates(
     layers = Layers(spark, data_dir)
     table = KeyedTable(warehouse or Warehouse.scratch(spark), HEADERS.store_table, HEADERS.key)
     table.load(with_null_version(layers.headers))
-    for (changes,) in split_into_deliveries([layers.changes(HEADERS)], batches):
+    for changes in split_into_deliveries(layers.changes(HEADERS), batches):
         table.merge(mergeable(changes, HEADERS))
     return table.read().select(*HEADERS.columns, "update_id")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import HEADERS, LINES
+from spokehouse.concurrency import side_by_side
 from spokehouse.functions.money import TOTAL
-from spokehouse.incremental.orders import work_out_correction
+from spokehouse.incremental.orders import pending_correction
 from spokehouse.operators.rows import union_all
 from spokehouse.plans.analysis import (
     TOP_COLORS,
@@ -13,7 +13,7 @@ from spokehouse.plans.analysis import (
     pick_top_colors,
     sum_color_revenue,
 )
-from spokehouse.plans.layers import Layers, join_orders
+from spokehouse.plans.layers import Layers
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
@@ -69,13 +69,15 @@ def restate_color_revenue(
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
     colors = materialize(layers.products.select("ProductID", "Color"))
-    warehouse.overwrite(REPORTED_REVENUE, sum_color_revenue(layers.orders, colors))
+    _, correction = side_by_side(
+        spark,
+        lambda: warehouse.overwrite(REPORTED_REVENUE, sum_color_revenue(layers.orders, colors)),
+        lambda: pending_correction(layers),
+    )
     reported = warehouse.read(REPORTED_REVENUE)
 
-    changes = layers.changes(HEADERS), layers.changes(LINES)
-    correction = work_out_correction(layers.headers, layers.lines, *changes)
-    stale = join_orders(correction.affected(layers.headers), correction.affected(layers.lines))
-    removed, added = sum_color_revenue(stale, colors), sum_color_revenue(correction.lines, colors)
+    removed = sum_color_revenue(correction.old_lines, colors)
+    added = sum_color_revenue(correction.new_lines, colors)
     warehouse.overwrite(RESTATED_REVENUE, restate(reported, removed, added))
     restated = warehouse.read(RESTATED_REVENUE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import balanced_join
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def suggest_categories(products: DataFrame, categories: Sequence[str] = CATEGORI
     own = {name: F.col("known_category").eqNullSafe(name).cast("int") for name in categories}
     peers = {name: sizes.get(name, 0) - own[name] for name in categories}
 
-    entries = described.select("ProductID", "known_category", F.explode("features").alias("feature"))
+    entries = described.withColumn("feature", F.explode("features")).drop("features")
     counts = entries.groupBy("feature").agg(
         (F.count("*") / max(sum(sizes.values()), 1)).alias("frequency"),
         F.array(*[F.sum(own[name]) for name in categories]).alias("holders"),
@@ -73,9 +73,9 @@ def suggest_categories(products: DataFrame, categories: Sequence[str] = CATEGORI
 
 
 @job
-def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_category(spark: SparkSession, source: Source) -> DataFrame:
     """Learn categories from descriptions and measures, and suggest one for every product."""
-    return suggest_categories(Layers(spark, data_dir).products)
+    return suggest_categories(Layers(spark, source).products)
 
 
 def _features() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_number
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def forecast_total(totals: Mapping[int, int], month: int) -> float:
 
 @job
 def forecast_product_demand(
-    spark: SparkSession, data_dir: str, first_month: date = date(2025, 10, 1)
+    spark: SparkSession, source: Source, first_month: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Forecast each product's units for three months from `first_month`, beside the real ones."""
-    return forecast_demand(Layers(spark, data_dir).orders, first_month)
+    return forecast_demand(Layers(spark, source).orders, first_month)

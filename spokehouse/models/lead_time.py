@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import lead_time
-from spokehouse.plans.layers import Layers, with_product
+from spokehouse.plans.layers import Layers, Source, with_product
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -71,8 +71,8 @@ def predict_lead_times(orders: DataFrame, products: DataFrame, cutoff: date) ->
 
 @job
 def predict_lead_time(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 1)
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Predict the lead time of orders placed from `cutoff` on, beside the one they really had."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return predict_lead_times(layers.orders, layers.products, cutoff)

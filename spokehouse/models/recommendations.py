@@ -1,25 +1,26 @@
 """Suggesting to each customer products that they have not bought yet.
 
-A product's score for a customer adds up three chances that it is their next purchase:
+Every product that a customer has casts votes for others, in two ways:
 
-* its share of all recent purchases;
-* its share within its category, times that category's share of the customer's own products;
-* how often it is ordered together with the products that the customer has.
+* for *best sellers*: each product's share of all recent purchases, and within the same category
+  also its share of that category;
+* for products *bought together* with it: the part of its orders that hold them too.
 
-The first two are treated alike, as a place on a *shelf*: every product is on the shelf of its
-category and on the one of all products.
+A product's score is the greater of its two sums of votes. Best sellers are ranked on *shelves*:
+every product is on the shelf of its category and on the one of all products.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.functions.dates import month_number
 from spokehouse.operators.itemsets import frequent_sets
-from spokehouse.operators.joins import balanced_join
+from spokehouse.operators.joins import balanced_join, with_key_in
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
 from spokehouse.operators.rows import repeat_rows
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -33,53 +34,46 @@ _MIN_CONFIDENCE = 0.05
 # Imagined orders without the partner, which keep rarely sold products from being too confident.
 _DAMPING_ORDERS = 20
 
-# The weight of being ordered together, where a place on a shelf has weight 1.
+# The weight of being ordered together, where a share of a shelf has weight 1.
 _TOGETHER_WEIGHT = 0.3
 
+_ALL_PRODUCTS = "*"
 _PAIR = ["CustomerID", "ProductID"]
 
 
 def recommend(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` best-scoring known products that each customer has never had on an order.
-
-    No customer is compared with all products. Whoever has k products of a shelf finds n others
-    among its first n + k, so only those and the partners of their own products can win.
-    """
+    """The `n` best-scoring known products that each customer has never had on an order."""
     history = materialize(_order_history(orders))
-    shelves = materialize(_fill_shelves(history, products))
-    owned = materialize(history.select(*_PAIR).dropna(subset=["CustomerID"]).distinct())
-    tastes = materialize(_find_tastes(owned, products))
-
-    places = repeat_rows(tastes.withColumn("depth", F.col("owned") + n), "depth", "place")
+    owned, shelves, rules = side_by_side(
+        orders.sparkSession,
+        lambda: materialize(history.select(*_PAIR).dropna(subset=["CustomerID"]).distinct()),
+        lambda: materialize(_fill_shelves(history, products)),
+        lambda: materialize(_find_rules(history)),
+    )
     candidates = (
-        balanced_join(places, shelves, ["shelf", "place"])
-        .select(*_PAIR)
-        .unionByName(_suggest_partners(history, owned), allowMissingColumns=True)
+        _vote_for_best_sellers(owned, shelves, n)
+        .unionByName(_vote_for_partners(owned, shelves, rules), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.sum("confidence")).alias("together"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
-    )
-    placed = balanced_join(candidates, shelves, ["ProductID"])
-    together = _TOGETHER_WEIGHT * F.max("together") / F.greatest(F.max("owned"), F.lit(1))
-    on_shelves = F.sum(F.col("share") * F.col("affinity"))
-    scored = (
-        balanced_join(placed, tastes, ["CustomerID", "shelf"])
-        .groupBy(*_PAIR)
         .agg(
-            F.round(together + on_shelves, 12).alias("score"),
-            F.when(together > on_shelves, "bought_together").otherwise("best_seller").alias("reason"),
+            F.zeroifnull(F.max("best_seller")).alias("best_seller"),
+            (F.sum("confidence") * _TOGETHER_WEIGHT).alias("together"),
+            F.max("is_owned").alias("is_owned"),
         )
     )
+    scored = candidates.where("is_owned IS NULL").selectExpr(
+        *_PAIR, "greatest(best_seller, together) AS score", "together > best_seller AS is_partner"
+    )
     best = top_n_per_group(scored, ["CustomerID"], [F.desc("score"), "ProductID"], n, "rank")
-    return best.select("CustomerID", "rank", "ProductID", "score", "reason")
+    reason = "if(is_partner, 'bought_together', 'best_seller') AS reason"
+    return best.selectExpr("CustomerID", "rank", "ProductID", "score", reason)
 
 
 @job
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest ten products to each customer, among those they have not bought, with the reason."""
-    layers = Layers(spark, data_dir)
-    return recommend(layers.orders, layers.products)
+def product_recommendations(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
+    """Suggest `n` products to each customer, among those they have not bought, with the reason."""
+    layers = Layers(spark, source)
+    return recommend(layers.orders, layers.products, n)
 
 
 def _order_history(orders: DataFrame) -> DataFrame:
@@ -91,57 +85,74 @@ def _order_history(orders: DataFrame) -> DataFrame:
     )
 
 
-def _shelve(products: DataFrame) -> DataFrame:
-    """Each product under the shelf of all products, '*', and under that of its category."""
-    shelves = "explode(array('*', concat_ws(':', 'category', ProductCategoryName))) AS shelf"
-    return products.selectExpr("ProductID", shelves)
-
-
 def _fill_shelves(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Each purchased product's `share` of each of its shelves, and its `place` there."""
+    """Each purchased product on both its shelves: `place`, `shelf_share` and `overall_share`."""
     purchases = history.where("is_purchase")
     # Not the very last month, which may be a placeholder far in the future.
     (now,) = purchases.select(F.zeroifnull(F.percentile("month", 0.99))).first()
-    age = F.expr(f"least(greatest({now} - coalesce(month, 0), 0) / {_HALF_LIFE_MONTHS}, 10)")
-    weight = (F.pow(0.5, age) * 1_000_000).cast("bigint")
-    popularity = purchases.groupBy("ProductID").agg(F.sum(weight).alias("weight"))
-    shelved = popularity.join(_shelve(products), "ProductID")
+    age = F.expr(f"least(greatest({now}D - coalesce(month, 0), 0) / {_HALF_LIFE_MONTHS}, 10)")
+    weight = F.sum((F.pow(0.5, age) * 100_000).cast("bigint")).alias("weight")
+    category_shelf = F.concat_ws(":", F.lit("category"), "ProductCategoryName")
+    shelf = F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf")
+    popularity = purchases.groupBy("ProductID").agg(weight)
+    shelved = popularity.join(products.select("ProductID", shelf), "ProductID")
+
+    ranked = OrderedGroups.of(shelved, ["shelf"], [F.desc("weight"), "ProductID"])
+    (whole,) = ranked.rows().where(F.col("shelf") == _ALL_PRODUCTS).select(F.sum("weight")).first()
     return (
-        OrderedGroups.of(shelved, ["shelf"], [F.desc("weight"), "ProductID"])
-        .with_running_sums(weight="weight", products=F.lit(1))
+        ranked.with_running_sums(weight="weight", products=F.lit(1))
         .rows()
-        .selectExpr("shelf", "ProductID", "weight / weight_total AS share", "products_so_far AS place")
+        .select(
+            "shelf",
+            "ProductID",
+            F.col("products_so_far").alias("place"),
+            (F.col("weight") / F.col("weight_total")).alias("shelf_share"),
+            (F.col("weight") / F.lit(whole)).alias("overall_share"),
+        )
     )
 
 
-def _find_tastes(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer and shelf: the products `owned`, and their part of all of the customer's."""
-    everything = owned.groupBy("CustomerID").agg(F.count("ProductID").alias("all_owned"))
-    categories = _shelve(products).where("shelf != '*'")
-    by_category = (
-        balanced_join(owned, categories, ["ProductID"])
-        .groupBy("CustomerID", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .join(everything, "CustomerID")
-        .selectExpr("CustomerID", "shelf", "owned", "owned / all_owned AS affinity")
-    )
-    overall = everything.selectExpr("CustomerID", "'*' AS shelf", "all_owned AS owned", "1D AS affinity")
-    return by_category.unionByName(overall)
-
+def _find_rules(history: DataFrame) -> DataFrame:
+    """For each product, every `partner` that is often ordered with it, and the `confidence`.
 
-def _suggest_partners(history: DataFrame, owned: DataFrame) -> DataFrame:
-    """For each owned product, those often ordered with it, and the `confidence` of that."""
+    That is a decimal, so that its sums do not depend on the order of the rows.
+    """
     entries = history.where("is_purchase").selectExpr("SalesOrderID AS basket", "ProductID AS item")
     entries = materialize(entries.distinct())
     pairs = frequent_sets(entries, _MIN_SHARED_ORDERS, max_size=2).selectExpr(
         "stack(2, items[0], items[1], items[1], items[0]) AS (item, partner)", "support"
     )
-    rules = (
+    confidence = (F.col("support") / (F.col("count") + _DAMPING_ORDERS)).cast("decimal(8,7)")
+    return (
         balanced_join(pairs, entries.groupBy("item").count(), ["item"])
-        .withColumn("confidence", F.col("support") / (F.col("count") + _DAMPING_ORDERS))
+        .select(F.col("item").alias("ProductID"), "partner", confidence.alias("confidence"))
         .where(F.col("confidence") >= _MIN_CONFIDENCE)
-        .selectExpr("item AS ProductID", "partner", "confidence")
     )
-    return balanced_join(owned, rules, ["ProductID"]).selectExpr(
+
+
+def _vote_for_best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """The `best_seller` votes of all products that could be among a customer's best `n`.
+
+    No customer is compared with every product. Whoever has k products of a shelf finds n others
+    among its first n + k, and no later one can beat those.
+    """
+    customers = owned.groupBy("CustomerID").agg(F.count("*").alias("voters"))
+    overall = customers.selectExpr(
+        "*", f"'{_ALL_PRODUCTS}' AS shelf", "0L AS shelf_voters", f"voters + {n} AS depth"
+    )
+    by_category = (
+        balanced_join(owned, shelves.where(F.col("shelf") != _ALL_PRODUCTS), ["ProductID"])
+        .groupBy("CustomerID", "shelf")
+        .agg(F.count("*").alias("shelf_voters"), (F.count("*") + n).alias("depth"))
+        .join(customers, "CustomerID")
+    )
+    places = repeat_rows(overall.unionByName(by_category), times="depth", number="place")
+    votes = "voters * overall_share + shelf_voters * shelf_share AS best_seller"
+    return balanced_join(places, shelves, ["shelf", "place"]).selectExpr(*_PAIR, votes)
+
+
+def _vote_for_partners(owned: DataFrame, shelves: DataFrame, rules: DataFrame) -> DataFrame:
+    on_offer = with_key_in(rules, shelves.selectExpr("ProductID AS partner"), ["partner"])
+    return balanced_join(owned, on_offer, ["ProductID"]).selectExpr(
         "CustomerID", "partner AS ProductID", "confidence"
     )

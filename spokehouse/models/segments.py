@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.customers import summarize_customers
 from spokehouse.operators.clusters import cluster_of, standardize
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 
 
@@ -21,10 +21,11 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
         "_recency": F.log1p("recency_days"),
     }
     points = standardize(customers, **measures)
-    return points.withColumn("segment", cluster_of(points, list(measures), segments)).drop(*measures)
+    segment = cluster_of(points, list(measures), segments)
+    return points.withColumn("segment", segment).drop(*measures)
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster the customers into five segments by recency, number of orders and revenue."""
-    return segment_customers(summarize_customers(Layers(spark, data_dir).orders))
+    return segment_customers(summarize_customers(Layers(spark, source).orders))

@@ -34,6 +34,18 @@ def latest_changes(
     return greatest_per_group(changes, key, F.struct(*version, *payload)).select(*changes.columns)
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row that the two hold a different number of times, with the `row_change` from before."""
+    removed = before.withColumn("row_change", F.lit(-1))
+    added = after.withColumn("row_change", F.lit(1))
+    return (
+        removed.unionByName(added)
+        .groupBy(*before.columns)
+        .agg(F.sum("row_change").alias("row_change"))
+        .where("row_change != 0")
+    )
+
+
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored rows after each key's latest change has replaced or deleted all of its rows.
 

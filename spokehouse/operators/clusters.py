@@ -93,7 +93,7 @@ def _split_widest(clusters: list[_Cluster]) -> list[Point]:
     """The clusters' means, with the most scattered cluster cut in two across its widest axis."""
     *others, widest = sorted(clusters, key=lambda cluster: cluster.size * sum(cluster.variance))
     # Standardised axes are equally wide but for rounding; of such axes the first is taken.
-    axis = next(n for n, width in enumerate(widest.variance) if width > 0.999 * max(widest.variance))
+    axis = [width > 0.999 * max(widest.variance) for width in widest.variance].index(True)
     halves = [list(widest.mean), list(widest.mean)]
     for half, side in zip(halves, (-1, 1)):
         half[axis] += side * 0.01 * widest.variance[axis] ** 0.5

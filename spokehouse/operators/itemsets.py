@@ -87,7 +87,8 @@ def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFram
 
     The rarer of the two last items joins the prefix, so a best seller never heads a large group.
     """
-    tile = ["basket", *prefix, "low_chunk", "high_chunk"]
+    # With the basket's own columns in the key, both sides are alike and share one shuffle.
+    tile = ["basket", "is_counted", "chunks", *prefix, "low_chunk", "high_chunk"]
     tiled = (
         members.withColumn("chunk", F.expr("pmod(hash(item), chunks)"))
         .withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
@@ -99,7 +100,7 @@ def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFram
         .join(tiled.alias("y").hint("merge"), tile)
         .where("x.frequency < y.frequency OR (x.frequency = y.frequency AND x.item < y.item)")
         .where("low_chunk = high_chunk OR x.chunk != y.chunk")
-        .where(f"x.is_counted OR bit_count(x.mask & y.mask) >= {min_support}")
+        .where(f"is_counted OR bit_count(x.mask & y.mask) >= {min_support}")
     )
     return combined.selectExpr(
         "basket",
@@ -108,6 +109,6 @@ def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFram
         "y.item",
         "y.frequency",
         "x.mask & y.mask AS mask",
-        "x.is_counted",
-        "x.chunks",
+        "is_counted",
+        "chunks",
     )

@@ -60,6 +60,15 @@ def with_key_not_in(
     return balanced_join(rows, present, keys, "anti", nulls_match=nulls_match)
 
 
+def with_new_key(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`with_key_not_in` for a batch that is far smaller than the table.
+
+    An anti join cannot broadcast its left side, and would shuffle all of the table's keys. Here
+    the table is first narrowed to the batch's keys, which takes no more than a scan.
+    """
+    return with_key_not_in(batch, with_key_in(table.select(*keys), batch, keys), keys)
+
+
 def flag_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column `flag` that says whether their key occurs in `others`."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))

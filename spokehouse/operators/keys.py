@@ -23,6 +23,24 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return key_counts(rows, key).where("row_count > 1")
 
 
+def count_references(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key value of either table with its `parent_rows` and `child_rows`.
+
+    Repeated parents, orphans and childless parents can all be read off this one aggregation. It
+    needs no join, and a hot key is reduced to a count before the shuffle.
+    """
+    marked_parents = parents.select(*key, F.lit(True).alias("_is_parent"))
+    marked_children = children.select(*key, F.lit(False).alias("_is_parent"))
+    return (
+        marked_parents.unionByName(marked_children)
+        .groupBy(*key)
+        .agg(
+            F.count_if("_is_parent").alias("parent_rows"),
+            F.count_if(~F.col("_is_parent")).alias("child_rows"),
+        )
+    )
+
+
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -47,7 +47,7 @@ class OrderedGroups:
         return replace(self, sliced=self.sliced.where(condition))
 
     def with_running_sums(self, **amounts: Column | str) -> "OrderedGroups":
-        """For each amount, never null, add `<name>_so_far`, this row included, and `<name>_total`."""
+        """Add `<name>_so_far`, this row included, and `<name>_total` for each non-null amount."""
         carries, results = {}, {}
         up_to_here = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

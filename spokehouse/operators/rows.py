@@ -37,6 +37,12 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to occupy the cluster. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = 100_000) -> DataFrame:
     """Each row as often as its column `times` says (at least 1), counted from 1 in `number`.
 

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import total
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.plans.layers import Layers, order_year, with_product
-from spokehouse.plans.publish import PUBLISHED_ORDERS, PUBLISHED_PRODUCTS
+from spokehouse.plans.layers import (
+    PUBLISHED_ORDERS,
+    PUBLISHED_PRODUCTS,
+    Layers,
+    order_year,
+    with_product,
+)
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
 
@@ -69,7 +74,7 @@ def write_analysis_tables(warehouse: Warehouse) -> None:
 
 def read_analysis(warehouse: Warehouse, table: str) -> DataFrame:
     """A saved analysis in reading order: by ascending year or category, null first."""
-    saved = warehouse.read(table)
+    saved = warehouse.find(table)
     return saved.orderBy(F.asc_nulls_first(saved.columns[0]))
 
 

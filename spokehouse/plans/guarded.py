@@ -75,7 +75,7 @@ def check_then_publish(
 def _count_violations(
     read_load: Callable[[], Mapping[Dataset, DataFrame]], warehouse: Warehouse
 ) -> int | None:
-    """Offer a load and total its key violations; None if it lacks a column and cannot be checked."""
+    """Offer a load and total its key violations; None if it lacks a required column."""
     try:
         raw = read_load()
     except MissingColumnsError as error:

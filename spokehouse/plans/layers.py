@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import HEADERS, LINES, PRODUCTS, Dataset
+from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset
 from spokehouse.functions.dates import lead_time
 from spokehouse.functions.money import extended_price
 from spokehouse.functions.products import DEFAULT_COLOR, implied_category, preference
@@ -14,6 +14,16 @@ from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ranking import greatest_per_group
 from spokehouse.operators.schema import require_columns, type_columns
 from spokehouse.sources.exports import read_dataset, read_export
+from spokehouse.sources.warehouse import Warehouse
+
+# What a report reads: a folder of Parquet exports, or a warehouse that a load has filled.
+Source = str | Warehouse
+
+PUBLISHED_PRODUCTS = "publish_product"
+PUBLISHED_ORDERS = "publish_orders"
+
+# The partition columns of the published orders, where those are saved by month.
+MONTH = ["OrderYear", "OrderMonth"]
 
 # What a feed says about a change, besides the record. The product feed has no change type.
 _CHANGE_COLUMNS = ("update_id", "changed_at", "received_at", "change_type")
@@ -63,20 +73,39 @@ def type_changes(feed: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 class Layers:
-    """The layers over a folder of Parquet exports, as lazy plans. Nothing is saved or checked."""
+    """The layers of the load, as lazy plans.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Over a warehouse they are the tables that a load has saved there, so nothing is typed or joined
+    again. Over a folder of Parquet exports they are derived afresh, unsaved and unchecked.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
-        self._folder = folder
+        self._source = source
+        self._is_saved = isinstance(source, Warehouse)
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the source as it is, such as a feed or the holidays."""
+        if self._is_saved:
+            return self._source.find(name)
+        return read_export(self._spark, self._source, name)
 
     def raw(self, dataset: Dataset) -> DataFrame:
-        return read_dataset(self._spark, self._folder, dataset)
+        if self._is_saved:
+            return self.table(dataset.raw_table)
+        return read_dataset(self._spark, self._source, dataset)
+
+    def all_raw(self) -> dict[Dataset, DataFrame]:
+        return {dataset: self.raw(dataset) for dataset in DATASETS}
 
     def typed(self, dataset: Dataset) -> DataFrame:
+        """Every row of a dataset, typed. For products that is more than their store table holds."""
+        if self._is_saved and dataset is not PRODUCTS:
+            return self.table(dataset.store_table).select(dataset.columns)
         return type_columns(self.raw(dataset), dataset)
 
     def changes(self, dataset: Dataset) -> DataFrame:
-        return type_changes(read_export(self._spark, self._folder, dataset.feed), dataset)
+        return type_changes(self.table(dataset.feed), dataset)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -88,14 +117,20 @@ class Layers:
 
     @cached_property
     def stored_products(self) -> DataFrame:
+        if self._is_saved:
+            return self.table(PRODUCTS.store_table).select(PRODUCTS.columns)
         return keep_most_complete(self.typed(PRODUCTS))
 
     @cached_property
     def products(self) -> DataFrame:
         """The published products."""
+        if self._is_saved:
+            return self.table(PUBLISHED_PRODUCTS).select(PRODUCTS.columns)
         return fill_product_gaps(self.stored_products)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The published order lines."""
+        if self._is_saved:
+            return self.table(PUBLISHED_ORDERS).drop(*MONTH)
         return join_orders(self.headers, self.lines)

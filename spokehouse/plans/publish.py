@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.datasets import HEADERS, LINES, PRODUCTS, Dataset
-from spokehouse.plans.layers import Layers, fill_product_gaps, join_orders
+from spokehouse.plans.layers import (
+    PUBLISHED_ORDERS,
+    PUBLISHED_PRODUCTS,
+    Layers,
+    fill_product_gaps,
+    join_orders,
+)
 from spokehouse.plans.store import read_store_tables, require_sound_keys
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
 
-PUBLISHED_PRODUCTS = "publish_product"
-PUBLISHED_ORDERS = "publish_orders"
-
 
 def to_published(store: Mapping[Dataset, DataFrame]) -> dict[str, DataFrame]:
     """The rows of both publish tables, by table name."""
@@ -23,7 +26,7 @@ def to_published(store: Mapping[Dataset, DataFrame]) -> dict[str, DataFrame]:
 
 
 def write_publish_tables(warehouse: Warehouse) -> None:
-    """Publish the saved store tables. Raises `KeyCheckError`, writing nothing, if keys are broken."""
+    """Publish the saved store tables. Broken keys raise `KeyCheckError` before any write."""
     require_sound_keys(warehouse)
     warehouse.overwrite_all(to_published(read_store_tables(warehouse)))
 

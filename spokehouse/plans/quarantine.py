@@ -1,17 +1,20 @@
 """A load that goes ahead despite broken keys, by setting the offending rows aside."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.datasets import HEADERS, LINES, PRODUCTS, Dataset
 from spokehouse.functions.money import extended_price, total_or_zero
-from spokehouse.operators.joins import flag_key_in
-from spokehouse.operators.keys import collapse_copies, repeated_keys
+from spokehouse.operators.joins import balanced_join, flag_key_in
+from spokehouse.operators.keys import collapse_copies
 from spokehouse.operators.rows import union_all
 from spokehouse.plans.analysis import write_analysis_tables
-from spokehouse.plans.layers import Layers
 from spokehouse.plans.publish import write_publish_tables
+from spokehouse.plans.store import to_store
 from spokehouse.registry import job
+from spokehouse.sources.exports import read_datasets
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
@@ -36,9 +39,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) ->
     return _with_outcome(flagged, LINES, faults)
 
 
-def load_with_quarantine(
-    stored_products: DataFrame, headers: DataFrame, lines: DataFrame, warehouse: Warehouse
-) -> DataFrame:
+def load_with_quarantine(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Store, check, publish and analyse the sound rows. Returns rows and money per outcome.
 
     The other rows go to `quarantine_<dataset>` with the first reason that applies:
@@ -50,11 +51,13 @@ def load_with_quarantine(
 
     Identical rows with the same reason are saved once, with their number in `copies`.
     """
-    headers = materialize(classify_headers(headers))
-    warehouse.overwrite_all({PRODUCTS.store_table: stored_products, **_split(headers, HEADERS)})
-    parents = warehouse.read(HEADERS.store_table), warehouse.read(PRODUCTS.store_table)
-    lines = materialize(classify_lines(lines, *parents))
-    warehouse.overwrite_all(_split(lines, LINES))
+    typed = {dataset: to_store(rows, dataset) for dataset, rows in raw.items()}
+    headers = materialize(classify_headers(typed[HEADERS]))
+    accepted_headers = headers.where(F.col("outcome") == ACCEPTED)
+    lines = materialize(classify_lines(typed[LINES], accepted_headers, typed[PRODUCTS]))
+    warehouse.overwrite_all(
+        {PRODUCTS.store_table: typed[PRODUCTS], **_split(headers, HEADERS), **_split(lines, LINES)}
+    )
     write_publish_tables(warehouse)
     write_analysis_tables(warehouse)
 
@@ -74,13 +77,18 @@ def refresh_with_quarantine(
 ) -> DataFrame:
     """Publish the rows whose keys are sound, quarantine the others, and account for all."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    layers = Layers(spark, data_dir)
-    return load_with_quarantine(layers.stored_products, layers.headers, layers.lines, warehouse)
+    return load_with_quarantine(read_datasets(spark, data_dir), warehouse)
 
 
 def _flag_conflicts(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The distinct rows, each with its `copies` and whether its key `conflicts`.
+
+    Both sides of the join need the same rows and columns of `variants`, so Spark makes them once.
+    """
     variants = collapse_copies(rows)
-    return flag_key_in(variants, repeated_keys(variants, [dataset.key]), [dataset.key], "conflicts")
+    has_variants = (F.sum("copies") > F.max("copies")).alias("conflicts")
+    disputed = variants.groupBy(dataset.key).agg(has_variants).where("conflicts")
+    return balanced_join(variants, disputed, [dataset.key], "left", nulls_match=True)
 
 
 def _with_outcome(flagged: DataFrame, dataset: Dataset, faults: dict[str, str]) -> DataFrame:

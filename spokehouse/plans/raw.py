@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.concurrency import side_by_side
+from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS, PRODUCTS, Dataset
 from spokehouse.errors import MissingColumnsError
 from spokehouse.operators.rows import no_rows, union_all
@@ -33,7 +33,7 @@ def unpack_extract(spark: SparkSession, data_dir: str) -> str:
 
 def read_csv_datasets(spark: SparkSession, folder: str) -> dict[Dataset, DataFrame]:
     """The three datasets in a folder. Raises `MissingColumnsError` if any header falls short."""
-    return side_by_side(spark, lambda dataset: read_csv_dataset(spark, folder, dataset), DATASETS)
+    return for_each(spark, DATASETS, lambda dataset: read_csv_dataset(spark, folder, dataset))
 
 
 def land_csv_folder(folder: str, warehouse: Warehouse) -> None:

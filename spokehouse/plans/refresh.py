@@ -12,7 +12,8 @@ from spokehouse.errors import DataCheckError
 from spokehouse.functions.money import TOTAL
 from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, write_analysis_tables
-from spokehouse.plans.publish import PUBLISHED_ORDERS, PUBLISHED_PRODUCTS, write_publish_tables
+from spokehouse.plans.layers import PUBLISHED_ORDERS, PUBLISHED_PRODUCTS
+from spokehouse.plans.publish import write_publish_tables
 from spokehouse.plans.raw import land_csv_folder, unpack_extract
 from spokehouse.plans.store import write_store_tables
 from spokehouse.registry import job

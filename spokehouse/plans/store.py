@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.datasets import DATASETS, HEADERS, LINE_PARENTS, LINES, PRODUCTS, Dataset
 from spokehouse.errors import KeyCheckError
-from spokehouse.operators.joins import flag_key_in
-from spokehouse.operators.keys import key_counts
+from spokehouse.operators.keys import count_references, key_counts
 from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.operators.schema import list_unreadable, require_readable, type_columns
 from spokehouse.plans.layers import keep_most_complete
@@ -62,18 +61,19 @@ def read_store_tables(warehouse: Warehouse) -> dict[Dataset, DataFrame]:
 
 
 def check_keys(store: Mapping[Dataset, DataFrame]) -> list[KeyCheck]:
-    """Check the three primary and two foreign keys in one query that shuffles only key counts."""
-    checks = []
-    for dataset in DATASETS:
-        counts = key_counts(store[dataset], [dataset.key])
-        repeats = F.count_if(F.col("row_count") > 1)
-        checks.append(_outcome(counts, "primary", dataset, dataset.key, repeats))
+    """Check the three primary and two foreign keys in one query that shuffles each key once."""
+    line_ids = key_counts(store[LINES], [LINES.key])
+    repeated_lines = _outcome("primary", LINES, LINES.key, "row_count", "int(row_count > 1)")
+    outcomes = [line_ids.select(F.array(repeated_lines).alias("checks"))]
     for parent in LINE_PARENTS.values():
-        counts = key_counts(store[LINES], [parent.key])
-        matched = flag_key_in(counts, store[parent], [parent.key], "has_parent")
-        orphaned = F.expr("sum(if(has_parent, 0, row_count))")
-        checks.append(_outcome(matched, "foreign", LINES, parent.key, orphaned))
-    return [KeyCheck(*row) for row in union_all(checks).collect()]
+        orphaned = f"if(parent_rows = 0 OR {parent.key} IS NULL, child_rows, 0)"
+        checks = F.array(
+            _outcome("primary", parent, parent.key, "parent_rows", "int(parent_rows > 1)"),
+            _outcome("foreign", LINES, parent.key, "child_rows", orphaned),
+        )
+        references = count_references(store[parent], store[LINES], [parent.key])
+        outcomes.append(references.select(checks.alias("checks")))
+    return [KeyCheck(*row) for row in union_all(outcomes).select(F.inline("checks")).collect()]
 
 
 def check_store_tables(warehouse: Warehouse) -> list[KeyCheck]:
@@ -86,7 +86,7 @@ def check_store_tables(warehouse: Warehouse) -> list[KeyCheck]:
 
 
 def require_sound_keys(warehouse: Warehouse) -> None:
-    """Raise `KeyCheckError` unless the store tables pass the key checks, or are marked as passed."""
+    """Raise `KeyCheckError` unless the store tables pass the key checks or have passed them."""
     if all(warehouse.get_property(d.store_table, KEY_CHECKS) == "passed" for d in DATASETS):
         return
     if failures := describe_failures(check_store_tables(warehouse)):
@@ -148,13 +148,12 @@ def _store_export(
     return (warehouse or Warehouse.scratch(spark)).save(dataset.store_table, rows)
 
 
-def _outcome(
-    counts: DataFrame, check_type: str, dataset: Dataset, column: str, violations: Column
-) -> DataFrame:
-    return counts.select(
+def _outcome(check_type: str, dataset: Dataset, column: str, rows: str, violations: str) -> Column:
+    """A `KeyCheck` as an aggregate, given the SQL for one key value's rows and violations."""
+    return F.struct(
         F.lit(check_type).alias("check_type"),
         F.lit(dataset.store_table).alias("table_name"),
         F.lit(column).alias("column_name"),
-        F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        F.zeroifnull(violations).alias("violations"),
+        F.zeroifnull(F.sum(F.expr(rows))).alias("row_count"),
+        F.zeroifnull(F.sum(F.expr(violations))).alias("violations"),
     )

@@ -7,8 +7,8 @@ from spokehouse.datasets import DATASETS, Dataset
 from spokehouse.functions.parsing import is_blank, parse
 from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.operators.schema import list_unreadable, require_readable
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_dataset, read_datasets
 from spokehouse.sources.warehouse import Warehouse
 
 COLUMN_METRICS = "quality_column_metrics"
@@ -57,25 +57,25 @@ def measure_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 @job
 def column_quality_metrics(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save the null rate and the blank, unreadable and distinct values of every source column."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    metrics = union_all(measure_columns(read_dataset(spark, data_dir, d), d) for d in DATASETS)
-    warehouse.overwrite(COLUMN_METRICS, metrics)
+    raw = Layers(spark, source).all_raw()
+    warehouse.overwrite(COLUMN_METRICS, union_all(measure_columns(raw[d], d) for d in DATASETS))
     return warehouse.read(COLUMN_METRICS)
 
 
 @job
 def unreadable_values(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
     """Save every source value that typing rejects, with its record and column.
 
     With `strict`, fail after saving them if a number or flag is among them.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    saved = warehouse.save(REJECTED_VALUES, list_unreadable(read_datasets(spark, data_dir)))
+    saved = warehouse.save(REJECTED_VALUES, list_unreadable(Layers(spark, source).all_raw()))
     if strict:
         require_readable(saved)
     return saved

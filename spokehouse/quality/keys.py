@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.datasets import DATASETS, HEADERS, LINE_PARENTS, LINES, PRODUCTS, Dataset
-from spokehouse.operators.joins import flag_key_in, with_key_not_in
-from spokehouse.operators.keys import collapse_copies, key_counts, orphans
+from spokehouse.operators.joins import flag_key_in
+from spokehouse.operators.keys import collapse_copies, count_references, orphans
 from spokehouse.operators.rows import union_all
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 
 
@@ -43,23 +43,25 @@ def find_changes_without_line(line_changes: DataFrame, lines: DataFrame) -> Data
 
 def find_childless(parents: DataFrame, dataset: Dataset, lines: DataFrame) -> DataFrame:
     """The non-null keys of a parent dataset that no line holds, with their number of rows."""
-    counts = key_counts(parents, [dataset.key]).dropna()
-    return with_key_not_in(counts, lines, [dataset.key]).select(
-        F.lit(dataset.name).alias("dataset"), F.col(dataset.key).alias("key_value"), "row_count"
+    references = count_references(parents, lines, [dataset.key]).dropna()
+    return references.where("child_rows = 0").select(
+        F.lit(dataset.name).alias("dataset"),
+        F.col(dataset.key).alias("key_value"),
+        F.col("parent_rows").alias("row_count"),
     )
 
 
 @job
-def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List every repeated primary key, telling mere copies (one variant) from conflicts."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return union_all(describe_repeated_keys(layers.typed(d), d) for d in DATASETS)
 
 
 @job
-def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """List the order lines whose order or product does not exist, once per broken relationship."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return union_all(
         orphans(layers.lines, layers.typed(parent), [parent.key]).select(
             F.lit(relationship).alias("relationship"), "*"
@@ -69,22 +71,22 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List the products that stand on more than one line of the same order."""
-    return find_products_entered_twice(Layers(spark, data_dir).lines)
+    return find_products_entered_twice(Layers(spark, source).lines)
 
 
 @job
-def composite_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """List the line changes that match no stored line, telling new lines from moved ones."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return find_changes_without_line(layers.changes(LINES), layers.lines)
 
 
 @job
-def unreferenced_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreferenced_parents(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders that have no lines and the products that were never ordered."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return union_all(
         find_childless(layers.typed(parent), parent, layers.lines)
         for parent in LINE_PARENTS.values()

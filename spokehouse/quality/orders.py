@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.datasets import HEADERS, PRODUCTS
 from spokehouse.functions.money import TOTAL, extended_price
 from spokehouse.operators.joins import balanced_join, flag_key_in
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
 FAILED_LINES = "quality_failed_order_lines"
@@ -75,26 +77,29 @@ def reconcile(
 
 @job
 def order_expectations(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Test the published lines against the declared expectations, and save those that fail."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    orders = Layers(spark, data_dir).orders
-    warehouse.overwrite(FAILED_LINES, find_failures(orders, ORDER_EXPECTATIONS))
+    orders = Layers(spark, source).orders
+    _, verdicts = side_by_side(
+        spark,
+        lambda: warehouse.overwrite(FAILED_LINES, find_failures(orders, ORDER_EXPECTATIONS)),
+        lambda: materialize(count_verdicts(orders, ORDER_EXPECTATIONS)),
+    )
     failed_orders = (
         warehouse.read(FAILED_LINES)
         .select(F.explode("failed_expectations").alias("expectation"), HEADERS.key)
         .groupBy("expectation")
         .agg(F.count_distinct(HEADERS.key).alias("failed_orders"))
     )
-    verdicts = count_verdicts(orders, ORDER_EXPECTATIONS)
     return verdicts.join(failed_orders, "expectation", "left").fillna(0, "failed_orders")
 
 
 @job
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the lines and revenue lost or gained between the store and publish layers."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return reconcile(layers.typed(PRODUCTS), layers.headers, layers.lines, layers.orders)
 
 

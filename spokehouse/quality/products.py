@@ -16,10 +16,11 @@ from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.keys import collapse_copies, repeated_keys
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.rows import repeat_rows
-from spokehouse.plans.layers import Layers, fill_product_gaps
+from spokehouse.plans.layers import Layers, Source, fill_product_gaps
 from spokehouse.registry import job
 
 _AUDITED = ["ProductNumber", "Color", "ListPrice", "ProductCategoryName", "ProductSubCategoryName"]
+_LABELS = ["Color", "ProductCategoryName", "ProductSubCategoryName"]
 
 
 def rank_candidates(typed_products: DataFrame) -> DataFrame:
@@ -87,20 +88,45 @@ def trace_categories(stored_products: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+def find_stray_spellings(products: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case, padding or Unicode form.
+
+    Of equally common spellings, the least counts as the usual one.
+    """
+    spellings = (
+        products.unpivot([], _LABELS, "column_name", "spelling")
+        .dropna()
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("product_count"))
+        .withColumn("label", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    )
+    commonest = F.min_by("spelling", F.struct(-F.col("product_count"), "spelling"))
+    usual = spellings.groupBy("column_name", "label").agg(commonest.alias("usual_spelling"))
+    is_stray = F.col("spelling") != F.col("usual_spelling")
+    strays = balanced_join(spellings, usual, ["column_name", "label"], condition=is_stray)
+    return strays.drop("label")
+
+
 @job
-def product_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show every record of a repeated product with its completeness, and which one is kept."""
-    return rank_candidates(Layers(spark, data_dir).typed(PRODUCTS))
+    return rank_candidates(Layers(spark, source).typed(PRODUCTS))
 
 
 @job
-def product_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_golden_record(spark: SparkSession, source: Source) -> DataFrame:
     """Fill the gaps in each product's most complete record from its other records."""
-    return merge_records(Layers(spark, data_dir).typed(PRODUCTS))
+    return merge_records(Layers(spark, source).typed(PRODUCTS))
 
 
 @job
-def category_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_fill_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show which categories were given, derived, disputed or left open, and the revenue of each."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, source)
     return trace_categories(layers.stored_products, layers.orders)
+
+
+@job
+def stray_label_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """List spellings such as 'red' and 'Red ', which split one colour or category in reports."""
+    return find_stray_spellings(Layers(spark, source).products)

@@ -6,14 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.concurrency import side_by_side
+from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset, Kind
 from spokehouse.functions.parsing import parse
 from spokehouse.operators.joins import balanced_join, flag_key_in, with_key_in
 from spokehouse.operators.schema import type_columns
+from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.csv_folder import write_csv_dataset
-from spokehouse.sources.exports import read_datasets
 from spokehouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -50,12 +50,12 @@ def describe_sample(sample: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 @job
 def consistent_order_sample(
-    spark: SparkSession, data_dir: str, target_folder: str | None = None, share: float = 0.05
+    spark: SparkSession, source: Source, target_folder: str | None = None, share: float = 0.05
 ) -> DataFrame:
     """Write a repeatable sample of whole orders as three CSV datasets, and list its orders."""
     target_folder = target_folder or scratch_folder(spark, "sample")
-    sample = sample_orders(read_datasets(spark, data_dir), share)
-    side_by_side(spark, lambda d: write_csv_dataset(sample[d], target_folder, d), DATASETS)
+    sample = sample_orders(Layers(spark, source).all_raw(), share)
+    for_each(spark, DATASETS, lambda d: write_csv_dataset(sample[d], target_folder, d))
     log.info("The sample is in %s", target_folder)
     return describe_sample(sample)
 

@@ -14,10 +14,11 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer `function(spark, data_dir)` on the command line under its own name.
+    """Offer a function on the command line under its own name.
 
-    `data_dir` is a folder of Parquet exports. A job that saves tables also takes a `warehouse`,
-    and uses a scratch one when it is given none.
+    A job takes the session, and then either `data_dir`, a folder of Parquet exports, or `source`,
+    which may also be a warehouse that a load has filled. A job that saves tables takes the
+    `warehouse` to save them in, and uses a scratch one when it is given none.
     """
     _JOBS[function.__name__] = function
     return function

@@ -19,8 +19,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the given settings, and the recommended ones where unset."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session with the given settings, and the recommended ones where unset.
+
+    Spark's web page is off unless the given settings turn it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

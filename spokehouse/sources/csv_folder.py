@@ -10,6 +10,7 @@ from spokehouse.datasets import DATASETS, Dataset
 from spokehouse.errors import MissingColumnsError
 from spokehouse.functions.csv_text import column_names, has_content
 from spokehouse.operators.joins import balanced_join
+from spokehouse.operators.rows import on_all_cores
 from spokehouse.sources.scratch import make_folder, materialize, scratch_folder
 
 # Without the second option the reader would take a doubled backslash for an escaped one.
@@ -42,13 +43,13 @@ def read_csv_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> Data
 
 
 def unpack_csv_files(files: DataFrame) -> str:
-    """Write archived files (`dataset`, `content`) to a new scratch folder, and return the folder."""
+    """Write archived files (`dataset`, `content`) to a new scratch folder, and return it."""
     spark = files.sparkSession
     folder = scratch_folder(spark, "csv")
     names = [dataset.name for dataset in DATASETS]
     for name in names:
         make_folder(spark, f"{folder}/dataset={name}")
-    wanted = files.where(F.col("dataset").isin(names)).select("dataset", "content")
+    wanted = on_all_cores(files.where(F.col("dataset").isin(names)).select("dataset", "content"))
     wanted.write.mode("append").partitionBy("dataset").option("maxRecordsPerFile", 1).text(folder)
     return folder
 

@@ -2,27 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import hour_number
 from spokehouse.operators.rows import union_all
 
+DELIVERY = "delivery"
 
-def split_into_deliveries(feeds: Sequence[DataFrame], count: int) -> list[list[DataFrame]]:
-    """`count` deliveries of similar size, each with one part of every feed. No row is left out.
 
-    Feeds with `received_at` are cut at the same moments, oldest rows first. A table without it
-    has no order of arrival, and is cut by a hash of its rows.
-    """
-    arrivals = union_all(feed.select(_arrival(feed).alias("arrival")) for feed in feeds)
-    cuts = arrivals.approxQuantile("arrival", [n / count for n in range(1, count)], 0.01)
-
-    def delivery_of(feed: DataFrame) -> Column:
-        return sum(((_arrival(feed) > cut).cast("int") for cut in cuts), F.lit(0))
-
-    return [[feed.where(delivery_of(feed) == n) for feed in feeds] for n in range(count)]
+def number_deliveries(feeds: Sequence[DataFrame], count: int) -> list[DataFrame]:
+    """Give every row of the feeds one of `count` deliveries of similar size, counted from 0.
 
-
-def _arrival(feed: DataFrame) -> Column:
-    return hour_number("received_at") if "received_at" in feed.columns else F.hash(*feed.columns)
+    Feeds with `received_at` are cut at the same moments, oldest rows first. Tables without it
+    have no order of arrival, and are dealt out by a hash of their rows.
+    """
+    if not all("received_at" in feed.columns for feed in feeds):
+        return [feed.withColumn(DELIVERY, F.pmod(F.hash(*feed.columns), count)) for feed in feeds]
+    hour = hour_number("received_at")
+    hours = union_all(feed.select(hour.alias("hour")) for feed in feeds)
+    cuts = hours.approxQuantile("hour", [n / count for n in range(1, count)], 0.01)
+    cuts_passed = sum(((hour > cut).cast("int") for cut in cuts), F.lit(0))
+    return [feed.withColumn(DELIVERY, cuts_passed) for feed in feeds]
+
+
+def split_into_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
+    """The rows of each of `count` deliveries, in order. No row is left out."""
+    (numbered,) = number_deliveries([feed], count)
+    return [numbered.where(F.col(DELIVERY) == n).drop(DELIVERY) for n in range(count)]

@@ -10,6 +10,13 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def stream_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of an export, and of all files that are added to it later, as a stream."""
+    reader = spark.readStream.schema(read_export(spark, folder, table).schema)
+    # A stream takes a single file only as the match of a pattern.
+    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+
+
 def read_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """A dataset's rows, all text. Raises `MissingColumnsError` if a required column is absent."""
     rows = read_export(spark, folder, dataset.name)

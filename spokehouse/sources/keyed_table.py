@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.changes import VERSION, is_delete, latest_changes
 from spokehouse.operators.joins import with_key_in, with_key_not_in
-from spokehouse.sources.partitioned_table import PartitionedTable
-from spokehouse.sources.scratch import cached
+from spokehouse.sources.partitioned_table import Partition, PartitionedTable
+from spokehouse.sources.scratch import materialized
 from spokehouse.sources.warehouse import Warehouse
 
 BUCKET = "key_bucket"
@@ -50,45 +50,46 @@ class KeyedTable:
         bucketing: Bucketing = Bucketing(),
     ):
         self._warehouse = warehouse
-        self._table = table
-        self._deletions = f"{table}_deletions"
         self._key = key
         self._version = list(version)
         self._bucketing = bucketing
-        self._buckets = PartitionedTable(warehouse, table, [BUCKET])
+        self._rows = PartitionedTable(warehouse, table, [BUCKET])
+        self._deletions = PartitionedTable(warehouse, f"{table}_deletions", [BUCKET])
 
     def load(self, rows: DataFrame) -> None:
         """Start afresh from rows that have the version columns; null is older than any change."""
-        self._warehouse.overwrite(self._deletions, rows.select(self._key, *self._version).limit(0))
-        self._buckets.overwrite(self._with_bucket(rows))
+        rows = self._with_bucket(rows)
+        self._deletions.overwrite(self._as_deletions(rows).limit(0))
+        self._rows.overwrite(rows)
         self._record_bucketing()
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply changes: whole rows, with an optional `change_type`. Creates the table if needed."""
+        """Apply whole rows that have an optional `change_type`. Creates the table if needed."""
         if "change_type" not in changes.columns:
             changes = changes.withColumn("change_type", F.lit("upsert"))
-        key = [self._key]
-        with cached(self._with_bucket(self._latest(changes))) as latest:
+        with materialized(self._with_bucket(self._latest(changes))) as latest:
             self._create_if_absent(latest.drop("change_type"))
-            touched = self._buckets.partitions_of(latest)
-            if not touched:
+            buckets = latest.groupBy(BUCKET).agg(F.bool_or(is_delete())).collect()
+            if not buckets:
                 return
-            stored = self._buckets.read(touched)
-            deleted = self._warehouse.read(self._deletions).withColumn("change_type", F.lit("delete"))
-            known = stored.dropna(subset=self._version).unionByName(deleted, allowMissingColumns=True)
-            rivals = with_key_in(known, latest, key, nulls_match=True)
-            winners = self._latest(rivals.unionByName(latest)).where(~is_delete())
-            untouched = with_key_not_in(stored, latest, key, nulls_match=True)
-
-            deletes = latest.where(is_delete()).select(self._key, *self._version)
-            has_deletes = not deletes.isEmpty()
-            if has_deletes:
-                self._warehouse.append(self._deletions, deletes.hint("rebalance"))
-            merged = untouched.unionByName(winners.drop("change_type"))
-            self._buckets.replace(merged, including=touched if has_deletes else ())
+            touched = [(bucket,) for bucket, _ in buckets]
+            thinned = [(bucket,) for bucket, has_deletes in buckets if has_deletes]
+            self._rows.replace_durably(self._merged(latest, touched), including=thinned)
+            if thinned:
+                self._deletions.append(self._as_deletions(latest.where(is_delete())))
 
     def read(self) -> DataFrame:
-        return self._buckets.read().drop(BUCKET)
+        return self._rows.read().drop(BUCKET)
+
+    def _merged(self, latest: DataFrame, buckets: Sequence[Partition]) -> DataFrame:
+        """The new content of the buckets: a changed key keeps the newest that is known of it."""
+        stored = self._rows.read(buckets)
+        deleted = self._deletions.read(buckets).withColumn("change_type", F.lit("delete"))
+        known = stored.dropna(subset=self._version).unionByName(deleted, allowMissingColumns=True)
+        rivals = with_key_in(known, latest, [self._key], nulls_match=True)
+        winners = self._latest(rivals.unionByName(latest)).where(~is_delete())
+        untouched = with_key_not_in(stored, latest, [self._key], nulls_match=True)
+        return untouched.unionByName(winners.drop("change_type"))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_changes(changes, [self._key], self._version)
@@ -96,16 +97,19 @@ class KeyedTable:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, self._bucketing.of(self._key))
 
+    def _as_deletions(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key, *self._version, BUCKET)
+
     def _create_if_absent(self, like: DataFrame) -> None:
-        self._warehouse.create_if_absent(self._table, like.schema, [BUCKET])
-        deletions = like.select(self._key, *self._version)
-        self._warehouse.create_if_absent(self._deletions, deletions.schema)
+        for saved, rows in ((self._rows, like), (self._deletions, self._as_deletions(like))):
+            self._warehouse.create_if_absent(saved.table, rows.schema, [BUCKET])
         self._record_bucketing()
 
     def _record_bucketing(self) -> None:
         """With other buckets than the table's own, a merge would overlook stored rows."""
-        recorded = self._warehouse.get_property(self._table, _BUCKETING)
+        table = self._rows.table
+        recorded = self._warehouse.get_property(table, _BUCKETING)
         if recorded is None:
-            self._warehouse.set_property(self._table, _BUCKETING, repr(self._bucketing))
+            self._warehouse.set_property(table, _BUCKETING, repr(self._bucketing))
         elif recorded != repr(self._bucketing):
-            raise ValueError(f"{self._table} was saved with {recorded}, not {self._bucketing}")
+            raise ValueError(f"{table} was saved with {recorded}, not {self._bucketing}")

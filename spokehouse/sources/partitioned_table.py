@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import recovery_folder
+from spokehouse.sources.scratch import temporary_folder, write_and_read
 from spokehouse.sources.warehouse import Warehouse
 
 # The values of a partition's columns: whole numbers or nulls.
@@ -16,12 +16,7 @@ PENDING_ROWS = "spokehouse.pending_rows"
 
 
 class PartitionedTable:
-    """A table in a file format, partitioned by whole-number columns, with one writer at a time.
-
-    Spark commits a partition by deleting its folder and renaming the new one, and a stop between
-    the two would lose its rows. So the new rows are staged in the shared folder first, and
-    whoever uses the table next completes a replacement that was cut short.
-    """
+    """A table in a file format, partitioned by whole-number columns, with one writer at a time."""
 
     def __init__(self, warehouse: Warehouse, table: str, partition_by: Sequence[str]):
         self.warehouse = warehouse
@@ -32,6 +27,9 @@ class PartitionedTable:
         """Replace the whole table."""
         self.warehouse.overwrite(self.table, self._gathered(rows), self.partition_by)
 
+    def append(self, rows: DataFrame) -> None:
+        self.warehouse.append(self.table, self._gathered(rows))
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The saved rows. Given partitions, only their folders are listed and read."""
         self._install_pending_rows()
@@ -40,27 +38,35 @@ class PartitionedTable:
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row falls into one of the partitions."""
-        values = [F.expr(f"coalesce(string(`{column}`), 'NULL')") for column in self.partition_by]
-        return F.concat_ws("/", *values).isin(["/".join(map(_literal, p)) for p in partitions])
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which rows fall."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+        values = [F.expr(f"coalesce(string(`{column}`), 'None')") for column in self.partition_by]
+        return F.concat_ws("/", *values).isin(["/".join(map(str, p)) for p in partitions])
 
-    def replace(self, rows: DataFrame, including: Collection[Partition] = ()) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall into; they may read the table.
 
-        Partitions in `including` are replaced too, and so emptied if no row falls into them.
+        Old files go only after all new ones are written, so lost executors do no harm. But Spark
+        commits a partition by deleting its folder and renaming the new one, and an application
+        that dies between the two loses it. Use this on a table that can be rebuilt.
         """
-        spark = self.warehouse.spark
-        with recovery_folder(spark, "pending") as folder:
-            self._gathered(rows).write.parquet(folder)
+        self.warehouse.overwrite_partitions(self.table, self._gathered(rows))
+
+    def replace_durably(self, rows: DataFrame, including: Collection[Partition] = ()) -> None:
+        """Like `replace`, for a table that is the only copy of its rows. It writes them twice.
+
+        The rows are staged in the shared folder first, and whoever uses the table next completes
+        a replacement that was cut short. Partitions in `including` that get no rows are dropped.
+        """
+        with temporary_folder(self.warehouse.spark, "pending", keep_on_failure=True) as folder:
+            staged = write_and_read(self._gathered(rows), folder)
             self.warehouse.set_property(self.table, PENDING_ROWS, folder)
             self._install_pending_rows()
             if including:
-                filled = self.partitions_of(spark.read.schema(rows.schema).parquet(folder))
-                for partition in set(including) - filled:
-                    self.warehouse.drop_partition(self.table, dict(zip(self.partition_by, partition)))
+                filled = staged.select(*self.partition_by).distinct().collect()
+                self.drop(set(including).difference(map(tuple, filled)))
+
+    def drop(self, partitions: Collection[Partition]) -> None:
+        for partition in partitions:
+            self.warehouse.drop_partition(self.table, dict(zip(self.partition_by, partition)))
 
     def _install_pending_rows(self) -> None:
         folder = self.warehouse.get_property(self.table, PENDING_ROWS)
@@ -73,7 +79,3 @@ class PartitionedTable:
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so files are few; large ones get several tasks."""
         return rows.hint("rebalance", *self.partition_by)
-
-
-def _literal(value: int | None) -> str:
-    return "NULL" if value is None else f"{value:d}"

@@ -24,12 +24,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def recovery_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Name a new folder that is removed if the block succeeds, and kept for a rerun if it fails."""
+def temporary_folder(
+    spark: SparkSession, purpose: str, keep_on_failure: bool = False
+) -> Iterator[str]:
+    """Make a new, empty folder for the length of a block, or for a rerun if the block fails."""
     folder = _unique_folder(spark, purpose)
-    yield folder
     file_system, path = _resolve(spark, folder)
-    file_system.delete(path, True)
+    file_system.mkdirs(path)
+    keep = keep_on_failure
+    try:
+        yield folder
+        keep = False
+    finally:
+        if not keep:
+            file_system.delete(path, True)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -38,26 +46,36 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move_folder(spark: SparkSession, folder: str, new_name: str) -> bool:
+    """Rename a folder, and say whether there was one."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return False
+    if not file_system.rename(path, _resolve(spark, new_name)[1]):
+        raise OSError(f"Cannot rename {folder} to {new_name}")
+    return True
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, and return them without their lineage.
 
     Unlike a checkpoint, Parquet lets later steps read single columns and tells Spark the true
     size, by which it decides on broadcasts.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream piles up no files."""
+    with temporary_folder(rows.sparkSession, "rows") as folder:
+        yield write_and_read(rows, folder)
+
+
+def write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
+    """Write rows to a folder, and return them as read from there."""
+    rows.write.mode("append").parquet(empty_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

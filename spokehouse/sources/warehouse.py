@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.concurrency import side_by_side
+from spokehouse.concurrency import for_each
 from spokehouse.operators.rows import union_all
 from spokehouse.sources.scratch import make_folder, scratch_folder
 
@@ -46,8 +46,7 @@ class Warehouse:
         in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         if location is None and in_memory and catalog in (None, "spark_catalog"):
             # The next session will not know managed tables, and refuse to reuse their folders.
-            folder = spark.catalog.getDatabase(warehouse._namespace).locationUri
-            return replace(warehouse, location=folder)
+            return replace(warehouse, location=warehouse.folder())
         return warehouse
 
     @classmethod
@@ -62,6 +61,10 @@ class Warehouse:
         """The table's quoted, qualified name. A catalog counts only together with a schema."""
         return f"{self._namespace}.{_quote(table)}" if self.schema else _quote(table)
 
+    def folder(self) -> str:
+        """The folder in which the tables lie."""
+        return self.location or self.spark.catalog.getDatabase(self._namespace).locationUri
+
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables unqualified."""
         self.spark.sql(f"USE {self._namespace}")
@@ -72,6 +75,12 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def find(self, table: str) -> DataFrame:
+        """Like `read`, but also for a table that a catalog without a metastore has forgotten."""
+        if self.location and not self.exists(table):
+            return self.spark.read.load(f"{self.location}/{table}", self.table_format)
+        return self.read(table)
+
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of saved tables, as one query."""
         return union_all(
@@ -109,23 +118,25 @@ class Warehouse:
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
-        side_by_side(self.spark, lambda table: self.overwrite(table, tables[table]), tables)
+        for_each(self.spark, tables, lambda table: self.overwrite(table, tables[table]))
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
-        """Replace the partitions into which the rows fall, and no others."""
+        """Replace the partitions into which the rows fall. The rows may come from the table."""
         # Set on the table, because a session setting would also reach other threads' writes.
         dynamic = "SERDEPROPERTIES (partitionOverwriteMode = 'dynamic')"
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET {dynamic}")
         self._insert(table, rows, overwrite=True)
 
     def drop_partition(self, table: str, partition: Mapping[str, int | None]) -> None:
-        """Take a partition, which must exist, out of a table.
+        """Take a partition out of a table, if it is there.
 
         Its folder is overwritten first: files left there would be rows again once the partition
         is written to or recovered.
         """
         values = (f"{column} = {'NULL' if n is None else n}" for column, n in partition.items())
         spec = f"PARTITION ({', '.join(values)})"
+        if not self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").collect():
+            return
         (details,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} {spec} AS JSON").first()
         no_rows = self.read(table).drop(*partition).limit(0)
         no_rows.write.save(json.loads(details)["location"], self.table_format, mode="overwrite")

@@ -1,5 +1,7 @@
 """Streams that keep one row per key up to date in a saved table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,10 +12,9 @@ from spokehouse.incremental.merges import mergeable
 from spokehouse.operators.schema import type_columns
 from spokehouse.plans.layers import keep_most_complete, type_changes
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_dataset, read_export
 from spokehouse.sources.keyed_table import BUCKET, Bucketing, KeyedTable
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.streaming.runner import replay
+from spokehouse.streaming.runner import StreamRun
 
 CURRENT_LINES = "current_order_lines"
 
@@ -46,18 +47,21 @@ def keep_current_lines(
 
 
 @job
-def stream_store_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the product rows as a stream, keeping the most complete record of each product."""
-    warehouse = Warehouse.scratch(spark)
-    products = read_dataset(spark, data_dir, PRODUCTS)
-    replay([products], lambda rows: keep_best_products(rows, warehouse))
-    return warehouse.read(PRODUCTS.store_table).drop(BUCKET)
+def stream_store_products(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the product rows, keeping the most complete record of each product."""
+    run = StreamRun(spark, data_dir, warehouse)
+    build = partial(keep_best_products, warehouse=run.warehouse)
+    run.process(PRODUCTS.store_table, [PRODUCTS.name], build)
+    return run.warehouse.find(PRODUCTS.store_table).drop(BUCKET)
 
 
 @job
-def stream_current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the line feed as a stream, keeping the current state of every changed line."""
-    warehouse = Warehouse.scratch(spark)
-    feed = read_export(spark, data_dir, LINES.feed)
-    replay([feed], lambda changes: keep_current_lines(changes, warehouse))
-    return warehouse.read(CURRENT_LINES).drop(BUCKET)
+def stream_current_order_lines(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the line feed, keeping the current state of every changed line."""
+    run = StreamRun(spark, data_dir, warehouse)
+    run.process(CURRENT_LINES, [LINES.feed], partial(keep_current_lines, warehouse=run.warehouse))
+    return run.warehouse.find(CURRENT_LINES).drop(BUCKET)

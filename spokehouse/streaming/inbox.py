@@ -1,21 +1,22 @@
 """Landing CSV drops in the raw tables as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.concurrency import side_by_side
-from spokehouse.datasets import DATASETS, Dataset
+from spokehouse.concurrency import for_each
+from spokehouse.datasets import DATASETS
 from spokehouse.functions.products import completeness
-from spokehouse.operators.joins import balanced_join, with_key_in, with_key_not_in
+from spokehouse.operators.joins import balanced_join, with_key_in, with_new_key
 from spokehouse.operators.rows import union_all
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_export
 from spokehouse.sources.inbox import check_headers, read_records
-from spokehouse.sources.scratch import cached
+from spokehouse.sources.scratch import materialized
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BatchLog
-from spokehouse.streaming.runner import replay
+from spokehouse.streaming.runner import StreamRun
 
 # Every arrival with its outcome: loaded, resent or refused, the last with its missing columns.
 ARRIVALS = "inbox_arrivals"
@@ -33,14 +34,10 @@ def land_arrivals(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     raw = {d: BatchLog(warehouse, d.raw_table, read_records(files, d).schema) for d in DATASETS}
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(_inspect(batch)) as inspected:
+        with materialized(_inspect(batch)) as inspected:
             judged = arrivals.write(batch_id, _judge(inspected, arrivals.before(batch_id)))
         loaded = with_key_in(batch, judged.where("outcome = 'loaded'"), ["file_id"])
-
-        def append_records(dataset: Dataset) -> None:
-            raw[dataset].write(batch_id, read_records(loaded, dataset))
-
-        side_by_side(warehouse.spark, append_records, DATASETS)
+        for_each(warehouse.spark, raw, lambda d: raw[d].write(batch_id, read_records(loaded, d)))
 
     return files.writeStream.foreachBatch(land)
 
@@ -62,12 +59,13 @@ def report_landing(warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def stream_land_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the inbox as a stream into the raw tables, and count files and records per dataset."""
-    warehouse = Warehouse.scratch(spark)
-    inbox = read_export(spark, data_dir, "inbox_files")
-    replay([inbox], lambda files: land_arrivals(files, warehouse))
-    return report_landing(warehouse)
+def stream_land_inbox(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the inbox into the raw tables, and count files and records per dataset."""
+    run = StreamRun(spark, data_dir, warehouse)
+    run.process(ARRIVALS, ["inbox_files"], partial(land_arrivals, warehouse=run.warehouse))
+    return report_landing(run.warehouse)
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def _judge(inspected: DataFrame, earlier: DataFrame) -> DataFrame:
     first_arrivals = inspected.groupBy("fingerprint").agg(
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_id")
     )
-    unseen = with_key_not_in(first_arrivals, earlier, ["fingerprint"])
+    unseen = with_new_key(first_arrivals, earlier, ["fingerprint"])
     outcome = (
         F.when(~F.col("passed"), "refused")
         .when(F.col("file_id") == F.col("first_id"), "loaded")

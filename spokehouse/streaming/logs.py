@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from spokehouse.functions.dates import month_number
-from spokehouse.operators.joins import with_key_not_in
+from spokehouse.operators.joins import with_new_key
 from spokehouse.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
@@ -67,7 +67,7 @@ class ChangeLog:
         self._identity = identity
 
     def earlier_near(self, batch_id: int, changes: DataFrame, hours: int = 0) -> DataFrame:
-        """Changes of earlier batches: at least all those made within `hours` of one in `changes`."""
+        """Changes of earlier batches: at least those made within `hours` of one in `changes`."""
         reach = F.expr(f"INTERVAL {hours} HOURS")
         moment = F.col("changed_at")
         months = F.sequence(month_number(moment - reach), month_number(moment + reach))
@@ -77,6 +77,6 @@ class ChangeLog:
 
     def add(self, batch_id: int, changes: DataFrame, earlier: DataFrame) -> DataFrame:
         """Save and return those changes that are not among the `earlier` ones, each once."""
-        new = with_key_not_in(changes.distinct(), earlier, self._identity)
+        new = with_new_key(changes, earlier, self._identity).distinct()
         filed = new.withColumn(_MONTH, month_number("changed_at"))
         return self._log.write(batch_id, filed).drop(_MONTH)

@@ -6,19 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.datasets import HEADERS, LINES
 from spokehouse.operators.changes import is_delete
-from spokehouse.operators.joins import balanced_join, with_key_not_in
+from spokehouse.operators.joins import balanced_join, with_key_in, with_new_key
 from spokehouse.plans.layers import Layers, type_changes
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_export
-from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BATCH, BatchLog
-from spokehouse.streaming.runner import replay
+from spokehouse.streaming.runner import StreamRun
 
 ORPHANS = "quarantine_line_changes"
 _UNCOVERED = "state_uncovered_lines"
 
-_LINE = "update_id bigint, SalesOrderID bigint, SalesOrderDetailID bigint, received_at timestamp_ntz"
+_LINE = (
+    "update_id bigint, SalesOrderID bigint, SalesOrderDetailID bigint, received_at timestamp_ntz"
+)
 _ARRIVAL = "SalesOrderID bigint, first_received timestamp_ntz, last_received timestamp_ntz"
 
 
@@ -53,8 +53,8 @@ class OrphanWatch:
         """Report the lines that are still waiting. Call this once the feeds have ended."""
         (last_batch,) = self._warehouse.read(_UNCOVERED).select(F.max(BATCH)).first()
         if last_batch is not None:
-            waiting = self._without_order(self._uncovered.of(last_batch))
-            self._report(last_batch, waiting)
+            lines = self._uncovered.of(last_batch)
+            self._report(last_batch, self._without_order(lines, self._orders_of(lines)))
 
     def _check_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = (
@@ -69,17 +69,30 @@ class OrphanWatch:
         (clock,) = arrived.selectExpr("string(max(last_received))").first()
 
         lines = self._uncovered.of(batch_id - 1).unionByName(batch.where("is_line").drop("is_line"))
-        unreported = with_key_not_in(lines.distinct(), self._orphans.before(batch_id), ["update_id"])
-        unstored = with_key_not_in(unreported, self._stored_headers, [HEADERS.key])
-        uncovered = self._uncovered.write(batch_id, self._without_order(unstored))
+        unreported = with_new_key(lines, self._orphans.before(batch_id), ["update_id"])
+        unmatched = self._without_order(unreported, self._orders_of(lines))
+        uncovered = self._uncovered.write(batch_id, unmatched.distinct())
 
         is_overdue = self._deadline < F.lit(clock).cast("timestamp_ntz")
         self._report(batch_id, uncovered.where(F.isnull(HEADERS.key) | is_overdue))
 
-    def _without_order(self, lines: DataFrame) -> DataFrame:
-        """The lines for which the header feed has brought no order by their deadline."""
-        first = self._arrivals.all().groupBy(HEADERS.key).agg(F.min("first_received").alias("since"))
-        return balanced_join(lines, first, [HEADERS.key], "anti", F.col("since") <= self._deadline)
+    def _orders_of(self, lines: DataFrame) -> DataFrame:
+        """The known orders of the lines: whether each `is_stored`, and its `first_received`."""
+        stored = self._stored_headers.selectExpr(HEADERS.key, "true AS is_stored")
+        known = stored.unionByName(self._arrivals.all(), allowMissingColumns=True)
+        return (
+            with_key_in(known, lines, [HEADERS.key])
+            .groupBy(HEADERS.key)
+            .agg(
+                F.bool_or("is_stored").alias("is_stored"),
+                F.min("first_received").alias("first_received"),
+            )
+        )
+
+    def _without_order(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        """The lines whose order is neither stored nor was received by their deadline."""
+        in_time = F.col("is_stored") | (F.col("first_received") <= self._deadline)
+        return balanced_join(lines, orders, [HEADERS.key], "anti", in_time)
 
     def _report(self, batch_id: int, lines: DataFrame) -> None:
         reason = F.when(F.isnull(HEADERS.key), "null_key").otherwise("no_order")
@@ -87,10 +100,13 @@ class OrphanWatch:
 
 
 @job
-def stream_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both order feeds as streams, reporting lines whose order is over an hour late."""
-    warehouse = Warehouse.scratch(spark)
-    watch = OrphanWatch(materialize(Layers(spark, data_dir).headers.select(HEADERS.key)), warehouse)
-    replay([read_export(spark, data_dir, d.feed) for d in (LINES, HEADERS)], watch.watch)
-    watch.close()
-    return warehouse.read(ORPHANS).drop(BATCH)
+def stream_orphan_lines(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream both order feeds, reporting the lines whose order is over an hour late."""
+    run = StreamRun(spark, data_dir, warehouse)
+    watch = OrphanWatch(Layers(spark, data_dir).headers, run.warehouse)
+    run.process(ORPHANS, [LINES.feed, HEADERS.feed], watch.watch)
+    if run.is_trial:
+        watch.close()
+    return run.warehouse.read(ORPHANS).drop(BATCH)

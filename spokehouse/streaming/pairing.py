@@ -1,5 +1,7 @@
 """Pairing the line feed with the header feed, whichever side arrives first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,10 +13,9 @@ from spokehouse.operators.changes import is_delete
 from spokehouse.operators.joins import balanced_join
 from spokehouse.plans.layers import type_changes
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_export
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BATCH, BatchLog, ChangeLog
-from spokehouse.streaming.runner import replay
+from spokehouse.streaming.runner import StreamRun
 
 PAIRED_LINES = "publish_new_order_lines"
 
@@ -59,12 +60,14 @@ def pair_lines_with_headers(
 
 
 @job
-def stream_join_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both order feeds as streams, pairing lines with headers changed within an hour."""
-    warehouse = Warehouse.scratch(spark)
-    feeds = [read_export(spark, data_dir, dataset.feed) for dataset in (LINES, HEADERS)]
-    replay(feeds, lambda lines, headers: pair_lines_with_headers(lines, headers, warehouse))
-    return warehouse.read(PAIRED_LINES).drop(BATCH)
+def stream_join_lines_to_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream both order feeds, pairing lines with the headers changed within an hour of them."""
+    run = StreamRun(spark, data_dir, warehouse)
+    build = partial(pair_lines_with_headers, warehouse=run.warehouse)
+    run.process(PAIRED_LINES, [LINES.feed, HEADERS.feed], build)
+    return run.warehouse.read(PAIRED_LINES).drop(BATCH)
 
 
 def _pair(line_side: DataFrame, header_side: DataFrame, hours: int) -> DataFrame:

@@ -1,12 +1,41 @@
-"""Running streams: over what has arrived so far, or over a saved feed from its beginning."""
+"""Running streams: over what has arrived since the last run, or over a whole saved feed."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.sources.deliveries import split_into_deliveries
-from spokehouse.sources.scratch import scratch_folder
+from spokehouse.concurrency import for_each
+from spokehouse.sources.deliveries import DELIVERY, number_deliveries
+from spokehouse.sources.exports import read_export, stream_export
+from spokehouse.sources.scratch import move_folder, scratch_folder
+from spokehouse.sources.warehouse import Warehouse
+
+# Makes a writer of one streaming DataFrame per table.
+Build = Callable[..., DataStreamWriter]
+
+
+class StreamRun:
+    """One run of a stream over the exports in a folder.
+
+    With a warehouse, the run takes up the files that were added since the last one. Its checkpoint
+    lies beside the tables, because neither is of use without the other. Without a warehouse it is
+    a trial, in which all rows are replayed into scratch tables.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None):
+        self._spark = spark
+        self._data_dir = data_dir
+        self.is_trial = warehouse is None
+        self.warehouse = warehouse or Warehouse.scratch(spark)
+
+    def process(self, name: str, tables: Sequence[str], build: Build) -> None:
+        """Stream the tables through a writer. `name` tells its checkpoint from those of others."""
+        if self.is_trial:
+            replay([read_export(self._spark, self._data_dir, table) for table in tables], build)
+        else:
+            streams = [stream_export(self._spark, self._data_dir, table) for table in tables]
+            catch_up(build(*streams), f"{self.warehouse.folder()}/checkpoints/{name}")
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -18,19 +47,39 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def replay(
-    feeds: Sequence[DataFrame], build: Callable[..., DataStreamWriter], deliveries: int = 3
-) -> None:
+def replay(feeds: Sequence[DataFrame], build: Build, deliveries: int = 3) -> None:
     """Send saved feeds, whole, through the writer that `build` makes of their streams.
 
-    The rows are dropped into folders in several deliveries, and the stream is resumed after each,
-    as a scheduled run would do it.
+    The rows are released in several deliveries, and the stream is resumed after each, as a
+    scheduled run would do it.
     """
     spark = feeds[0].sparkSession
-    folders = [scratch_folder(spark, "feed") for _ in feeds]
-    streams = [spark.readStream.schema(f.schema).parquet(to) for f, to in zip(feeds, folders)]
-    writer, checkpoint = build(*streams), scratch_folder(spark, "stream")
-    for parts in split_into_deliveries(feeds, deliveries):
-        for part, folder in zip(parts, folders):
-            part.write.mode("append").parquet(folder)
+    held = [_HeldFeed(feed) for feed in number_deliveries(feeds, deliveries)]
+    for_each(spark, held, _HeldFeed.write)
+    writer, checkpoint = build(*[feed.stream() for feed in held]), scratch_folder(spark, "stream")
+    for number in range(deliveries):
+        for feed in held:
+            feed.release(number)
         catch_up(writer, checkpoint)
+
+
+class _HeldFeed:
+    """A feed that is written in one pass, and shown to its stream one delivery at a time."""
+
+    def __init__(self, numbered: DataFrame):
+        self._numbered = numbered
+        self._no_rows = numbered.drop(DELIVERY).limit(0)
+        self._spark = numbered.sparkSession
+        self._folder = scratch_folder(self._spark, "feed")
+
+    def write(self) -> None:
+        self._numbered.write.partitionBy(DELIVERY).parquet(f"{self._folder}/held")
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._no_rows.schema)
+        return reader.parquet(f"{self._folder}/released-*")
+
+    def release(self, number: int) -> None:
+        released = f"{self._folder}/released-{number}"
+        if not move_folder(self._spark, f"{self._folder}/held/{DELIVERY}={number}", released):
+            self._no_rows.write.parquet(released)

@@ -4,10 +4,13 @@ A batch adds its own sums to the totals saved by the batch before, and saves the
 own number. Running it again thus gives the same totals, and no earlier row is ever read twice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.datasets import HEADERS, LINES
 from spokehouse.functions.money import TOTAL
 from spokehouse.operators.changes import is_delete
@@ -21,11 +24,10 @@ from spokehouse.plans.analysis import (
 )
 from spokehouse.plans.layers import Layers, join_orders, type_changes
 from spokehouse.registry import job
-from spokehouse.sources.exports import read_export
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BatchLog, ChangeLog
-from spokehouse.streaming.runner import replay
+from spokehouse.streaming.runner import StreamRun
 
 FEED_METRICS = "quality_header_feed"
 
@@ -87,20 +89,27 @@ def track_feed_quality(
 
 
 @job
-def stream_top_color_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the order lines as a stream, keeping the top colour of each year current."""
-    warehouse = Warehouse.scratch(spark)
+def stream_top_color_by_year(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the order lines, keeping the top colour of each year current."""
+    run = StreamRun(spark, data_dir, warehouse)
     layers = Layers(spark, data_dir)
-    headers = materialize(layers.headers.select(HEADERS.key, "OrderDate", "ShipDate"))
-    colors = materialize(layers.products.select("ProductID", "Color"))
-    replay([layers.raw(LINES)], lambda lines: track_top_colors(lines, headers, colors, warehouse))
-    return read_analysis(warehouse, TOP_COLORS)
+    headers, colors = side_by_side(
+        spark,
+        lambda: materialize(layers.headers.select(HEADERS.key, "OrderDate", "ShipDate")),
+        lambda: materialize(layers.products.select("ProductID", "Color")),
+    )
+    build = partial(track_top_colors, headers=headers, products=colors, warehouse=run.warehouse)
+    run.process(TOP_COLORS, [LINES.name], build)
+    return read_analysis(run.warehouse, TOP_COLORS)
 
 
 @job
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the header feed as a stream, counting repeated, late and unusable changes per day."""
-    warehouse = Warehouse.scratch(spark)
-    feed = read_export(spark, data_dir, HEADERS.feed)
-    replay([feed], lambda changes: track_feed_quality(changes, warehouse))
-    return warehouse.read(FEED_METRICS)
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream the header feed, counting repeated, late and unusable changes per day."""
+    run = StreamRun(spark, data_dir, warehouse)
+    run.process(FEED_METRICS, [HEADERS.feed], partial(track_feed_quality, warehouse=run.warehouse))
+    return run.warehouse.find(FEED_METRICS)

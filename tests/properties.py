@@ -1,4 +1,4 @@
-"""What must hold for the jobs whose exact result is open. Each check takes a result and its input."""
+"""What must hold for the jobs whose exact result is open. A check takes a result and its input."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -85,8 +85,9 @@ def consistent_order_sample(result, folder):
 
 def predict_missing_category(result, folder):
     sql = """WITH {{layers}}
-        SELECT ProductID, if(ProductCategoryName IN ('Bikes', 'Components', 'Clothing', 'Accessories'),
-            ProductCategoryName, NULL) AS known_category
+        SELECT ProductID,
+            if(ProductCategoryName IN ('Bikes', 'Components', 'Clothing', 'Accessories'),
+                ProductCategoryName, NULL) AS known_category
         FROM published_products WHERE ProductID IS NOT NULL"""
     _agrees_on_columns(result, query(folder, sql))
     labelled = [(known, predicted) for _, known, predicted, _ in rows_of(result) if known]

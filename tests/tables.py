@@ -52,6 +52,14 @@ def csv_text(columns, records, newline="\n", quote_all=False) -> str:
     return "".join(",".join(map(field, row)) + newline for row in rows)
 
 
+def write_csv_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write the three datasets into the folder, as one CSV file each."""
+    folder.mkdir(exist_ok=True)
+    for dataset in DATASETS:
+        (folder / f"{dataset.name}.csv").write_text(csv_text(dataset.columns, tables[dataset.name]))
+    return str(folder)
+
+
 def sound_tables() -> dict[str, list[dict]]:
     """Three tiny datasets whose keys pass every check. Red leads 2023, and N/A leads 2024."""
     line_columns = LINES.columns
@@ -73,6 +81,13 @@ def sound_tables() -> dict[str, list[dict]]:
     }
 
 
+def with_orphan() -> dict[str, list[dict]]:
+    """The sound tables and one more line, whose order does not exist."""
+    tables = sound_tables()
+    tables[LINES.name].append({"SalesOrderID": "99", "SalesOrderDetailID": "1", "ProductID": "1"})
+    return tables
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Small tables in which nulls, ties, copies, hot keys and values on a boundary are the rule."""
     draw = _Draw(seed)
@@ -173,7 +188,8 @@ class _Draw:
             midnight = datetime.combine(self.day(), datetime.min.time())
             return midnight + timedelta(microseconds=self.one_of(0, 0, 1, -1))
         start = self.one_of(datetime(2026, 1, 31, 22), datetime(2026, 3, 8, 0))
-        return start + timedelta(minutes=30 * self.random.randint(0, 8), seconds=self.one_of(0, 0, 1))
+        minutes, seconds = 30 * self.random.randint(0, 8), self.one_of(0, 0, 1)
+        return start + timedelta(minutes=minutes, seconds=seconds)
 
     def feed(self, dataset: Dataset, count: int) -> list[dict]:
         changes = []

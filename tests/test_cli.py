@@ -5,10 +5,12 @@ import uuid
 import pytest
 
 from spokehouse.cli import main
-from spokehouse.datasets import DATASETS, LINES
+from spokehouse.datasets import LINES
 from spokehouse.registry import all_jobs
 from spokehouse.session import RECOMMENDED_SETTINGS
-from tests.tables import csv_text, sound_tables, write_tables
+from tests.tables import sound_tables, with_orphan, write_csv_folder, write_tables
+
+TOP_COLOR_LINE = "|2023     |Red  |28.5000|"
 
 
 @pytest.fixture(autouse=True)
@@ -22,24 +24,51 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+@pytest.fixture
+def target(tmp_path):
+    return ["--schema", f"cli_{uuid.uuid4().hex}", "--location", str(tmp_path / "tables")]
+
+
 @pytest.mark.parametrize(("quantity", "status"), [("3", 0), ("3 pcs", 1)])
-def test_a_strict_refresh_reports_its_outcome_in_the_exit_status(tmp_path, capsys, quantity, status):
+def test_a_strict_refresh_reports_in_its_exit_status(tmp_path, target, capsys, quantity, status):
     tables = sound_tables()
     tables[LINES.name][0]["OrderQty"] = quantity
-    for dataset in DATASETS:
-        (tmp_path / f"{dataset.name}.csv").write_text(csv_text(dataset.columns, tables[dataset.name]))
-    target = ["--schema", f"cli_{uuid.uuid4().hex}", "--location", str(tmp_path / "tables")]
-    assert main(["refresh", str(tmp_path), "--strict", *target]) == status
-    assert ("|2023     |Red  |28.5000|" in capsys.readouterr().out) == (status == 0)
+    assert main(["refresh", write_csv_folder(tmp_path, tables), "--strict", *target]) == status
+    assert (TOP_COLOR_LINE in capsys.readouterr().out) == (status == 0)
+
+
+@pytest.mark.parametrize(("tables", "status"), [(sound_tables(), 0), (with_orphan(), 1)])
+def test_an_offered_load_is_served_only_with_sound_keys(tmp_path, target, capsys, tables, status):
+    assert main(["offer", write_csv_folder(tmp_path, tables), *target]) == status
+    assert (TOP_COLOR_LINE in capsys.readouterr().out) == (status == 0)
+
+
+def test_a_salvaged_load_can_be_reported_on_from_its_folder(tmp_path, target, capsys):
+    assert main(["salvage", write_csv_folder(tmp_path, with_orphan()), *target]) == 0
+    printed = capsys.readouterr().out
+    assert "|sales_order_detail|no_order|1 " in printed and TOP_COLOR_LINE in printed
+
+    assert main(["run", "color_revenue_ranking", "--location", str(tmp_path / "tables")]) == 0
+    assert "|24.5000 " in capsys.readouterr().out
 
 
 def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path):
     folder, output = write_tables(tmp_path, **sound_tables()), str(tmp_path / "result")
-    assert main(["run", "consistent_order_sample", folder, "--set", "share=1", "--output", output]) == 0
+    options = ["--set", "share=1", "--output", output]
+    assert main(["run", "consistent_order_sample", folder, *options]) == 0
     assert spark.read.parquet(output).count() == 2
 
 
-@pytest.mark.parametrize("option", [["--set", "share=half"], ["--set", "size=1"], ["--schema", "s"]])
-def test_options_that_a_job_cannot_take_are_refused(option):
-    with pytest.raises(SystemExit):
-        main(["run", "consistent_order_sample", "unread", *option])
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("consistent_order_sample unread --set share=half", "must be a float"),
+        ("consistent_order_sample unread --set size=1", "has no parameter"),
+        ("consistent_order_sample unread --schema s", "keeps no tables"),
+        ("consistent_order_sample", "or the --schema of a load"),
+        ("publish_orders --schema s", "needs a folder of exports"),
+    ],
+)
+def test_options_that_a_job_cannot_take_are_refused(arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["run", *arguments.split()])

@@ -108,7 +108,8 @@ def test_lead_time_counts_the_order_date_but_not_the_ship_date(spark):
 @few_examples
 @given(st.dates(max_value=date(9999, 1, 1)), st.dates(max_value=date(9999, 1, 1)))
 def test_lead_time_equals_a_count_of_weekdays(spark, near, far):
-    days = [start + timedelta(days=n) for start in (near, far, date(1969, 12, 28)) for n in range(8)]
+    starts = (near, far, date(1969, 12, 28))
+    days = [start + timedelta(days=n) for start in starts for n in range(8)]
     pairs = [(start, end) for start in days for end in days]
     found = evaluate(spark, lead_time(), pairs, "OrderDate date, ShipDate date")
     assert found == [max(np.busday_count(start, end), 0) for start, end in pairs]
@@ -129,7 +130,9 @@ def test_extended_price_takes_the_discount_per_unit_and_is_null_on_overflow(spar
 @given(
     st.lists(
         st.tuples(
-            st.integers(1 - 10**18, 10**18 - 1), st.integers(0, 10**28 - 1), st.integers(1, 10**28 - 1)
+            st.integers(1 - 10**18, 10**18 - 1),
+            st.integers(0, 10**28 - 1),
+            st.integers(1, 10**28 - 1),
         ),
         min_size=50,
         max_size=50,
@@ -137,10 +140,12 @@ def test_extended_price_takes_the_discount_per_unit_and_is_null_on_overflow(spar
 )
 def test_prorating_is_exact_over_the_whole_range_of_amounts(spark, drawn):
     extremes = [(10**18 - 1, 10**28 - 1, 10**28 - 1), (-100_000, 1, 3), (7, 0, 1)]
+    extremes += [(3 * 10**9 + n, 3 * 10**9 - 1, 3 * 10**9) for n in (-2, 0, 10**8)]
     cases = [(amount, min(a, b), max(a, b)) for amount, a, b in drawn + extremes]
     rows = [[Decimal(f"{units}E-4") for units in case] for case in cases]
     found = evaluate(spark, prorate("a", "p", "w"), rows, f"a {AMOUNT}, p {TOTAL}, w {TOTAL}")
-    assert [value * 10_000 for value in found] == [math.trunc(Fraction(a * p, w)) for a, p, w in cases]
+    expected = [math.trunc(Fraction(amount * part, whole)) for amount, part, whole in cases]
+    assert [value * 10_000 for value in found] == expected
 
 
 def test_a_category_is_implied_by_exact_names_and_by_frames(spark):
@@ -156,7 +161,8 @@ def test_a_category_is_implied_by_exact_names_and_by_frames(spark):
 
 def test_csv_lines_end_in_three_ways_and_blank_ones_are_skipped(spark):
     content = "\N{ZERO WIDTH NO-BREAK SPACE} \t\r\na\rb \n\n\xa0\r\n"
-    assert evaluate(spark, split_lines("c"), [(content,), ("",)], "c string") == [["a", "b ", "\xa0"], []]
+    found = evaluate(spark, split_lines("c"), [(content,), ("",)], "c string")
+    assert found == [["a", "b ", "\xa0"], []]
 
 
 def test_csv_fields_keep_padding_inner_commas_and_escaped_quotes(spark):
@@ -166,7 +172,8 @@ def test_csv_fields_keep_padding_inner_commas_and_escaped_quotes(spark):
         '"a,b","","28\\"",c\\d': ["a,b", "", '28"', "c\\d"],
         '1,"' + long_text.replace('"', '\\"') + '"': ["1", long_text],
     }
-    assert evaluate(spark, split_fields(F.col("line")), zip(cases), "line string") == list(cases.values())
+    found = evaluate(spark, split_fields(F.col("line")), zip(cases), "line string")
+    assert found == list(cases.values())
 
 
 def test_empty_and_doubled_header_names_are_numbered(spark):

@@ -7,14 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from spokehouse.datasets import DATASETS, HEADERS, LINES
+from spokehouse.datasets import HEADERS, LINES, PRODUCTS
 from spokehouse.errors import KeyCheckError, MissingColumnsError, UnreadableValuesError
-from spokehouse.incremental.orders import MonthlyOrders, work_out_correction
+from spokehouse.incremental.orders import (
+    MonthlyOrders,
+    backfill_changed_months,
+    work_out_correction,
+)
 from spokehouse.incremental.restatement import restate_color_revenue
 from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, top_color_by_year
 from spokehouse.plans.guarded import SERVED_TABLES, check_then_publish, offer_load
-from spokehouse.plans.layers import Layers
-from spokehouse.plans.publish import PUBLISHED_ORDERS, write_publish_tables
+from spokehouse.plans.layers import PUBLISHED_ORDERS, Layers
+from spokehouse.plans.publish import write_publish_tables
 from spokehouse.plans.quarantine import quarantine_table, refresh_with_quarantine
 from spokehouse.plans.raw import REFUSED_PRODUCT_DROPS, land_product_files, load_raw_tables
 from spokehouse.plans.refresh import STAGES, TABLES, run_refresh
@@ -24,25 +28,19 @@ from spokehouse.quality.orders import FAILED_LINES, order_expectations
 from spokehouse.quality.sampling import consistent_order_sample
 from spokehouse.sources.csv_folder import read_csv_dataset
 from spokehouse.sources.exports import read_datasets
-from tests.support import rows_of
-from tests.tables import arrow_table, csv_text, sound_tables, write_tables
+from tests.support import assert_same_table, rows_of
+from tests.tables import (
+    arrow_table,
+    csv_text,
+    sound_tables,
+    with_orphan,
+    write_csv_folder,
+    write_tables,
+)
 
 TOP_COLOR_ROWS = [(2023, "Red", Decimal("28.5")), (2024, "N/A", Decimal(8))]
 
 
-def write_csv_folder(folder: Path, tables: dict) -> str:
-    folder.mkdir(exist_ok=True)
-    for dataset in DATASETS:
-        (folder / f"{dataset.name}.csv").write_text(csv_text(dataset.columns, tables[dataset.name]))
-    return str(folder)
-
-
-def with_orphan() -> dict:
-    tables = sound_tables()
-    tables[LINES.name].append({"SalesOrderID": "99", "SalesOrderDetailID": "1", "ProductID": "1"})
-    return tables
-
-
 def files_of(warehouse, tables) -> dict:
     return {table: sorted(warehouse.read(table).inputFiles()) for table in tables}
 
@@ -53,7 +51,7 @@ def change(update_id: int, change_type: str = "upsert", **record: str) -> dict:
     return {**stamps, "change_type": change_type, **record}
 
 
-def test_a_stopped_refresh_resumes_over_leftovers_without_redoing_stages(spark, warehouse, tmp_path):
+def test_a_stopped_refresh_resumes_over_leftovers_and_redoes_nothing(spark, warehouse, tmp_path):
     folder = write_csv_folder(tmp_path, sound_tables())
     warehouse.overwrite(PUBLISHED_ORDERS, spark.range(9))
     stopped = run_refresh(folder, warehouse, load_id="monday", stop_after="store")
@@ -90,7 +88,8 @@ def test_a_missing_column_stops_a_load_before_any_write(spark, warehouse, tmp_pa
     assert rows_of(result.report()) == sorted((table, False, None, None) for table in TABLES)
 
     archive = [{"file_id": 1, "dataset": LINES.name, "file_name": "a.csv", "content": ""}]
-    assert load_raw_tables(spark, write_tables(tmp_path, extract_files=archive), warehouse).isEmpty()
+    exports = write_tables(tmp_path, extract_files=archive)
+    assert load_raw_tables(spark, exports, warehouse).isEmpty()
     assert not any(warehouse.exists(table) for table in TABLES)
 
 
@@ -162,7 +161,8 @@ def test_analyses_are_presented_in_ascending_order_with_null_first(spark, folder
 
 def test_refused_product_files_are_listed_with_their_missing_columns(spark, warehouse, folders):
     land_product_files(spark, folders["awkward"], warehouse)
-    assert ("ProductID",) in rows_of(warehouse.read(REFUSED_PRODUCT_DROPS).select("missing_columns"))
+    refused = warehouse.read(REFUSED_PRODUCT_DROPS)
+    assert ("ProductID",) in rows_of(refused.select("missing_columns"))
 
 
 def test_strict_mode_tolerates_bad_dates_and_fails_on_bad_numbers(spark, warehouse, tmp_path):
@@ -200,6 +200,30 @@ def test_a_correction_rewrites_only_its_months_and_can_be_repeated(spark, wareho
     assert december_files() == untouched
 
 
+def test_dating_the_only_undated_order_empties_the_null_month(spark, warehouse, tmp_path):
+    tables = sound_tables()
+    tables[HEADERS.name][1]["OrderDate"] = None
+    dated = [change(1, SalesOrderID="11", OrderDate="2023-12-04")]
+    folder = write_tables(tmp_path, **tables, header_updates=dated)
+    assert rows_of(backfill_changed_months(spark, folder, warehouse)) == [
+        (None, None, True, 1, 0, 0),
+        (2023, 12, True, 2, 3, Decimal("40.5")),
+    ]
+
+
+def test_saved_layers_equal_those_derived_from_the_exports(spark, warehouse, tmp_path):
+    run_refresh(write_csv_folder(tmp_path / "csv", sound_tables()), warehouse)
+    derived = Layers(spark, write_tables(tmp_path, **sound_tables()))
+    MonthlyOrders(warehouse).publish(derived.orders)
+
+    def tables_of(layers):
+        store = [layers.typed(PRODUCTS), layers.stored_products, layers.headers, layers.lines]
+        return [rows.toArrow() for rows in (*store, layers.products, layers.orders)]
+
+    for saved, expected in zip(tables_of(Layers(spark, warehouse)), tables_of(derived)):
+        assert_same_table(saved, expected)
+
+
 def test_a_restatement_refreshes_the_top_colours(spark, warehouse, tmp_path):
     deleted = [change(1, "delete", SalesOrderDetailID="100")]
     folder = write_tables(tmp_path, **sound_tables(), detail_updates=deleted)

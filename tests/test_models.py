@@ -2,12 +2,18 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.customers import summarize_customers
-from spokehouse.analytics.sketches import estimate_customers, estimate_hot_keys
+from spokehouse.analytics.sketches import (
+    estimate_customers,
+    estimate_hot_keys,
+    estimate_line_values,
+)
+from spokehouse.functions.money import AMOUNT
 from spokehouse.models.categories import suggest_categories
 from spokehouse.models.demand import forecast_demand, forecast_total
 from spokehouse.models.lead_time import predict_lead_times
@@ -41,11 +47,9 @@ def test_a_model_beats_its_baseline_given_enough_data(spark, data_root, job):
 def test_a_products_own_label_and_the_case_of_its_text_do_not_matter(published):
     _, products = published
     chosen = products.where("ProductCategoryName = 'Bikes'").select(F.min("ProductID")).first()[0]
+    category = F.expr(f"if(ProductID = {chosen}, 'Clothing', ProductCategoryName)")
     relabelled = products.repartition(5).withColumns(
-        {
-            "ProductCategoryName": F.expr(f"if(ProductID = {chosen}, 'Clothing', ProductCategoryName)"),
-            "ProductDesc": F.upper("ProductDesc"),
-        }
+        {"ProductCategoryName": category, "ProductDesc": F.upper("ProductDesc")}
     )
     first, second = (
         rows_of(suggest_categories(rows).where(f"ProductID = {chosen}").drop("known_category"))
@@ -56,7 +60,8 @@ def test_a_products_own_label_and_the_case_of_its_text_do_not_matter(published):
 
 def test_ship_dates_of_new_orders_do_not_reach_their_predictions(published):
     orders, products = published
-    hidden = F.when(F.col("ShipDate") < NEW_YEAR, F.col("ShipDate")).otherwise(F.date_add("ShipDate", 40))
+    shipped = F.col("ShipDate")
+    hidden = F.when(shipped < NEW_YEAR, shipped).otherwise(F.date_add(shipped, 40))
     first, second = (
         rows_of(predict_lead_times(rows, products, NEW_YEAR).drop("actual_days"))
         for rows in (orders, orders.repartition(5).withColumn("ShipDate", hidden))
@@ -125,7 +130,21 @@ def test_customer_estimates_beyond_the_exact_range_are_close_and_ignore_repeats(
     assert [row[-1] for row in first] == pytest.approx([100_000, 100_000, 200_000], rel=0.03)
 
 
+def test_line_value_quantiles_beyond_the_exact_range_are_close_and_unrounded(spark, published):
+    least, count = Decimal("-99999999999999.9999"), 600_000
+    lines = spark.range(count).selectExpr(
+        "-1L AS ProductID", f"cast({least} + id * 7919 % {count} AS {AMOUNT}) AS value"
+    )
+    found = estimate_line_values(lines.toDF("ProductID", "TotalLineExtendedPrice"), published[1])
+    assert found.count() == 5
+    for _, percent, line_count, value in rows_of(found):
+        position = value - least
+        assert line_count == count and position == int(position)
+        assert abs(position - count * percent // 100) <= count // 1000
+
+
 def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):
     keys = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 1 THEN -2 ELSE id END AS k"
-    ((_, key, total, estimate),) = rows_of(estimate_hot_keys(spark.range(400_000).selectExpr(keys), "k"))
+    rows = spark.range(400_000).selectExpr(keys)
+    ((_, key, total, estimate),) = rows_of(estimate_hot_keys(rows, "k"))
     assert (key, total) == (-1, 400_000) and abs(estimate - 2000) <= 400

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -14,7 +15,7 @@ from spokehouse.errors import KeyCheckError, MissingColumnsError
 from spokehouse.operators.clusters import cluster_of, standardize
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.itemsets import frequent_sets
-from spokehouse.operators.joins import as_of_join, balanced_join
+from spokehouse.operators.joins import as_of_join, balanced_join, with_new_key
 from spokehouse.operators.keys import orphans, require_parents, require_unique_key
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.quantiles import exact_percentiles
@@ -78,14 +79,23 @@ def test_a_balanced_join_splits_a_hot_key_where_a_plain_one_does_not(spark, conf
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS k", "xxhash64(id) AS v")
+    ids = spark.range(60_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, id, 0) AS k", "xxhash64(id) AS v")
     totals = spark.range(30_000).groupBy(F.col("id").alias("k")).count()
     assert "skew=true" in final_plan(balanced_join(rows, totals, ["k"], how).groupBy("k").max())
     assert "skew=true" not in final_plan(rows.join(totals, "k", how).groupBy("k").max())
 
 
+def test_new_keys_are_found_without_shuffling_the_large_table(spark):
+    batch = frame(spark, [(-1,), (5,), (None,)], "id long")
+    new = with_new_key(batch, spark.range(5_000_000), ["id"])
+    assert rows_of(new) == [(None,), (-1,)]
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(new))
+
+
 def test_an_as_of_join_finds_the_latest_version_on_or_before_the_day(spark, draw):
-    days = [None, date(1900, 1, 1), *[date(1969, 9, 1) + timedelta(days=n) for n in range(0, 400, 8)]]
+    days = [None, date(1900, 1, 1)]
+    days += [date(1969, 9, 1) + timedelta(days=n) for n in range(0, 400, 8)]
     versions = {(key, day): draw.random() for key in (1, 2) for day in draw.sample(days, 12)}
     versions |= {(3, None): 0.5, (4, days[20]): None, (None, None): 0.25}
     rows = [(key, day) for key in (1, 2, 3, 4, 5, None) for day in [*days, date(2099, 12, 31)]]
@@ -146,8 +156,8 @@ def test_percentiles_are_the_values_at_their_positions(spark, many_slices, draw)
             groups[key].append(value)
     percents = [1, 50, 99, 100]
     expected = [
-        (key, len(values), *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents])
-        for key, values in groups.items()
+        (key, len(group), *[sorted(group)[math.ceil(p * len(group) / 100) - 1] for p in percents])
+        for key, group in groups.items()
     ]
     found = exact_percentiles(frame(spark, rows, "k int, v int"), ["k"], "v", percents)
     assert rows_of(found) == ordered(expected)
@@ -176,7 +186,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark, draw):
 def test_frequent_sets_equal_a_full_enumeration(spark, draw, chunk_size):
     baskets = [draw.sample(range(14), draw.randint(1, 7)) for _ in range(130)]
     baskets += [draw.sample(range(22), 15) for _ in range(7)]
-    counts = Counter(s for b in baskets for size in (2, 3, 4) for s in combinations(sorted(b), size))
+    counts = Counter(s for b in baskets for n in (2, 3, 4) for s in combinations(sorted(b), n))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = frequent_sets(frame(spark, entries, "basket long, item long"), 4, 4, chunk_size)
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)

@@ -19,7 +19,7 @@ from spokehouse.sources.exports import read_export
 from spokehouse.sources.inbox import check_headers, read_records
 from spokehouse.sources.keyed_table import Bucketing, KeyedTable
 from spokehouse.sources.partitioned_table import PartitionedTable
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize, materialized
 from spokehouse.sources.warehouse import Warehouse
 from tests.support import frame, ordered, rows_of
 
@@ -98,7 +98,7 @@ def test_files_read_alike_from_a_table_and_from_a_folder(spark, folders):
 
 def test_deliveries_hold_every_row_once_and_in_order_of_arrival(spark, folders):
     feed = read_export(spark, folders["supplied"], LINES.feed)
-    parts = [rows_of(part) for (part,) in split_into_deliveries([feed], 3)]
+    parts = [rows_of(part) for part in split_into_deliveries(feed, 3)]
     assert ordered(sum(parts, [])) == rows_of(feed)
     received = [[row[feed.columns.index("received_at")] for row in part] for part in parts]
     assert max(received[0]) < min(received[1]) and max(received[1]) < min(received[2])
@@ -109,6 +109,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_rows_materialized_for_a_block_leave_no_files_even_if_it_fails(spark):
+    with pytest.raises(KeyboardInterrupt), materialized(spark.range(3)) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise KeyboardInterrupt
+    assert not any(file.parent.exists() for file in files)
+
+
 def test_table_names_are_qualified_as_far_as_configured(spark):
     assert Warehouse(spark, "s", "c").name("t") == "`c`.`s`.`t`"
     assert Warehouse(spark, "odd`name").name("t") == "`odd``name`.`t`"
@@ -150,7 +158,10 @@ def test_replacing_partitions_leaves_the_files_of_others_and_can_empty_some(spar
         return rows_of(partitioned.read([(1,)]).select("_metadata.file_path"))
 
     before = files_of_first()
-    partitioned.replace(frame(spark, [("B", 2), ("E", 5)], "v string, p int"), [(2,), (3,), (None,)])
+    rows = frame(spark, [("B", 2), ("E", 5)], "v string, p int")
+    partitioned.replace_durably(rows, including=[(2,), (3,), (4,), (None,)])
+    assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
+    spark.catalog.recoverPartitions(partitioned.warehouse.name("t"))
     assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
     assert files_of_first() == before
 
@@ -163,13 +174,16 @@ def test_a_replacement_cut_short_in_its_commit_is_completed_later(partitioned, m
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "overwrite_partitions", lose_partition_and_stop)
-        partitioned.replace(partitioned.read([(2,)]).selectExpr("upper(v) AS v", "p"))
+        partitioned.replace_durably(partitioned.read([(2,)]).selectExpr("upper(v) AS v", "p"))
     assert rows_of(partitioned.read()) == [("B", 2), ("a", 1), ("c", 3), ("d", None)]
 
 
 def changes(spark, *rows):
     """Changes given as (key, value or None for a delete, day of the change, update_id)."""
-    records = [(k, v, datetime(2026, 1, day), n, "upsert" if v else "delete") for k, v, day, n in rows]
+    records = [
+        (key, value, datetime(2026, 1, day), update_id, "upsert" if value else "delete")
+        for key, value, day, update_id in rows
+    ]
     columns = "k long, v string, changed_at timestamp_ntz, update_id long, change_type string"
     return frame(spark, records, columns)
 
@@ -186,7 +200,7 @@ def test_merges_do_not_depend_on_order_or_repeats(spark, warehouse, order):
     table.load(with_null_version(frame(spark, stored, "k long, v string")))
     for number in (*order, order[0]):
         table.merge(batches[number])
-    expected = [(None, "no key"), (-5, "new"), (1, "newest"), (2, "kept"), (2, "kept"), (23, "back")]
+    expected = [(None, "no key"), (-5, "new"), (1, "newest"), *[(2, "kept")] * 2, (23, "back")]
     assert rows_of(warehouse.read("t").select("k", "v")) == expected
 
 

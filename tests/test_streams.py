@@ -1,5 +1,6 @@
 """Streams that fail in mid-batch, and feeds whose rows arrive at awkward moments."""
 
+import uuid
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -14,11 +15,12 @@ from spokehouse.datasets import HEADERS, LINES
 from spokehouse.plans.analysis import TOP_COLORS
 from spokehouse.plans.layers import Layers
 from spokehouse.registry import all_jobs
+from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming import runner
 from spokehouse.streaming.orphans import ORPHANS, OrphanWatch
 from spokehouse.streaming.pairing import PAIRED_LINES, pair_lines_with_headers
 from spokehouse.streaming.runner import catch_up
-from spokehouse.streaming.totals import track_top_colors
+from spokehouse.streaming.totals import stream_feed_quality, track_top_colors
 from tests.support import assert_same_table, frame, query, rows_of
 from tests.tables import arrow_table, sound_tables, write_tables
 
@@ -52,7 +54,7 @@ def feeds(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, folders, monkeypatch, job):
+def test_a_batch_written_but_not_committed_is_not_doubled(spark, folders, monkeypatch, job):
     attempts = []
     foreach_batch = DataStreamWriter.foreachBatch
 
@@ -78,6 +80,29 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, folder
     assert_same_table(result, query(folders["awkward"], statements()[job]))
 
 
+def test_a_scheduled_stream_takes_up_only_new_files_in_a_new_catalog(spark, tmp_path):
+    export = tmp_path / f"{HEADERS.feed}.parquet"
+    export.mkdir()
+
+    def deliveries_and_changes():
+        schema = f"stream_{uuid.uuid4().hex}"
+        warehouse = Warehouse.open(spark, schema, location=str(tmp_path / "tables"))
+        metrics = stream_feed_quality(spark, str(tmp_path), warehouse)
+        return rows_of(metrics.select("deliveries", "changes"))
+
+    first, second = upsert(1, order=7, minutes=0), upsert(2, order=8, minutes=1)
+    pq.write_table(arrow_table(HEADERS.feed, [first]), export / "monday.parquet")
+    assert deliveries_and_changes() == deliveries_and_changes() == [(1, 1)]
+    pq.write_table(arrow_table(HEADERS.feed, [first, second]), export / "tuesday.parquet")
+    assert deliveries_and_changes() == [(3, 2)]
+
+
+def test_an_export_that_is_a_single_file_can_be_streamed(spark, warehouse, folders):
+    job = "stream_current_order_lines"
+    result = all_jobs()[job](spark, folders["awkward"], warehouse).toArrow()
+    assert_same_table(result, query(folders["awkward"], statements()[job]))
+
+
 def test_a_pair_is_published_once_however_late_its_second_half_is(warehouse, feeds, tmp_path):
     lines, headers = feeds
     writer = pair_lines_with_headers(lines.stream, headers.stream, warehouse)
@@ -94,7 +119,7 @@ def test_a_pair_is_published_once_however_late_its_second_half_is(warehouse, fee
     assert pairs_so_far() == [(1, 3), (2, 2), (3, 1)]
 
 
-def test_a_line_waits_until_the_header_feed_has_passed_its_deadline(spark, warehouse, feeds, tmp_path):
+def test_a_line_waits_until_the_header_feed_passes_its_deadline(spark, warehouse, feeds, tmp_path):
     lines, headers = feeds
     watch = OrphanWatch(frame(spark, [(5,)], "SalesOrderID bigint"), warehouse)
     writer = watch.watch(lines.stream, headers.stream)
