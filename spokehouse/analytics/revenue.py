@@ -73,7 +73,10 @@ def build_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     cells = (
         order_parts.withColumns(marks)
         .groupBy(*_CUBE_DIMENSIONS)
-        .agg(*[F.sum(name).alias(name) for name in ("line_count", "units", "Revenue", *marks)])
+        .agg(
+            *[F.sum(name).alias(name) for name in ("line_count", "units", "Revenue")],
+            *[F.count_if(name).alias(name) for name in marks],
+        )
     )
     cube = cells.cube(*_CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
@@ -207,7 +210,7 @@ def salesperson_ranking(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _order_marks() -> dict[int, Column]:
-    """For each level of the cube, 1 on an order's first row in each group and 0 on its others.
+    """For each level of the cube, whether a row is its order's first in its group.
 
     Every subset of three dimensions begins one of their rotations, so three sorts serve all eight
     levels. An order has at most one row per cell of the cube, however many lines it has.
@@ -216,8 +219,10 @@ def _order_marks() -> dict[int, Column]:
     marks = {}
     for rotation in (names[n:] + names[:n] for n in range(len(names))):
         in_order = Window.partitionBy("SalesOrderID").orderBy(*rotation)
-        for kept in range(len(names) + 1):
-            level = sum(_CUBE_DIMENSIONS[name] for name in rotation[kept:])
-            group = F.struct("SalesOrderID", *rotation[:kept])
-            marks[level] = (~F.lag(group).over(in_order).eqNullSafe(group)).cast("int")
+        level, starts_group = sum(_CUBE_DIMENSIONS.values()), F.row_number().over(in_order) == 1
+        marks[level] = starts_group
+        for kept in rotation:
+            level -= _CUBE_DIMENSIONS[kept]
+            starts_group |= ~F.lag(kept).over(in_order).eqNullSafe(F.col(kept))
+            marks[level] = starts_group
     return marks

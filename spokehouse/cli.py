@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from spokehouse.errors import DataCheckError, KeyCheckError
+from spokehouse.incremental.update import apply_feeds
 from spokehouse.plans.analysis import read_analysis, write_analysis_tables
 from spokehouse.plans.guarded import offer_load
 from spokehouse.plans.layers import Layers
@@ -70,6 +71,13 @@ def _salvage(args: argparse.Namespace) -> None:
     _show_analyses(warehouse, args)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Apply the change feeds to the published tables of a load, and refresh the analyses."""
+    warehouse = _open_warehouse(args)
+    apply_feeds(args.data, warehouse)
+    _show_analyses(warehouse, args)
+
+
 def _run_job(args: argparse.Namespace) -> None:
     """Run one job, on Parquet exports or on the tables that a load has saved."""
     function = all_jobs()[args.job]
@@ -151,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--strict", action="store_true", help="stop on a bad number or flag")
     command("offer", _offer, load)
     command("salvage", _salvage, load)
+    update = command("update", _update, shared)
+    update.add_argument("data", help="folder that holds the three feeds as Parquet")
 
     command("jobs", _list_jobs)
     run = command("run", _run_job, shared)

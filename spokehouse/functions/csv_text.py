@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.parsing import ASCII_WHITE_SPACE
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:[ \t\x0B\f]*+[\r\n])*+([^\r\n]*+)"
 _FIELD_AND_COMMA = r'("(?:[^"\\]++|\\"?+)*+"|[^,]*+),'
 
 
@@ -21,6 +22,12 @@ def has_content(line: Column) -> Column:
     return F.ltrim(line, F.lit(ASCII_WHITE_SPACE)) != ""
 
 
+def header_line(content: Column | str) -> Column:
+    """The first line of a file that has content, or null. The records are not taken apart."""
+    line = F.regexp_extract(content, _FIRST_LINE, 1)
+    return _let(line, lambda text: F.when(has_content(text), text))
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a file that have content: its header first, then its records."""
     unmarked = F.regexp_replace(content, rf"\A{_BYTE_ORDER_MARK}", "")
@@ -48,7 +55,7 @@ def column_names(header: Column) -> Column:
 
         return F.transform(names, rename)
 
-    return F.coalesce(_let(split_fields(header), make_unique), F.array())
+    return F.coalesce(_let(_let(header, split_fields), make_unique), F.array())
 
 
 def missing_columns(names: Column | str, required: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ measures keep a huge basket from costing the square of its size, or from occupyi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import balanced_join, with_key_in
+from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.rows import spread, union_all
 from spokehouse.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def frequent_sets(
         levels.append(frequent.select(F.sort_array(F.array(*items)).alias("items"), "support"))
         if size == max_size or frequent.isEmpty():
             break
-        members = materialize(with_key_in(extended, frequent, items))
+        members = materialize(balanced_join(extended, frequent, items, "semi"))
     return union_all(levels)
 
 

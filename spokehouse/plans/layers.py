@@ -47,11 +47,16 @@ def fill_product_gaps(products: DataFrame) -> DataFrame:
 
 
 def join_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every pair of a line and a header of the same order, with lead time and extended price."""
+    """Every pair of a line and a header of the same order, with lead time and extended price.
+
+    Both are worked out before the join, so a report that needs only them shuffles only them.
+    """
     headers = headers.withColumnRenamed("Freight", "TotalOrderFreight")
     timed = headers.withColumn("LeadTimeInBusinessDays", lead_time())
-    paired = balanced_join(lines, timed, [HEADERS.key])
-    return paired.withColumn("TotalLineExtendedPrice", extended_price())
+    priced = lines.withColumn("TotalLineExtendedPrice", extended_price())
+    of_header = [column for column in timed.columns if column != HEADERS.key]
+    paired = balanced_join(priced, timed, [HEADERS.key])
+    return paired.select(*lines.columns, *of_header, "TotalLineExtendedPrice")
 
 
 def with_product(rows: DataFrame, products: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import HEADERS, LINES, PRODUCTS, Dataset
+from spokehouse.datasets import HEADERS, LINE_PARENTS, LINES, PRODUCTS, Dataset
 from spokehouse.functions.money import extended_price, total_or_zero
-from spokehouse.operators.joins import balanced_join, flag_key_in
+from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.keys import collapse_copies
 from spokehouse.operators.rows import union_all
 from spokehouse.plans.analysis import write_analysis_tables
@@ -31,11 +31,12 @@ def classify_headers(headers: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Like `classify_headers`; a line also needs one of the given headers and products."""
-    flagged = _flag_conflicts(lines, LINES)
-    flagged = flag_key_in(flagged, headers, [HEADERS.key], "has_order")
-    flagged = flag_key_in(flagged, products, [PRODUCTS.key], "has_product")
-    faults = {"no_order": "NOT has_order", "no_product": "NOT has_product"}
+    """Like `classify_headers`; a line also needs its parents, whose keys must be unique."""
+    flagged, faults = _flag_conflicts(lines, LINES), {}
+    for relationship, parents in (("order", headers), ("product", products)):
+        key, found = LINE_PARENTS[relationship].key, f"has_{relationship}"
+        flagged = balanced_join(flagged, parents.selectExpr(key, f"true AS {found}"), [key], "left")
+        faults[f"no_{relationship}"] = F.isnull(found)
     return _with_outcome(flagged, LINES, faults)
 
 
@@ -91,14 +92,14 @@ def _flag_conflicts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return balanced_join(variants, disputed, [dataset.key], "left", nulls_match=True)
 
 
-def _with_outcome(flagged: DataFrame, dataset: Dataset, faults: dict[str, str]) -> DataFrame:
+def _with_outcome(flagged: DataFrame, dataset: Dataset, faults: Mapping[str, Column]) -> DataFrame:
     """Judge a row's first copy and its further copies apart. Only the first can have `faults`."""
-    of_key = f"WHEN {dataset.key} IS NULL THEN 'null_key' WHEN conflicts THEN 'conflict'"
-    of_row = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
-    outcomes = f"""stack(2,
-        CASE {of_key} {of_row} ELSE '{ACCEPTED}' END, 1L,
-        CASE {of_key} ELSE 'repeat' END, copies - 1) AS (outcome, copies)"""
-    return flagged.selectExpr(*dataset.columns, outcomes).where("copies > 0")
+    of_key = F.when(F.isnull(dataset.key), "null_key").when(F.col("conflicts"), "conflict")
+    of_row = [F.when(applies, fault) for fault, applies in faults.items()]
+    first_copy = F.coalesce(of_key, *of_row, F.lit(ACCEPTED)), F.lit(1).cast("bigint")
+    further_copies = F.coalesce(of_key, F.lit("repeat")), F.col("copies") - 1
+    outcomes = F.stack(F.lit(2), *first_copy, *further_copies).alias("outcome", "copies")
+    return flagged.select(*dataset.columns, outcomes).where("copies > 0")
 
 
 def _split(classified: DataFrame, dataset: Dataset) -> dict[str, DataFrame]:

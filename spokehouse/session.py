@@ -4,6 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be given at the start, and hold unless the caller says otherwise.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a stream, and the stages of a load, share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where neither the cluster nor the caller has made a choice.
 RECOMMENDED_SETTINGS = {
     # Hash joins need no sort, and are safe once a task's build side is known to be this small.
@@ -19,12 +29,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the given settings, and the recommended ones where unset.
-
-    Spark's web page is off unless the given settings turn it on.
-    """
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    """Start or join a session with the given settings, and the ones above where unset."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -63,22 +63,21 @@ def write_csv_dataset(rows: DataFrame, folder: str, dataset: Dataset) -> None:
 def _find_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """`file` and the `names` in its first line with content.
 
-    The text of a line is kept only if it mentions a required column. All other lines of a file
-    block collapse into one row before the shuffle, so a file of any size is read in parallel.
+    Like Spark's CSV reader, this looks in a file's first block only. The text of a line is kept
+    only if it mentions a required column, so the records collapse into one row before the shuffle.
     """
     mentions_column = " OR ".join(f"contains(value, '{name}')" for name in required)
-    candidates = lines.where(has_content(F.col("value"))).select(
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    candidates = first_blocks.where(has_content(F.col("value"))).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
         F.when(F.expr(mentions_column), F.col("value")).alias("line"),
         F.monotonically_increasing_id().alias("position"),
     )
-    first_line = F.min_by("line", F.struct("block", "position"))
     return (
-        candidates.groupBy("file", "block", "line")
+        candidates.groupBy("file", "line")
         .agg(F.min("position").alias("position"))
         .groupBy("file")
-        .agg(first_line.alias("line"))
+        .agg(F.min_by("line", "position").alias("line"))
         .select("file", column_names(F.col("line")).alias("names"))
     )
 

@@ -1,10 +1,16 @@
 """CSV drops held one per row: `file_id`, `dataset`, `file_name`, `received_at` and `content`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.datasets import DATASETS, Dataset
-from spokehouse.functions.csv_text import column_names, missing_columns, split_fields, split_lines
+from spokehouse.functions.csv_text import (
+    column_names,
+    header_line,
+    missing_columns,
+    split_fields,
+    split_lines,
+)
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -17,7 +23,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
     return (
         files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-        .withColumn("_names", _header_names(split_lines("content")))
+        .withColumn("_names", column_names(header_line("content")))
         .withColumns(
             {"header_columns": F.size("_names"), "missing_columns": F.array_join(missing, ",")}
         )
@@ -36,7 +42,7 @@ def read_records(files: DataFrame, dataset: Dataset) -> DataFrame:
         files.where(F.col("dataset") == dataset.name)
         .withColumnRenamed("file_name", "source_file")
         .select(*audit, split_lines("content").alias("lines"))
-        .withColumn("names", _header_names(F.col("lines")))
+        .withColumn("names", column_names(F.get("lines", 0)))
     )
     is_sound = F.size(missing_columns("names", dataset.columns)) == 0
     positions = ", ".join(f"int(array_position(names, '{name}') - 1)" for name in dataset.columns)
@@ -52,7 +58,3 @@ def read_records(files: DataFrame, dataset: Dataset) -> DataFrame:
             for number, name in enumerate(dataset.columns)
         ],
     )
-
-
-def _header_names(lines: Column) -> Column:
-    return column_names(F.get(lines, 0))

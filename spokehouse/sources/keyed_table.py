@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.changes import VERSION, is_delete, latest_changes
-from spokehouse.operators.joins import with_key_in, with_key_not_in
+from spokehouse.operators.joins import balanced_join
 from spokehouse.sources.partitioned_table import Partition, PartitionedTable
 from spokehouse.sources.scratch import materialized
 from spokehouse.sources.warehouse import Warehouse
@@ -86,9 +86,9 @@ class KeyedTable:
         stored = self._rows.read(buckets)
         deleted = self._deletions.read(buckets).withColumn("change_type", F.lit("delete"))
         known = stored.dropna(subset=self._version).unionByName(deleted, allowMissingColumns=True)
-        rivals = with_key_in(known, latest, [self._key], nulls_match=True)
+        rivals = balanced_join(known, latest, [self._key], "semi", nulls_match=True)
         winners = self._latest(rivals.unionByName(latest)).where(~is_delete())
-        untouched = with_key_not_in(stored, latest, [self._key], nulls_match=True)
+        untouched = balanced_join(stored, latest, [self._key], "anti", nulls_match=True)
         return untouched.unionByName(winners.drop("change_type"))
 
     def _latest(self, changes: DataFrame) -> DataFrame:

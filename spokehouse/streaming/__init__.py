@@ -4,6 +4,7 @@ Each module has a function that takes streaming DataFrames and a warehouse, and
 `DataStreamWriter` to be started with a checkpoint and a trigger of the caller's choice. Every
 batch can be applied twice without effect, so a stream may be stopped and resumed at any point.
 
-None of these streams may drop a row for being late, which rules out watermarks. What must be
-remembered for good is therefore kept in tables, not in the executors' state stores.
+None of these streams may drop a row for being late, which rules out watermarks. Spark's own
+de-duplication and stream joins would then hold every change in the executors' state stores for
+good, so what grows with the number of changes is kept in tables instead.
 """

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS
 from spokehouse.functions.products import completeness
-from spokehouse.operators.joins import balanced_join, with_key_in, with_new_key
+from spokehouse.operators.joins import balanced_join, with_new_key
 from spokehouse.operators.rows import union_all
 from spokehouse.registry import job
 from spokehouse.sources.inbox import check_headers, read_records
@@ -36,7 +36,7 @@ def land_arrivals(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def land(batch: DataFrame, batch_id: int) -> None:
         with materialized(_inspect(batch)) as inspected:
             judged = arrivals.write(batch_id, _judge(inspected, arrivals.before(batch_id)))
-        loaded = with_key_in(batch, judged.where("outcome = 'loaded'"), ["file_id"])
+        loaded = balanced_join(batch, judged.where("outcome = 'loaded'"), ["file_id"], "semi")
         for_each(warehouse.spark, raw, lambda d: raw[d].write(batch_id, read_records(loaded, d)))
 
     return files.writeStream.foreachBatch(land)

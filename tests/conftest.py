@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spokehouse.session import START_SETTINGS
 from spokehouse.sources.warehouse import Warehouse
 from tests.tables import awkward_tables, write_tables
 
@@ -25,15 +26,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with an offset and summer time, on which no result may depend.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Tiny inputs spend their time on planning and compiling, which these settings shorten.
+        # Tiny inputs spend their time on planning and compiling, which these options shorten.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "10000",
     }
-    session = SparkSession.builder.config(map=settings).getOrCreate()
+    session = SparkSession.builder.config(map=START_SETTINGS | settings).getOrCreate()
     yield session
     session.stop()
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokehouse.datasets import Kind
-from spokehouse.functions.csv_text import column_names, split_fields, split_lines
+from spokehouse.functions.csv_text import column_names, header_line, split_fields, split_lines
 from spokehouse.functions.dates import lead_time
 from spokehouse.functions.money import AMOUNT, TOTAL, extended_price, prorate
 from spokehouse.functions.parsing import parse
@@ -165,6 +165,15 @@ def test_csv_lines_end_in_three_ways_and_blank_ones_are_skipped(spark):
     assert found == [["a", "b ", "\xa0"], []]
 
 
+def test_the_header_is_the_first_line_with_content(spark):
+    cases = {
+        "\N{ZERO WIDTH NO-BREAK SPACE} \t\x0b\x0c\r\n a,b\rc": " a,b",
+        " \n" * 100_000 + "\xa0\N{LINE SEPARATOR}x": "\xa0\N{LINE SEPARATOR}x",
+        **dict.fromkeys(["", "\n ", "\N{ZERO WIDTH NO-BREAK SPACE}"]),
+    }
+    assert evaluate(spark, header_line("c"), zip(cases), "c string") == list(cases.values())
+
+
 def test_csv_fields_keep_padding_inner_commas_and_escaped_quotes(spark):
     long_text = 'say ", ' * 20_000
     cases = {

@@ -15,6 +15,7 @@ from spokehouse.incremental.orders import (
     work_out_correction,
 )
 from spokehouse.incremental.restatement import restate_color_revenue
+from spokehouse.incremental.update import apply_feeds
 from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, top_color_by_year
 from spokehouse.plans.guarded import SERVED_TABLES, check_then_publish, offer_load
 from spokehouse.plans.layers import PUBLISHED_ORDERS, Layers
@@ -28,6 +29,7 @@ from spokehouse.quality.orders import FAILED_LINES, order_expectations
 from spokehouse.quality.sampling import consistent_order_sample
 from spokehouse.sources.csv_folder import read_csv_dataset
 from spokehouse.sources.exports import read_datasets
+from spokehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_table, rows_of
 from tests.tables import (
     arrow_table,
@@ -224,6 +226,20 @@ def test_saved_layers_equal_those_derived_from_the_exports(spark, warehouse, tmp
         assert_same_table(saved, expected)
 
 
+def test_updates_build_on_each_other_and_leave_other_months_alone(spark, warehouse, tmp_path):
+    run_refresh(write_csv_folder(tmp_path / "csv", sound_tables()), warehouse)
+    feeds = {"product_updates": [change(1, ProductID="2", Color="Teal")]}
+    apply_feeds(write_tables(tmp_path / "monday", **feeds), warehouse)
+    assert rows_of(warehouse.read(TOP_COLORS)) == [TOP_COLOR_ROWS[0], (2024, "Teal", 8)]
+    december = [f for f in warehouse.read(PUBLISHED_ORDERS).inputFiles() if "OrderMonth=12" in f]
+
+    feeds["detail_updates"] = [change(1, "delete", SalesOrderDetailID="102")]
+    reopened = Warehouse.open(spark, f"{warehouse.schema}_again", location=warehouse.location)
+    apply_feeds(write_tables(tmp_path / "tuesday", **feeds), reopened)
+    assert rows_of(reopened.read(TOP_COLORS)) == TOP_COLOR_ROWS[:1]
+    assert reopened.read(PUBLISHED_ORDERS).inputFiles() == december
+
+
 def test_a_restatement_refreshes_the_top_colours(spark, warehouse, tmp_path):
     deleted = [change(1, "delete", SalesOrderDetailID="100")]
     folder = write_tables(tmp_path, **sound_tables(), detail_updates=deleted)
