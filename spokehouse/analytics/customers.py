@@ -21,18 +21,18 @@ _SCORES = {
 _QUINTILES = (20, 40, 60, 80)
 
 
-def summarize_customers(orders: DataFrame) -> DataFrame:
+def summarize_customers(daily_sales: DataFrame) -> DataFrame:
     """Per customer with a dated line: `order_count`, `Revenue` and `recency_days`.
 
     Recency is counted back from the latest order of any customer.
     """
     customers = materialize(
-        orders.dropna(subset=["CustomerID", "OrderDate"])
+        daily_sales.dropna(subset=["CustomerID", "OrderDate"])
         .groupBy("CustomerID")
         .agg(
             F.max(F.unix_date("OrderDate")).alias("last_day"),
             F.count_distinct("SalesOrderID").alias("order_count"),
-            total_or_zero("TotalLineExtendedPrice").alias("Revenue"),
+            total_or_zero("Revenue").alias("Revenue"),
         )
     )
     (today,) = customers.select(F.max("last_day")).first()
@@ -107,7 +107,8 @@ def group_by_account(headers: DataFrame) -> DataFrame:
 @job
 def customer_value_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every customer from 1 to 5 on recency, number of orders and revenue."""
-    return score_customers(summarize_customers(Layers(spark, source).orders))
+    sales = Layers(spark, source).order_sales("CustomerID", "OrderDate")
+    return score_customers(summarize_customers(sales))
 
 
 @job

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import share_of, total
+from spokehouse.functions.money import share_of
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.sales import add_up
 from spokehouse.registry import job
 
 
-def classify_by_revenue(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def classify_by_revenue(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products with positive revenue, ranked, and classed by the share that better ones hold."""
-    sales = (
-        orders.dropna(subset=["ProductID"])
-        .groupBy("ProductID")
-        .agg(total("TotalLineExtendedPrice").alias("Revenue"))
-        .where("Revenue > 0")
-    )
-    ranked = OrderedGroups.of(sales, [], [F.desc("Revenue"), "ProductID"])
+    per_product = add_up(sales, "ProductID").select("ProductID", "Revenue")
+    sold = per_product.where("ProductID IS NOT NULL AND Revenue > 0")
+    ranked = OrderedGroups.of(sold, [], [F.desc("Revenue"), "ProductID"])
     running = ranked.with_running_sums(sold="Revenue", products=F.lit(1)).rows()
 
     so_far, whole = F.col("sold_so_far"), F.col("sold_total")
@@ -32,13 +29,10 @@ def classify_by_revenue(orders: DataFrame, a_percent: int = 80, b_percent: int =
     )
 
 
-def find_peak_demand(orders: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
+def find_peak_demand(daily_sales: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
     """Each known product's busiest run of `days` days, the earliest on a tie, without returns."""
-    daily = (
-        orders.where("OrderDate IS NOT NULL AND OrderQty > 0")
-        .groupBy("ProductID", "OrderDate")
-        .agg(F.sum("OrderQty").alias("units"))
-    )
+    demand = daily_sales.where("OrderDate IS NOT NULL AND OrderQty > 0")
+    daily = add_up(demand, "ProductID", "OrderDate")
     # A product has one row per day, so the calendar bounds this window.
     day = F.unix_date("OrderDate")
     period = Window.partitionBy("ProductID").orderBy(day).rangeBetween(1 - days, 0)
@@ -59,11 +53,11 @@ def find_peak_demand(orders: DataFrame, products: DataFrame, days: int = 28) ->
 @job
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class products as A (the first 80% of revenue), B (up to 95%) or C."""
-    return classify_by_revenue(Layers(spark, source).orders)
+    return classify_by_revenue(Layers(spark, source).sales())
 
 
 @job
 def peak_demand_vs_reorder_point(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the demand of each product's busiest 28 days with its reorder point."""
     layers = Layers(spark, source)
-    return find_peak_demand(layers.orders, layers.products)
+    return find_peak_demand(layers.sales("OrderDate"), layers.products)

@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import business_days, is_weekday, lead_time
 from spokehouse.operators.quantiles import value_at_percent
 from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.sales import add_up
 from spokehouse.registry import job
 
 # A day-by-day holiday calendar of up to this many rows, some 270 years, is broadcast.
 _MAX_BROADCAST_DAYS = 100_000
 
 
-def compare_definitions(orders: DataFrame, products: DataFrame) -> DataFrame:
+def compare_definitions(dated_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the mean lead time of lines with both dates, counted in four ways."""
     after_order, after_ship = F.date_add("OrderDate", 1), F.date_add("ShipDate", 1)
     definitions = {
-        "avg_from_order": F.col("LeadTimeInBusinessDays"),
+        "avg_from_order": lead_time(),
         "avg_to_ship": business_days(after_order, after_ship),
         "avg_both_ends": business_days("OrderDate", after_ship),
         "avg_calendar": F.greatest(F.datediff("ShipDate", "OrderDate"), F.lit(0)),
     }
+    sums = [F.sum(days * F.col("line_count")).alias(name) for name, days in definitions.items()]
     per_product = (
-        orders.dropna(subset=["OrderDate", "ShipDate"])
+        dated_sales.dropna(subset=["OrderDate", "ShipDate"])
         .groupBy("ProductID")
-        .agg(F.count("*").alias("lines"), *[F.sum(d).alias(n) for n, d in definitions.items()])
+        .agg(F.sum("line_count").alias("lines"), *sums)
     )
     means = [(F.sum(name) / F.sum("lines")).alias(name) for name in definitions]
     return (
@@ -64,19 +66,15 @@ def count_working_days(headers: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-def find_percentiles(orders: DataFrame, products: DataFrame) -> DataFrame:
+def find_percentiles(timed_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Exact lead-time percentiles per category and sales channel."""
     group = ["ProductCategoryName", "OnlineOrderFlag"]
-    per_product = (
-        orders.withColumnRenamed("LeadTimeInBusinessDays", "days")
-        .dropna(subset=["days"])
-        .groupBy("ProductID", "OnlineOrderFlag", "days")
-        .count()
-    )
+    shipped = timed_sales.withColumnRenamed("LeadTimeInBusinessDays", "days").dropna(subset="days")
+    per_product = add_up(shipped, "ProductID", "OnlineOrderFlag", "days")
     histogram = (
         with_product(per_product, products, ["ProductCategoryName"])
         .groupBy(*group, "days")
-        .agg(F.sum("count").alias("lines"))
+        .agg(F.sum("line_count").alias("lines"))
     )
     # A group has one row per number of days, so the calendar bounds these windows.
     whole = Window.partitionBy(*group)
@@ -98,7 +96,7 @@ def find_percentiles(orders: DataFrame, products: DataFrame) -> DataFrame:
 def lead_time_definitions(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each category's average lead time depends on the way that days are counted."""
     layers = Layers(spark, source)
-    return compare_definitions(layers.orders, layers.products)
+    return compare_definitions(layers.sales("OrderDate", "ShipDate"), layers.products)
 
 
 @job
@@ -112,7 +110,8 @@ def lead_time_with_holidays(spark: SparkSession, source: Source) -> DataFrame:
 def lead_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give lead-time percentiles per category and channel, which placeholder dates hardly move."""
     layers = Layers(spark, source)
-    return find_percentiles(layers.orders, layers.products)
+    sales = layers.sales("OnlineOrderFlag", "LeadTimeInBusinessDays")
+    return find_percentiles(sales, layers.products)
 
 
 def _holidays_before_each_day(days_off: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.money import AMOUNT, TOTAL, extended_price, prorate, total_or_zero
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ordered import OrderedGroups
-from spokehouse.plans.layers import Layers, Source, order_year, with_product
+from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.sales import order_year
 from spokehouse.registry import job
 
 _PRODUCT_DETAILS = ["ProductDesc", "Color", "ProductCategoryName", "ProductSubCategoryName"]

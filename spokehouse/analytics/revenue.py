@@ -8,19 +8,20 @@ from spokehouse.functions.money import TOTAL, share_of, total, total_or_zero
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
 from spokehouse.plans.analysis import sum_color_revenue
-from spokehouse.plans.layers import Layers, Source, order_year, with_product
+from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.sales import add_up, order_month, order_year
 from spokehouse.registry import job
 
 # The dimensions of the cube, with what each adds to `rolled_up` when it is summed over.
 _CUBE_DIMENSIONS = {"OrderYear": 4, "ProductCategoryName": 2, "Color": 1}
 
 
-def rank_colors(orders: DataFrame, products: DataFrame) -> DataFrame:
+def rank_colors(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each year's colours, in the order that decides its top colour, with share and lead."""
     revenue = F.col("Revenue")
     best_first = [revenue.isNull(), -revenue, "Color"]
     ranked = (
-        OrderedGroups.of(sum_color_revenue(orders, products), ["OrderYear"], best_first)
+        OrderedGroups.of(sum_color_revenue(yearly_sales, products), ["OrderYear"], best_first)
         .with_running_sums(year=F.zeroifnull(revenue), colors=F.lit(1))
         .with_next("next", "Revenue")
     )
@@ -35,13 +36,9 @@ def rank_colors(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rank_products(orders: DataFrame, products: DataFrame, n: int) -> DataFrame:
+def rank_products(yearly_sales: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """The `n` products with the highest revenue in each year and category."""
-    sales = (
-        orders.dropna(subset=["ProductID"])
-        .groupBy(order_year(), "ProductID")
-        .agg(F.sum("OrderQty").alias("units"), total("TotalLineExtendedPrice").alias("Revenue"))
-    )
+    sales = add_up(yearly_sales.dropna(subset=["ProductID"]), "OrderYear", "ProductID")
     described = with_product(sales, products, ["ProductCategoryName", "ProductNumber"])
     group = ["OrderYear", "ProductCategoryName"]
     best_first = [F.desc_nulls_last("Revenue"), "ProductID"]
@@ -50,7 +47,7 @@ def rank_products(orders: DataFrame, products: DataFrame, n: int) -> DataFrame:
     )
 
 
-def build_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
+def build_cube(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Totals for every subset of year, category and colour.
 
     `rolled_up` adds 4 if the row sums over years, 2 over categories and 1 over colours.
@@ -59,16 +56,8 @@ def build_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     marked once in every group that it belongs to, and the marks are added up like revenue, so the
     cube is taken over totals.
     """
-    lines = with_product(orders, products, ["ProductCategoryName", "Color"])
-    order_parts = (
-        lines.select("*", order_year())
-        .groupBy("SalesOrderID", *_CUBE_DIMENSIONS)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("OrderQty").alias("units"),
-            F.sum("TotalLineExtendedPrice").alias("Revenue"),
-        )
-    )
+    described = with_product(yearly_sales, products, ["ProductCategoryName", "Color"])
+    order_parts = add_up(described, "SalesOrderID", *_CUBE_DIMENSIONS)
     marks = {f"orders_{level}": mark for level, mark in sorted(_order_marks().items())}
     cells = (
         order_parts.withColumns(marks)
@@ -90,13 +79,9 @@ def build_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *_CUBE_DIMENSIONS, *measures)
 
 
-def build_monthly_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
+def build_monthly_trend(monthly_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per category and month, for the year so far, and against twelve months earlier."""
-    per_product = (
-        orders.dropna(subset=["OrderDate"])
-        .groupBy("ProductID", F.trunc("OrderDate", "month").alias("order_month"))
-        .agg(F.sum("TotalLineExtendedPrice").alias("Revenue"))
-    )
+    per_product = add_up(monthly_sales.dropna(subset=["order_month"]), "ProductID", "order_month")
     monthly = (
         with_product(per_product, products, ["ProductCategoryName"])
         .groupBy("ProductCategoryName", "order_month")
@@ -114,18 +99,18 @@ def build_monthly_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     ).withColumn("growth", share_of(F.col("Revenue") - prior, prior))
 
 
-def sum_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
+def sum_margins(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, discounts, standard cost and margin per year and subcategory.
 
     A line without a price or a standard cost is counted as skipped, and left out of all sums.
     """
-    priced = "FILTER (WHERE TotalLineExtendedPrice IS NOT NULL)"
-    per_product = orders.groupBy(order_year(), "ProductID").agg(
-        F.count("*").alias("lines"),
-        F.count("TotalLineExtendedPrice").alias("priced_lines"),
-        F.sum("TotalLineExtendedPrice").alias("Revenue"),
-        F.expr(f"sum(OrderQty * UnitPriceDiscount) {priced}").alias("discount"),
-        F.expr(f"sum(OrderQty) {priced}").alias("units"),
+    priced_units = F.when(F.isnotnull("Revenue"), F.col("units"))
+    per_product = yearly_sales.groupBy("OrderYear", "ProductID").agg(
+        F.sum("line_count").alias("lines"),
+        F.sum("priced_lines").alias("priced_lines"),
+        F.sum("Revenue").alias("Revenue"),
+        F.sum(priced_units * F.col("UnitPriceDiscount")).alias("discount"),
+        F.sum(priced_units).alias("units"),
     )
 
     def costed(measure: str) -> Column:
@@ -146,14 +131,14 @@ def sum_margins(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rank_salespeople(orders: DataFrame) -> DataFrame:
+def rank_salespeople(yearly_sales: DataFrame) -> DataFrame:
     """Per year and salesperson: orders, customers, revenue, rank and share of all revenue."""
     # Sales without a salesperson only add to the year's total, so their ids are not shuffled.
     assisted = "FILTER (WHERE SalesPersonID IS NOT NULL)"
-    sales = orders.groupBy(order_year(), "SalesPersonID").agg(
+    sales = yearly_sales.groupBy("OrderYear", "SalesPersonID").agg(
         F.expr(f"count(DISTINCT SalesOrderID) {assisted}").alias("order_count"),
         F.expr(f"count(DISTINCT CustomerID) {assisted}").alias("customer_count"),
-        total_or_zero("TotalLineExtendedPrice").alias("Revenue"),
+        total_or_zero("Revenue").alias("Revenue"),
     )
     ranked = (
         OrderedGroups.of(sales, ["OrderYear"], [F.isnull("SalesPersonID"), F.desc("Revenue")])
@@ -172,41 +157,42 @@ def rank_salespeople(orders: DataFrame) -> DataFrame:
 def color_revenue_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all colours of each year by revenue, to show how safe the top colour's lead is."""
     layers = Layers(spark, source)
-    return rank_colors(layers.orders, layers.products)
+    return rank_colors(layers.sales(order_year()), layers.products)
 
 
 @job
 def top_products_by_category_year(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Rank the `n` products with the highest revenue in each category and year."""
     layers = Layers(spark, source)
-    return rank_products(layers.orders, layers.products, n)
+    return rank_products(layers.sales(order_year()), layers.products, n)
 
 
 @job
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Report lines, orders, units and revenue by year, category and colour, with all subtotals."""
     layers = Layers(spark, source)
-    return build_cube(layers.orders, layers.products)
+    return build_cube(layers.sales(order_year()), layers.products)
 
 
 @job
 def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Track each category's monthly revenue, its year to date and its growth over a year."""
     layers = Layers(spark, source)
-    return build_monthly_trend(layers.orders, layers.products)
+    return build_monthly_trend(layers.sales(order_month()), layers.products)
 
 
 @job
 def gross_margin_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
     """Set revenue against discounts and standard cost for each year and subcategory."""
     layers = Layers(spark, source)
-    return sum_margins(layers.orders, layers.products)
+    return sum_margins(layers.sales(order_year()), layers.products)
 
 
 @job
 def salesperson_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the salespeople of each year by revenue. Equal revenues share a rank."""
-    return rank_salespeople(Layers(spark, source).orders)
+    layers = Layers(spark, source)
+    return rank_salespeople(layers.order_sales(order_year(), "SalesPersonID", "CustomerID"))
 
 
 def _order_marks() -> dict[int, Column]:

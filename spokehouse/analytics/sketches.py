@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import AMOUNT
 from spokehouse.operators.rows import union_all
-from spokehouse.plans.layers import Layers, Source, order_year, with_product
+from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.sales import order_year
 from spokehouse.registry import job
 
 # A Theta sketch of 2^14 entries is exact up to that many values, then has a 0.8% standard error.
@@ -23,11 +24,12 @@ _TRACKED_ITEMS = 4_096
 _MERGE_GROUPS = 64
 
 
-def estimate_customers(orders: DataFrame, products: DataFrame) -> DataFrame:
+def estimate_customers(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct customers per category and year, and over `all_years` by merging the sketches."""
-    lines = with_product(orders.dropna(subset=["CustomerID"]), products, ["ProductCategoryName"])
-    sketches = lines.groupBy("ProductCategoryName", order_year(), _merge_group()).agg(
-        F.count("*").alias("lines"),
+    attributed = yearly_sales.dropna(subset=["CustomerID"])
+    described = with_product(attributed, products, ["ProductCategoryName"])
+    sketches = described.groupBy("ProductCategoryName", "OrderYear", _merge_group()).agg(
+        F.sum("line_count").alias("lines"),
         F.theta_sketch_agg("CustomerID", _THETA_LOG_ENTRIES).alias("sketch"),
     )
     levels = [["ProductCategoryName", "OrderYear"], ["ProductCategoryName"]]
@@ -99,7 +101,7 @@ def estimate_hot_keys(rows: DataFrame, column: str, share: float = 0.005) -> Dat
 def approx_customers_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct customers of each category, per year and over all years."""
     layers = Layers(spark, source)
-    return estimate_customers(layers.orders, layers.products)
+    return estimate_customers(layers.sales(order_year(), "CustomerID"), layers.products)
 
 
 @job

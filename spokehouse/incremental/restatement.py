@@ -7,13 +7,16 @@ from spokehouse.concurrency import side_by_side
 from spokehouse.functions.money import TOTAL
 from spokehouse.incremental.orders import pending_correction
 from spokehouse.operators.rows import union_all
-from spokehouse.plans.analysis import (
-    TOP_COLORS,
-    add_up_color_revenue,
-    pick_top_colors,
-    sum_color_revenue,
-)
+from spokehouse.plans.analysis import TOP_COLORS, pick_top_colors, sum_color_revenue
 from spokehouse.plans.layers import Layers
+from spokehouse.plans.sales import (
+    MEASURES,
+    add_up,
+    count_headers,
+    join_sales,
+    measure_lines,
+    order_year,
+)
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
@@ -28,9 +31,9 @@ def restate(reported: DataFrame, removed: DataFrame, added: DataFrame) -> DataFr
     The line counts tell a revenue of zero from one with nothing left to sum, and from a colour
     that is gone.
     """
-    negated = removed.withColumns({c: -F.col(c) for c in ("Revenue", "line_count", "priced_lines")})
+    negated = removed.withColumns({measure: -F.col(measure) for measure in MEASURES})
     return (
-        add_up_color_revenue(union_all([reported, negated, added]))
+        add_up(union_all([reported, negated, added]), "OrderYear", "Color")
         .where("line_count > 0")
         .withColumn("Revenue", F.expr("if(priced_lines > 0, Revenue, NULL)"))
     )
@@ -69,17 +72,23 @@ def restate_color_revenue(
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
     colors = materialize(layers.products.select("ProductID", "Color"))
+    sales = layers.sales(order_year())
     _, correction = side_by_side(
         spark,
-        lambda: warehouse.overwrite(REPORTED_REVENUE, sum_color_revenue(layers.orders, colors)),
+        lambda: warehouse.overwrite(REPORTED_REVENUE, sum_color_revenue(sales, colors)),
         lambda: pending_correction(layers),
     )
     reported = warehouse.read(REPORTED_REVENUE)
 
-    removed = sum_color_revenue(correction.old_lines, colors)
-    added = sum_color_revenue(correction.new_lines, colors)
+    removed = _color_revenue(correction.old_headers, correction.old_lines, colors)
+    added = _color_revenue(correction.new_headers, correction.new_lines, colors)
     warehouse.overwrite(RESTATED_REVENUE, restate(reported, removed, added))
     restated = warehouse.read(RESTATED_REVENUE)
 
     warehouse.overwrite(TOP_COLORS, pick_top_colors(restated))
     return compare_statements(reported, restated)
+
+
+def _color_revenue(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    sales = join_sales(count_headers(headers, order_year()), measure_lines(lines))
+    return sum_color_revenue(sales, products)

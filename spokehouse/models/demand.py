@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import month_number
 from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.sales import order_month
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ _SEASON_YEARS = 5
 
 
 def forecast_demand(
-    orders: DataFrame, first_month: date, months: int = 3, half_life: float = 5.0
+    monthly_sales: DataFrame, first_month: date, months: int = 3, half_life: float = 5.0
 ) -> DataFrame:
     """`forecast_units` and `actual_units` for the `months` months that begin with `first_month`.
 
@@ -28,9 +29,9 @@ def forecast_demand(
     """
     start = F.lit(first_month.replace(day=1))
     monthly = materialize(
-        orders.where("ProductID IS NOT NULL AND OrderDate IS NOT NULL AND OrderQty > 0")
-        .groupBy("ProductID", (month_number("OrderDate") - month_number(start)).alias("month"))
-        .agg(F.sum("OrderQty").alias("units"))
+        monthly_sales.where("ProductID IS NOT NULL AND order_month IS NOT NULL AND OrderQty > 0")
+        .groupBy("ProductID", (month_number("order_month") - month_number(start)).alias("month"))
+        .agg(F.sum("units").alias("units"))
     )
     totals = dict(sorted(monthly.where("month < 0").groupBy("month").sum("units").collect()))
     weighted_total = sum(units * 2 ** (month / half_life) for month, units in totals.items())
@@ -77,4 +78,4 @@ def forecast_product_demand(
     spark: SparkSession, source: Source, first_month: date = date(2025, 10, 1)
 ) -> DataFrame:
     """Forecast each product's units for three months from `first_month`, beside the real ones."""
-    return forecast_demand(Layers(spark, source).orders, first_month)
+    return forecast_demand(Layers(spark, source).sales(order_month()), first_month)

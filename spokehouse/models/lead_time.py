@@ -20,18 +20,21 @@ _HASH_SLOTS = 512
 _LABEL_CEILING = 0.95
 
 
-def describe_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order: its dates, `actual_days`, and what is known about it when it is placed.
+def describe_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per published order: its dates, `actual_days`, and what is known when it is placed.
 
     That is its channel, month, weekday and size, and the kind of product on its first line.
     """
-    per_order = orders.groupBy("SalesOrderID").agg(
+    spans = headers.groupBy("SalesOrderID").agg(
         F.min("OrderDate").alias("OrderDate"),
         F.max("ShipDate").alias("ShipDate"),
         F.max("OnlineOrderFlag").alias("channel"),
+    )
+    contents = lines.groupBy("SalesOrderID").agg(
         F.expr("log1p(sum(greatest(OrderQty, 0)))").alias("log_units"),
         F.min(F.struct("SalesOrderDetailID", "ProductID"))["ProductID"].alias("ProductID"),
     )
+    per_order = spans.join(contents, "SalesOrderID")
     return with_product(per_order, products, _PRODUCT_FEATURES).withColumns(
         {
             "actual_days": lead_time(),
@@ -41,16 +44,15 @@ def describe_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def predict_lead_times(orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
+def predict_lead_times(described_orders: DataFrame, cutoff: date) -> DataFrame:
     """Learn from orders placed and shipped before `cutoff`, and predict those placed since.
 
     The model is a ridge regression, solved in one pass over the orders. Delays are skewed, so it
     is shifted by its median error: the median, not the mean, is closest on average. Predictions
     are null only if there is nothing to learn from.
     """
-    described = materialize(describe_orders(orders, products))
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_SLOTS)
-    encoded = hasher.transform(described)
+    encoded = hasher.transform(materialize(described_orders))
     past = encoded.where((F.col("OrderDate") < cutoff) & (F.col("ShipDate") < cutoff))
     recent = encoded.where(F.col("OrderDate") >= cutoff)
 
@@ -75,4 +77,5 @@ def predict_lead_time(
 ) -> DataFrame:
     """Predict the lead time of orders placed from `cutoff` on, beside the one they really had."""
     layers = Layers(spark, source)
-    return predict_lead_times(layers.orders, layers.products, cutoff)
+    described = describe_orders(layers.headers, layers.lines, layers.products)
+    return predict_lead_times(described, cutoff)

@@ -21,6 +21,7 @@ from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
 from spokehouse.operators.rows import repeat_rows
 from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.sales import order_month
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -41,11 +42,11 @@ _ALL_PRODUCTS = "*"
 _PAIR = ["CustomerID", "ProductID"]
 
 
-def recommend(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def recommend(monthly_sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The `n` best-scoring known products that each customer has never had on an order."""
-    history = materialize(_order_history(orders))
+    history = materialize(_order_history(monthly_sales))
     owned, shelves, rules = side_by_side(
-        orders.sparkSession,
+        history.sparkSession,
         lambda: materialize(history.select(*_PAIR).dropna(subset=["CustomerID"]).distinct()),
         lambda: materialize(_fill_shelves(history, products)),
         lambda: materialize(_find_rules(history)),
@@ -73,14 +74,14 @@ def recommend(orders: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
 def product_recommendations(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Suggest `n` products to each customer, among those they have not bought, with the reason."""
     layers = Layers(spark, source)
-    return recommend(layers.orders, layers.products, n)
+    return recommend(layers.sales("CustomerID", order_month()), layers.products, n)
 
 
-def _order_history(orders: DataFrame) -> DataFrame:
-    return orders.select(
+def _order_history(monthly_sales: DataFrame) -> DataFrame:
+    return monthly_sales.select(
         "SalesOrderID",
         *_PAIR,
-        month_number("OrderDate").alias("month"),
+        month_number("order_month").alias("month"),
         F.expr("OrderQty > 0 AND ProductID IS NOT NULL").alias("is_purchase"),
     )
 

@@ -28,4 +28,5 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
 @job
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster the customers into five segments by recency, number of orders and revenue."""
-    return segment_customers(summarize_customers(Layers(spark, source).orders))
+    sales = Layers(spark, source).order_sales("CustomerID", "OrderDate")
+    return segment_customers(summarize_customers(sales))

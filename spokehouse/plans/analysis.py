@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.money import total
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.plans.layers import (
-    PUBLISHED_ORDERS,
-    PUBLISHED_PRODUCTS,
-    Layers,
-    order_year,
-    with_product,
-)
+from spokehouse.plans.layers import Layers, with_product
+from spokehouse.plans.sales import add_up, order_year
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
 
@@ -19,26 +13,13 @@ TOP_COLORS = "analysis_top_color_by_year"
 LEAD_TIMES = "analysis_avg_leadtime_by_category"
 
 
-def sum_color_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """`Revenue`, `line_count` and `priced_lines` per year and colour.
+def sum_color_revenue(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The measures per year and colour.
 
     Lines of unknown products have the null colour, and undated lines the null year.
     """
-    per_product = orders.groupBy(order_year(), "ProductID").agg(
-        F.sum("TotalLineExtendedPrice").alias("Revenue"),
-        F.count("*").alias("line_count"),
-        F.count("TotalLineExtendedPrice").alias("priced_lines"),
-    )
-    return add_up_color_revenue(with_product(per_product, products, ["Color"]))
-
-
-def add_up_color_revenue(parts: DataFrame) -> DataFrame:
-    """Combine partial results of `sum_color_revenue`."""
-    return parts.groupBy("OrderYear", "Color").agg(
-        total("Revenue").alias("Revenue"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("priced_lines").alias("priced_lines"),
-    )
+    per_product = add_up(yearly_sales, "OrderYear", "ProductID")
+    return add_up(with_product(per_product, products, ["Color"]), "OrderYear", "Color")
 
 
 def pick_top_colors(color_revenue: DataFrame, *extra_columns: str) -> DataFrame:
@@ -48,11 +29,11 @@ def pick_top_colors(color_revenue: DataFrame, *extra_columns: str) -> DataFrame:
     return winners.select("OrderYear", "Color", "Revenue", *extra_columns)
 
 
-def average_lead_times(orders: DataFrame, products: DataFrame) -> DataFrame:
+def average_lead_times(timed_sales: DataFrame, products: DataFrame) -> DataFrame:
     """The mean lead time per category, with one vote for each line that has a lead time."""
-    per_product = orders.groupBy("ProductID").agg(
-        F.sum("LeadTimeInBusinessDays").alias("days"),
-        F.count("LeadTimeInBusinessDays").alias("votes"),
+    days, lines = F.col("LeadTimeInBusinessDays"), F.col("line_count")
+    per_product = timed_sales.groupBy("ProductID").agg(
+        F.sum(days * lines).alias("days"), F.sum(F.when(days.isNotNull(), lines)).alias("votes")
     )
     return (
         with_product(per_product, products, ["ProductCategoryName"])
@@ -63,13 +44,8 @@ def average_lead_times(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def write_analysis_tables(warehouse: Warehouse) -> None:
     """Answer both questions from the saved publish tables."""
-    orders, products = warehouse.read(PUBLISHED_ORDERS), warehouse.read(PUBLISHED_PRODUCTS)
-    warehouse.overwrite_all(
-        {
-            TOP_COLORS: pick_top_colors(sum_color_revenue(orders, products)),
-            LEAD_TIMES: average_lead_times(orders, products),
-        }
-    )
+    layers = Layers(warehouse.spark, warehouse)
+    warehouse.overwrite_all({TOP_COLORS: _top_colors(layers), LEAD_TIMES: _lead_times(layers)})
 
 
 def read_analysis(warehouse: Warehouse, table: str) -> DataFrame:
@@ -84,9 +60,7 @@ def top_color_by_year(
 ) -> DataFrame:
     """Save and return the product colour with the highest revenue in each year."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    layers = Layers(spark, data_dir)
-    revenue = sum_color_revenue(layers.orders, layers.products)
-    warehouse.overwrite(TOP_COLORS, pick_top_colors(revenue))
+    warehouse.overwrite(TOP_COLORS, _top_colors(Layers(spark, data_dir)))
     return read_analysis(warehouse, TOP_COLORS)
 
 
@@ -96,6 +70,13 @@ def avg_leadtime_by_category(
 ) -> DataFrame:
     """Save and return the average lead time, in business days, of each product category."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    layers = Layers(spark, data_dir)
-    warehouse.overwrite(LEAD_TIMES, average_lead_times(layers.orders, layers.products))
+    warehouse.overwrite(LEAD_TIMES, _lead_times(Layers(spark, data_dir)))
     return read_analysis(warehouse, LEAD_TIMES)
+
+
+def _top_colors(layers: Layers) -> DataFrame:
+    return pick_top_colors(sum_color_revenue(layers.sales(order_year()), layers.products))
+
+
+def _lead_times(layers: Layers) -> DataFrame:
+    return average_lead_times(layers.sales("LeadTimeInBusinessDays"), layers.products)

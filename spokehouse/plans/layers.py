@@ -13,6 +13,7 @@ from spokehouse.functions.products import DEFAULT_COLOR, implied_category, prefe
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ranking import greatest_per_group
 from spokehouse.operators.schema import require_columns, type_columns
+from spokehouse.plans.sales import add_up, as_sales, count_headers, join_sales, measure_lines
 from spokehouse.sources.exports import read_dataset, read_export
 from spokehouse.sources.warehouse import Warehouse
 
@@ -47,16 +48,11 @@ def fill_product_gaps(products: DataFrame) -> DataFrame:
 
 
 def join_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every pair of a line and a header of the same order, with lead time and extended price.
-
-    Both are worked out before the join, so a report that needs only them shuffles only them.
-    """
+    """Every pair of a line and a header of the same order, with lead time and extended price."""
     headers = headers.withColumnRenamed("Freight", "TotalOrderFreight")
     timed = headers.withColumn("LeadTimeInBusinessDays", lead_time())
-    priced = lines.withColumn("TotalLineExtendedPrice", extended_price())
-    of_header = [column for column in timed.columns if column != HEADERS.key]
-    paired = balanced_join(priced, timed, [HEADERS.key])
-    return paired.select(*lines.columns, *of_header, "TotalLineExtendedPrice")
+    paired = balanced_join(lines, timed, [HEADERS.key])
+    return paired.withColumn("TotalLineExtendedPrice", extended_price())
 
 
 def with_product(rows: DataFrame, products: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,10 +63,6 @@ def with_product(rows: DataFrame, products: DataFrame, columns: Sequence[str]) -
     return balanced_join(rows, products.select(PRODUCTS.key, *columns), [PRODUCTS.key], "left")
 
 
-def order_year() -> Column:
-    return F.year("OrderDate").alias("OrderYear")
-
-
 def type_changes(feed: DataFrame, dataset: Dataset) -> DataFrame:
     """A change feed, batch or stream, with its records typed."""
     require_columns(feed, dataset.columns, dataset.feed)
@@ -139,3 +131,16 @@ class Layers:
         if self._is_saved:
             return self.table(PUBLISHED_ORDERS).drop(*MONTH)
         return join_orders(self.headers, self.lines)
+
+    def sales(self, *by: Column | str) -> DataFrame:
+        """The published lines as sales, with only the given columns of their headers."""
+        if self._is_saved:
+            return as_sales(self.orders, *by)
+        return join_sales(count_headers(self.headers, *by), measure_lines(self.lines))
+
+    def order_sales(self, *by: Column | str) -> DataFrame:
+        """Like `sales`, for a report that needs no more of a line than its order and measures."""
+        if self._is_saved:
+            return self.sales(*by)
+        per_order = add_up(measure_lines(self.lines), HEADERS.key)
+        return join_sales(count_headers(self.headers, *by), per_order)

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
 from spokehouse.datasets import HEADERS, PRODUCTS
-from spokehouse.functions.money import TOTAL, extended_price
-from spokehouse.operators.joins import balanced_join, flag_key_in
+from spokehouse.functions.money import TOTAL
+from spokehouse.operators.joins import flag_key_in
 from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.sales import add_up, count_headers, measure_lines, order_year
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
@@ -48,24 +49,23 @@ def count_verdicts(rows: DataFrame, expectations: Mapping[str, str]) -> DataFram
 
 
 def reconcile(
-    products: DataFrame, headers: DataFrame, lines: DataFrame, orders: DataFrame
+    products: DataFrame, headers: DataFrame, lines: DataFrame, yearly_sales: DataFrame
 ) -> DataFrame:
     """Lines and revenue: `stored` - `dropped` + `multiplied` should equal `published`.
 
     The first three are derived from the store tables and the rest is measured on the published
-    `orders`, so a difference shows that those are stale or damaged.
+    sales, so a difference shows that a saved publish table is stale or damaged.
     """
-    header_counts = headers.groupBy(HEADERS.key).agg(F.count("*").alias("headers"))
-    matched = balanced_join(lines, header_counts, [HEADERS.key], "left")
-    stored = _tally(matched, extended_price(), F.zeroifnull("headers").alias("headers"))
+    per_order = add_up(measure_lines(lines), HEADERS.key)
+    matched = per_order.join(count_headers(headers), HEADERS.key, "left")
+    stored = add_up(matched, F.zeroifnull("copies").alias("headers"))
     expected = {
         "stored": "1",
         "dropped": "int(headers = 0)",
         "multiplied": "greatest(headers - 1, 0)",
     }
 
-    is_undated = F.isnull("OrderDate").alias("is_undated")
-    per_product = _tally(orders, F.col("TotalLineExtendedPrice"), F.col(PRODUCTS.key), is_undated)
+    per_product = add_up(yearly_sales, PRODUCTS.key, F.isnull("OrderYear").alias("is_undated"))
     published = flag_key_in(per_product, products, [PRODUCTS.key], "has_product")
     found = {
         "published": "1",
@@ -100,19 +100,8 @@ def order_expectations(
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Account for the lines and revenue lost or gained between the store and publish layers."""
     layers = Layers(spark, source)
-    return reconcile(layers.typed(PRODUCTS), layers.headers, layers.lines, layers.orders)
-
-
-def _tally(lines: DataFrame, value: Column, *groups: Column) -> DataFrame:
-    return (
-        lines.withColumn("value", value)
-        .groupBy(*groups)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.isnull("value")).alias("unpriced_count"),
-            F.sum("value").alias("Revenue"),
-        )
-    )
+    sales = layers.sales(order_year())
+    return reconcile(layers.typed(PRODUCTS), layers.headers, layers.lines, sales)
 
 
 def _weigh(tallies: DataFrame, weights: Mapping[str, str]) -> DataFrame:
@@ -120,7 +109,7 @@ def _weigh(tallies: DataFrame, weights: Mapping[str, str]) -> DataFrame:
     measures = [
         f"""struct('{measure}' AS measure,
                    coalesce(sum(line_count * {weight}), 0) AS line_count,
-                   coalesce(sum(unpriced_count * {weight}), 0) AS unpriced_count,
+                   coalesce(sum((line_count - priced_lines) * {weight}), 0) AS unpriced_count,
                    cast(coalesce(sum(Revenue * {weight}), 0) AS {TOTAL}) AS Revenue)"""
         for measure, weight in weights.items()
     ]

@@ -17,6 +17,7 @@ from spokehouse.operators.keys import collapse_copies, repeated_keys
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.rows import repeat_rows
 from spokehouse.plans.layers import Layers, Source, fill_product_gaps
+from spokehouse.plans.sales import add_up
 from spokehouse.registry import job
 
 _AUDITED = ["ProductNumber", "Color", "ListPrice", "ProductCategoryName", "ProductSubCategoryName"]
@@ -64,7 +65,7 @@ def merge_records(typed_products: DataFrame) -> DataFrame:
     )
 
 
-def trace_categories(stored_products: DataFrame, orders: DataFrame) -> DataFrame:
+def trace_categories(stored_products: DataFrame, sales: DataFrame) -> DataFrame:
     """Products, lines and revenue by subcategory, published category and `category_source`."""
     given, implied = F.col("ProductCategoryName"), implied_category()
     source = (
@@ -74,15 +75,12 @@ def trace_categories(stored_products: DataFrame, orders: DataFrame) -> DataFrame
         .otherwise("unmapped")
     )
     products = fill_product_gaps(stored_products.withColumn("category_source", source))
-    sales = orders.groupBy(PRODUCTS.key).agg(
-        F.count("*").alias("lines"), F.sum("TotalLineExtendedPrice").alias("Revenue")
-    )
     return (
-        balanced_join(products, sales, [PRODUCTS.key], "left")
+        balanced_join(products, add_up(sales, PRODUCTS.key), [PRODUCTS.key], "left")
         .groupBy("ProductSubCategoryName", "ProductCategoryName", "category_source")
         .agg(
             F.count("*").alias("product_count"),
-            F.zeroifnull(F.sum("lines")).alias("line_count"),
+            F.zeroifnull(F.sum("line_count")).alias("line_count"),
             total_or_zero("Revenue").alias("Revenue"),
         )
     )
@@ -123,7 +121,7 @@ def product_golden_record(spark: SparkSession, source: Source) -> DataFrame:
 def category_fill_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show which categories were given, derived, disputed or left open, and the revenue of each."""
     layers = Layers(spark, source)
-    return trace_categories(layers.stored_products, layers.orders)
+    return trace_categories(layers.stored_products, layers.sales())
 
 
 @job

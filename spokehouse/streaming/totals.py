@@ -12,17 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.concurrency import side_by_side
 from spokehouse.datasets import HEADERS, LINES
-from spokehouse.functions.money import TOTAL
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.schema import type_columns
-from spokehouse.plans.analysis import (
-    TOP_COLORS,
-    add_up_color_revenue,
-    pick_top_colors,
-    read_analysis,
-    sum_color_revenue,
+from spokehouse.plans.analysis import TOP_COLORS, pick_top_colors, read_analysis, sum_color_revenue
+from spokehouse.plans.layers import Layers, type_changes
+from spokehouse.plans.sales import (
+    MEASURES,
+    add_up,
+    count_headers,
+    join_sales,
+    measure_lines,
+    order_year,
 )
-from spokehouse.plans.layers import Layers, join_orders, type_changes
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
@@ -31,23 +32,27 @@ from spokehouse.streaming.runner import StreamRun
 
 FEED_METRICS = "quality_header_feed"
 
-_COLOR_TOTALS = (
-    f"OrderYear int, Color string, Revenue {TOTAL}, line_count bigint, priced_lines bigint"
-)
-
 
 def track_top_colors(
     lines: DataFrame, headers: DataFrame, products: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Refresh each year's top colour after every batch of raw order lines.
 
-    The stored `headers` and published `products` are at rest, and are read by every batch.
+    The stored `headers` and published `products` are at rest. What the batches need of them is
+    worked out once, at the start.
     """
-    totals = BatchLog(warehouse, "state_color_revenue", _COLOR_TOTALS)
+    order_years, colors = side_by_side(
+        warehouse.spark,
+        lambda: materialize(count_headers(headers, order_year())),
+        lambda: materialize(products.select("ProductID", "Color")),
+    )
+    measures = ", ".join(f"{name} {sql_type}" for name, sql_type in MEASURES.items())
+    totals = BatchLog(warehouse, "state_color_revenue", f"OrderYear int, Color string, {measures}")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        added = sum_color_revenue(join_orders(headers, type_columns(batch, LINES)), products)
-        revenue = add_up_color_revenue(totals.of(batch_id - 1).unionByName(added))
+        sales = join_sales(order_years, measure_lines(type_columns(batch, LINES)))
+        added = sum_color_revenue(sales, colors)
+        revenue = add_up(totals.of(batch_id - 1).unionByName(added), "OrderYear", "Color")
         saved = totals.write(batch_id, revenue)
         warehouse.overwrite(TOP_COLORS, pick_top_colors(saved, "line_count"))
 
@@ -95,13 +100,11 @@ def stream_top_color_by_year(
     """Stream the order lines, keeping the top colour of each year current."""
     run = StreamRun(spark, data_dir, warehouse)
     layers = Layers(spark, data_dir)
-    headers, colors = side_by_side(
-        spark,
-        lambda: materialize(layers.headers.select(HEADERS.key, "OrderDate", "ShipDate")),
-        lambda: materialize(layers.products.select("ProductID", "Color")),
+    run.process(
+        TOP_COLORS,
+        [LINES.name],
+        lambda lines: track_top_colors(lines, layers.headers, layers.products, run.warehouse),
     )
-    build = partial(track_top_colors, headers=headers, products=colors, warehouse=run.warehouse)
-    run.process(TOP_COLORS, [LINES.name], build)
     return read_analysis(run.warehouse, TOP_COLORS)
 
 

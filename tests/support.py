@@ -49,11 +49,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stood when the rows had been computed."""
     rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 def _same_value(found, wanted) -> bool:

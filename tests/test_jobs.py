@@ -1,5 +1,6 @@
 """Every job, on supplied, awkward and empty tables, against its SQL statement or its properties."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from spokehouse.crosscheck import statements
 from spokehouse.registry import all_jobs
 from tests.properties import CHECKS
-from tests.support import assert_same_table, query
+from tests.support import assert_same_table, physical_plan, query
 
 JOBS = all_jobs()
 STATEMENTS = statements()
@@ -19,7 +20,9 @@ def results(request, spark, folders):
     """The selected jobs, running several at a time: alone, each would mostly wait for planning."""
 
     def run(job, tables):
-        return JOBS[job](spark, folders[tables]).toArrow()
+        result = JOBS[job](spark, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        return result.toArrow()
 
     selected = [
         (item.callspec.params["job"], item.callspec.params["tables"])

@@ -16,10 +16,11 @@ from spokehouse.analytics.sketches import (
 from spokehouse.functions.money import AMOUNT
 from spokehouse.models.categories import suggest_categories
 from spokehouse.models.demand import forecast_demand, forecast_total
-from spokehouse.models.lead_time import predict_lead_times
+from spokehouse.models.lead_time import describe_orders, predict_lead_times
 from spokehouse.models.recommendations import recommend
 from spokehouse.models.segments import segment_customers
 from spokehouse.plans.layers import Layers
+from spokehouse.plans.sales import as_sales, order_month
 from spokehouse.registry import all_jobs
 from spokehouse.sources.scratch import materialize
 from tests.properties import CHECKS
@@ -29,8 +30,12 @@ NEW_YEAR = date(2025, 1, 1)
 
 
 @pytest.fixture(scope="module")
-def published(spark, data_root):
-    layers = Layers(spark, str(data_root / "sf0.01"))
+def layers(spark, data_root):
+    return Layers(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def published(layers):
     return materialize(layers.orders), materialize(layers.products)
 
 
@@ -58,31 +63,31 @@ def test_a_products_own_label_and_the_case_of_its_text_do_not_matter(published):
     assert first == second
 
 
-def test_ship_dates_of_new_orders_do_not_reach_their_predictions(published):
-    orders, products = published
+def test_ship_dates_of_new_orders_do_not_reach_their_predictions(layers):
+    def predictions(headers):
+        described = describe_orders(headers, layers.lines, layers.products)
+        return rows_of(predict_lead_times(described, NEW_YEAR).drop("actual_days"))
+
     shipped = F.col("ShipDate")
     hidden = F.when(shipped < NEW_YEAR, shipped).otherwise(F.date_add(shipped, 40))
-    first, second = (
-        rows_of(predict_lead_times(rows, products, NEW_YEAR).drop("actual_days"))
-        for rows in (orders, orders.repartition(5).withColumn("ShipDate", hidden))
-    )
-    assert first == second
+    altered = layers.headers.repartition(5).withColumn("ShipDate", hidden)
+    assert predictions(altered) == predictions(layers.headers)
 
 
-def test_lead_times_are_predicted_from_one_order_and_null_from_none(published):
-    orders, products = published
-    dated = orders.where("LeadTimeInBusinessDays IS NOT NULL")
+def test_lead_times_are_predicted_from_one_order_and_null_from_none(layers):
+    described = materialize(describe_orders(layers.headers, layers.lines, layers.products))
+    dated = described.where("actual_days IS NOT NULL")
     recent, past = dated.where(F.col("OrderDate") >= NEW_YEAR), dated.where("year(ShipDate) = 2022")
-    single = past.where("LeadTimeInBusinessDays = 4").orderBy("SalesOrderID").limit(1)
+    single = past.where("actual_days = 4").orderBy("SalesOrderID").limit(1)
     for rows, days in ((recent, None), (recent.union(single), 4.0)):
-        predicted = predict_lead_times(rows, products, NEW_YEAR).select("predicted_days")
+        predicted = predict_lead_times(rows, NEW_YEAR).select("predicted_days")
         assert rows_of(predicted.distinct()) == [(days,)]
 
 
 def test_later_demand_changes_no_forecast(published):
     orders, _ = published
     first, second = (
-        rows_of(forecast_demand(rows, NEW_YEAR).drop("actual_units"))
+        rows_of(forecast_demand(as_sales(rows, order_month()), NEW_YEAR).drop("actual_units"))
         for rows in (orders, orders.where(F.col("OrderDate") < NEW_YEAR).repartition(5))
     )
     assert first == second
@@ -95,7 +100,7 @@ def test_the_total_forecast_follows_season_and_growth_or_else_the_last_quarter()
 
 
 def test_segments_do_not_depend_on_how_rows_are_partitioned(published):
-    customers = summarize_customers(published[0])
+    customers = summarize_customers(as_sales(published[0], "CustomerID", "OrderDate"))
     first, second = (rows_of(segment_customers(c)) for c in (customers, customers.repartition(5)))
     assert first == second
 
@@ -114,13 +119,14 @@ def test_recommendations_foresee_more_purchases_than_best_sellers_do(published):
     ranking = [product for product, _ in Counter(product for _, product in past).most_common()]
     best_sellers = {(c, p) for c in owned for p in [p for p in ranking if p not in owned[c]][:10]}
 
-    suggested = recommend(orders.where(is_past), products).select("CustomerID", "ProductID")
+    sales = as_sales(orders.where(is_past), "CustomerID", order_month())
+    suggested = recommend(sales, products).select("CustomerID", "ProductID")
     assert len(set(rows_of(suggested)) & set(later)) > 1.05 * len(best_sellers & set(later))
 
 
 def test_customer_estimates_beyond_the_exact_range_are_close_and_ignore_repeats(spark, published):
     lines = spark.range(200_000).selectExpr(
-        "id AS CustomerID", "-1L AS ProductID", "make_date(2021 + id % 2, 1, 1) AS OrderDate"
+        "id AS CustomerID", "-1L AS ProductID", "2021 + id % 2 AS OrderYear", "1L AS line_count"
     )
     first, second = (
         rows_of(estimate_customers(rows, published[1]).drop("line_count"))
