@@ -136,7 +136,9 @@ class Layers:
         """The published lines as sales, with only the given columns of their headers."""
         if self._is_saved:
             return as_sales(self.orders, *by)
-        return join_sales(count_headers(self.headers, *by), measure_lines(self.lines))
+        # Unhinted, Spark would weigh the counted headers' true size against the size of the
+        # lines' compressed text, and broadcast millions of lines.
+        return join_sales(count_headers(self.headers, *by).hint("merge"), measure_lines(self.lines))
 
     def order_sales(self, *by: Column | str) -> DataFrame:
         """Like `sales`, for a report that needs no more of a line than its order and measures."""

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.datasets import HEADERS, LINES, PRODUCTS, Dataset
+from spokehouse.operators.rows import on_all_cores
 from spokehouse.plans.layers import (
     PUBLISHED_ORDERS,
     PUBLISHED_PRODUCTS,
@@ -50,4 +51,5 @@ def publish_orders(
     its lines.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.save(PUBLISHED_ORDERS, Layers(spark, data_dir).orders)
+    layers = Layers(spark, data_dir)
+    return warehouse.save(PUBLISHED_ORDERS, join_orders(layers.headers, on_all_cores(layers.lines)))

@@ -1,33 +1,69 @@
-"""Every job, on supplied, awkward and empty tables, against its SQL statement or its properties."""
+"""Every job against its SQL statement or its properties.
 
+All jobs run on supplied, awkward and empty exports. Those that can read a warehouse also run on
+the awkward tables as a load would have saved them.
+"""
+
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spokehouse.crosscheck import statements
+from spokehouse.datasets import DATASETS
+from spokehouse.plans.layers import Layers
+from spokehouse.plans.publish import to_published
+from spokehouse.plans.store import read_store_tables, write_store_tables
 from spokehouse.registry import all_jobs
+from spokehouse.sources.warehouse import Warehouse
 from tests.properties import CHECKS
 from tests.support import assert_same_table, physical_plan, query
 
 JOBS = all_jobs()
 STATEMENTS = statements()
-INPUTS = ["supplied", "awkward", "empty"]
+
+
+def cases(jobs) -> list[tuple[str, str]]:
+    readers = [job for job in jobs if "source" in inspect.signature(JOBS[job]).parameters]
+    on_exports = [(job, tables) for tables in ("supplied", "awkward", "empty") for job in jobs]
+    return on_exports + [(job, "saved") for job in readers]
+
+
+@pytest.fixture(scope="module")
+def exports(folders):
+    """The exports behind each input."""
+    return folders | {"saved": folders["awkward"]}
+
+
+@pytest.fixture(scope="module")
+def sources(spark, exports):
+    """What the jobs are given for each input."""
+    layers, warehouse = Layers(spark, exports["saved"]), Warehouse.scratch(spark)
+    write_store_tables(layers.all_raw(), warehouse)
+    warehouse.overwrite_all(
+        {
+            **{dataset.raw_table: layers.raw(dataset) for dataset in DATASETS},
+            **{name: layers.table(name) for name in ("holidays", *[d.feed for d in DATASETS])},
+            **to_published(read_store_tables(warehouse)),
+        }
+    )
+    return exports | {"saved": warehouse}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, sources):
     """The selected jobs, running several at a time: alone, each would mostly wait for planning."""
 
     def run(job, tables):
-        result = JOBS[job](spark, folders[tables])
+        result = JOBS[job](spark, sources[tables])
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
         return result.toArrow()
 
     selected = [
         (item.callspec.params["job"], item.callspec.params["tables"])
         for item in request.session.items
-        if "results" in item.fixturenames
+        if item.module is request.module and "results" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in selected}
@@ -38,13 +74,11 @@ def test_every_job_has_a_statement_or_properties():
     assert sorted([*STATEMENTS, *CHECKS]) == sorted(JOBS)
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.parametrize("tables", INPUTS)
-def test_job_equals_its_statement(results, folders, job, tables):
-    assert_same_table(results[job, tables].result(), query(folders[tables], STATEMENTS[job]))
+@pytest.mark.parametrize(("job", "tables"), cases(STATEMENTS))
+def test_job_equals_its_statement(results, exports, job, tables):
+    assert_same_table(results[job, tables].result(), query(exports[tables], STATEMENTS[job]))
 
 
-@pytest.mark.parametrize("job", CHECKS)
-@pytest.mark.parametrize("tables", INPUTS)
-def test_job_has_its_properties(results, folders, job, tables):
-    CHECKS[job](results[job, tables].result(), folders[tables])
+@pytest.mark.parametrize(("job", "tables"), cases(CHECKS))
+def test_job_has_its_properties(results, exports, job, tables):
+    CHECKS[job](results[job, tables].result(), exports[tables])

@@ -44,6 +44,10 @@ def test_a_report_reads_only_the_order_columns_that_it_needs(spark, folders):
     assert read > {"SalesOrderID,ProductID", "SalesOrderID,OrderDate,ShipDate"}
 
 
+def test_sales_broadcast_neither_lines_nor_headers(spark, folders):
+    assert "Broadcast" not in final_plan(Layers(spark, folders["supplied"]).sales("OrderDate"))
+
+
 def test_reading_one_month_opens_only_its_folder(spark, warehouse, tmp_path):
     monthly = MonthlyOrders(warehouse)
     monthly.publish(Layers(spark, write_tables(tmp_path, **sound_tables())).orders)
