@@ -21,9 +21,12 @@ from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# An exit status of its own, so that a scheduler can tell when a retry is pointless.
+DATA_CHECK_FAILED = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data failed a check."""
+    """Run a command, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
@@ -31,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except DataCheckError as error:
         log.error("%s", error)
-        return 1
+        return DATA_CHECK_FAILED
     return 0
 
 

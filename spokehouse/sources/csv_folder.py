@@ -11,7 +11,8 @@ from spokehouse.errors import MissingColumnsError
 from spokehouse.functions.csv_text import column_names, has_content
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.rows import on_all_cores
-from spokehouse.sources.scratch import make_folder, materialize, scratch_folder
+from spokehouse.sources.folders import make_folder
+from spokehouse.sources.scratch import materialize, scratch_folder
 
 # Without the second option the reader would take a doubled backslash for an escaped one.
 CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": "\0"}

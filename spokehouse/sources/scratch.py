@@ -1,7 +1,7 @@
 """Working space in the cluster's shared folder, `spark.checkpoint.dir`.
 
-What is written there outlives the loss of any executor. The library only ever removes folders
-that it named and made itself, inside that folder.
+What is written there outlives the loss of any executor. Only folders that this module has named
+and made itself are ever removed.
 """
 
 import tempfile
@@ -11,51 +11,35 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources.folders import full_name, make_folder, resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that is removed when the application ends."""
-    folder = _unique_folder(spark, purpose)
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    folder = _new_folder(spark, purpose)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 @contextmanager
 def temporary_folder(
     spark: SparkSession, purpose: str, keep_on_failure: bool = False
 ) -> Iterator[str]:
-    """Make a new, empty folder for the length of a block, or for a rerun if the block fails."""
-    folder = _unique_folder(spark, purpose)
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    """Make a new, empty folder that is removed at the end of a block."""
+    folder = _new_folder(spark, purpose)
     keep = keep_on_failure
     try:
         yield folder
         keep = False
     finally:
         if not keep:
+            file_system, path = resolve(spark, folder)
             file_system.delete(path, True)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder, with its parents, unless it exists."""
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-
-
-def move_folder(spark: SparkSession, folder: str, new_name: str) -> bool:
-    """Rename a folder, and say whether there was one."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return False
-    if not file_system.rename(path, _resolve(spark, new_name)[1]):
-        raise OSError(f"Cannot rename {folder} to {new_name}")
-    return True
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, and return them without their lineage.
 
@@ -78,6 +62,12 @@ def write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    folder = full_name(spark, f"{_shared_folder(spark)}/spokehouse-{purpose}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -87,13 +77,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
     return context.getCheckpointDir()
-
-
-def _unique_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/spokehouse-{purpose}-{uuid.uuid4().hex}"
-
-
-def _resolve(spark: SparkSession, folder: str):
-    """Hadoop's file system and path objects for a folder; PySpark has no wrapper for them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from spokehouse.concurrency import for_each
 from spokehouse.operators.rows import union_all
-from spokehouse.sources.scratch import make_folder, scratch_folder
+from spokehouse.sources.folders import full_name, make_folder
+from spokehouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,7 @@ class Warehouse:
         table_format: str = "parquet",
     ) -> "Warehouse":
         """Use a schema, creating it if it is absent. Without one, use the session's current one."""
+        location = full_name(spark, location) if location else None
         warehouse = cls(spark, schema, catalog, location, table_format)
         if schema:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {warehouse._namespace}")

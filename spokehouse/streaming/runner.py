@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from spokehouse.concurrency import for_each
 from spokehouse.sources.deliveries import DELIVERY, number_deliveries
 from spokehouse.sources.exports import read_export, stream_export
-from spokehouse.sources.scratch import move_folder, scratch_folder
+from spokehouse.sources.folders import move_folder
+from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.warehouse import Warehouse
 
 # Makes a writer of one streaming DataFrame per table.

@@ -29,7 +29,7 @@ def target(tmp_path):
     return ["--schema", f"cli_{uuid.uuid4().hex}", "--location", str(tmp_path / "tables")]
 
 
-@pytest.mark.parametrize(("quantity", "status"), [("3", 0), ("3 pcs", 1)])
+@pytest.mark.parametrize(("quantity", "status"), [("3", 0), ("3 pcs", 3)])
 def test_a_strict_refresh_reports_in_its_exit_status(tmp_path, target, capsys, quantity, status):
     tables = sound_tables()
     tables[LINES.name][0]["OrderQty"] = quantity
@@ -37,7 +37,7 @@ def test_a_strict_refresh_reports_in_its_exit_status(tmp_path, target, capsys, q
     assert (TOP_COLOR_LINE in capsys.readouterr().out) == (status == 0)
 
 
-@pytest.mark.parametrize(("tables", "status"), [(sound_tables(), 0), (with_orphan(), 1)])
+@pytest.mark.parametrize(("tables", "status"), [(sound_tables(), 0), (with_orphan(), 3)])
 def test_an_offered_load_is_served_only_with_sound_keys(tmp_path, target, capsys, tables, status):
     assert main(["offer", write_csv_folder(tmp_path, tables), *target]) == status
     assert (TOP_COLOR_LINE in capsys.readouterr().out) == (status == 0)

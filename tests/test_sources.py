@@ -136,6 +136,12 @@ def test_a_schema_is_created_and_its_folders_are_reused_by_the_next_session(spar
     assert rows_of(warehouse.row_counts(["t"])) == [("t", 3)]
 
 
+def test_a_relative_location_is_taken_from_the_working_directory(spark, tmp_path):
+    warehouse = Warehouse.open(spark, f"s_{uuid.uuid4().hex}", location=os.path.relpath(tmp_path))
+    warehouse.overwrite("t", spark.range(3))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
 def test_overwriting_replaces_columns_partitions_and_properties(spark, warehouse, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     warehouse.overwrite("t", frame(spark, [("old", 1)], "a string, p int"), ["p"])
@@ -147,7 +153,8 @@ def test_overwriting_replaces_columns_partitions_and_properties(spark, warehouse
 
 
 @pytest.fixture
-def partitioned(spark, warehouse):
+def partitioned(spark, tmp_path):
+    warehouse = Warehouse.open(spark, f"s_{uuid.uuid4().hex}", location=f"{tmp_path}/my tables")
     table = PartitionedTable(warehouse, "t", ["p"])
     table.overwrite(frame(spark, [("a", 1), ("b", 2), ("c", 3), ("d", None)], "v string, p int"))
     return table
