@@ -37,8 +37,9 @@ def merge_product_updates(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the products, upsert the product feed into them, and say what happened to each."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
-    table = KeyedTable(warehouse or Warehouse.scratch(spark), PUBLISHED_PRODUCTS, PRODUCTS.key)
+    table = KeyedTable(warehouse, PUBLISHED_PRODUCTS, PRODUCTS.key, can_be_rebuilt=True)
     table.load(with_null_version(layers.products))
     table.merge(fill_product_gaps(mergeable(layers.changes(PRODUCTS), PRODUCTS)))
     return label_merge_actions(layers.products, table.read())
@@ -52,8 +53,9 @@ def merge_header_updates(
 
     Rows that no change has touched have a null `update_id`.
     """
+    warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
-    table = KeyedTable(warehouse or Warehouse.scratch(spark), HEADERS.store_table, HEADERS.key)
+    table = KeyedTable(warehouse, HEADERS.store_table, HEADERS.key, can_be_rebuilt=True)
     table.load(with_null_version(layers.headers))
     for changes in split_into_deliveries(layers.changes(HEADERS), batches):
         table.merge(mergeable(changes, HEADERS))

@@ -38,7 +38,8 @@ class KeyedTable:
 
     Each row keeps the `version` columns of the change that made it, and deletes are remembered in
     `<table>_deletions`. A change takes effect only if nothing newer is known for its key, so
-    merges can be repeated, reordered and batched in any way.
+    merges can be repeated, reordered and batched in any way. `can_be_rebuilt` halves the writing,
+    as `PartitionedTable` explains.
     """
 
     def __init__(
@@ -48,12 +49,13 @@ class KeyedTable:
         key: str,
         version: Sequence[str] = VERSION,
         bucketing: Bucketing = Bucketing(),
+        can_be_rebuilt: bool = False,
     ):
         self._warehouse = warehouse
         self._key = key
         self._version = list(version)
         self._bucketing = bucketing
-        self._rows = PartitionedTable(warehouse, table, [BUCKET])
+        self._rows = PartitionedTable(warehouse, table, [BUCKET], can_be_rebuilt)
         self._deletions = PartitionedTable(warehouse, f"{table}_deletions", [BUCKET])
 
     def load(self, rows: DataFrame) -> None:
@@ -72,9 +74,11 @@ class KeyedTable:
             buckets = latest.groupBy(BUCKET).agg(F.bool_or(is_delete())).collect()
             if not buckets:
                 return
-            touched = [(bucket,) for bucket, _ in buckets]
-            thinned = [(bucket,) for bucket, has_deletes in buckets if has_deletes]
-            self._rows.replace_durably(self._merged(latest, touched), including=thinned)
+            merged = self._merged(latest, [(bucket,) for bucket, _ in buckets])
+            thinned = {(bucket,) for bucket, has_deletes in buckets if has_deletes}
+            emptied = self._rows.unfilled(thinned, merged)
+            self._rows.replace(merged)
+            self._rows.drop(emptied)
             if thinned:
                 self._deletions.append(self._as_deletions(latest.where(is_delete())))
 

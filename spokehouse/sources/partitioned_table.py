@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import temporary_folder, write_and_read
+from spokehouse.sources.scratch import temporary_folder
 from spokehouse.sources.warehouse import Warehouse
 
 # The values of a partition's columns: whole numbers or nulls.
@@ -16,12 +16,25 @@ PENDING_ROWS = "spokehouse.pending_rows"
 
 
 class PartitionedTable:
-    """A table in a file format, partitioned by whole-number columns, with one writer at a time."""
-
-    def __init__(self, warehouse: Warehouse, table: str, partition_by: Sequence[str]):
+    """A table in a file format, partitioned by whole-number columns, with one writer at a time.
+
+    A partition's old files go only after all new ones are written, so lost executors do no harm.
+    But Spark commits it by deleting its folder and renaming the new one, and an application that
+    dies between the two loses it. Unless the table `can_be_rebuilt`, new rows are therefore staged
+    in the shared folder first, and whoever uses the table next completes what was cut short.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: str,
+        partition_by: Sequence[str],
+        can_be_rebuilt: bool = False,
+    ):
         self.warehouse = warehouse
         self.table = table
         self.partition_by = list(partition_by)
+        self.can_be_rebuilt = can_be_rebuilt
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -41,28 +54,20 @@ class PartitionedTable:
         values = [F.expr(f"coalesce(string(`{column}`), 'None')") for column in self.partition_by]
         return F.concat_ws("/", *values).isin(["/".join(map(str, p)) for p in partitions])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall into; they may read the table.
-
-        Old files go only after all new ones are written, so lost executors do no harm. But Spark
-        commits a partition by deleting its folder and renaming the new one, and an application
-        that dies between the two loses it. Use this on a table that can be rebuilt.
-        """
-        self.warehouse.overwrite_partitions(self.table, self._gathered(rows))
+    def unfilled(self, partitions: set[Partition], rows: DataFrame) -> set[Partition]:
+        """Those of the partitions into which none of the rows fall."""
+        filled = rows.where(self.is_in(partitions)).select(*self.partition_by).distinct()
+        return partitions.difference(map(tuple, filled.collect()))
 
-    def replace_durably(self, rows: DataFrame, including: Collection[Partition] = ()) -> None:
-        """Like `replace`, for a table that is the only copy of its rows. It writes them twice.
-
-        The rows are staged in the shared folder first, and whoever uses the table next completes
-        a replacement that was cut short. Partitions in `including` that get no rows are dropped.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which may come from the table, the whole content of their partitions."""
+        if self.can_be_rebuilt:
+            self.warehouse.overwrite_partitions(self.table, self._gathered(rows))
+            return
         with temporary_folder(self.warehouse.spark, "pending", keep_on_failure=True) as folder:
-            staged = write_and_read(self._gathered(rows), folder)
+            self._gathered(rows).write.mode("append").parquet(folder)
             self.warehouse.set_property(self.table, PENDING_ROWS, folder)
             self._install_pending_rows()
-            if including:
-                filled = staged.select(*self.partition_by).distinct().collect()
-                self.drop(set(including).difference(map(tuple, filled)))
 
     def drop(self, partitions: Collection[Partition]) -> None:
         for partition in partitions:

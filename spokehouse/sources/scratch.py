@@ -46,18 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet lets later steps read single columns and tells Spark the true
     size, by which it decides on broadcasts.
     """
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running stream piles up no files."""
     with temporary_folder(rows.sparkSession, "rows") as folder:
-        yield write_and_read(rows, folder)
+        yield _write_and_read(rows, folder)
 
 
-def write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
-    """Write rows to a folder, and return them as read from there."""
+def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
     rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 

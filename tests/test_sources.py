@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from spokehouse.datasets import LINES, PRODUCTS
 from spokehouse.errors import MissingColumnsError
-from spokehouse.operators.changes import with_null_version
+from spokehouse.operators.changes import VERSION, with_null_version
 from spokehouse.sources.csv_folder import read_csv_dataset, unpack_csv_files, write_csv_dataset
 from spokehouse.sources.deliveries import split_into_deliveries
 from spokehouse.sources.exports import read_export
@@ -166,7 +166,8 @@ def test_replacing_partitions_leaves_the_files_of_others_and_can_empty_some(spar
 
     before = files_of_first()
     rows = frame(spark, [("B", 2), ("E", 5)], "v string, p int")
-    partitioned.replace_durably(rows, including=[(2,), (3,), (4,), (None,)])
+    partitioned.replace(rows)
+    partitioned.drop(partitioned.unfilled({(2,), (3,), (4,), (None,)}, rows))
     assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
     spark.catalog.recoverPartitions(partitioned.warehouse.name("t"))
     assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
@@ -181,7 +182,7 @@ def test_a_replacement_cut_short_in_its_commit_is_completed_later(partitioned, m
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "overwrite_partitions", lose_partition_and_stop)
-        partitioned.replace_durably(partitioned.read([(2,)]).selectExpr("upper(v) AS v", "p"))
+        partitioned.replace(partitioned.read([(2,)]).selectExpr("upper(v) AS v", "p"))
     assert rows_of(partitioned.read()) == [("B", 2), ("a", 1), ("c", 3), ("d", None)]
 
 
@@ -211,6 +212,14 @@ def test_merges_do_not_depend_on_order_or_repeats(spark, warehouse, order):
     assert rows_of(warehouse.read("t").select("k", "v")) == expected
 
 
+@pytest.mark.parametrize("can_be_rebuilt", [False, True])
+def test_deleting_the_last_row_of_a_bucket_empties_it(spark, warehouse, can_be_rebuilt):
+    table = KeyedTable(warehouse, "t", "k", VERSION, Bucketing(10, 4), can_be_rebuilt)
+    table.load(with_null_version(frame(spark, [(1, "a"), (12, "b")], "k long, v string")))
+    table.merge(changes(spark, (12, None, 1, 1), (23, None, 1, 2)))
+    assert rows_of(table.read().select("k", "v")) == [(1, "a")]
+
+
 def test_a_merge_with_other_buckets_than_the_table_is_refused(spark, warehouse):
     KeyedTable(warehouse, "t", "k").merge(changes(spark, (1, "a", 1, 1)))
     with pytest.raises(ValueError, match="was saved with"):
