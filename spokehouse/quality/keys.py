@@ -3,28 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS, HEADERS, LINE_PARENTS, LINES, PRODUCTS, Dataset
-from spokehouse.operators.joins import flag_key_in
-from spokehouse.operators.keys import collapse_copies, count_references, orphans
+from spokehouse.operators.joins import balanced_join, flag_key_in, with_key_in
+from spokehouse.operators.keys import collapse_copies, count_references, orphans, repeated_keys
 from spokehouse.operators.rows import union_all
 from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
+from spokehouse.sources.scratch import materialize
 
 
 def describe_repeated_keys(typed: DataFrame, dataset: Dataset) -> DataFrame:
     """Each repeated key value with its number of rows, and of different rows among them."""
+    repeats = _rows_with_keys(typed, repeated_keys(typed, [dataset.key]), [dataset.key])
     return (
-        collapse_copies(typed)
+        collapse_copies(repeats)
         .groupBy(F.lit(dataset.name).alias("dataset"), F.col(dataset.key).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("variant_count"))
-        .where("row_count > 1")
     )
 
 
+def find_orphaned_lines(parents: DataFrame, dataset: Dataset, lines: DataFrame) -> DataFrame:
+    """The lines whose key of a parent dataset is null or on none of its rows."""
+    references = count_references(parents, lines, [dataset.key])
+    dangling = references.where((F.col("parent_rows") == 0) | F.isnull(dataset.key))
+    return _rows_with_keys(lines, dangling, [dataset.key])
+
+
 def find_products_entered_twice(lines: DataFrame) -> DataFrame:
     """Pairs of order and product on several lines. One line id means copies, more a re-entry."""
+    pair = [HEADERS.key, PRODUCTS.key]
     return (
-        lines.groupBy(HEADERS.key, PRODUCTS.key)
+        _rows_with_keys(lines, repeated_keys(lines, pair), pair)
+        .groupBy(*pair)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(LINES.key).alias("line_ids"),
@@ -38,7 +49,8 @@ def find_changes_without_line(line_changes: DataFrame, lines: DataFrame) -> Data
     """Changes whose pair of order and line is not stored. If `line_known`, the line has moved."""
     pair = [HEADERS.key, LINES.key]
     changes = line_changes.select("update_id", "change_type", *pair).distinct()
-    return flag_key_in(orphans(changes, lines, pair), lines, [LINES.key], "line_known")
+    changed = materialize(with_key_in(lines.select(pair), line_changes, [LINES.key]))
+    return flag_key_in(orphans(changes, changed, pair), changed, [LINES.key], "line_known")
 
 
 def find_childless(parents: DataFrame, dataset: Dataset, lines: DataFrame) -> DataFrame:
@@ -55,19 +67,21 @@ def find_childless(parents: DataFrame, dataset: Dataset, lines: DataFrame) -> Da
 def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List every repeated primary key, telling mere copies (one variant) from conflicts."""
     layers = Layers(spark, source)
-    return union_all(describe_repeated_keys(layers.typed(d), d) for d in DATASETS)
+    found = for_each(spark, DATASETS, lambda d: describe_repeated_keys(layers.typed(d), d))
+    return union_all(found.values())
 
 
 @job
 def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """List the order lines whose order or product does not exist, once per broken relationship."""
     layers = Layers(spark, source)
-    return union_all(
-        orphans(layers.lines, layers.typed(parent), [parent.key]).select(
-            F.lit(relationship).alias("relationship"), "*"
-        )
-        for relationship, parent in LINE_PARENTS.items()
-    )
+
+    def orphans_of(relationship: str) -> DataFrame:
+        parent = LINE_PARENTS[relationship]
+        lines = find_orphaned_lines(layers.typed(parent), parent, layers.lines)
+        return lines.select(F.lit(relationship).alias("relationship"), "*")
+
+    return union_all(for_each(spark, LINE_PARENTS, orphans_of).values())
 
 
 @job
@@ -91,3 +105,11 @@ def unreferenced_parents(spark: SparkSession, source: Source) -> DataFrame:
         find_childless(layers.typed(parent), parent, layers.lines)
         for parent in LINE_PARENTS.values()
     )
+
+
+def _rows_with_keys(rows: DataFrame, broken: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that hold a broken key.
+
+    Those keys are few as a rule. Once they are saved Spark can see that, and shuffles no rows.
+    """
+    return balanced_join(rows, materialize(broken.select(key)), key, "semi", nulls_match=True)
