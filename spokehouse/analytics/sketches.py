@@ -46,17 +46,23 @@ def estimate_customers(yearly_sales: DataFrame, products: DataFrame) -> DataFram
 
 
 def estimate_line_values(
-    orders: DataFrame, products: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
+    sales: DataFrame, products: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Percentiles of the line revenue in each category. Each is a value that occurs there.
 
     Amounts are sketched as whole steps of 0.0001, so none is rounded.
     """
-    category, value = "ProductCategoryName", "TotalLineExtendedPrice"
-    lines = with_product(orders.dropna(subset=[value]), products, [category])
-    steps = lines.select(category, (F.col(value) * 10_000).cast("bigint").alias("steps"))
-    sketches = steps.groupBy(category, _merge_group()).agg(
-        F.count("*").alias("lines"), F.kll_sketch_agg_bigint("steps", _KLL_SIZE).alias("sketch")
+    category = "ProductCategoryName"
+    steps = (F.col("TotalLineExtendedPrice") * 10_000).cast("bigint").alias("steps")
+    priced = sales.where("priced_lines > 0").select("ProductID", "line_count", steps)
+    sketches = (
+        with_product(priced, products, [category])
+        .groupBy(category, F.col("line_count").alias("weight"), _merge_group())
+        .agg(
+            F.sum("line_count").alias("lines"),
+            F.kll_sketch_agg_bigint("steps", _KLL_SIZE).alias("sketch"),
+        )
+        .withColumn("sketch", _repeated(F.col("sketch"), times=F.col("weight")))
     )
     merged = sketches.groupBy(category).agg(
         F.sum("lines").alias("line_count"),
@@ -108,7 +114,7 @@ def approx_customers_by_category(spark: SparkSession, source: Source) -> DataFra
 def approx_line_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate five percentiles of the line revenue in each category."""
     layers = Layers(spark, source)
-    return estimate_line_values(layers.orders, layers.products)
+    return estimate_line_values(layers.sales(), layers.products)
 
 
 @job
@@ -121,3 +127,14 @@ def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def _merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")
+
+
+def _repeated(sketch: Column, times: Column) -> Column:
+    """A KLL sketch in which every value counts `times` times, doubled once per binary digit."""
+
+    def append_digit(so_far: Column, digit: Column) -> Column:
+        doubled = F.kll_sketch_merge_bigint(so_far, so_far)
+        return F.when(digit == "1", F.kll_sketch_merge_bigint(doubled, sketch)).otherwise(doubled)
+
+    digits = F.split(F.bin(times), "")
+    return F.aggregate(F.slice(digits, 2, F.size(digits)), sketch, append_digit)

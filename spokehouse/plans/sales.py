@@ -33,6 +33,7 @@ def as_sales(published: DataFrame, *by: Column | str) -> DataFrame:
     price = F.col("TotalLineExtendedPrice")
     return published.select(
         *LINES.columns,
+        price,
         *by,
         F.lit(1).cast("bigint").alias("line_count"),
         price.isNotNull().cast("bigint").alias("priced_lines"),

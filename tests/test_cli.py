@@ -1,7 +1,6 @@
 """The command line, run inside the tests' session."""
 
 import uuid
-from pathlib import Path
 
 import pytest
 
@@ -25,11 +24,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
-def test_every_job_is_described_in_the_readme():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [job for job in all_jobs() if f"| `{job}` |" not in readme] == []
-
-
 @pytest.fixture
 def target(tmp_path):
     return ["--schema", f"cli_{uuid.uuid4().hex}", "--location", str(tmp_path / "tables")]

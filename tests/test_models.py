@@ -136,17 +136,23 @@ def test_customer_estimates_beyond_the_exact_range_are_close_and_ignore_repeats(
     assert [row[-1] for row in first] == pytest.approx([100_000, 100_000, 200_000], rel=0.03)
 
 
-def test_line_value_quantiles_beyond_the_exact_range_are_close_and_unrounded(spark, published):
-    least, count = Decimal("-99999999999999.9999"), 600_000
-    lines = spark.range(count).selectExpr(
-        "-1L AS ProductID", f"cast({least} + id * 7919 % {count} AS {AMOUNT}) AS value"
+@pytest.mark.parametrize("weight", [1, 1_000_003])
+def test_line_value_quantiles_of_many_lines_are_close_and_unrounded(spark, published, weight):
+    least, half = Decimal("-99999999999999.9999"), 300_000
+    positions = spark.range(2 * half).selectExpr(f"id * 7919 % {2 * half} AS position")
+    sales = positions.selectExpr(
+        "-1L AS ProductID",
+        f"cast({least} + position AS {AMOUNT}) AS TotalLineExtendedPrice",
+        f"if(position < {half}, 1L, 2L) * {weight} AS line_count",
+        "line_count AS priced_lines",
     )
-    found = estimate_line_values(lines.toDF("ProductID", "TotalLineExtendedPrice"), published[1])
-    assert found.count() == 5
-    for _, percent, line_count, value in rows_of(found):
+    found = rows_of(estimate_line_values(sales, published[1]))
+    assert len(found) == 5
+    for _, percent, line_count, value in found:
         position = value - least
-        assert line_count == count and position == int(position)
-        assert abs(position - count * percent // 100) <= count // 1000
+        assert line_count == 3 * half * weight and position == int(position)
+        share_below = (position + max(position - half, 0)) / (3 * half)
+        assert float(share_below) == pytest.approx(percent / 100, abs=0.001)
 
 
 def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):

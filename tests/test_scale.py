@@ -30,6 +30,7 @@ def hot_order(tmp_path_factory):
         ("top_color_by_year", "Revenue", Decimal("28.5")),
         ("revenue_cube", "units", 3),
         ("lead_time_percentiles", "line_count", 1),
+        ("approx_line_value_quantiles", "line_count", 1),
         ("order_totals", "subtotal", Decimal("28.5")),
     ],
 )
