@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import spokehouse
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analytics", "incremental", "models", "plans", "quality", "streaming")
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -25,7 +25,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(spokehouse.__path__, prefix="spokehouse."):
-        importlib.import_module(module.name)
+    """Every warehouse job, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"spokehouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, prefix=f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
