@@ -16,8 +16,6 @@ from spokehouse.plans.sales import order_month
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
-_SEASON_YEARS = 5
-
 
 def forecast_demand(
     monthly_sales: DataFrame, first_month: date, months: int = 3, half_life: float = 5.0
@@ -58,14 +56,14 @@ def forecast_demand(
 def forecast_total(totals: Mapping[int, int], month: int) -> float:
     """All units of a coming month (0, 1, ...), given those of the past months (-1, -2, ...).
 
-    The month is expected to relate to the last twelve months as it did in earlier years. Without
-    such a year, it is expected to equal the mean of the last three months.
+    The month is expected to relate to the last twelve months as it did in all earlier complete
+    years. Without one, it is expected to equal the mean of the last three months.
     """
 
     def year_before(end: int) -> list[int]:
         return [totals.get(earlier, 0) for earlier in range(end - 12, end)]
 
-    ends = [-12 * years for years in range(1, _SEASON_YEARS + 1)]
+    ends = range(-12, min(totals, default=0), -12)
     ends = [end for end in ends if end + month < 0 and all(year_before(end))]
     if not ends:
         return sum(year_before(0)[-3:]) / 3

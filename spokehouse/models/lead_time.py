@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import lead_time
@@ -12,53 +12,63 @@ from spokehouse.plans.layers import Layers, Source, with_product
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
-_PRODUCT_FEATURES = ["ProductCategoryName", "ProductSubCategoryName", "MakeFlag"]
-_FEATURES = ["channel", "month", "weekday", "log_units", *_PRODUCT_FEATURES]
-_HASH_SLOTS = 512
+_KINDS = ("ProductCategoryName", "ProductSubCategoryName", "MakeFlag")
 
-# Lead times are learned as at most this percentile, or placeholder dates would dominate the fit.
-_LABEL_CEILING = 0.95
 
+def describe_orders(
+    headers: DataFrame, lines: DataFrame, products: DataFrame, hash_slots: int = 512
+) -> DataFrame:
+    """One row per published order: its dates, `actual_days`, and the `features` known at the start.
 
-def describe_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per published order: its dates, `actual_days`, and what is known when it is placed.
-
-    That is its channel, month, weekday and size, and the kind of product on its first line.
+    These are its channel, month, weekday and size, the share of its lines that are made in house,
+    and every kind of product on any of its lines. Labels are hashed into `hash_slots` features,
+    which bounds the model and each order's row; labels that share a slot share a weight.
     """
+
+    def slot(label: str) -> Column:
+        return F.expr(f"pmod(hash('{label}', {label}), {hash_slots * 64})")
+
     spans = headers.groupBy("SalesOrderID").agg(
         F.min("OrderDate").alias("OrderDate"),
         F.max("ShipDate").alias("ShipDate"),
         F.max("OnlineOrderFlag").alias("channel"),
     )
-    contents = lines.groupBy("SalesOrderID").agg(
-        F.expr("log1p(sum(greatest(OrderQty, 0)))").alias("log_units"),
-        F.min(F.struct("SalesOrderDetailID", "ProductID"))["ProductID"].alias("ProductID"),
+    contents = (
+        with_product(lines, products, _KINDS)
+        .groupBy("SalesOrderID")
+        .agg(
+            F.expr("log1p(sum(greatest(OrderQty, 0)))").alias("log_units"),
+            F.expr("count_if(MakeFlag) / count(*)").alias("made_share"),
+            F.concat(*[F.collect_set(slot(kind)) for kind in _KINDS]).alias("kinds"),
+        )
     )
-    per_order = spans.join(contents, "SalesOrderID")
-    return with_product(per_order, products, _PRODUCT_FEATURES).withColumns(
-        {
-            "actual_days": lead_time(),
-            "month": F.month("OrderDate").cast("string"),
-            "weekday": F.weekday("OrderDate").cast("string"),
-        }
+    placement = F.array(*map(slot, ["channel", "month(OrderDate)", "weekday(OrderDate)"]))
+    orders = spans.join(contents, "SalesOrderID").withColumns(
+        {"actual_days": lead_time(), "labels": F.concat(placement, "kinds")}
     )
+    hasher = HashingTF(inputCol="labels", outputCol="present", numFeatures=hash_slots, binary=True)
+    joiner = VectorAssembler(inputCols=["present", "log_units", "made_share"], outputCol="features")
+    described = joiner.transform(hasher.transform(orders))
+    return described.select("SalesOrderID", "OrderDate", "ShipDate", "actual_days", "features")
 
 
-def predict_lead_times(described_orders: DataFrame, cutoff: date) -> DataFrame:
+def predict_lead_times(
+    described_orders: DataFrame, cutoff: date, label_percentile: float = 0.95
+) -> DataFrame:
     """Learn from orders placed and shipped before `cutoff`, and predict those placed since.
 
-    The model is a ridge regression, solved in one pass over the orders. Delays are skewed, so it
-    is shifted by its median error: the median, not the mean, is closest on average. Predictions
-    are null only if there is nothing to learn from.
+    The model is a ridge regression, solved in one pass over the orders. Lead times beyond their
+    `label_percentile` are learned as that value, or placeholder dates would dominate the fit; 1
+    takes all as they are. Delays are skewed, so the model is shifted by its median error: the
+    median, not the mean, is closest on average. Predictions are null only with nothing to learn.
     """
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_SLOTS)
-    encoded = hasher.transform(materialize(described_orders))
+    encoded = materialize(described_orders)
     past = encoded.where((F.col("OrderDate") < cutoff) & (F.col("ShipDate") < cutoff))
     recent = encoded.where(F.col("OrderDate") >= cutoff)
 
     predicted = F.lit(None).cast("double")
     # Both exact percentiles hold one count per distinct number of days, not one value per order.
-    (ceiling,) = past.select(F.percentile("actual_days", _LABEL_CEILING)).first()
+    (ceiling,) = past.select(F.percentile("actual_days", label_percentile)).first()
     if ceiling is not None:
         labelled = past.withColumn("label", F.least("actual_days", F.lit(ceiling)))
         model = LinearRegression(solver="normal", regParam=0.01).fit(labelled)
@@ -73,9 +83,13 @@ def predict_lead_times(described_orders: DataFrame, cutoff: date) -> DataFrame:
 
 @job
 def predict_lead_time(
-    spark: SparkSession, source: Source, cutoff: date = date(2025, 1, 1)
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2025, 1, 1),
+    hash_slots: int = 512,
+    label_percentile: float = 0.95,
 ) -> DataFrame:
     """Predict the lead time of orders placed from `cutoff` on, beside the one they really had."""
     layers = Layers(spark, source)
-    described = describe_orders(layers.headers, layers.lines, layers.products)
-    return predict_lead_times(described, cutoff)
+    described = describe_orders(layers.headers, layers.lines, layers.products, hash_slots)
+    return predict_lead_times(described, cutoff, label_percentile)

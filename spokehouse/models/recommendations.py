@@ -10,7 +10,7 @@ A product's score is the greater of its two sums of votes. Best sellers are rank
 every product is on the shelf of its category and on the one of all products.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
@@ -19,7 +19,7 @@ from spokehouse.operators.itemsets import frequent_sets
 from spokehouse.operators.joins import balanced_join, with_key_in
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.operators.rows import repeat_rows
+from spokehouse.operators.rows import repeat_rows, spread
 from spokehouse.plans.layers import Layers, Source
 from spokehouse.plans.sales import order_month
 from spokehouse.registry import job
@@ -38,32 +38,30 @@ _DAMPING_ORDERS = 20
 # The weight of being ordered together, where a share of a shelf has weight 1.
 _TOGETHER_WEIGHT = 0.3
 
+# The most places, over all shelves, that are broadcast.
+_FRONT_ROWS = 20_000
+
 _ALL_PRODUCTS = "*"
 _PAIR = ["CustomerID", "ProductID"]
 
 
 def recommend(monthly_sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The `n` best-scoring known products that each customer has never had on an order."""
-    history = materialize(_order_history(monthly_sales))
-    owned, shelves, rules = side_by_side(
-        history.sparkSession,
-        lambda: materialize(history.select(*_PAIR).dropna(subset=["CustomerID"]).distinct()),
-        lambda: materialize(_fill_shelves(history, products)),
-        lambda: materialize(_find_rules(history)),
+    owned, purchases, entries = _reduce_history(monthly_sales)
+
+    def best_sellers() -> tuple[DataFrame, DataFrame]:
+        shelves = materialize(_fill_shelves(purchases, products))
+        return shelves, materialize(_best_sellers(owned, shelves, n))
+
+    (shelves, sellers), rules = side_by_side(
+        owned.sparkSession, best_sellers, lambda: materialize(_find_rules(entries))
     )
-    candidates = (
-        _vote_for_best_sellers(owned, shelves, n)
-        .unionByName(_vote_for_partners(owned, shelves, rules), allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    bars = sellers.where(F.col("rank") == n).selectExpr("CustomerID", "best_seller AS bar")
+    scored = (
+        sellers.unionByName(_partners(owned, bars, shelves, rules), allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(
-            F.zeroifnull(F.max("best_seller")).alias("best_seller"),
-            (F.sum("confidence") * _TOGETHER_WEIGHT).alias("together"),
-            F.max("is_owned").alias("is_owned"),
-        )
-    )
-    scored = candidates.where("is_owned IS NULL").selectExpr(
-        *_PAIR, "greatest(best_seller, together) AS score", "together > best_seller AS is_partner"
+        .agg(F.zeroifnull(F.max("best_seller")).alias("alone"), F.max("together").alias("together"))
+        .selectExpr(*_PAIR, "greatest(alone, together) AS score", "together > alone AS is_partner")
     )
     best = top_n_per_group(scored, ["CustomerID"], [F.desc("score"), "ProductID"], n, "rank")
     reason = "if(is_partner, 'bought_together', 'best_seller') AS reason"
@@ -77,22 +75,28 @@ def product_recommendations(spark: SparkSession, source: Source, n: int = 10) ->
     return recommend(layers.sales("CustomerID", order_month()), layers.products, n)
 
 
-def _order_history(monthly_sales: DataFrame) -> DataFrame:
-    return monthly_sales.select(
-        "SalesOrderID",
-        *_PAIR,
-        month_number("order_month").alias("month"),
-        F.expr("OrderQty > 0 AND ProductID IS NOT NULL").alias("is_purchase"),
+def _reduce_history(monthly_sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """In one pass and one shuffle: who has each product, its purchases by month, and its orders."""
+    dated = monthly_sales.withColumn("month", month_number("order_month"))
+    facts = dated.selectExpr(
+        "stack(3, 0, CustomerID, 1, bigint(month), 2, SalesOrderID) AS (kind, value)",
+        "ProductID",
+        "OrderQty",
+    ).where("if(kind = 0, value IS NOT NULL, OrderQty > 0 AND ProductID IS NOT NULL)")
+    reduced = materialize(facts.groupBy("kind", "value", "ProductID").count())
+    return (
+        reduced.where("kind = 0").selectExpr("value AS CustomerID", "ProductID"),
+        reduced.where("kind = 1").selectExpr("value AS month", "ProductID", "count"),
+        reduced.where("kind = 2").selectExpr("value AS basket", "ProductID AS item"),
     )
 
 
-def _fill_shelves(history: DataFrame, products: DataFrame) -> DataFrame:
+def _fill_shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each purchased product on both its shelves: `place`, `shelf_share` and `overall_share`."""
-    purchases = history.where("is_purchase")
     # Not the very last month, which may be a placeholder far in the future.
-    (now,) = purchases.select(F.zeroifnull(F.percentile("month", 0.99))).first()
+    (now,) = purchases.select(F.zeroifnull(F.percentile("month", 0.99, F.col("count")))).first()
     age = F.expr(f"least(greatest({now}D - coalesce(month, 0), 0) / {_HALF_LIFE_MONTHS}, 10)")
-    weight = F.sum((F.pow(0.5, age) * 100_000).cast("bigint")).alias("weight")
+    weight = F.sum((F.pow(0.5, age) * 100_000).cast("bigint") * F.col("count")).alias("weight")
     category_shelf = F.concat_ws(":", F.lit("category"), "ProductCategoryName")
     shelf = F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf")
     popularity = purchases.groupBy("ProductID").agg(weight)
@@ -113,13 +117,11 @@ def _fill_shelves(history: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _find_rules(history: DataFrame) -> DataFrame:
+def _find_rules(entries: DataFrame) -> DataFrame:
     """For each product, every `partner` that is often ordered with it, and the `confidence`.
 
     That is a decimal, so that its sums do not depend on the order of the rows.
     """
-    entries = history.where("is_purchase").selectExpr("SalesOrderID AS basket", "ProductID AS item")
-    entries = materialize(entries.distinct())
     pairs = frequent_sets(entries, _MIN_SHARED_ORDERS, max_size=2).selectExpr(
         "stack(2, items[0], items[1], items[1], items[0]) AS (item, partner)", "support"
     )
@@ -131,8 +133,8 @@ def _find_rules(history: DataFrame) -> DataFrame:
     )
 
 
-def _vote_for_best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
-    """The `best_seller` votes of all products that could be among a customer's best `n`.
+def _best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Each customer's `n` new products with the most `best_seller` votes, and their `rank`.
 
     No customer is compared with every product. Whoever has k products of a shelf finds n others
     among its first n + k, and no later one can beat those.
@@ -147,13 +149,50 @@ def _vote_for_best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> Data
         .agg(F.count("*").alias("shelf_voters"), (F.count("*") + n).alias("depth"))
         .join(customers, "CustomerID")
     )
-    places = repeat_rows(overall.unionByName(by_category), times="depth", number="place")
-    votes = "voters * overall_share + shelf_voters * shelf_share AS best_seller"
-    return balanced_join(places, shelves, ["shelf", "place"]).selectExpr(*_PAIR, votes)
+    votes = _first_places(materialize(overall.unionByName(by_category)), shelves).selectExpr(
+        *_PAIR, "voters * overall_share + shelf_voters * shelf_share AS votes"
+    )
+    new = _for_new_products(votes, owned, F.max("votes").alias("best_seller"))
+    return top_n_per_group(new, ["CustomerID"], [F.desc("best_seller"), "ProductID"], n, "rank")
+
 
+def _first_places(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each visit with the products on the first `depth` places of its `shelf`.
 
-def _vote_for_partners(owned: DataFrame, shelves: DataFrame, rules: DataFrame) -> DataFrame:
+    Every customer reaches the same few places in front. Those are broadcast, so they make no hot
+    keys, and only the rarer visits that go deeper are shuffled.
+    """
+    reach = _FRONT_ROWS // max(1, shelves.where("place = 1").count())
+    places = F.expr(f"explode(sequence(1L, least(depth, {max(reach, 1)})))")
+    front = F.broadcast(shelves.where(F.col("place") <= reach))
+    near = spread(visits, "CustomerID").withColumn("place", places).join(front, ["shelf", "place"])
+
+    deeper = visits.withColumn("depth", F.col("depth") - reach).where("depth > 0")
+    far = repeat_rows(deeper, "depth", "place").withColumn("place", F.col("place") + reach)
+    return near.unionByName(balanced_join(far, shelves, ["shelf", "place"]))
+
+
+def _partners(owned: DataFrame, bars: DataFrame, shelves: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `together` votes of the new products that reach the `bar` of a customer's best sellers.
+
+    A partner that all its rules together could not lift to the bar gets no votes to begin with.
+    """
+    together = F.sum("confidence") * _TOGETHER_WEIGHT
     on_offer = with_key_in(rules, shelves.selectExpr("ProductID AS partner"), ["partner"])
-    return balanced_join(owned, on_offer, ["ProductID"]).selectExpr(
-        "CustomerID", "partner AS ProductID", "confidence"
-    )
+    ceilings = on_offer.groupBy("partner").agg(together.alias("ceiling"))
+    voters = balanced_join(owned, bars, ["CustomerID"], "left").fillna(0.0, "bar")
+    votes = balanced_join(
+        voters,
+        balanced_join(rules, ceilings, ["partner"]),
+        ["ProductID"],
+        condition=F.col("ceiling") >= F.col("bar"),
+    ).selectExpr("CustomerID", "partner AS ProductID", "confidence", "bar")
+    new = _for_new_products(votes, owned, together.alias("together"), F.max("bar").alias("bar"))
+    return new.where("together >= bar").drop("bar")
+
+
+def _for_new_products(votes: DataFrame, owned: DataFrame, *totals: Column) -> DataFrame:
+    """Total the votes per customer and product, leaving out the products that they have."""
+    marked = votes.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    counted = marked.groupBy(*_PAIR).agg(*totals, F.max("is_owned").alias("is_owned"))
+    return counted.where("is_owned IS NULL").drop("is_owned")

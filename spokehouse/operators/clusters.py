@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 Point = Sequence[float]
 
-_MAX_PASSES = 100
-
 # The last digits of a sum of doubles depend on the order of the rows, so moments are rounded to
 # this many significant digits before anything is decided by them.
 _DIGITS = 9
@@ -46,13 +44,17 @@ def cluster_of(
     Clusters are numbered by the first coordinate of their centres, and there are fewer than `k`
     only if there are fewer distinct points. Each pass is one small aggregation. The last is the
     one in which at most the share `tolerance` of the rows lie nearer to another cluster's mean.
+    Every pass before lowers the squared distances, so there is no limit to their number. Should
+    rounding ever lead back to an earlier state, `ArithmeticError` is raised.
     """
     before = centres = [[0.0] * len(coordinates)]
-    for _ in range(_MAX_PASSES):
+    visited = []
+    while (before, centres) not in visited:
+        visited.append((before, centres))
         assignments = _nearest(coordinates, centres), _nearest(coordinates, before)
         clusters = _measure(rows, coordinates, *assignments)
         if not clusters:
-            break
+            return F.lit(0)
         if len(clusters) < k and any(any(cluster.variance) for cluster in clusters):
             before, centres = centres[:1], _split_widest(clusters)
             continue
@@ -60,7 +62,7 @@ def cluster_of(
         if len(before) == len(clusters) and moved <= tolerance:
             return _nearest(coordinates, sorted(before))
         before, centres = centres, [cluster.mean for cluster in clusters]
-    return _nearest(coordinates, sorted(centres))
+    raise ArithmeticError(f"The clusters stopped improving after {len(visited)} passes")
 
 
 def _measure(

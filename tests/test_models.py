@@ -24,7 +24,7 @@ from spokehouse.plans.sales import as_sales, order_month
 from spokehouse.registry import all_jobs
 from spokehouse.sources.scratch import materialize
 from tests.properties import CHECKS
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 NEW_YEAR = date(2025, 1, 1)
 
@@ -84,6 +84,29 @@ def test_lead_times_are_predicted_from_one_order_and_null_from_none(layers):
         assert rows_of(predicted.distinct()) == [(days,)]
 
 
+def test_a_second_line_moves_a_prediction(spark, layers):
+    (made,) = layers.products.where("MakeFlag").select(F.min("ProductID")).first()
+    (bought,) = layers.products.where("NOT MakeFlag").select(F.min("ProductID")).first()
+    headers = frame(spark, [(-1, NEW_YEAR), (-2, NEW_YEAR)], "SalesOrderID long, OrderDate date")
+    lines = frame(
+        spark,
+        [(-1, 1, bought), (-1, 2, bought), (-2, 3, bought), (-2, 4, made)],
+        "SalesOrderID long, SalesOrderDetailID long, ProductID long",
+    )
+    described = describe_orders(
+        layers.headers.unionByName(headers, allowMissingColumns=True),
+        layers.lines.unionByName(lines, allowMissingColumns=True),
+        layers.products,
+    )
+    predicted = predict_lead_times(described, NEW_YEAR).where("SalesOrderID IN (-1, -2)")
+    assert len(set(rows_of(predicted.select("predicted_days")))) == 2
+
+
+def test_the_oldest_complete_year_moves_a_forecast():
+    flat = dict.fromkeys(range(-120, 0), 10)
+    assert forecast_total(flat | {-108: 100}, 0) > forecast_total(flat, 0) == 10
+
+
 def test_later_demand_changes_no_forecast(published):
     orders, _ = published
     first, second = (
