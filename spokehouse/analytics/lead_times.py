@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokehouse.datasets import HOLIDAYS
 from spokehouse.functions.dates import business_days, is_weekday, lead_time
 from spokehouse.operators.quantiles import value_at_percent
-from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.layers import Layers, Source, describe_totals
 from spokehouse.plans.sales import add_up
 from spokehouse.registry import job
 
@@ -30,7 +31,7 @@ def compare_definitions(dated_sales: DataFrame, products: DataFrame) -> DataFram
     )
     means = [(F.sum(name) / F.sum("lines")).alias(name) for name in definitions]
     return (
-        with_product(per_product, products, ["ProductCategoryName"])
+        describe_totals(per_product, products, ["ProductCategoryName"])
         .groupBy("ProductCategoryName")
         .agg(F.sum("lines").alias("line_count"), *means)
     )
@@ -72,7 +73,7 @@ def find_percentiles(timed_sales: DataFrame, products: DataFrame) -> DataFrame:
     shipped = timed_sales.withColumnRenamed("LeadTimeInBusinessDays", "days").dropna(subset="days")
     per_product = add_up(shipped, "ProductID", "OnlineOrderFlag", "days")
     histogram = (
-        with_product(per_product, products, ["ProductCategoryName"])
+        describe_totals(per_product, products, ["ProductCategoryName"])
         .groupBy(*group, "days")
         .agg(F.sum("line_count").alias("lines"))
     )
@@ -103,7 +104,7 @@ def lead_time_definitions(spark: SparkSession, source: Source) -> DataFrame:
 def lead_time_with_holidays(spark: SparkSession, source: Source) -> DataFrame:
     """Give each order's lead time without weekends and without warehouse holidays."""
     layers = Layers(spark, source)
-    return count_working_days(layers.headers, layers.table("holidays"))
+    return count_working_days(layers.headers, layers.table(HOLIDAYS))
 
 
 @job

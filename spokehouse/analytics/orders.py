@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.money import AMOUNT, TOTAL, extended_price, prorate, total_or_zero
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.ordered import OrderedGroups
+from spokehouse.operators.ordered import OrderedGroups, within_groups
 from spokehouse.plans.layers import Layers, Source, with_product
 from spokehouse.plans.sales import order_year
 from spokehouse.registry import job
@@ -82,27 +82,30 @@ def allocate_freight(headers: DataFrame, lines: DataFrame) -> DataFrame:
     per_product = lines.groupBy("SalesOrderID", "ProductID").agg(
         total_or_zero(extended_price()).alias("price")
     )
-    parts = balanced_join(per_product, summarize_headers(headers), ["SalesOrderID"]).selectExpr(
-        "SalesOrderID",
-        "ProductID",
-        f"cast(price * header_rows AS {TOTAL}) AS Revenue",
-        "freight AS order_freight",
-    )
-    accumulated = (
-        OrderedGroups.of(parts, ["SalesOrderID"], ["ProductID"])
-        .with_running_sums(sold=F.expr("greatest(Revenue, 0)"), products=F.lit(1))
-        .rows()
-    )
+    orders = summarize_headers(headers).select("SalesOrderID", "header_rows", "freight")
+
+    def accumulate(products: OrderedGroups) -> DataFrame:
+        sums = products.with_running_sums(sold=F.expr("greatest(price, 0)"), products=F.lit(1))
+        if products.is_cut:
+            return balanced_join(sums.rows(), orders, ["SalesOrderID"])
+        return sums.rows().join(orders, "SalesOrderID")
+
+    accumulated = within_groups(per_product, ["SalesOrderID"], ["ProductID"], accumulate, lines)
     weighed = accumulated.selectExpr(
-        *parts.columns,
-        "if(sold_total > 0, greatest(Revenue, 0), 1) AS weight",
+        "*",
+        "if(sold_total > 0, greatest(price, 0), 1) AS weight",
         f"cast(if(sold_total > 0, sold_so_far, products_so_far) AS {TOTAL}) AS so_far",
         f"cast(if(sold_total > 0, sold_total, products_total) AS {TOTAL}) AS whole",
     )
-    through = prorate("order_freight", "so_far", "whole")
-    before = prorate("order_freight", "so_far - weight", "whole")
-    allocated = (through - before).cast(AMOUNT).alias("allocated_freight")
-    return weighed.select(*parts.columns, allocated)
+    through = prorate("freight", "so_far", "whole")
+    before = prorate("freight", "so_far - weight", "whole")
+    return weighed.select(
+        "SalesOrderID",
+        "ProductID",
+        F.expr(f"cast(price * header_rows AS {TOTAL}) AS Revenue"),
+        F.col("freight").alias("order_freight"),
+        (through - before).cast(AMOUNT).alias("allocated_freight"),
+    )
 
 
 def count_backlog(headers: DataFrame) -> DataFrame:

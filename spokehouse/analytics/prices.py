@@ -8,6 +8,7 @@ from spokehouse.operators.changes import VERSION, latest_changes, with_null_vers
 from spokehouse.operators.joins import as_of_join, balanced_join
 from spokehouse.operators.quantiles import exact_percentiles
 from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.store import to_store
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
@@ -59,7 +60,9 @@ def find_price_outliers(orders: DataFrame, factor: int = 3, min_peers: int = 5)
 def list_price_at_order_date(spark: SparkSession, source: Source) -> DataFrame:
     """Give each order line the list price of its day, and the markdown granted against it."""
     layers = Layers(spark, source)
-    return add_list_prices(layers.orders, layers.stored_products, layers.changes(PRODUCTS))
+    # Not the store table: after an update, that holds the latest price instead of the first.
+    loaded = to_store(layers.loaded(PRODUCTS), PRODUCTS)
+    return add_list_prices(layers.orders, loaded, layers.changes(PRODUCTS))
 
 
 @job

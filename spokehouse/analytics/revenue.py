@@ -8,7 +8,7 @@ from spokehouse.functions.money import TOTAL, share_of, total, total_or_zero
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
 from spokehouse.plans.analysis import sum_color_revenue
-from spokehouse.plans.layers import Layers, Source, with_product
+from spokehouse.plans.layers import Layers, Source, describe_totals
 from spokehouse.plans.sales import add_up, order_month, order_year
 from spokehouse.registry import job
 
@@ -39,7 +39,7 @@ def rank_colors(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
 def rank_products(yearly_sales: DataFrame, products: DataFrame, n: int) -> DataFrame:
     """The `n` products with the highest revenue in each year and category."""
     sales = add_up(yearly_sales.dropna(subset=["ProductID"]), "OrderYear", "ProductID")
-    described = with_product(sales, products, ["ProductCategoryName", "ProductNumber"])
+    described = describe_totals(sales, products, ["ProductCategoryName", "ProductNumber"])
     group = ["OrderYear", "ProductCategoryName"]
     best_first = [F.desc_nulls_last("Revenue"), "ProductID"]
     return top_n_per_group(described, group, best_first, n, "revenue_rank").select(
@@ -47,8 +47,8 @@ def rank_products(yearly_sales: DataFrame, products: DataFrame, n: int) -> DataF
     )
 
 
-def build_cube(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals for every subset of year, category and colour.
+def build_cube(order_parts: DataFrame) -> DataFrame:
+    """Totals for every subset of year, category and colour, from each order's sums by all three.
 
     `rolled_up` adds 4 if the row sums over years, 2 over categories and 1 over colours.
 
@@ -56,8 +56,6 @@ def build_cube(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
     marked once in every group that it belongs to, and the marks are added up like revenue, so the
     cube is taken over totals.
     """
-    described = with_product(yearly_sales, products, ["ProductCategoryName", "Color"])
-    order_parts = add_up(described, "SalesOrderID", *_CUBE_DIMENSIONS)
     marks = {f"orders_{level}": mark for level, mark in sorted(_order_marks().items())}
     cells = (
         order_parts.withColumns(marks)
@@ -83,7 +81,7 @@ def build_monthly_trend(monthly_sales: DataFrame, products: DataFrame) -> DataFr
     """Revenue per category and month, for the year so far, and against twelve months earlier."""
     per_product = add_up(monthly_sales.dropna(subset=["order_month"]), "ProductID", "order_month")
     monthly = (
-        with_product(per_product, products, ["ProductCategoryName"])
+        describe_totals(per_product, products, ["ProductCategoryName"])
         .groupBy("ProductCategoryName", "order_month")
         .agg(total_or_zero("Revenue").alias("Revenue"))
     )
@@ -117,7 +115,7 @@ def sum_margins(yearly_sales: DataFrame, products: DataFrame) -> DataFrame:
         return F.expr(f"coalesce(sum({measure}) FILTER (WHERE StandardCost IS NOT NULL), 0)")
 
     return (
-        with_product(per_product, products, ["ProductSubCategoryName", "StandardCost"])
+        describe_totals(per_product, products, ["ProductSubCategoryName", "StandardCost"])
         .groupBy("OrderYear", "ProductSubCategoryName")
         .agg(
             costed("priced_lines").alias("costed_lines"),
@@ -170,8 +168,7 @@ def top_products_by_category_year(spark: SparkSession, source: Source, n: int =
 @job
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Report lines, orders, units and revenue by year, category and colour, with all subtotals."""
-    layers = Layers(spark, source)
-    return build_cube(layers.sales(order_year()), layers.products)
+    return build_cube(Layers(spark, source).yearly_order_parts("ProductCategoryName", "Color"))
 
 
 @job

@@ -6,17 +6,21 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from spokehouse.datasets import DATASETS
 from spokehouse.errors import DataCheckError, KeyCheckError
+from spokehouse.incremental.archive import archive_orders, count_archive
 from spokehouse.incremental.update import apply_feeds
 from spokehouse.plans.analysis import read_analysis, write_analysis_tables
 from spokehouse.plans.guarded import offer_load
-from spokehouse.plans.layers import Layers
+from spokehouse.plans.load_log import read_log
 from spokehouse.plans.quarantine import load_with_quarantine
-from spokehouse.plans.raw import land_csv_folder, read_csv_datasets
+from spokehouse.plans.raw import land_datasets, land_side_tables, read_csv_datasets
 from spokehouse.plans.refresh import STAGES, run_refresh
 from spokehouse.plans.store import describe_failures
 from spokehouse.registry import Job, all_jobs
 from spokehouse.session import start_session
+from spokehouse.sources.exports import read_datasets, read_feeds
+from spokehouse.sources.keyed_table import Bucketing
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +51,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Load CSV files into all ten tables. Broken keys stop the load before it publishes."""
     warehouse = _open_warehouse(args)
-    result = run_refresh(args.folder, warehouse, args.load_id, args.stop_after, args.strict)
+    options = args.load_id, args.stop_after, args.strict, args.read
+    result = run_refresh(args.folder, warehouse, *options)
     result.report().show(truncate=False)
     if result.failure:
         raise result.failure
@@ -58,7 +63,7 @@ def _refresh(args: argparse.Namespace) -> None:
 def _offer(args: argparse.Namespace) -> None:
     """Load CSV files aside, and replace the served tables only if all keys are sound."""
     warehouse = _open_warehouse(args)
-    checks = offer_load(read_csv_datasets(warehouse.spark, args.folder), warehouse)
+    checks = offer_load(args.read(warehouse.spark, args.folder), warehouse)
     if failures := describe_failures(checks):
         raise KeyCheckError(failures)
     write_analysis_tables(warehouse)
@@ -68,19 +73,41 @@ def _offer(args: argparse.Namespace) -> None:
 def _salvage(args: argparse.Namespace) -> None:
     """Load CSV files, set the rows with broken keys aside, and publish the others."""
     warehouse = _open_warehouse(args)
-    land_csv_folder(args.folder, warehouse)
-    outcomes = load_with_quarantine(Layers(warehouse.spark, warehouse).all_raw(), warehouse)
+    land_datasets(args.folder, warehouse, args.read)
+    outcomes = load_with_quarantine({d: warehouse.read(d.raw_table) for d in DATASETS}, warehouse)
     outcomes.orderBy("dataset", "outcome").show(truncate=False)
     _show_analyses(warehouse, args)
 
 
 def _update(args: argparse.Namespace) -> None:
-    """Apply the change feeds to the published tables of a load, and refresh the analyses."""
+    """Apply change feeds to the store, publish and analysis tables of a load."""
     warehouse = _open_warehouse(args)
-    apply_feeds(args.data, warehouse)
+    if not (feeds := read_feeds(warehouse.spark, args.data)):
+        raise SystemExit(f"{args.data} holds no feed")
+    apply_feeds(feeds, warehouse, args.bucketing)
     _show_analyses(warehouse, args)
 
 
+def _land(args: argparse.Namespace) -> None:
+    """Land the holidays and change feeds for the reports that read them, applying no change."""
+    if not (tables := land_side_tables(args.data, _open_warehouse(args))):
+        raise SystemExit(f"{args.data} holds neither holidays nor a feed")
+    log.info("Landed %s", ", ".join(tables))
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Move old and undated orders into archive tables, and refresh the analyses."""
+    warehouse = _open_warehouse(args)
+    archive_orders(warehouse, args.before)
+    write_analysis_tables(warehouse)
+    count_archive(warehouse).orderBy("table_name", "order_month").show(args.show, truncate=False)
+
+
+def _show_log(args: argparse.Namespace) -> None:
+    """Show how the latest attempts at a refresh ended."""
+    read_log(_open_warehouse(args)).orderBy("attempt", ascending=False).show(args.show, False)
+
+
 def _run_job(args: argparse.Namespace) -> None:
     """Run one job, on Parquet exports or on the tables that a load has saved."""
     function = all_jobs()[args.job]
@@ -110,7 +137,11 @@ def _read_parameter(function: Job, name: str, text: str) -> object:
     parameter = inspect.signature(function).parameters.get(name)
     if parameter is None or parameter.default is parameter.empty or name == "warehouse":
         raise SystemExit(f"{function.__name__} has no parameter {name}")
-    readers = {bool: {"true": True, "false": False}.__getitem__, date: date.fromisoformat}
+    readers = {
+        bool: {"true": True, "false": False}.__getitem__,
+        date: date.fromisoformat,
+        Bucketing: Bucketing.parse,
+    }
     kind = str if parameter.default is None else type(parameter.default)
     try:
         return readers.get(kind, kind)(text)
@@ -146,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--conf", **assignments, help="a Spark setting")
     load = argparse.ArgumentParser(add_help=False, parents=[shared])
     load.add_argument("folder", help="folder that holds the three CSV datasets")
+    parquet = {"dest": "read", "const": read_datasets, "default": read_csv_datasets}
+    load.add_argument("--parquet", action="store_const", **parquet, help="read Parquet exports")
 
     parser = argparse.ArgumentParser(prog="spokehouse")
     commands = parser.add_subparsers(required=True)
@@ -163,7 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     command("offer", _offer, load)
     command("salvage", _salvage, load)
     update = command("update", _update, shared)
-    update.add_argument("data", help="folder that holds the three feeds as Parquet")
+    update.add_argument("data", help="folder that holds one or more feeds as Parquet")
+    update.add_argument("--bucketing", type=Bucketing.parse, help="keys per run x buckets: 5000x64")
+    land = command("land", _land, shared)
+    land.add_argument("data", help="folder that holds the holidays or feeds as Parquet")
+    archive = command("archive", _archive, shared)
+    archive.add_argument("before", type=date.fromisoformat, help="first order date that stays")
+    command("log", _show_log, shared)
 
     command("jobs", _list_jobs)
     run = command("run", _run_job, shared)

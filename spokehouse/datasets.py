@@ -34,6 +34,10 @@ class Dataset:
     def raw_table(self) -> str:
         return f"raw_{self.name}"
 
+    @property
+    def raw_feed(self) -> str:
+        return f"raw_{self.feed}"
+
     @property
     def store_table(self) -> str:
         return f"store_{self.name}"
@@ -94,5 +98,8 @@ LINES = Dataset(
 
 DATASETS = (PRODUCTS, HEADERS, LINES)
 
+# The table of days on which nothing is shipped.
+HOLIDAYS = "holidays"
+
 # The parents of an order line, by relationship. A line holds each parent's key under the same name.
 LINE_PARENTS = {"order": HEADERS, "product": PRODUCTS}

@@ -4,14 +4,25 @@ from collections.abc import Sequence
 
 
 class DataCheckError(ValueError):
-    """The data failed a check; running the job again on the same input will not help."""
+    """The data failed a check; running the job again on the same input will not help.
+
+    `status` names the kind of check in the load log, and `problems` counts what failed it.
+    """
+
+    status = "failed_check"
+
+    def __init__(self, message: str, problems: int = 1):
+        super().__init__(message)
+        self.problems = problems
 
 
 class MissingColumnsError(DataCheckError):
-    """A table or file lacks required columns."""
+    """A table, or a number of files, lacks required columns."""
+
+    status = "missing_columns"
 
-    def __init__(self, source: str, columns: Sequence[str]):
-        super().__init__(f"{source} lacks required columns: {', '.join(columns)}")
+    def __init__(self, source: str, columns: Sequence[str], files: int = 1):
+        super().__init__(f"{source} lacks required columns: {', '.join(columns)}", files)
         self.source = source
         self.columns = list(columns)
 
@@ -19,6 +30,14 @@ class MissingColumnsError(DataCheckError):
 class KeyCheckError(DataCheckError):
     """A primary key repeats, or a foreign key has no parent."""
 
+    status = "broken_keys"
+
 
 class UnreadableValuesError(DataCheckError):
     """A number or flag does not read as its type, and the job was asked to be strict."""
+
+    status = "unreadable_values"
+
+
+class UnwritableValuesError(DataCheckError):
+    """A value holds a line break, for which the CSV format has no notation."""

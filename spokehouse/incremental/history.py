@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.datasets import PRODUCTS
 from spokehouse.operators.changes import VERSION, latest_changes, with_null_version
-from spokehouse.operators.ordered import OrderedGroups
+from spokehouse.operators.ordered import OrderedGroups, within_groups
 from spokehouse.plans.layers import Layers, fill_product_gaps
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
@@ -26,22 +26,26 @@ def build_history(
     """
     columns = [key, *VERSION, *tracked]
     states = with_null_version(stored).select(*columns).unionByName(changes.select(*columns))
-    states = latest_changes(states.dropna(subset=[key]), [key, "changed_at"], ["update_id"])
-    versions = (
-        OrderedGroups.of(states, [key], ["changed_at"])
-        .with_previous("previous", *tracked)
-        .where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
-        .with_rank("version")
-        .with_next("next", "changed_at")
-    )
-    return versions.rows().selectExpr(
-        key,
-        "int(version) AS version",
-        "changed_at AS valid_from",
-        "next.changed_at AS valid_to",
-        "next IS NULL AS is_current",
-        *tracked,
-    )
+    states = states.dropna(subset=[key])
+
+    def versions(history: OrderedGroups) -> DataFrame:
+        opening = (
+            history.with_previous("previous", *tracked)
+            .where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
+            .with_rank("version")
+            .with_next("next", "changed_at")
+        )
+        return opening.rows().selectExpr(
+            key,
+            "int(version) AS version",
+            "changed_at AS valid_from",
+            "next.changed_at AS valid_to",
+            "next IS NULL AS is_current",
+            *tracked,
+        )
+
+    per_moment = latest_changes(states, [key, "changed_at"], ["update_id"])
+    return within_groups(per_moment, [key], ["changed_at"], versions, source=states)
 
 
 @job

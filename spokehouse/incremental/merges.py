@@ -3,22 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import HEADERS, PRODUCTS, Dataset
+from spokehouse.datasets import HEADERS, PRODUCTS
 from spokehouse.functions.products import ATTRIBUTES
-from spokehouse.operators.changes import with_null_version
+from spokehouse.operators.changes import mergeable, with_null_version
 from spokehouse.operators.joins import balanced_join
 from spokehouse.plans.layers import PUBLISHED_PRODUCTS, Layers, fill_product_gaps
 from spokehouse.registry import job
 from spokehouse.sources.deliveries import split_into_deliveries
-from spokehouse.sources.keyed_table import KeyedTable
+from spokehouse.sources.keyed_table import Bucketing, KeyedTable
 from spokehouse.sources.warehouse import Warehouse
 
 
-def mergeable(changes: DataFrame, dataset: Dataset) -> DataFrame:
-    """Typed changes in the shape that `KeyedTable.merge` takes, less those without a key."""
-    return changes.dropna(subset=[dataset.key]).drop("received_at")
-
-
 def label_merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The products after a merge, each marked as `inserted`, `updated` or `unchanged`."""
     record = F.struct(*ATTRIBUTES)
@@ -34,20 +29,27 @@ def label_merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @job
 def merge_product_updates(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Publish the products, upsert the product feed into them, and say what happened to each."""
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
-    table = KeyedTable(warehouse, PUBLISHED_PRODUCTS, PRODUCTS.key, can_be_rebuilt=True)
+    table = KeyedTable(warehouse, PUBLISHED_PRODUCTS, PRODUCTS.key, bucketing=bucketing)
     table.load(with_null_version(layers.products))
-    table.merge(fill_product_gaps(mergeable(layers.changes(PRODUCTS), PRODUCTS)))
+    table.merge(fill_product_gaps(mergeable(layers.changes(PRODUCTS), PRODUCTS.key)))
     return label_merge_actions(layers.products, table.read())
 
 
 @job
 def merge_header_updates(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = 3,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Store the headers, then merge new, corrected and cancelled orders in order of arrival.
 
@@ -55,8 +57,8 @@ def merge_header_updates(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     layers = Layers(spark, data_dir)
-    table = KeyedTable(warehouse, HEADERS.store_table, HEADERS.key, can_be_rebuilt=True)
+    table = KeyedTable(warehouse, HEADERS.store_table, HEADERS.key, bucketing=bucketing)
     table.load(with_null_version(layers.headers))
     for changes in split_into_deliveries(layers.changes(HEADERS), batches):
-        table.merge(mergeable(changes, HEADERS))
+        table.merge(mergeable(changes, HEADERS.key))
     return table.read().select(*HEADERS.columns, "update_id")

@@ -1,50 +1,174 @@
 """Keeping a loaded warehouse current between two full loads."""
 
 import logging
+from collections.abc import Mapping
+from contextlib import ExitStack
+from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import HEADERS, LINES, PRODUCTS
-from spokehouse.incremental.orders import MonthlyOrders, work_out_correction
-from spokehouse.operators.changes import apply_changes
-from spokehouse.plans.analysis import write_analysis_tables
+from spokehouse.concurrency import for_each, side_by_side
+from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset
+from spokehouse.errors import DataCheckError
+from spokehouse.incremental.orders import MonthlyOrders, affected_orders
+from spokehouse.operators.changes import mergeable, with_null_version
+from spokehouse.operators.joins import balanced_join
+from spokehouse.operators.rows import union_all
+from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, to_analyses, write_analysis_tables
 from spokehouse.plans.layers import (
-    MONTH,
     PUBLISHED_ORDERS,
     PUBLISHED_PRODUCTS,
-    Layers,
     fill_product_gaps,
     join_orders,
+    type_changes,
 )
+from spokehouse.plans.publish import to_published
+from spokehouse.plans.raw import stage_feed
+from spokehouse.plans.store import KEY_CHECKS, LOAD_ID, read_store_tables, to_store
+from spokehouse.registry import job
+from spokehouse.sources.changeset import Changeset
+from spokehouse.sources.exports import read_datasets, read_feeds
+from spokehouse.sources.keyed_table import Bucketing, KeyedTable
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The control totals of the tables that an update changes: a column of money and one of days.
+_CONTROL_TOTALS = {
+    PRODUCTS.store_table: ("ListPrice", "NULL"),
+    HEADERS.store_table: ("Freight", "NULL"),
+    LINES.store_table: ("UnitPrice", "NULL"),
+    PUBLISHED_PRODUCTS: ("ListPrice", "NULL"),
+    PUBLISHED_ORDERS: ("TotalLineExtendedPrice", "LeadTimeInBusinessDays"),
+    TOP_COLORS: ("Revenue", "NULL"),
+    LEAD_TIMES: ("NULL", "AvgLeadTimeInBusinessDays"),
+}
 
-def apply_feeds(feed_folder: str, warehouse: Warehouse) -> None:
-    """Bring the publish and analysis tables up to date from the three change feeds.
 
-    The store tables stay as they were loaded, and the feeds hold every change since, so a rerun
-    does no harm. The first update after a load saves the published orders by month. From then on,
-    only the months of changed orders are rewritten.
+def apply_feeds(
+    feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse, bucketing: Bucketing | None = None
+) -> None:
+    """Land change feeds, and carry them through the store, publish and analysis tables.
+
+    All tables change together or not at all. A feed needs to hold only what is new: a change that
+    was applied before, or that is older than one that was, rewrites nothing. Keys are not checked.
+
+    The first update after a load saves the store tables in buckets and the published orders by
+    month. From then on, only the buckets of changed keys and the months of changed orders are
+    rewritten.
     """
-    loaded, feeds = Layers(warehouse.spark, warehouse), Layers(warehouse.spark, feed_folder)
-    order_changes = feeds.changes(HEADERS), feeds.changes(LINES)
-    product_changes = feeds.changes(PRODUCTS).withColumn("change_type", F.lit("upsert"))
+    spark = warehouse.spark
+    changes = {d: mergeable(type_changes(feed, d), d.key) for d, feed in feeds.items()}
+    if all(feed.isEmpty() for feed in feeds.values()):
+        return
+    store = _prepare_for_merges(warehouse, bucketing)
+
+    with ExitStack() as saved, warehouse.changes() as change:
+
+        def merge(dataset: Dataset) -> DataFrame:
+            news = saved.enter_context(store[dataset].news_in(changes[dataset]))
+            store[dataset].stage_merge(change, news)
+            return news
+
+        news, _ = side_by_side(
+            spark,
+            lambda: for_each(spark, feeds, merge),
+            lambda: for_each(spark, feeds, lambda d: stage_feed(change, warehouse, d, feeds[d])),
+        )
+        if news := {dataset: rows for dataset, rows in news.items() if not rows.isEmpty()}:
+            _stage_later_layers(change, warehouse, news)
+            for dataset in news:
+                warehouse.set_property(dataset.store_table, KEY_CHECKS, None)
+
+
+def measure_layers(warehouse: Warehouse) -> DataFrame:
+    """The rows and control totals of the store, publish and analysis tables."""
+    return union_all(
+        warehouse.read(table).selectExpr(
+            f"'{table}' AS table_name",
+            "count(*) AS row_count",
+            f"cast(sum({amount}) AS decimal(38,4)) AS amount",
+            f"double(sum({days})) AS lead_days",
+        )
+        for table, (amount, days) in _CONTROL_TOTALS.items()
+    )
+
 
-    correction = work_out_correction(loaded.headers, loaded.lines, *order_changes)
-    months = _open_monthly_orders(loaded, warehouse).correct(correction)
-    log.info("Rewrote %d months of %s", len(months), warehouse.name(PUBLISHED_ORDERS))
+@job
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    late_month: date = date(2026, 2, 1),
+    bucketing: Bucketing = Bucketing(),
+) -> DataFrame:
+    """Load the export, apply the feeds in two updates, and measure every layer after each.
 
-    products = apply_changes(loaded.stored_products, product_changes, PRODUCTS.key)
-    warehouse.overwrite(PUBLISHED_PRODUCTS, fill_product_gaps(products))
+    The second update brings what was received in `late_month`, so its changes come out of order.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    typed = {d: to_store(rows, d) for d, rows in read_datasets(spark, data_dir).items()}
+    _save_for_merges(typed, warehouse, bucketing)
     write_analysis_tables(warehouse)
 
+    feeds, reports = read_feeds(spark, data_dir), []
+    is_late = F.trunc("received_at", "month").eqNullSafe(F.lit(late_month.replace(day=1)))
+    for number, is_due in enumerate([~is_late, is_late], start=1):
+        apply_feeds({dataset: feed.where(is_due) for dataset, feed in feeds.items()}, warehouse)
+        measured = measure_layers(warehouse).select(F.lit(number).alias("update_number"), "*")
+        reports.append(materialize(measured))
+    return union_all(reports)
+
+
+def _keyed_store(warehouse: Warehouse, bucketing: Bucketing | None) -> dict[Dataset, KeyedTable]:
+    return {d: KeyedTable(warehouse, d.store_table, d.key, bucketing=bucketing) for d in DATASETS}
+
+
+def _prepare_for_merges(
+    warehouse: Warehouse, bucketing: Bucketing | None
+) -> dict[Dataset, KeyedTable]:
+    stored_load = warehouse.get_property(LINES.store_table, LOAD_ID)
+    if stored_load not in (None, warehouse.get_property(PUBLISHED_ORDERS, LOAD_ID)):
+        raise DataCheckError(f"Load {stored_load} is stored but not published: finish it first")
+    store = _keyed_store(warehouse, bucketing)
+    if not all(table.exists() for table in store.values()):
+        _save_for_merges(read_store_tables(warehouse), warehouse, bucketing)
+    elif not warehouse.partition_columns(PUBLISHED_ORDERS):
+        MonthlyOrders(warehouse).publish(warehouse.read(PUBLISHED_ORDERS))
+    return store
+
+
+def _save_for_merges(
+    typed: Mapping[Dataset, DataFrame], warehouse: Warehouse, bucketing: Bucketing | None
+) -> None:
+    """Save the store tables in buckets, and publish them with the orders by month."""
+    spark, store = warehouse.spark, _keyed_store(warehouse, bucketing)
+    with warehouse.changes() as change:
+        for_each(spark, store, lambda d: store[d].stage_load(change, with_null_version(typed[d])))
+        published = to_published(read_store_tables(change))
+        side_by_side(
+            spark,
+            lambda: change.overwrite(PUBLISHED_PRODUCTS, published[PUBLISHED_PRODUCTS]),
+            lambda: MonthlyOrders(warehouse).stage(change, published[PUBLISHED_ORDERS]),
+        )
+
 
-def _open_monthly_orders(loaded: Layers, warehouse: Warehouse) -> MonthlyOrders:
-    monthly, saved = MonthlyOrders(warehouse), warehouse.find(PUBLISHED_ORDERS)
-    if set(MONTH) <= set(saved.columns):
-        warehouse.create_if_absent(PUBLISHED_ORDERS, saved.schema, MONTH)
-    else:
-        monthly.publish(join_orders(loaded.headers, loaded.lines))
-    return monthly
+def _stage_later_layers(
+    change: Changeset, warehouse: Warehouse, news: Mapping[Dataset, DataFrame]
+) -> None:
+    """Derive the publish and analysis tables from the store tables as they will be."""
+    store = read_store_tables(change)
+    if PRODUCTS in news:
+        change.overwrite(PUBLISHED_PRODUCTS, fill_product_gaps(store[PRODUCTS]))
+    if HEADERS in news or LINES in news:
+        order_ids = affected_orders(warehouse.read(LINES.store_table), news)
+        headers, lines = (
+            balanced_join(store[d], order_ids, [HEADERS.key], "semi") for d in (HEADERS, LINES)
+        )
+        monthly = MonthlyOrders(warehouse)
+        months = monthly.stage_correction(change, order_ids, join_orders(headers, lines))
+        log.info("Rewriting %d months of %s", len(months), warehouse.name(PUBLISHED_ORDERS))
+    analyses = to_analyses(change.read(PUBLISHED_ORDERS), change.read(PUBLISHED_PRODUCTS))
+    for_each(warehouse.spark, analyses, lambda table: change.overwrite(table, analyses[table]))

@@ -26,6 +26,11 @@ def with_null_version(stored: DataFrame) -> DataFrame:
     return stored.withColumns({c: F.lit(None).cast(kind) for c, kind in _VERSION_TYPES.items()})
 
 
+def mergeable(changes: DataFrame, key: str) -> DataFrame:
+    """Typed changes as they are merged into a table, less those without a key."""
+    return changes.dropna(subset=[key]).drop("received_at")
+
+
 def latest_changes(
     changes: DataFrame, key: Sequence[str], version: Sequence[str] = VERSION
 ) -> DataFrame:

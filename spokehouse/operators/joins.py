@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# An as-of join compares a row with the versions of one block of this many days.
+from spokehouse.sources.scratch import materialize
+
+# An as-of join cuts a long history into blocks of this many days.
 _BLOCK_DAYS = 64
+_MOST_BROADCAST_SPANS = 1_000_000
 
 
 def balanced_join(
@@ -76,38 +79,53 @@ def flag_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: s
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    valid_from: str,
+    long_history: int = 32,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest version with `valid_from` <= `day`.
 
     Both are date columns, and `versions` has at most one row per key and date. A null
     `valid_from` means from the beginning, and only such a version matches a null `day`.
 
-    A version is listed under each block of days in which it is in force, and a row is looked up
-    under its own block. It thus meets a few dozen versions at most, however long the history of
-    its key, and the rows of a key are never sorted together.
+    The rows are shuffled once, and those of a key are never sorted together. A row meets all
+    versions of a short history. In a long one, a version is listed under each block of days in
+    which it is in force, and a row meets only those of its own block.
     """
 
     def block_of(date: str) -> Column:
         return F.expr(f"floor(unix_date(`{date}`) / {_BLOCK_DAYS})")
 
     history = Window.partitionBy(key)
-    periods = versions.withColumns(
-        {
-            "_valid_to": F.lead(valid_from).over(history.orderBy(valid_from)),
-            "_first_block": F.zeroifnull(F.min(block_of(valid_from)).over(history)),
-            "_last_block": F.zeroifnull(F.max(block_of(valid_from)).over(history)),
-        }
+    is_long = F.count("*").over(history) > long_history
+    periods = materialize(
+        versions.withColumns(
+            {
+                "_valid_to": F.lead(valid_from).over(history.orderBy(valid_from)),
+                "_first_block": F.when(is_long, F.min(block_of(valid_from)).over(history)),
+                "_last_block": F.when(is_long, F.max(block_of(valid_from)).over(history)),
+            }
+        )
     )
-    spans = periods.where("_valid_to IS NULL").select(key, "_first_block", "_last_block")
+
+    def nearest_block(block: Column) -> Column:
+        nearest = F.least(F.greatest(block, "_first_block"), "_last_block")
+        return F.when(F.isnull("_first_block"), 0).otherwise(nearest)
+
     blocks = F.sequence(
-        F.coalesce(block_of(valid_from), "_first_block"),
-        F.coalesce(block_of("_valid_to"), "_last_block"),
+        nearest_block(block_of(valid_from)),
+        nearest_block(F.coalesce(block_of("_valid_to"), "_last_block")),
     )
     listed = periods.withColumn("_block", F.explode(blocks)).drop("_first_block", "_last_block")
 
-    nearest_block = F.least(F.greatest(block_of(day), "_first_block"), "_last_block")
-    located = balanced_join(rows, spans, [key], "left").withColumn("_block", nearest_block)
+    spans = periods.where("_valid_to IS NULL").select(key, "_first_block", "_last_block").dropna()
+    if spans.count() <= _MOST_BROADCAST_SPANS:
+        spans = F.broadcast(spans)
+    located = balanced_join(rows, spans, [key], "left")
+    located = located.withColumn("_block", nearest_block(block_of(day)))
     in_force = F.expr(
         f"(`{valid_from}` IS NULL OR `{valid_from}` <= `{day}`)"
         f" AND (`{day}` >= _valid_to) IS NOT TRUE"

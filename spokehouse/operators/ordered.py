@@ -1,6 +1,6 @@
 """Window functions over groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +11,9 @@ from spokehouse.sources.scratch import materialize
 
 _SLICE = "_slice"
 
+# The most rows of one group that `within_groups` leaves to a single task.
+TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -27,6 +30,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    is_cut: bool = True
 
     @classmethod
     def of(
@@ -89,6 +93,9 @@ class OrderedGroups:
         self, summaries: list[Column], carries: dict[str, Column], results: dict[str, Column]
     ) -> "OrderedGroups":
         """Summarise each slice, derive carries from the summaries, and add results using them."""
+        if not self.is_cut:
+            uncarried = self.sliced.withColumns(dict.fromkeys(carries, F.lit(None)))
+            return replace(self, sliced=uncarried.withColumns(results).drop(*carries))
         slice_key = [*self.keys, _SLICE]
         carried = (
             self.sliced.groupBy(*slice_key)
@@ -104,7 +111,8 @@ class OrderedGroups:
 
     @property
     def _in_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        slice_key = [*self.keys, _SLICE] if self.is_cut else self.keys
+        return Window.partitionBy(*slice_key).orderBy(*self.order)
 
     @property
     def _slices_in_order(self) -> WindowSpec:
@@ -113,3 +121,27 @@ class OrderedGroups:
     @property
     def _earlier_slices(self) -> WindowSpec:
         return self._slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def within_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    steps: Callable[[OrderedGroups], DataFrame],
+    source: DataFrame,
+) -> DataFrame:
+    """Apply `steps` to groups of which nearly all are small, slicing only those that are not.
+
+    Small groups get plain windows: one shuffle, no sample and no saved copy. The groups are
+    measured on `source`, which should be cheap to read and have at least as many rows per key.
+    """
+    sizes = source.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > TASK_ROWS).drop("count"))
+    if large.isEmpty():
+        return steps(OrderedGroups(rows, keys, order, is_cut=False))
+    of_small, of_large = (
+        balanced_join(rows, large, keys, how, nulls_match=True) for how in ("anti", "semi")
+    )
+    return steps(OrderedGroups(of_small, keys, order, is_cut=False)).unionByName(
+        steps(OrderedGroups.of(of_large, keys, order))
+    )

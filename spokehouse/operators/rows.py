@@ -43,6 +43,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def first_of_each_task(rows: DataFrame) -> DataFrame:
+    """The first row of every partition, after which its task stops reading.
+
+    A limit is one per task followed by one over all, and PySpark has no name for the first alone.
+    """
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = 100_000) -> DataFrame:
     """Each row as often as its column `times` says (at least 1), counted from 1 in `number`.
 

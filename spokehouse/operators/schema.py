@@ -34,7 +34,7 @@ def require_readable(rejects: DataFrame) -> None:
     fatal = rejects.where(F.col("expected_type") != Kind.DATE.value)
     if counts := sorted(fatal.groupBy("dataset", "column_name").count().collect()):
         listed = ", ".join(f"{count} in {dataset}.{column}" for dataset, column, count in counts)
-        raise UnreadableValuesError(f"Unreadable values: {listed}")
+        raise UnreadableValuesError(f"Unreadable values: {listed}", sum(row[2] for row in counts))
 
 
 def _unreadable_in(raw: DataFrame, dataset: Dataset) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.plans.layers import Layers, with_product
-from spokehouse.plans.sales import add_up, order_year
+from spokehouse.plans.layers import Layers, Source, describe_totals
+from spokehouse.plans.sales import add_up, as_sales, order_year
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def sum_color_revenue(yearly_sales: DataFrame, products: DataFrame) -> DataFrame
     Lines of unknown products have the null colour, and undated lines the null year.
     """
     per_product = add_up(yearly_sales, "OrderYear", "ProductID")
-    return add_up(with_product(per_product, products, ["Color"]), "OrderYear", "Color")
+    return add_up(describe_totals(per_product, products, ["Color"]), "OrderYear", "Color")
 
 
 def pick_top_colors(color_revenue: DataFrame, *extra_columns: str) -> DataFrame:
@@ -36,47 +36,49 @@ def average_lead_times(timed_sales: DataFrame, products: DataFrame) -> DataFrame
         F.sum(days * lines).alias("days"), F.sum(F.when(days.isNotNull(), lines)).alias("votes")
     )
     return (
-        with_product(per_product, products, ["ProductCategoryName"])
+        describe_totals(per_product, products, ["ProductCategoryName"])
         .groupBy("ProductCategoryName")
         .agg(F.try_divide(F.sum("days"), F.sum("votes")).alias("AvgLeadTimeInBusinessDays"))
     )
 
 
+def to_analyses(orders: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The rows of both analyses, by table name, from the two publish tables."""
+    return {
+        TOP_COLORS: pick_top_colors(sum_color_revenue(as_sales(orders, order_year()), products)),
+        LEAD_TIMES: average_lead_times(as_sales(orders, "LeadTimeInBusinessDays"), products),
+    }
+
+
 def write_analysis_tables(warehouse: Warehouse) -> None:
     """Answer both questions from the saved publish tables."""
     layers = Layers(warehouse.spark, warehouse)
-    warehouse.overwrite_all({TOP_COLORS: _top_colors(layers), LEAD_TIMES: _lead_times(layers)})
+    warehouse.overwrite_all(to_analyses(layers.orders, layers.products))
 
 
 def read_analysis(warehouse: Warehouse, table: str) -> DataFrame:
     """A saved analysis in reading order: by ascending year or category, null first."""
-    saved = warehouse.find(table)
+    saved = warehouse.read(table)
     return saved.orderBy(F.asc_nulls_first(saved.columns[0]))
 
 
 @job
 def top_color_by_year(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save and return the product colour with the highest revenue in each year."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.overwrite(TOP_COLORS, _top_colors(Layers(spark, data_dir)))
+    warehouse, layers = warehouse or Warehouse.scratch(spark), Layers(spark, source)
+    revenue = sum_color_revenue(layers.sales(order_year()), layers.products)
+    warehouse.overwrite(TOP_COLORS, pick_top_colors(revenue))
     return read_analysis(warehouse, TOP_COLORS)
 
 
 @job
 def avg_leadtime_by_category(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save and return the average lead time, in business days, of each product category."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    warehouse.overwrite(LEAD_TIMES, _lead_times(Layers(spark, data_dir)))
+    warehouse, layers = warehouse or Warehouse.scratch(spark), Layers(spark, source)
+    sales = layers.sales("LeadTimeInBusinessDays")
+    warehouse.overwrite(LEAD_TIMES, average_lead_times(sales, layers.products))
     return read_analysis(warehouse, LEAD_TIMES)
-
-
-def _top_colors(layers: Layers) -> DataFrame:
-    return pick_top_colors(sum_color_revenue(layers.sales(order_year()), layers.products))
-
-
-def _lead_times(layers: Layers) -> DataFrame:
-    return average_lead_times(layers.sales("LeadTimeInBusinessDays"), layers.products)

@@ -1,19 +1,24 @@
 """A load that readers see only after it has passed its checks."""
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS, Dataset
 from spokehouse.errors import MissingColumnsError
 from spokehouse.operators.rows import report_rows
 from spokehouse.plans.publish import to_published
 from spokehouse.plans.raw import read_csv_datasets, unpack_extract
 from spokehouse.plans.refresh import STAGES
-from spokehouse.plans.store import KeyCheck, check_keys, describe_failures, to_store
+from spokehouse.plans.store import (
+    KeyCheck,
+    check_keys,
+    describe_failures,
+    read_store_tables,
+    to_store,
+)
 from spokehouse.registry import job
 from spokehouse.sources.exports import read_datasets
 from spokehouse.sources.warehouse import Warehouse
@@ -30,25 +35,24 @@ _REPORT = (
 def offer_load(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> list[KeyCheck]:
     """Serve a load if its keys are sound, else leave the served tables alone. Returns the checks.
 
-    All five tables are built as `candidate_<table>` and only then renamed, so the changeover takes
-    moments whatever their size. A refused load stays under its candidate names for inspection.
-    If the warehouse has a location, each load gets a folder of its own in `loads/`, and earlier
-    ones are left for queries that still read them.
+    The raw, store and publish tables are built aside and then renamed together, so the changeover
+    takes moments whatever their size. A refused load is kept as `refused_<table>` for inspection.
     """
-    staging = warehouse
-    if warehouse.location:
-        staging = replace(warehouse, location=f"{warehouse.location}/loads/{uuid.uuid4().hex}")
-
-    staging.overwrite_all({_candidate(d.store_table): to_store(raw[d], d) for d in DATASETS})
-    store = {dataset: staging.read(_candidate(dataset.store_table)) for dataset in DATASETS}
-    checks = check_keys(store)
-    if failures := describe_failures(checks):
-        log.error("The load was refused: %s", failures)
-        return checks
-
-    staging.overwrite_all({_candidate(table): rows for table, rows in to_published(store).items()})
-    for table in SERVED_TABLES:
-        warehouse.promote(_candidate(table), table)
+    with warehouse.changes() as change:
+
+        def write_aside(tables: Mapping[str, DataFrame]) -> None:
+            for_each(warehouse.spark, tables, lambda table: change.overwrite(table, tables[table]))
+
+        write_aside({d.raw_table: raw[d] for d in DATASETS})
+        write_aside({d.store_table: to_store(change.read(d.raw_table), d) for d in DATASETS})
+        store = read_store_tables(change)
+        checks = check_keys(store)
+        if failures := describe_failures(checks):
+            log.error("The load was refused: %s", failures)
+            for table in STAGES["raw"] + STAGES["store"]:
+                change.serve_as(table, f"refused_{table}")
+        else:
+            write_aside(to_published(store))
     return checks
 
 
@@ -82,7 +86,3 @@ def _count_violations(
         log.error("The load was refused: %s", error)
         return None
     return sum(check.violations for check in offer_load(raw, warehouse))
-
-
-def _candidate(table: str) -> str:
-    return f"candidate_{table}"

@@ -6,15 +6,25 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset
+from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset, Kind
 from spokehouse.functions.dates import lead_time
 from spokehouse.functions.money import extended_price
+from spokehouse.functions.parsing import parse
 from spokehouse.functions.products import DEFAULT_COLOR, implied_category, preference
-from spokehouse.operators.joins import balanced_join
+from spokehouse.operators.joins import balanced_join, with_key_in, with_key_not_in
 from spokehouse.operators.ranking import greatest_per_group
 from spokehouse.operators.schema import require_columns, type_columns
-from spokehouse.plans.sales import add_up, as_sales, count_headers, join_sales, measure_lines
+from spokehouse.plans.sales import (
+    add_up,
+    as_sales,
+    count_headers,
+    join_sales,
+    measure_lines,
+    order_year,
+    times_copies,
+)
 from spokehouse.sources.exports import read_dataset, read_export
+from spokehouse.sources.keyed_table import KeyedTable
 from spokehouse.sources.warehouse import Warehouse
 
 # What a report reads: a folder of Parquet exports, or a warehouse that a load has filled.
@@ -63,6 +73,11 @@ def with_product(rows: DataFrame, products: DataFrame, columns: Sequence[str]) -
     return balanced_join(rows, products.select(PRODUCTS.key, *columns), [PRODUCTS.key], "left")
 
 
+def describe_totals(totals: DataFrame, products: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`with_product` for a few rows per product, which cannot be skewed and can share shuffles."""
+    return totals.join(products.select(PRODUCTS.key, *columns), PRODUCTS.key, "left")
+
+
 def type_changes(feed: DataFrame, dataset: Dataset) -> DataFrame:
     """A change feed, batch or stream, with its records typed."""
     require_columns(feed, dataset.columns, dataset.feed)
@@ -82,16 +97,31 @@ class Layers:
         self._is_saved = isinstance(source, Warehouse)
 
     def table(self, name: str) -> DataFrame:
-        """A table of the source as it is, such as a feed or the holidays."""
+        """A table of the source as it is, such as the holidays."""
         if self._is_saved:
-            return self._source.find(name)
+            return self._source.read(name)
         return read_export(self._spark, self._source, name)
 
-    def raw(self, dataset: Dataset) -> DataFrame:
+    def loaded(self, dataset: Dataset) -> DataFrame:
+        """The text of a dataset as the last full load brought it."""
         if self._is_saved:
             return self.table(dataset.raw_table)
         return read_dataset(self._spark, self._source, dataset)
 
+    def raw(self, dataset: Dataset) -> DataFrame:
+        """The text of a dataset's current records, which an update may have brought."""
+        loaded = self.loaded(dataset)
+        if not (self._is_saved and self._source.exists(dataset.raw_feed)):
+            return loaded
+        store = KeyedTable(self._source, dataset.store_table, dataset.key)
+        if not store.exists():
+            return loaded
+        keyed = loaded.withColumn("_id", parse(dataset.key, Kind.BIGINT))
+        changed = store.changed_keys().withColumnRenamed(dataset.key, "_id")
+        unchanged = with_key_not_in(keyed, changed, ["_id"]).drop("_id")
+        applied = with_key_in(self.table(dataset.raw_feed), store.read(), ["update_id"]).distinct()
+        return unchanged.unionByName(applied.select(dataset.columns), allowMissingColumns=True)
+
     def all_raw(self) -> dict[Dataset, DataFrame]:
         return {dataset: self.raw(dataset) for dataset in DATASETS}
 
@@ -102,7 +132,9 @@ class Layers:
         return type_columns(self.raw(dataset), dataset)
 
     def changes(self, dataset: Dataset) -> DataFrame:
-        return type_changes(self.table(dataset.feed), dataset)
+        """A dataset's feed, typed: over a warehouse, all of it that has been landed."""
+        feed = dataset.raw_feed if self._is_saved else dataset.feed
+        return type_changes(self.table(feed), dataset)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -146,3 +178,17 @@ class Layers:
             return self.sales(*by)
         per_order = add_up(measure_lines(self.lines), HEADERS.key)
         return join_sales(count_headers(self.headers, *by), per_order)
+
+    def yearly_order_parts(self, *product_columns: str) -> DataFrame:
+        """The sales summed per order, `OrderYear` and the given columns of the products.
+
+        The lines are summed before they meet their headers. Both sides then have few rows per
+        order, so the result can stay partitioned by order for the windows of a report.
+        """
+        by = [HEADERS.key, *product_columns]
+        if self._is_saved:
+            sales = with_product(self.sales(order_year()), self.products, product_columns)
+            return add_up(sales, *by, "OrderYear")
+        parts = add_up(with_product(measure_lines(self.lines), self.products, product_columns), *by)
+        years = count_headers(self.headers, order_year()).hint("merge")
+        return times_copies(parts.join(years, HEADERS.key))

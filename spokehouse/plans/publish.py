@@ -1,6 +1,6 @@
 """The publish layer: the product and order tables that readers query."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +10,11 @@ from spokehouse.plans.layers import (
     PUBLISHED_ORDERS,
     PUBLISHED_PRODUCTS,
     Layers,
+    Source,
     fill_product_gaps,
     join_orders,
 )
-from spokehouse.plans.store import read_store_tables, require_sound_keys
+from spokehouse.plans.store import LOAD_ID, read_store_tables, require_sound_keys
 from spokehouse.registry import job
 from spokehouse.sources.warehouse import Warehouse
 
@@ -26,30 +27,42 @@ def to_published(store: Mapping[Dataset, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def write_publish_tables(warehouse: Warehouse) -> None:
+def write_publish_tables(
+    warehouse: Warehouse, tables: Collection[str] = (PUBLISHED_PRODUCTS, PUBLISHED_ORDERS)
+) -> None:
     """Publish the saved store tables. Broken keys raise `KeyCheckError` before any write."""
     require_sound_keys(warehouse)
-    warehouse.overwrite_all(to_published(read_store_tables(warehouse)))
+    published = to_published(read_store_tables(warehouse))
+    warehouse.overwrite_all({table: published[table] for table in tables})
+    for table in tables:
+        warehouse.set_property(table, LOAD_ID, warehouse.get_property(LINES.store_table, LOAD_ID))
 
 
 @job
 def publish_product(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save the product master with a default colour and with missing categories derived."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.save(PUBLISHED_PRODUCTS, Layers(spark, data_dir).products)
+    rows = fill_product_gaps(Layers(spark, source).stored_products)
+    return _publish(PUBLISHED_PRODUCTS, rows, source, warehouse or Warehouse.scratch(spark))
 
 
 @job
 def publish_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save the order lines with their header's fields, lead time and extended price.
 
-    No keys are checked here: a line without a header drops out, and a repeated header repeats
-    its lines.
+    Keys are checked only where a warehouse publishes its own store tables. Otherwise a line without
+    a header drops out, and a repeated header repeats its lines.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    layers = Layers(spark, data_dir)
-    return warehouse.save(PUBLISHED_ORDERS, join_orders(layers.headers, on_all_cores(layers.lines)))
+    layers = Layers(spark, source)
+    rows = join_orders(layers.headers, on_all_cores(layers.lines))
+    return _publish(PUBLISHED_ORDERS, rows, source, warehouse or Warehouse.scratch(spark))
+
+
+def _publish(table: str, rows: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
+    if source != warehouse:
+        return warehouse.save(table, rows)
+    write_publish_tables(warehouse, [table])
+    return warehouse.read(table)

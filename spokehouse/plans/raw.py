@@ -1,22 +1,30 @@
 """The raw layer: source files landed unchanged, with every column as text."""
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import for_each
-from spokehouse.datasets import DATASETS, PRODUCTS, Dataset
+from spokehouse.datasets import DATASETS, HOLIDAYS, PRODUCTS, Dataset
 from spokehouse.errors import MissingColumnsError
+from spokehouse.operators.changes import VERSION
+from spokehouse.operators.joins import with_new_key
 from spokehouse.operators.rows import no_rows, union_all
+from spokehouse.operators.schema import require_columns
 from spokehouse.registry import job
+from spokehouse.sources.changeset import Changeset
 from spokehouse.sources.csv_folder import read_csv_dataset, unpack_csv_files
-from spokehouse.sources.exports import read_export
+from spokehouse.sources.exports import has_export, read_export, read_feeds
 from spokehouse.sources.inbox import check_headers, read_records
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Reads the three datasets from a folder: `read_csv_datasets`, or `read_datasets` for Parquet.
+Reader = Callable[[SparkSession, str], Mapping[Dataset, DataFrame]]
+
 PRODUCT_DROPS = "raw_product_drops"
 REFUSED_PRODUCT_DROPS = "refused_product_drops"
 
@@ -26,22 +34,58 @@ _FILL_REPORT = (
 )
 
 
-def unpack_extract(spark: SparkSession, data_dir: str) -> str:
-    """Turn the archived full export, `extract_files`, back into a folder of CSV files."""
-    return unpack_csv_files(read_export(spark, data_dir, "extract_files"))
+def unpack_extract(spark: SparkSession, data_dir: str, table: str = "extract_files") -> str:
+    """Turn archived files, by default the full export, back into a folder of CSV files."""
+    return unpack_csv_files(read_export(spark, data_dir, table))
 
 
 def read_csv_datasets(spark: SparkSession, folder: str) -> dict[Dataset, DataFrame]:
-    """The three datasets in a folder. Raises `MissingColumnsError` if any header falls short."""
-    return for_each(spark, DATASETS, lambda dataset: read_csv_dataset(spark, folder, dataset))
+    """The three datasets in a folder. Raises one `MissingColumnsError` for all short headers."""
+
+    def read(dataset: Dataset) -> DataFrame | MissingColumnsError:
+        try:
+            return read_csv_dataset(spark, folder, dataset)
+        except MissingColumnsError as error:
+            return error
 
+    raw = for_each(spark, DATASETS, read)
+    if errors := [found for found in raw.values() if isinstance(found, MissingColumnsError)]:
+        raise MissingColumnsError(
+            " or ".join(error.source for error in errors),
+            list(dict.fromkeys(column for error in errors for column in error.columns)),
+            sum(error.problems for error in errors),
+        )
+    return raw
 
-def land_csv_folder(folder: str, warehouse: Warehouse) -> None:
+
+def land_datasets(folder: str, warehouse: Warehouse, read: Reader = read_csv_datasets) -> None:
     """Replace the three raw tables. None is touched unless all files have the required columns."""
-    raw = read_csv_datasets(warehouse.spark, folder)
+    raw = read(warehouse.spark, folder)
     warehouse.overwrite_all({dataset.raw_table: rows for dataset, rows in raw.items()})
 
 
+def land_side_tables(folder: str, warehouse: Warehouse) -> list[str]:
+    """Land the holidays and feeds that an export holds, applying nothing. Returns their tables."""
+    spark, feeds = warehouse.spark, read_feeds(warehouse.spark, folder)
+    tables = [dataset.raw_feed for dataset in feeds]
+    with warehouse.changes() as change:
+        for_each(spark, feeds, lambda d: stage_feed(change, warehouse, d, feeds[d]))
+        if has_export(spark, folder, HOLIDAYS):
+            change.overwrite(HOLIDAYS, read_export(spark, folder, HOLIDAYS))
+            tables.append(HOLIDAYS)
+    return tables
+
+
+def stage_feed(change: Changeset, warehouse: Warehouse, dataset: Dataset, feed: DataFrame) -> None:
+    """Add to a feed's raw table the changes whose `update_id` it does not hold yet."""
+    require_columns(feed, [*VERSION, *dataset.columns], dataset.feed)
+    if warehouse.exists(dataset.raw_feed):
+        feed = with_new_key(feed, warehouse.read(dataset.raw_feed), ["update_id"])
+        if feed.isEmpty():
+            return
+    change.append(dataset.raw_feed, feed)
+
+
 def measure_fill(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per required column of a raw table: its rows, non-null values and their total length."""
     measures = [
@@ -64,7 +108,7 @@ def load_raw_tables(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     try:
-        land_csv_folder(unpack_extract(spark, data_dir), warehouse)
+        land_datasets(unpack_extract(spark, data_dir), warehouse)
     except MissingColumnsError as error:
         log.error("Nothing was landed: %s", error)
         return no_rows(spark, _FILL_REPORT)

@@ -2,7 +2,9 @@
 
 import logging
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,19 @@ from spokehouse.functions.money import TOTAL
 from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, write_analysis_tables
 from spokehouse.plans.layers import PUBLISHED_ORDERS, PUBLISHED_PRODUCTS
+from spokehouse.plans.load_log import (
+    COMPLETED,
+    SKIPPED,
+    STOPPED,
+    has_completed,
+    log_attempt,
+    read_log,
+)
 from spokehouse.plans.publish import write_publish_tables
-from spokehouse.plans.raw import land_csv_folder, unpack_extract
-from spokehouse.plans.store import write_store_tables
+from spokehouse.plans.raw import Reader, land_datasets, read_csv_datasets, unpack_extract
+from spokehouse.plans.store import LOAD_ID, write_store_tables
 from spokehouse.registry import job
+from spokehouse.sources.exports import read_datasets
 from spokehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,35 +41,35 @@ STAGES = {
 }
 TABLES = [table for tables in STAGES.values() for table in tables]
 
-# The table property that names the load which completed the table. Rewriting the table clears it.
-LOAD_ID = "spokehouse.load_id"
-
 _REVENUE_COLUMNS = {PUBLISHED_ORDERS: "TotalLineExtendedPrice", TOP_COLORS: "Revenue"}
 _REPORT = f"table_name string, written boolean, row_count bigint, revenue {TOTAL}"
 
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The tables that hold this load, and the failed check that stopped it, if any."""
+    """How an attempt ended, the tables that it left holding its load, and any failed check."""
 
     warehouse: Warehouse
+    status: str
     written: list[str]
     failure: DataCheckError | None = None
 
     def report(self) -> DataFrame:
         """A row for each of the ten tables, measured on what was saved."""
         unwritten = [(table, False, None, None) for table in TABLES if table not in self.written]
-        measured = [self._measure(table) for table in self.written]
+        measured = [measure_table(self.warehouse, table) for table in self.written]
         return union_all([*measured, report_rows(self.warehouse.spark, unwritten, _REPORT)])
 
-    def _measure(self, table: str) -> DataFrame:
-        revenue = F.sum(_REVENUE_COLUMNS[table]) if table in _REVENUE_COLUMNS else F.lit(None)
-        return self.warehouse.read(table).select(
-            F.lit(table).alias("table_name"),
-            F.lit(True).alias("written"),
-            F.count("*").alias("row_count"),
-            revenue.cast(TOTAL).alias("revenue"),
-        )
+
+def measure_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """The report's row for a table that was written."""
+    revenue = F.sum(_REVENUE_COLUMNS[table]) if table in _REVENUE_COLUMNS else F.lit(None)
+    return warehouse.read(table).select(
+        F.lit(table).alias("table_name"),
+        F.lit(True).alias("written"),
+        F.count("*").alias("row_count"),
+        revenue.cast(TOTAL).alias("revenue"),
+    )
 
 
 def run_refresh(
@@ -67,37 +78,42 @@ def run_refresh(
     load_id: str | None = None,
     stop_after: str | None = None,
     strict: bool = False,
+    read: Reader = read_csv_datasets,
 ) -> RefreshResult:
-    """Rebuild the ten tables from CSV files. Each stage reads the tables of the one before.
+    """Rebuild the ten tables from source files. Each stage reads the tables of the one before.
 
-    A missing required column stops the run before any write, and a failed key check stops it
-    before anything is published. The result names the check.
+    A missing required column stops the run before any table is written, and a failed key check
+    stops it before anything is published. The result names the check, and so does the load log.
 
     Args:
         load_id: Names this delivery of files. A run that is started again with the same id skips
-            the stages that are already complete. Without an id, everything is redone.
+            the stages that are already complete, and a load that has ever completed is skipped
+            altogether. Without an id, everything is redone.
         stop_after: A stage after which to stop, for example to inspect the store tables.
         strict: Fail on an unreadable number or flag instead of storing a null.
+        read: Reads the folder, by default as CSV files.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
-    load_id = load_id or uuid.uuid4().hex
-    written: list[str] = []
-    for stage, tables in STAGES.items():
-        if all(warehouse.get_property(table, LOAD_ID) == load_id for table in tables):
-            log.info("Load %s has already completed the %s stage", load_id, stage)
-        else:
-            try:
-                _run_stage(stage, source_folder, warehouse, strict)
-            except DataCheckError as failure:
-                log.error("Load %s stopped before the %s tables: %s", load_id, stage, failure)
-                return RefreshResult(warehouse, written, failure)
-            for table in tables:
-                warehouse.set_property(table, LOAD_ID, load_id)
-        written += tables
-        if stage == stop_after:
-            break
-    return RefreshResult(warehouse, written)
+
+    def write_store() -> None:
+        raw = {dataset: warehouse.read(dataset.raw_table) for dataset in DATASETS}
+        write_store_tables(raw, warehouse, strict)
+
+    steps = {
+        "raw": lambda: land_datasets(source_folder, warehouse, read),
+        "store": write_store,
+        "publish": lambda: write_publish_tables(warehouse),
+        "analysis": lambda: write_analysis_tables(warehouse),
+    }
+    if load_id and has_completed(warehouse, load_id):
+        log.info("Load %s has completed before, and is skipped", load_id)
+        result = RefreshResult(warehouse, SKIPPED, [])
+    else:
+        load_id = load_id or uuid.uuid4().hex
+        result = _run_stages(steps, warehouse, load_id, stop_after)
+    log_attempt(warehouse, load_id, result.status, len(result.written), result.failure)
+    return result
 
 
 @job
@@ -109,14 +125,48 @@ def full_refresh(
     return run_refresh(unpack_extract(spark, data_dir), warehouse).report()
 
 
-def _run_stage(stage: str, source_folder: str, warehouse: Warehouse, strict: bool) -> None:
-    match stage:
-        case "raw":
-            land_csv_folder(source_folder, warehouse)
-        case "store":
-            raw = {dataset: warehouse.read(dataset.raw_table) for dataset in DATASETS}
-            write_store_tables(raw, warehouse, strict)
-        case "publish":
-            write_publish_tables(warehouse)
-        case "analysis":
-            write_analysis_tables(warehouse)
+@job
+def load_run_log(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    loads: str = "branch,inbox,branch,inbox,main",
+) -> DataFrame:
+    """Submit loads in turn as a scheduler would, and return the log of how each attempt ended.
+
+    `branch` is the archived CSV export, `inbox` the CSV drops, and `main` the Parquet export. Each
+    attempt knows only the location of the tables.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sources = {
+        "branch": cache(lambda: unpack_extract(spark, data_dir)),
+        "inbox": cache(lambda: unpack_extract(spark, data_dir, "inbox_files")),
+        "main": lambda: data_dir,
+    }
+    for load_id in loads.split(","):
+        read = read_datasets if load_id == "main" else read_csv_datasets
+        run_refresh(sources[load_id](), warehouse.reopened(), load_id, read=read)
+    return read_log(warehouse).drop("failed_check", "ended_at")
+
+
+def _run_stages(
+    steps: Mapping[str, Callable[[], None]], warehouse: Warehouse, load_id: str, last: str | None
+) -> RefreshResult:
+    written: list[str] = []
+    is_resuming = True
+    for stage, tables in STAGES.items():
+        is_resuming &= all(warehouse.get_property(table, LOAD_ID) == load_id for table in tables)
+        if is_resuming:
+            log.info("Load %s has already completed the %s stage", load_id, stage)
+        else:
+            try:
+                steps[stage]()
+            except DataCheckError as failure:
+                log.error("Load %s stopped before the %s tables: %s", load_id, stage, failure)
+                return RefreshResult(warehouse, failure.status, written, failure)
+            for table in tables:
+                warehouse.set_property(table, LOAD_ID, load_id)
+        written += tables
+        if stage == last:
+            break
+    return RefreshResult(warehouse, COMPLETED if written == TABLES else STOPPED, written)

@@ -55,11 +55,15 @@ def count_headers(headers: DataFrame, *by: Column | str) -> DataFrame:
 
 def join_sales(counted_headers: DataFrame, measured_lines: DataFrame) -> DataFrame:
     """The sales of lines, or of sums of lines, under their orders' headers."""
+    return times_copies(balanced_join(measured_lines, counted_headers, [HEADERS.key]))
+
+
+def times_copies(paired: DataFrame) -> DataFrame:
+    """Multiply the measures by the number of `copies` of their header."""
     multiplied = {
         name: F.expr(f"if(copies = 1, {name}, cast({name} * copies AS {sql_type}))")
         for name, sql_type in MEASURES.items()
     }
-    paired = balanced_join(measured_lines, counted_headers, [HEADERS.key])
     return paired.withColumns(multiplied).drop("copies")
 
 

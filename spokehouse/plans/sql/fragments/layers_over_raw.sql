@@ -16,20 +16,7 @@ ranked_products AS (
 stored_products AS (
     SELECT * EXCLUDE (completeness_score, preference) FROM ranked_products WHERE preference = 1
 ),
-published_products AS (SELECT {{filled_product}} FROM stored_products),
-published_orders AS (SELECT {{published_line}} FROM lines l JOIN headers h USING (SalesOrderID)),
-sales AS (
-    SELECT o.*, year(OrderDate)::int AS OrderYear, p.ProductID IS NOT NULL AS product_found,
-        p.* EXCLUDE (ProductID)
-    FROM published_orders o LEFT JOIN published_products p ON o.ProductID = p.ProductID
-),
-top_colors AS (
-    SELECT OrderYear, Color, sum(TotalLineExtendedPrice)::decimal(28,4) AS Revenue,
-        count(*) AS line_count
-    FROM sales
-    GROUP BY OrderYear, Color
-    QUALIFY row_number() OVER (PARTITION BY OrderYear ORDER BY Revenue DESC, Color NULLS FIRST) = 1
-),
+{{layers_over_store}},
 key_checks (check_type, table_name, column_name, row_count, violations) AS (
     SELECT 'primary', 'store_products', 'ProductID', count(*),
         (SELECT count(*) FROM (SELECT 1 FROM stored_products GROUP BY ProductID HAVING count(*) > 1))

@@ -14,6 +14,7 @@ from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.operators.schema import list_unreadable, require_readable, type_columns
 from spokehouse.plans.layers import keep_most_complete
 from spokehouse.registry import job
+from spokehouse.sources.changeset import Changeset
 from spokehouse.sources.exports import read_dataset, read_datasets
 from spokehouse.sources.warehouse import Warehouse
 
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 # The property of a store table that says "passed" or "failed". Rewriting the table clears it.
 KEY_CHECKS = "spokehouse.key_checks"
 
+# The table property that names the load which completed the table. Rewriting the table clears it.
+LOAD_ID = "spokehouse.load_id"
+
 
 class KeyCheck(NamedTuple):
     """A check's outcome. Violations are repeated values of a primary key, or orphaned rows."""
@@ -56,8 +60,9 @@ def write_store_tables(
     warehouse.overwrite_all({d.store_table: to_store(raw[d], d) for d in DATASETS})
 
 
-def read_store_tables(warehouse: Warehouse) -> dict[Dataset, DataFrame]:
-    return {dataset: warehouse.read(dataset.store_table) for dataset in DATASETS}
+def read_store_tables(tables: Warehouse | Changeset) -> dict[Dataset, DataFrame]:
+    """The stored records, without the columns in which updates keep their versions."""
+    return {d: tables.read(d.store_table).select(d.columns) for d in DATASETS}
 
 
 def check_keys(store: Mapping[Dataset, DataFrame]) -> list[KeyCheck]:
@@ -89,8 +94,9 @@ def require_sound_keys(warehouse: Warehouse) -> None:
     """Raise `KeyCheckError` unless the store tables pass the key checks or have passed them."""
     if all(warehouse.get_property(d.store_table, KEY_CHECKS) == "passed" for d in DATASETS):
         return
-    if failures := describe_failures(check_store_tables(warehouse)):
-        raise KeyCheckError(failures)
+    checks = check_store_tables(warehouse)
+    if failures := describe_failures(checks):
+        raise KeyCheckError(failures, sum(check.violations for check in checks))
 
 
 def describe_failures(checks: Sequence[KeyCheck]) -> str:

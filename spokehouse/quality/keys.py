@@ -1,5 +1,7 @@
 """Reports on broken keys, detailed enough to repair them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,27 @@ def describe_repeated_keys(typed: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def find_orphaned_lines(parents: DataFrame, dataset: Dataset, lines: DataFrame) -> DataFrame:
-    """The lines whose key of a parent dataset is null or on none of its rows."""
-    references = count_references(parents, lines, [dataset.key])
-    dangling = references.where((F.col("parent_rows") == 0) | F.isnull(dataset.key))
-    return _rows_with_keys(lines, dangling, [dataset.key])
+def find_orphaned_lines(parents: Mapping[Dataset, DataFrame], lines: DataFrame) -> DataFrame:
+    """The lines whose key of a parent is null or on none of its rows, once per `relationship`.
+
+    One scan of the lines finds the dangling keys of both parents, and a second fetches their rows.
+    """
+    keys = {relationship: parent.key for relationship, parent in LINE_PARENTS.items()}
+    pairs = ", ".join(f"'{relationship}', {key}" for relationship, key in keys.items())
+    held = lines.selectExpr(f"stack({len(keys)}, {pairs}) AS (relationship, key)")
+    known = union_all(
+        parents[parent].selectExpr(f"'{relationship}' AS relationship", f"{parent.key} AS key")
+        for relationship, parent in LINE_PARENTS.items()
+    )
+    references = count_references(known, held, held.columns)
+    dangling = materialize(references.where("parent_rows = 0 OR key IS NULL").select(held.columns))
+
+    marked = lines
+    for name, key in keys.items():
+        broken = dangling.where(F.col("relationship") == name).toDF(f"_{name}", key)
+        marked = balanced_join(marked, broken, [key], "left", nulls_match=True)
+    broken = F.explode(F.array(*[f"_{name}" for name in keys])).alias("relationship")
+    return marked.select(broken, *lines.columns).dropna(subset=["relationship"])
 
 
 def find_products_entered_twice(lines: DataFrame) -> DataFrame:
@@ -75,13 +93,8 @@ def primary_key_violations(spark: SparkSession, source: Source) -> DataFrame:
 def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """List the order lines whose order or product does not exist, once per broken relationship."""
     layers = Layers(spark, source)
-
-    def orphans_of(relationship: str) -> DataFrame:
-        parent = LINE_PARENTS[relationship]
-        lines = find_orphaned_lines(layers.typed(parent), parent, layers.lines)
-        return lines.select(F.lit(relationship).alias("relationship"), "*")
-
-    return union_all(for_each(spark, LINE_PARENTS, orphans_of).values())
+    parents = {parent: layers.typed(parent) for parent in LINE_PARENTS.values()}
+    return find_orphaned_lines(parents, layers.lines)
 
 
 @job

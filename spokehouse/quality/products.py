@@ -22,6 +22,7 @@ from spokehouse.registry import job
 
 _AUDITED = ["ProductNumber", "Color", "ListPrice", "ProductCategoryName", "ProductSubCategoryName"]
 _LABELS = ["Color", "ProductCategoryName", "ProductSubCategoryName"]
+_PADDING = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
 def rank_candidates(typed_products: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def trace_categories(stored_products: DataFrame, sales: DataFrame) -> DataFrame:
     )
     products = fill_product_gaps(stored_products.withColumn("category_source", source))
     return (
-        balanced_join(products, add_up(sales, PRODUCTS.key), [PRODUCTS.key], "left")
+        products.join(add_up(sales, PRODUCTS.key), PRODUCTS.key, "left")
         .groupBy("ProductSubCategoryName", "ProductCategoryName", "category_source")
         .agg(
             F.count("*").alias("product_count"),
@@ -89,14 +90,14 @@ def trace_categories(stored_products: DataFrame, sales: DataFrame) -> DataFrame:
 def find_stray_spellings(products: DataFrame) -> DataFrame:
     """Labels that differ from a commoner one only in case, padding or Unicode form.
 
-    Of equally common spellings, the least counts as the usual one.
+    Padding is any Unicode white space. Of equally common spellings, the least is the usual one.
     """
     spellings = (
         products.unpivot([], _LABELS, "column_name", "spelling")
         .dropna()
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("product_count"))
-        .withColumn("label", F.collate(F.trim("spelling"), "UNICODE_CI"))
+        .withColumn("label", F.collate(F.regexp_replace("spelling", _PADDING, ""), "UNICODE_CI"))
     )
     commonest = F.min_by("spelling", F.struct(-F.col("product_count"), "spelling"))
     usual = spellings.groupBy("column_name", "label").agg(commonest.alias("usual_spelling"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import for_each
 from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS, Dataset, Kind
 from spokehouse.functions.parsing import parse
-from spokehouse.operators.joins import balanced_join, flag_key_in, with_key_in
+from spokehouse.operators.joins import flag_key_in, with_key_in
 from spokehouse.operators.schema import type_columns
 from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
-from spokehouse.sources.csv_folder import write_csv_dataset
+from spokehouse.sources.csv_folder import fit_for_csv, write_csv_dataset
 from spokehouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -45,17 +45,21 @@ def describe_sample(sample: Mapping[Dataset, DataFrame]) -> DataFrame:
             F.expr("count(DISTINCT if(is_known, ProductID, NULL))").alias("product_count"),
         )
     )
-    return balanced_join(orders, contents, [HEADERS.key], "left").fillna(0)
+    return orders.join(contents, HEADERS.key, "left").fillna(0)
 
 
 @job
 def consistent_order_sample(
     spark: SparkSession, source: Source, target_folder: str | None = None, share: float = 0.05
 ) -> DataFrame:
-    """Write a repeatable sample of whole orders as three CSV datasets, and list its orders."""
+    """Write a repeatable sample of whole orders as three CSV datasets, and list its orders.
+
+    A line break in a sampled text or date stops the job before any write, as CSV cannot hold it.
+    """
     target_folder = target_folder or scratch_folder(spark, "sample")
     sample = sample_orders(Layers(spark, source).all_raw(), share)
-    for_each(spark, DATASETS, lambda d: write_csv_dataset(sample[d], target_folder, d))
+    records = for_each(spark, DATASETS, lambda d: fit_for_csv(sample[d], d))
+    for_each(spark, DATASETS, lambda d: write_csv_dataset(records[d], target_folder, d))
     log.info("The sample is in %s", target_folder)
     return describe_sample(sample)
 

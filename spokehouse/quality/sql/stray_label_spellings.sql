@@ -6,7 +6,8 @@ spellings AS (
     GROUP BY ALL
 )
 SELECT *, first_value(spelling) OVER (
-    PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' ')))
+    PARTITION BY column_name,
+        lower(nfc_normalize(regexp_replace(spelling, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')))
     ORDER BY product_count DESC, spelling
 ) AS usual_spelling
 FROM spellings

@@ -6,35 +6,46 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokehouse.datasets import DATASETS, Dataset
-from spokehouse.errors import MissingColumnsError
-from spokehouse.functions.csv_text import column_names, has_content
+from spokehouse.datasets import DATASETS, Dataset, Kind
+from spokehouse.errors import MissingColumnsError, UnwritableValuesError
+from spokehouse.functions.csv_text import column_names, has_content, missing_columns
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.rows import on_all_cores
-from spokehouse.sources.folders import make_folder
+from spokehouse.operators.rows import first_of_each_task, on_all_cores
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.scratch import materialize, scratch_folder
 
 # Without the second option the reader would take a doubled backslash for an escaped one.
 CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": "\0"}
 
+# Up to this size, reading a whole file costs less than starting a task for its first line.
+SMALL_FILE_BYTES = 4 << 20
+
+# With these settings, each file of up to a terabyte is one task.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def read_csv_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """All records of a dataset, with every column of every file, as text.
 
     The files are `<name>.csv`, or lie in `<name>/` or `dataset=<name>/`, under `folder`. All
     headers are checked before this returns: it raises `MissingColumnsError` unless each of them
-    has every required column.
+    has every required column. For that, a large file is read no further than its header.
     """
     path = f"{folder}/{{{dataset.name}.csv,{dataset.name},dataset={dataset.name}}}"
     lines = spark.read.text(path)
-    headers = materialize(_find_headers(lines, dataset.columns))
+    file_count = len(lines._jdf.inputFiles())
+    headers = materialize(_as_headers(_first_lines_of_small_files(lines, dataset.columns)))
     columns = _describe_columns(headers)
-
-    file_count = len(lines.inputFiles())
-    files_with = {column.name: column.files for column in columns}
-    missing = [name for name in dataset.columns if files_with.get(name, 0) < file_count]
-    if missing:
-        raise MissingColumnsError(dataset.name, missing)
+    if _lacking(dataset, columns, file_count):
+        headers = headers.union(materialize(_as_headers(_first_lines_of_large_files(spark, path))))
+        columns = _describe_columns(headers)
+    if missing := _lacking(dataset, columns, file_count):
+        sound = headers.where(F.size(missing_columns("names", dataset.columns)) == 0)
+        raise MissingColumnsError(dataset.name, missing, file_count - sound.count())
 
     names = _without_namesakes([column.name for column in columns] or dataset.columns)
     if all(c.files == file_count and c.leftmost == c.rightmost for c in columns):
@@ -49,29 +60,44 @@ def unpack_csv_files(files: DataFrame) -> str:
     folder = scratch_folder(spark, "csv")
     names = [dataset.name for dataset in DATASETS]
     for name in names:
-        make_folder(spark, f"{folder}/dataset={name}")
+        Folder(spark, folder).make(f"dataset={name}")
     wanted = on_all_cores(files.where(F.col("dataset").isin(names)).select("dataset", "content"))
     wanted.write.mode("append").partitionBy("dataset").option("maxRecordsPerFile", 1).text(folder)
     return folder
 
 
+def fit_for_csv(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Text rows without line breaks, which would each turn one record into two.
+
+    In a number or flag a break becomes a space, which is typed the same. In any other value it
+    raises `UnwritableValuesError`, which names the columns.
+    """
+    exact = (Kind.TEXT, Kind.DATE)
+    padded = [column for column, kind in dataset.kinds.items() if kind not in exact]
+    others = [column for column in rows.columns if column not in padded]
+    breaks = [F.count_if(F.col(f"`{column}`").rlike(r"[\r\n]")) for column in others]
+    counts = rows.select(breaks).first() if others else []
+    if broken := [f"{n} in {dataset.name}.{column}" for column, n in zip(others, counts) if n]:
+        raise UnwritableValuesError(f"Values with line breaks: {', '.join(broken)}", sum(counts))
+    return rows.withColumns({column: F.translate(column, "\r\n", "  ") for column in padded})
+
+
 def write_csv_dataset(rows: DataFrame, folder: str, dataset: Dataset) -> None:
-    """Write text rows so that `read_csv_dataset` reads them back. Fails if the dataset exists."""
+    """Write the rows from `fit_for_csv` for `read_csv_dataset`. Fails if the dataset exists."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.options(**CSV_OPTIONS, **untrimmed).csv(f"{folder}/{dataset.name}")
 
 
-def _find_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
-    """`file` and the `names` in its first line with content.
+def _first_lines_of_small_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """`file` and its first `line` with content.
 
     Like Spark's CSV reader, this looks in a file's first block only. The text of a line is kept
     only if it mentions a required column, so the records collapse into one row before the shuffle.
     """
-    mentions_column = " OR ".join(f"contains(value, '{name}')" for name in required)
-    first_blocks = lines.where("_metadata.file_block_start = 0")
-    candidates = first_blocks.where(has_content(F.col("value"))).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(F.expr(mentions_column), F.col("value")).alias("line"),
+    mentions_column = " OR ".join(f"contains(line, '{name}')" for name in required)
+    candidates = _first_blocks(lines, f"_metadata.file_size <= {SMALL_FILE_BYTES}").select(
+        "file",
+        F.when(F.expr(mentions_column), F.col("line")).alias("line"),
         F.monotonically_increasing_id().alias("position"),
     )
     return (
@@ -79,10 +105,35 @@ def _find_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
         .agg(F.min("position").alias("position"))
         .groupBy("file")
         .agg(F.min_by("line", "position").alias("line"))
-        .select("file", column_names(F.col("line")).alias("names"))
     )
 
 
+def _first_lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same from one task per file, which stops at that line."""
+    session, settings = spark.newSession(), spark.conf.getAll | _ONE_FILE_PER_TASK
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    lines = _first_blocks(session.read.text(path), f"_metadata.file_size > {SMALL_FILE_BYTES}")
+    return first_of_each_task(lines)
+
+
+def _first_blocks(lines: DataFrame, of_files: str) -> DataFrame:
+    """`file` and `line` where there is content. Files that fail the condition are not opened."""
+    chosen = lines.where(of_files).where("_metadata.file_block_start = 0")
+    filled = chosen.where(has_content(F.col("value")))
+    return filled.selectExpr("_metadata.file_path AS file", "value AS line")
+
+
+def _as_headers(first_lines: DataFrame) -> DataFrame:
+    return first_lines.select("file", column_names(F.col("line")).alias("names"))
+
+
+def _lacking(dataset: Dataset, columns: list[Row], file_count: int) -> list[str]:
+    """The required columns that were not found in every file."""
+    files_with = {column.name: column.files for column in columns}
+    return [name for name in dataset.columns if files_with.get(name, 0) < file_count]
+
+
 def _describe_columns(headers: DataFrame) -> list[Row]:
     """One row per column name, from left to right: how many files have it, and where."""
     columns = (

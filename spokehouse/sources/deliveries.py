@@ -1,12 +1,16 @@
 """Cutting saved feeds back into the deliveries in which they arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import for_each
 from spokehouse.functions.dates import hour_number
 from spokehouse.operators.rows import union_all
+from spokehouse.sources.exports import read_export
+from spokehouse.sources.folders import Folder
+from spokehouse.sources.scratch import scratch_folder
 
 DELIVERY = "delivery"
 
@@ -30,3 +34,22 @@ def split_into_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """The rows of each of `count` deliveries, in order. No row is left out."""
     (numbered,) = number_deliveries([feed], count)
     return [numbered.where(F.col(DELIVERY) == n).drop(DELIVERY) for n in range(count)]
+
+
+def deliver_again(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], count: int = 3
+) -> Iterator[str]:
+    """Let whole exports arrive in a scratch folder, which is yielded after each delivery."""
+    exports = [read_export(spark, data_dir, table) for table in tables]
+    feeds = dict(zip(tables, number_deliveries(exports, count)))
+    folder = Folder(spark, scratch_folder(spark, "deliveries"))
+    held = f"{folder.name}/held"
+    for_each(spark, feeds, lambda t: feeds[t].write.partitionBy(DELIVERY).parquet(f"{held}/{t}"))
+    for number in range(count):
+        for table, rows in zip(tables, exports):
+            delivery = f"held/{table}/{DELIVERY}={number}"
+            for file in (files := folder.entries(delivery)):
+                folder.move(f"{delivery}/{file}", f"{table}.parquet/{number}-{file}")
+            if not files:
+                rows.limit(0).write.parquet(f"{folder.name}/{table}.parquet", mode="append")
+        yield folder.name

@@ -4,19 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.datasets import DATASETS, Dataset
 from spokehouse.operators.schema import require_columns
+from spokehouse.sources.folders import Folder
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stream_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of an export, and of all files that are added to it later, as a stream."""
+def has_export(spark: SparkSession, folder: str, table: str) -> bool:
+    return Folder(spark, folder).has(f"{table}.parquet")
+
+
+def stream_export(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of an export, and of all files that are added to it later, as a stream.
+
+    A batch takes whole files, at least one, up to `batch_bytes`.
+    """
     reader = spark.readStream.schema(read_export(spark, folder, table).schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A stream takes a single file only as the match of a pattern.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
+def read_feeds(spark: SparkSession, folder: str) -> dict[Dataset, DataFrame]:
+    """Those of the three change feeds that a folder holds."""
+    present = [dataset for dataset in DATASETS if has_export(spark, folder, dataset.feed)]
+    return {dataset: read_export(spark, folder, dataset.feed) for dataset in present}
+
+
 def read_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """A dataset's rows, all text. Raises `MissingColumnsError` if a required column is absent."""
     rows = read_export(spark, folder, dataset.name)

@@ -3,29 +3,52 @@
 from pyspark.sql import SparkSession
 
 
-def full_name(spark: SparkSession, folder: str) -> str:
-    """The folder's absolute URI. The catalog and the readers resolve a relative one differently."""
-    file_system, path = resolve(spark, folder)
-    return file_system.makeQualified(path).toString()
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder, with its parents, unless it exists."""
-    file_system, path = resolve(spark, folder)
-    file_system.mkdirs(path)
-
-
-def move_folder(spark: SparkSession, folder: str, new_name: str) -> bool:
-    """Rename a folder, and say whether there was one."""
-    file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return False
-    if not file_system.rename(path, resolve(spark, new_name)[1]):
-        raise OSError(f"Cannot rename {folder} to {new_name}")
-    return True
-
-
-def resolve(spark: SparkSession, folder: str):
-    """Hadoop's `FileSystem` and `Path` objects for a folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+class Folder:
+    """A folder, with the files and folders below it named by their relative paths."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self._new_path(name).getFileSystem(spark._jsc.hadoopConfiguration())
+        # An absolute URI, because the catalog and the readers resolve a relative one differently.
+        self.name: str = self.file_system.makeQualified(self._new_path(name)).toString()
+
+    def path(self, below: str = ""):
+        """Hadoop's `Path` object."""
+        return self._new_path(f"{self.name}/{below}")
+
+    def has(self, below: str) -> bool:
+        return self.file_system.exists(self.path(below))
+
+    def make(self, below: str = "") -> None:
+        """Create a folder, with its parents, unless it exists."""
+        self.file_system.mkdirs(self.path(below))
+
+    def entries(self, below: str) -> list[str]:
+        """The names in a folder, if there is one, except those that Spark's readers skip."""
+        found = self.file_system.listStatus(self.path(below)) if self.has(below) else []
+        names = (status.getPath().getName() for status in found)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken."""
+        self.file_system.mkdirs(self.path(target).getParent())
+        if not self.file_system.rename(self.path(source), self.path(target)):
+            raise OSError(f"Cannot rename {source} to {target} in {self.name}")
+
+    def read_text(self, file: str) -> str | None:
+        """The content of a small file, or None if it is absent."""
+        if not self.has(file):
+            return None
+        stream = self.file_system.open(self.path(file))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, file: str, text: str) -> None:
+        stream = self.file_system.create(self.path(file))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

@@ -1,15 +1,20 @@
 """A saved table into which changes are merged by key."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.operators.changes import VERSION, is_delete, latest_changes
 from spokehouse.operators.joins import balanced_join
-from spokehouse.sources.partitioned_table import Partition, PartitionedTable
+from spokehouse.sources.changeset import Changeset
 from spokehouse.sources.scratch import materialized
+from spokehouse.sources.table_folders import Partition
 from spokehouse.sources.warehouse import Warehouse
 
 BUCKET = "key_bucket"
@@ -29,17 +34,28 @@ class Bucketing:
     keys_per_run: int = 1_000_000
     buckets: int = 1024
 
+    @classmethod
+    def parse(cls, text: str) -> "Bucketing":
+        """Read `<keys per run>x<buckets>`, as in `50000x256`."""
+        keys_per_run, buckets = map(int, text.split("x"))
+        if min(keys_per_run, buckets) < 1:
+            raise ValueError(f"Both numbers of a bucketing must be positive: {text}")
+        return cls(keys_per_run, buckets)
+
     def of(self, key: str) -> Column:
         return F.expr(f"int(pmod(`{key}` DIV {self.keys_per_run}, {self.buckets}))")
 
+    def touched_by(self, rows: DataFrame, key: str) -> list[Partition]:
+        return list(map(tuple, rows.select(self.of(key)).distinct().collect()))
+
 
 class KeyedTable:
-    """Upserts and deletes on a table in a file format, rewriting only the buckets they touch.
+    """Upserts and deletes on a table in a file format, rewriting only the buckets they change.
 
     Each row keeps the `version` columns of the change that made it, and deletes are remembered in
-    `<table>_deletions`. A change takes effect only if nothing newer is known for its key, so
-    merges can be repeated, reordered and batched in any way. `can_be_rebuilt` halves the writing,
-    as `PartitionedTable` explains.
+    `<table>_deletions`. A change takes effect only if it is newer than all that is known of its
+    key, so merges can be repeated, reordered and batched in any way. Without a `bucketing`, the
+    table keeps the one that it has.
     """
 
     def __init__(
@@ -48,72 +64,99 @@ class KeyedTable:
         table: str,
         key: str,
         version: Sequence[str] = VERSION,
-        bucketing: Bucketing = Bucketing(),
-        can_be_rebuilt: bool = False,
+        bucketing: Bucketing | None = None,
     ):
         self._warehouse = warehouse
+        self._table = table
+        self._deletions = f"{table}_deletions"
         self._key = key
         self._version = list(version)
-        self._bucketing = bucketing
-        self._rows = PartitionedTable(warehouse, table, [BUCKET], can_be_rebuilt)
-        self._deletions = PartitionedTable(warehouse, f"{table}_deletions", [BUCKET])
+        self._bucketing = bucketing or self._saved_bucketing() or Bucketing()
+
+    def exists(self) -> bool:
+        """Whether the table is there, and was saved in buckets."""
+        return self._saved_bucketing() is not None
+
+    def read(self) -> DataFrame:
+        return self._warehouse.read(self._table).drop(BUCKET)
+
+    def changed_keys(self, buckets: Sequence[Partition] | None = None) -> DataFrame:
+        """The key and version of each row that a change has made, and of each delete."""
+        stored = self._warehouse.read(self._table, buckets).dropna(subset=self._version)
+        deleted = self._warehouse.read(self._deletions, buckets)
+        return self._as_deletions(stored).unionByName(deleted)
 
     def load(self, rows: DataFrame) -> None:
         """Start afresh from rows that have the version columns; null is older than any change."""
-        rows = self._with_bucket(rows)
-        self._deletions.overwrite(self._as_deletions(rows).limit(0))
-        self._rows.overwrite(rows)
-        self._record_bucketing()
+        with self._warehouse.changes() as change:
+            self.stage_load(change, rows)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply whole rows that have an optional `change_type`. Creates the table if needed."""
+        with self.news_in(changes) as news, self._warehouse.changes() as change:
+            self.stage_merge(change, news)
+
+    @contextmanager
+    def news_in(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """Those of the changes that will take effect, saved for the length of a block."""
         if "change_type" not in changes.columns:
             changes = changes.withColumn("change_type", F.lit("upsert"))
-        with materialized(self._with_bucket(self._latest(changes))) as latest:
-            self._create_if_absent(latest.drop("change_type"))
-            buckets = latest.groupBy(BUCKET).agg(F.bool_or(is_delete())).collect()
-            if not buckets:
-                return
-            merged = self._merged(latest, [(bucket,) for bucket, _ in buckets])
-            thinned = {(bucket,) for bucket, has_deletes in buckets if has_deletes}
-            emptied = self._rows.unfilled(thinned, merged)
-            self._rows.replace(merged)
-            self._rows.drop(emptied)
-            if thinned:
-                self._deletions.append(self._as_deletions(latest.where(is_delete())))
-
-    def read(self) -> DataFrame:
-        return self._rows.read().drop(BUCKET)
-
-    def _merged(self, latest: DataFrame, buckets: Sequence[Partition]) -> DataFrame:
-        """The new content of the buckets: a changed key keeps the newest that is known of it."""
-        stored = self._rows.read(buckets)
-        deleted = self._deletions.read(buckets).withColumn("change_type", F.lit("delete"))
-        known = stored.dropna(subset=self._version).unionByName(deleted, allowMissingColumns=True)
-        rivals = balanced_join(known, latest, [self._key], "semi", nulls_match=True)
-        winners = self._latest(rivals.unionByName(latest)).where(~is_delete())
-        untouched = balanced_join(stored, latest, [self._key], "anti", nulls_match=True)
-        return untouched.unionByName(winners.drop("change_type"))
+        latest = self._with_bucket(latest_changes(changes, [self._key], self._version))
+        self._create_or_check(latest.drop("change_type").schema)
+        with materialized(latest) as latest:
+            known = self.changed_keys(self._bucketing.touched_by(latest, self._key))
+            rivals = balanced_join(known, latest, [self._key], "semi", nulls_match=True)
+            version = F.struct(*self._version)
+            rivals = rivals.select(self._key, version.alias("_known"))
+            is_stale = version <= F.col("_known")
+            news = balanced_join(latest, rivals, [self._key], "anti", is_stale, nulls_match=True)
+            with materialized(news) as news:
+                yield news
+
+    def stage_load(self, change: Changeset, rows: DataFrame) -> None:
+        rows = self._with_bucket(rows)
+        self._stage_tables(change, rows, rows.schema)
+
+    def stage_merge(self, change: Changeset, news: DataFrame) -> None:
+        """Write, once, the new content of the buckets that the result of `news_in` falls into."""
+        has_deletes = dict(news.groupBy(BUCKET).agg(F.bool_or(is_delete())).collect())
+        if not has_deletes:
+            return
+        buckets = [(bucket,) for bucket in has_deletes]
+        stored = self._warehouse.read(self._table, buckets)
+        untouched = balanced_join(stored, news, [self._key], "anti", nulls_match=True)
+        merged = untouched.unionByName(news.where(~is_delete()).drop("change_type"))
+        writes = [lambda: change.replace_partitions(self._table, merged, buckets)]
+        if any(has_deletes.values()):
+            writes.append(lambda: self.stage_deletions(change, news.where(is_delete())))
+        side_by_side(self._warehouse.spark, *writes)
+
+    def stage_deletions(self, change: Changeset, rows: DataFrame) -> None:
+        """Remember that these rows are gone, so that no change up to theirs brings them back."""
+        change.append(self._deletions, self._as_deletions(rows.dropna(subset=self._version)))
+
+    def _stage_tables(
+        self, change: Changeset, rows: DataFrame | StructType, schema: StructType
+    ) -> None:
+        deletions = StructType([schema[name] for name in (self._key, *self._version, BUCKET)])
+        change.overwrite(self._deletions, deletions, [BUCKET])
+        bucketing = {_BUCKETING: json.dumps(asdict(self._bucketing))}
+        change.overwrite(self._table, rows, [BUCKET], bucketing)
+
+    def _create_or_check(self, schema: StructType) -> None:
+        """With other buckets than the table's own, a merge would overlook stored rows."""
+        if not self._warehouse.exists(self._table):
+            with self._warehouse.changes() as change:
+                self._stage_tables(change, schema, schema)
+        elif (saved := self._saved_bucketing() or "no buckets") != self._bucketing:
+            raise ValueError(f"{self._table} was saved with {saved}, not {self._bucketing}")
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return latest_changes(changes, [self._key], self._version)
+    def _saved_bucketing(self) -> Bucketing | None:
+        recorded = self._warehouse.get_property(self._table, _BUCKETING)
+        return Bucketing(**json.loads(recorded)) if recorded else None
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, self._bucketing.of(self._key))
 
     def _as_deletions(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._key, *self._version, BUCKET)
-
-    def _create_if_absent(self, like: DataFrame) -> None:
-        for saved, rows in ((self._rows, like), (self._deletions, self._as_deletions(like))):
-            self._warehouse.create_if_absent(saved.table, rows.schema, [BUCKET])
-        self._record_bucketing()
-
-    def _record_bucketing(self) -> None:
-        """With other buckets than the table's own, a merge would overlook stored rows."""
-        table = self._rows.table
-        recorded = self._warehouse.get_property(table, _BUCKETING)
-        if recorded is None:
-            self._warehouse.set_property(table, _BUCKETING, repr(self._bucketing))
-        elif recorded != repr(self._bucketing):
-            raise ValueError(f"{table} was saved with {recorded}, not {self._bucketing}")

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.folders import full_name, make_folder, resolve
+from spokehouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,25 +19,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that is removed when the application ends."""
     folder = _new_folder(spark, purpose)
-    file_system, path = resolve(spark, folder)
-    file_system.deleteOnExit(path)
-    return folder
+    folder.file_system.deleteOnExit(folder.path())
+    return folder.name
 
 
 @contextmanager
 def temporary_folder(
-    spark: SparkSession, purpose: str, keep_on_failure: bool = False
+    spark: SparkSession, purpose: str, parent: str | None = None, keep_with: str | None = None
 ) -> Iterator[str]:
-    """Make a new, empty folder that is removed at the end of a block."""
-    folder = _new_folder(spark, purpose)
-    keep = keep_on_failure
+    """Make a new, empty folder that is removed at the end of a block.
+
+    It lies in `parent`, by default the shared folder. It stays if it holds a file `keep_with`.
+    """
+    folder = _new_folder(spark, purpose, parent)
     try:
-        yield folder
-        keep = False
+        yield folder.name
     finally:
-        if not keep:
-            file_system, path = resolve(spark, folder)
-            file_system.delete(path, True)
+        if not (keep_with and folder.has(keep_with)):
+            folder.file_system.delete(folder.path(), True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,9 +60,10 @@ def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    folder = full_name(spark, f"{_shared_folder(spark)}/spokehouse-{purpose}-{uuid.uuid4().hex}")
-    make_folder(spark, folder)
+def _new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Folder:
+    name = f"spokehouse-{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{parent or _shared_folder(spark)}/{name}")
+    folder.make()
     return folder
 
 

@@ -1,28 +1,35 @@
-"""The schema of a Spark catalog into which tables are saved."""
+"""The folder in which tables are saved, and the schema of a Spark catalog that lists them."""
 
-import json
 import logging
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokehouse.concurrency import for_each
 from spokehouse.operators.rows import union_all
-from spokehouse.sources.folders import full_name, make_folder
+from spokehouse.sources.changeset import Changeset, property_file, unfinished_changeovers
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.table_folders import Partition, TableFolders
 
 log = logging.getLogger(__name__)
 
+FILE_FORMATS = ("parquet", "orc", "avro", "json")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A set of tables in one schema. Get one from `open` or `scratch`.
+    """A set of tables, each in a subfolder of `location`. Get one from `open` or `scratch`.
 
-    With a `location`, each table is an external one in a subfolder of its own name. Without, the
-    catalog decides where tables go.
+    All that is known of a table lies in its folder, so the next application needs only the
+    location. The catalog lists the tables as external ones, for those who query them in SQL.
+    A write that fails leaves the old table whole. There may be one writing application at a time.
     """
 
     spark: SparkSession
@@ -40,48 +47,48 @@ class Warehouse:
         location: str | None = None,
         table_format: str = "parquet",
     ) -> "Warehouse":
-        """Use a schema, creating it if it is absent. Without one, use the session's current one."""
-        location = full_name(spark, location) if location else None
-        warehouse = cls(spark, schema, catalog, location, table_format)
+        """Use a schema, creating it if it is absent. Without one, use the session's current one.
+
+        The location is by default the schema's own folder.
+        """
+        kind = cls if table_format in FILE_FORMATS else ManagedWarehouse
+        warehouse = kind(spark, schema, catalog, None, table_format)
         if schema:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {warehouse._namespace}")
-        in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if location is None and in_memory and catalog in (None, "spark_catalog"):
-            # The next session will not know managed tables, and refuse to reuse their folders.
-            return replace(warehouse, location=warehouse.folder())
-        return warehouse
+        location = location or warehouse._default_location()
+        return replace(warehouse, location=location and Folder(spark, location).name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new schema in the shared folder, whose files last until the application ends."""
-        folder = scratch_folder(spark, "tables")
-        warehouse = cls(spark, f"spokehouse_scratch_{uuid.uuid4().hex}", location=folder)
-        spark.sql(f"CREATE SCHEMA {warehouse._namespace} LOCATION {_literal(folder)}")
+        return cls(spark, location=scratch_folder(spark, "tables")).reopened()
+
+    def reopened(self) -> "Warehouse":
+        """The same location under a new schema, as an application without a metastore finds it."""
+        warehouse = replace(self, schema=f"spokehouse_scratch_{uuid.uuid4().hex}", catalog=None)
+        folder = _literal(scratch_folder(self.spark, "schema"))
+        self.spark.sql(f"CREATE SCHEMA {warehouse._namespace} LOCATION {folder}")
         return warehouse
 
     def name(self, table: str) -> str:
         """The table's quoted, qualified name. A catalog counts only together with a schema."""
         return f"{self._namespace}.{_quote(table)}" if self.schema else _quote(table)
 
-    def folder(self) -> str:
-        """The folder in which the tables lie."""
-        return self.location or self.spark.catalog.getDatabase(self._namespace).locationUri
-
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables unqualified."""
+        for table in self._settled().tables():
+            self._list_in_catalog(table)
         self.spark.sql(f"USE {self._namespace}")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        return self._settled().has(table)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+    def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table as it is now. Given partitions, only their folders are listed and read."""
+        return self._settled().read(table, partitions)
 
-    def find(self, table: str) -> DataFrame:
-        """Like `read`, but also for a table that a catalog without a metastore has forgotten."""
-        if self.location and not self.exists(table):
-            return self.spark.read.load(f"{self.location}/{table}", self.table_format)
-        return self.read(table)
+    def partition_columns(self, table: str) -> list[str]:
+        return self._settled().layout(table).partition_by
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of saved tables, as one query."""
@@ -90,98 +97,104 @@ class Warehouse:
             for table in tables
         )
 
+    @contextmanager
+    def changes(self) -> Iterator[Changeset]:
+        """Gather writes, which all take effect at the end of the block, or none if it fails."""
+        with Changeset.begin(self._settled()) as change:
+            yield change
+            change.commit()
+            self._settled()
+
     def create_if_absent(
         self, table: str, columns: StructType | str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Define a table. Files that an earlier session left in its folder become its rows."""
-        if self.exists(table):
-            return
-        ddl = columns if isinstance(columns, str) else columns.toNullable().toDDL()
-        statement = f"CREATE TABLE {self.name(table)} ({ddl}) USING {self.table_format}"
-        if partition_by:
-            statement += f" PARTITIONED BY ({', '.join(partition_by)})"
-        if self.location:
-            make_folder(self.spark, f"{self.location}/{table}")
-            statement += f" LOCATION {_literal(f'{self.location}/{table}')}"
-        self.spark.sql(statement)
-        if self.location and partition_by:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        if not self.exists(table):
+            schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+            with self.changes() as change:
+                change.overwrite(table, schema, partition_by)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table, its columns and properties included."""
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        writer = writer.options(partitionOverwriteMode="static", overwriteSchema=True)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if self.location:
-            writer = writer.option("path", f"{self.location}/{table}")
-        writer.saveAsTable(self.name(table))
-        self._refresh(table)
+        """Replace a table, its columns and properties included. The rows may come from it."""
+        with self.changes() as change:
+            change.overwrite(table, rows, partition_by)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables that do not depend on each other, side by side."""
-        for_each(self.spark, tables, lambda table: self.overwrite(table, tables[table]))
-
-    def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
-        """Replace the partitions into which the rows fall. The rows may come from the table."""
-        # Set on the table, because a session setting would also reach other threads' writes.
-        dynamic = "SERDEPROPERTIES (partitionOverwriteMode = 'dynamic')"
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET {dynamic}")
-        self._insert(table, rows, overwrite=True)
+        """Write several tables side by side, and replace them together."""
+        with self.changes() as change:
+            for_each(self.spark, tables, lambda table: change.overwrite(table, tables[table]))
 
-    def drop_partition(self, table: str, partition: Mapping[str, int | None]) -> None:
-        """Take a partition out of a table, if it is there.
-
-        Its folder is overwritten first: files left there would be rows again once the partition
-        is written to or recovered.
-        """
-        values = (f"{column} = {'NULL' if n is None else n}" for column, n in partition.items())
-        spec = f"PARTITION ({', '.join(values)})"
-        if not self.spark.sql(f"SHOW PARTITIONS {self.name(table)} {spec}").collect():
-            return
-        (details,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} {spec} AS JSON").first()
-        no_rows = self.read(table).drop(*partition).limit(0)
-        no_rows.write.save(json.loads(details)["location"], self.table_format, mode="overwrite")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {spec}")
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partitions: Collection[Partition] = ()
+    ) -> set[Partition]:
+        """Replace and return the partitions of the `rows`, and drop other given `partitions`."""
+        with self.changes() as change:
+            return change.replace_partitions(table, rows, partitions)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._insert(table, rows, overwrite=False)
+        """Add rows to a table, creating it if it is absent."""
+        with self.changes() as change:
+            change.append(table, rows)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, log how many rows it now holds, and return it as saved."""
         self.overwrite(table, rows)
         saved = self.read(table)
-        log.info("%s holds %d rows", self.name(table), saved.count())
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s holds %d rows", self.name(table), saved.count())
         return saved
 
-    def promote(self, candidate: str, table: str) -> None:
-        """Serve the table `candidate` under the name `table`. No rows are copied."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {self.name(candidate)} RENAME TO {self.name(table)}")
-
     def get_property(self, table: str, key: str) -> str | None:
         """The value of a table property, or None if the table or the property is absent."""
-        if not self.exists(table):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()).get(key)
+        return self._settled().read_text(property_file(table, key)) or None
 
     def set_property(self, table: str, key: str, value: str | None) -> None:
-        """Set a table property, or remove it with None."""
-        if value is None:
-            change = f"UNSET TBLPROPERTIES IF EXISTS ({_literal(key)})"
+        """Set a table property, or unset it with None."""
+        self._settled().write_text(property_file(table, key), value or "")
+
+    def _settled(self) -> TableFolders:
+        """The tables, once every committed change is in place."""
+        with _lock_of(self.location):
+            for changeover in unfinished_changeovers(self._folders):
+                for table in changeover.tables:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+                changeover.carry_out(self._folders)
+                for table in (*changeover.tables, *changeover.partitions):
+                    self._list_in_catalog(table, map(tuple, changeover.partitions.get(table, ())))
+        return self._folders
+
+    def _list_in_catalog(self, table: str, changed: Iterable[Partition] = ()) -> None:
+        name, layout = self.name(table), self._folders.layout(table)
+        is_listed = self.spark.catalog.tableExists(name)
+        if is_listed and self.spark.table(name).columns == layout.schema.names:
+            self.spark.catalog.refreshTable(name)
         else:
-            change = f"SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})"
-        self.spark.sql(f"ALTER TABLE {self.name(table)} {change}")
-
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
-        rows.sparkSession.catalog.refreshTable(self.name(table))
-        ordered = rows.select(*map(_quote, self.read(table).columns))
-        ordered.write.insertInto(self.name(table), overwrite)
-        self._refresh(table)
-
-    def _refresh(self, table: str) -> None:
-        """Forget the table's cached file list: a stream's batches write in another session."""
-        self.spark.catalog.refreshTable(self.name(table))
+            if is_listed:
+                self.spark.sql(f"DROP TABLE {name}")
+            columns = ", ".join(map(_quote, layout.partition_by))
+            self.spark.sql(
+                f"CREATE TABLE {name} ({layout.schema.toDDL()}) USING {self.table_format}"
+                + (columns and f" PARTITIONED BY ({columns})")
+                + f" LOCATION {_literal(f'{self.location}/{table}')}"
+            )
+            changed = self._folders.partitions(table)
+
+        added, dropped = [], []
+        for partition in filter(None, changed):
+            values = ("NULL" if value is None else value for value in partition)
+            pairs = ", ".join(f"{_quote(c)} = {v}" for c, v in zip(layout.partition_by, values))
+            is_there = self._folders.has(f"{table}/{layout.folder_of(partition)}")
+            (added if is_there else dropped).append(f"PARTITION ({pairs})")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
+
+    def _default_location(self) -> str | None:
+        return self.spark.catalog.getDatabase(self._namespace).locationUri
+
+    @cached_property
+    def _folders(self) -> TableFolders:
+        return TableFolders(self.spark, self.location, self.table_format)
 
     @property
     def _namespace(self) -> str:
@@ -190,6 +203,58 @@ class Warehouse:
         return ".".join(_quote(part) for part in (self.catalog, self.schema) if part)
 
 
+class ManagedWarehouse(Warehouse):
+    """Tables in a format with transactions of its own, such as Delta, left to a lasting catalog.
+
+    They can be read, replaced one by one and added to, which is all that a full load needs.
+    """
+
+    def use(self) -> None:
+        self.spark.sql(f"USE {self._namespace}")
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
+    def read(self, table: str, partitions: None = None) -> DataFrame:
+        return self.spark.table(self.name(table))
+
+    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        writer = self._writer(table, rows).partitionBy(*partition_by)
+        writer = writer.options(partitionOverwriteMode="static", overwriteSchema=True)
+        writer.saveAsTable(self.name(table), mode="overwrite")
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        for_each(self.spark, tables, lambda table: self.overwrite(table, tables[table]))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        self._writer(table, rows).saveAsTable(self.name(table), mode="append")
+
+    def get_property(self, table: str, key: str) -> str | None:
+        if not self.exists(table):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}")
+        return dict(properties.collect()).get(key) or None
+
+    def set_property(self, table: str, key: str, value: str | None) -> None:
+        setting = f"{_literal(key)} = {_literal(value or '')}"
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({setting})")
+
+    def _writer(self, table: str, rows: DataFrame):
+        writer = rows.write.format(self.table_format)
+        return writer.option("path", f"{self.location}/{table}") if self.location else writer
+
+    def _default_location(self) -> None:
+        return None
+
+    def _settled(self) -> TableFolders:
+        raise ValueError(f"This job needs tables in a file format: {', '.join(FILE_FORMATS)}")
+
+
+@cache
+def _lock_of(location: str) -> threading.Lock:
+    return threading.Lock()
+
+
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.datasets import LINES, PRODUCTS
 from spokehouse.functions.money import extended_price
-from spokehouse.incremental.merges import mergeable
+from spokehouse.operators.changes import mergeable
 from spokehouse.operators.schema import type_columns
 from spokehouse.plans.layers import keep_most_complete, type_changes
 from spokehouse.registry import job
@@ -36,7 +36,7 @@ def keep_current_lines(
 ) -> DataStreamWriter:
     """Apply the line feed's upserts and deletes, with their extended price, to a saved table."""
     table = KeyedTable(warehouse, CURRENT_LINES, LINES.key, bucketing=bucketing)
-    changes = mergeable(type_changes(line_feed, LINES), LINES).select(
+    changes = mergeable(type_changes(line_feed, LINES), LINES.key).select(
         *LINES.columns,
         extended_price().alias("TotalLineExtendedPrice"),
         "update_id",
@@ -48,20 +48,27 @@ def keep_current_lines(
 
 @job
 def stream_store_products(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Stream the product rows, keeping the most complete record of each product."""
     run = StreamRun(spark, data_dir, warehouse)
-    build = partial(keep_best_products, warehouse=run.warehouse)
+    build = partial(keep_best_products, warehouse=run.warehouse, bucketing=bucketing)
     run.process(PRODUCTS.store_table, [PRODUCTS.name], build)
-    return run.warehouse.find(PRODUCTS.store_table).drop(BUCKET)
+    return run.warehouse.read(PRODUCTS.store_table).drop(BUCKET)
 
 
 @job
 def stream_current_order_lines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Stream the line feed, keeping the current state of every changed line."""
     run = StreamRun(spark, data_dir, warehouse)
-    run.process(CURRENT_LINES, [LINES.feed], partial(keep_current_lines, warehouse=run.warehouse))
-    return run.warehouse.find(CURRENT_LINES).drop(BUCKET)
+    build = partial(keep_current_lines, warehouse=run.warehouse, bucketing=bucketing)
+    run.process(CURRENT_LINES, [LINES.feed], build)
+    return run.warehouse.read(CURRENT_LINES).drop(BUCKET)

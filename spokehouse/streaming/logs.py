@@ -1,6 +1,6 @@
 """Tables that a stream adds to exactly once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from spokehouse.functions.dates import month_number
 from spokehouse.operators.joins import with_new_key
+from spokehouse.sources.table_folders import Partition
 from spokehouse.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
@@ -36,20 +37,21 @@ class BatchLog:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Save the rows of a batch, and return them as saved."""
-        self._warehouse.overwrite_partitions(self._table, rows.withColumn(BATCH, F.lit(batch_id)))
-        return self.of(batch_id)
+        numbered = rows.withColumn(BATCH, F.lit(batch_id))
+        filled = self._warehouse.replace_partitions(self._table, numbered)
+        return self._warehouse.read(self._table, filled).drop(BATCH)
 
     def all(self) -> DataFrame:
-        return self._where("true")
+        return self._warehouse.read(self._table).drop(BATCH)
 
     def of(self, batch_id: int) -> DataFrame:
-        return self._where(f"{BATCH} = {batch_id}")
+        """The rows of one batch, from a log that has no other partition column."""
+        return self._warehouse.read(self._table, [(batch_id,)]).drop(BATCH)
 
-    def before(self, batch_id: int) -> DataFrame:
-        return self._where(f"{BATCH} < {batch_id}")
-
-    def _where(self, condition: str) -> DataFrame:
-        return self._warehouse.read(self._table).where(condition).drop(BATCH)
+    def before(self, batch_id: int, within: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of earlier batches, if wanted only `within` values of the other columns."""
+        rows = self._warehouse.read(self._table, within)
+        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 class ChangeLog:
@@ -72,8 +74,7 @@ class ChangeLog:
         moment = F.col("changed_at")
         months = F.sequence(month_number(moment - reach), month_number(moment + reach))
         mentioned = changes.select(F.explode(months)).distinct().collect()
-        is_near = F.col(_MONTH).isin([month for (month,) in mentioned])
-        return self._log.before(batch_id).where(is_near).drop(_MONTH)
+        return self._log.before(batch_id, list(map(tuple, mentioned))).drop(_MONTH)
 
     def add(self, batch_id: int, changes: DataFrame, earlier: DataFrame) -> DataFrame:
         """Save and return those changes that are not among the `earlier` ones, each once."""

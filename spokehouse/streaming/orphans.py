@@ -9,8 +9,10 @@ from spokehouse.operators.changes import is_delete
 from spokehouse.operators.joins import balanced_join, with_key_in, with_new_key
 from spokehouse.plans.layers import Layers, type_changes
 from spokehouse.registry import job
+from spokehouse.sources.keyed_table import Bucketing
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BATCH, BatchLog
+from spokehouse.streaming.lookups import Lookup
 from spokehouse.streaming.runner import StreamRun
 
 ORPHANS = "quarantine_line_changes"
@@ -29,8 +31,15 @@ class OrphanWatch:
     reported once that feed has passed the line's deadline. The line feed may lead or lag freely.
     """
 
-    def __init__(self, stored_headers: DataFrame, warehouse: Warehouse, wait_hours: int = 1):
-        self._stored_headers = stored_headers
+    def __init__(
+        self,
+        stored_headers: DataFrame,
+        warehouse: Warehouse,
+        wait_hours: int = 1,
+        bucketing: Bucketing = Bucketing(),
+    ):
+        stored_ids = stored_headers.select(HEADERS.key)
+        self._stored = Lookup(warehouse, "state_stored_orders", stored_ids, HEADERS.key, bucketing)
         self._warehouse = warehouse
         self._deadline = F.expr(f"received_at + INTERVAL {wait_hours} HOURS")
         self._arrivals = BatchLog(warehouse, "state_order_arrivals", _ARRIVAL)
@@ -65,6 +74,9 @@ class OrphanWatch:
                 F.max("received_at").alias("last_received"),
             )
         )
+        # A row without an order carries the clock through batches that bring no header.
+        carried = self._arrivals.of(batch_id - 1).selectExpr("max(last_received) AS last_received")
+        arrivals = arrivals.unionByName(carried, allowMissingColumns=True)
         arrived = self._arrivals.write(batch_id, arrivals)
         (clock,) = arrived.selectExpr("string(max(last_received))").first()
 
@@ -78,7 +90,7 @@ class OrphanWatch:
 
     def _orders_of(self, lines: DataFrame) -> DataFrame:
         """The known orders of the lines: whether each `is_stored`, and its `first_received`."""
-        stored = self._stored_headers.selectExpr(HEADERS.key, "true AS is_stored")
+        stored = self._stored.near(lines).selectExpr(HEADERS.key, "true AS is_stored")
         known = stored.unionByName(self._arrivals.all(), allowMissingColumns=True)
         return (
             with_key_in(known, lines, [HEADERS.key])
@@ -101,12 +113,21 @@ class OrphanWatch:
 
 @job
 def stream_orphan_lines(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    final: bool = True,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
-    """Stream both order feeds, reporting the lines whose order is over an hour late."""
+    """Stream both order feeds, reporting the lines whose order is over an hour late.
+
+    With `final`, the feeds end with this run, so lines that are still waiting are reported too.
+    Turn it off for scheduled runs, after which their orders may yet arrive.
+    """
     run = StreamRun(spark, data_dir, warehouse)
-    watch = OrphanWatch(Layers(spark, data_dir).headers, run.warehouse)
-    run.process(ORPHANS, [LINES.feed, HEADERS.feed], watch.watch)
-    if run.is_trial:
+    watch = OrphanWatch(Layers(spark, data_dir).headers, run.warehouse, bucketing=bucketing)
+    # Files that arrive together have no order, so the clock must see all new headers at once.
+    run.process(ORPHANS, [LINES.feed, HEADERS.feed], watch.watch, at_once=[HEADERS.feed])
+    if final:
         watch.close()
     return run.warehouse.read(ORPHANS).drop(BATCH)

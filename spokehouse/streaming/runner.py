@@ -1,42 +1,52 @@
-"""Running streams: over what has arrived since the last run, or over a whole saved feed."""
+"""Running a stream over what has arrived in an export since its last run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.concurrency import for_each
-from spokehouse.sources.deliveries import DELIVERY, number_deliveries
-from spokehouse.sources.exports import read_export, stream_export
-from spokehouse.sources.folders import move_folder
-from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.deliveries import deliver_again
+from spokehouse.sources.exports import stream_export
 from spokehouse.sources.warehouse import Warehouse
 
 # Makes a writer of one streaming DataFrame per table.
 Build = Callable[..., DataStreamWriter]
 
+# The session setting for the bytes of files that one batch takes from an export.
+BATCH_BYTES_SETTING = "spark.spokehouse.maxBytesPerBatch"
+_DEFAULT_BATCH_BYTES = 64 << 30
+
 
 class StreamRun:
-    """One run of a stream over the exports in a folder.
+    """One run of a stream, which takes up the files added to the exports since the last one.
 
-    With a warehouse, the run takes up the files that were added since the last one. Its checkpoint
-    lies beside the tables, because neither is of use without the other. Without a warehouse it is
-    a trial, in which all rows are replayed into scratch tables.
+    The checkpoint lies beside the tables, because neither is of use without the other. Without a
+    warehouse there is no last run, so the exports' history is played back into scratch tables: they
+    arrive again in several deliveries, and each is taken up as a scheduled run would do it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None):
         self._spark = spark
         self._data_dir = data_dir
-        self.is_trial = warehouse is None
+        self._plays_back = warehouse is None
         self.warehouse = warehouse or Warehouse.scratch(spark)
 
-    def process(self, name: str, tables: Sequence[str], build: Build) -> None:
-        """Stream the tables through a writer. `name` tells its checkpoint from those of others."""
-        if self.is_trial:
-            replay([read_export(self._spark, self._data_dir, table) for table in tables], build)
-        else:
-            streams = [stream_export(self._spark, self._data_dir, table) for table in tables]
-            catch_up(build(*streams), f"{self.warehouse.folder()}/checkpoints/{name}")
+    def process(
+        self, name: str, tables: Sequence[str], build: Build, at_once: Collection[str] = ()
+    ) -> None:
+        """Stream the tables through a writer. `name` tells its checkpoint from those of others.
+
+        A backlog is cut into batches, except that of the tables which are to be taken `at_once`.
+        """
+        spark, writer = self._spark, None
+        limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+        limits = {table: None if table in at_once else limit for table in tables}
+        arrivals = [self._data_dir]
+        if self._plays_back:
+            arrivals = deliver_again(spark, self._data_dir, tables)
+        for folder in arrivals:
+            writer = writer or build(*[stream_export(spark, folder, t, limits[t]) for t in tables])
+            catch_up(writer, f"{self.warehouse.location}/checkpoints/{name}")
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -46,41 +56,3 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def replay(feeds: Sequence[DataFrame], build: Build, deliveries: int = 3) -> None:
-    """Send saved feeds, whole, through the writer that `build` makes of their streams.
-
-    The rows are released in several deliveries, and the stream is resumed after each, as a
-    scheduled run would do it.
-    """
-    spark = feeds[0].sparkSession
-    held = [_HeldFeed(feed) for feed in number_deliveries(feeds, deliveries)]
-    for_each(spark, held, _HeldFeed.write)
-    writer, checkpoint = build(*[feed.stream() for feed in held]), scratch_folder(spark, "stream")
-    for number in range(deliveries):
-        for feed in held:
-            feed.release(number)
-        catch_up(writer, checkpoint)
-
-
-class _HeldFeed:
-    """A feed that is written in one pass, and shown to its stream one delivery at a time."""
-
-    def __init__(self, numbered: DataFrame):
-        self._numbered = numbered
-        self._no_rows = numbered.drop(DELIVERY).limit(0)
-        self._spark = numbered.sparkSession
-        self._folder = scratch_folder(self._spark, "feed")
-
-    def write(self) -> None:
-        self._numbered.write.partitionBy(DELIVERY).parquet(f"{self._folder}/held")
-
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._no_rows.schema)
-        return reader.parquet(f"{self._folder}/released-*")
-
-    def release(self, number: int) -> None:
-        released = f"{self._folder}/released-{number}"
-        if not move_folder(self._spark, f"{self._folder}/held/{DELIVERY}={number}", released):
-            self._no_rows.write.parquet(released)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.concurrency import side_by_side
-from spokehouse.datasets import HEADERS, LINES
+from spokehouse.datasets import HEADERS, LINES, PRODUCTS
 from spokehouse.operators.changes import is_delete
 from spokehouse.operators.schema import type_columns
 from spokehouse.plans.analysis import TOP_COLORS, pick_top_colors, read_analysis, sum_color_revenue
@@ -25,33 +25,39 @@ from spokehouse.plans.sales import (
     order_year,
 )
 from spokehouse.registry import job
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.keyed_table import Bucketing
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.logs import BatchLog, ChangeLog
+from spokehouse.streaming.lookups import Lookup
 from spokehouse.streaming.runner import StreamRun
 
 FEED_METRICS = "quality_header_feed"
 
 
 def track_top_colors(
-    lines: DataFrame, headers: DataFrame, products: DataFrame, warehouse: Warehouse
+    lines: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataStreamWriter:
     """Refresh each year's top colour after every batch of raw order lines.
 
     The stored `headers` and published `products` are at rest. What the batches need of them is
-    worked out once, at the start.
+    saved until they change, and a batch reads only the buckets of its own orders.
     """
-    order_years, colors = side_by_side(
-        warehouse.spark,
-        lambda: materialize(count_headers(headers, order_year())),
-        lambda: materialize(products.select("ProductID", "Color")),
-    )
+    years, colors = count_headers(headers, order_year()), products.select(PRODUCTS.key, "Color")
+    order_years = Lookup(warehouse, "state_order_years", years, HEADERS.key, bucketing)
+    product_colors = Lookup(warehouse, "state_product_colors", colors, PRODUCTS.key, bucketing)
     measures = ", ".join(f"{name} {sql_type}" for name, sql_type in MEASURES.items())
     totals = BatchLog(warehouse, "state_color_revenue", f"OrderYear int, Color string, {measures}")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        sales = join_sales(order_years, measure_lines(type_columns(batch, LINES)))
-        added = sum_color_revenue(sales, colors)
+        typed = type_columns(batch, LINES)
+        years, colors = side_by_side(
+            warehouse.spark, lambda: order_years.near(typed), product_colors.all
+        )
+        added = sum_color_revenue(join_sales(years, measure_lines(typed)), colors)
         revenue = add_up(totals.of(batch_id - 1).unionByName(added), "OrderYear", "Color")
         saved = totals.write(batch_id, revenue)
         warehouse.overwrite(TOP_COLORS, pick_top_colors(saved, "line_count"))
@@ -95,16 +101,18 @@ def track_feed_quality(
 
 @job
 def stream_top_color_by_year(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Stream the order lines, keeping the top colour of each year current."""
-    run = StreamRun(spark, data_dir, warehouse)
-    layers = Layers(spark, data_dir)
-    run.process(
-        TOP_COLORS,
-        [LINES.name],
-        lambda lines: track_top_colors(lines, layers.headers, layers.products, run.warehouse),
-    )
+    run, layers = StreamRun(spark, data_dir, warehouse), Layers(spark, data_dir)
+
+    def build(lines: DataFrame) -> DataStreamWriter:
+        return track_top_colors(lines, layers.headers, layers.products, run.warehouse, bucketing)
+
+    run.process(TOP_COLORS, [LINES.name], build)
     return read_analysis(run.warehouse, TOP_COLORS)
 
 
@@ -115,4 +123,4 @@ def stream_feed_quality(
     """Stream the header feed, counting repeated, late and unusable changes per day."""
     run = StreamRun(spark, data_dir, warehouse)
     run.process(FEED_METRICS, [HEADERS.feed], partial(track_feed_quality, warehouse=run.warehouse))
-    return run.warehouse.find(FEED_METRICS)
+    return run.warehouse.read(FEED_METRICS)

@@ -1,6 +1,7 @@
 """The command line, run inside the tests' session."""
 
 import uuid
+from datetime import datetime
 
 import pytest
 
@@ -52,6 +53,26 @@ def test_a_salvaged_load_can_be_reported_on_from_its_folder(tmp_path, target, ca
     assert "|24.5000 " in capsys.readouterr().out
 
 
+def test_every_later_step_needs_only_the_location_of_a_load(tmp_path, capsys):
+    def run(*arguments):
+        target = ["--schema", f"cli_{uuid.uuid4().hex}", "--location", str(tmp_path / "tables")]
+        assert main([*arguments, *target]) == 0
+        return capsys.readouterr().out
+
+    change = {"update_id": 1, "changed_at": datetime(2026, 1, 1), "ProductID": "1", "Color": "Tan"}
+    exports = write_tables(tmp_path / "exports", **sound_tables(), product_updates=[change])
+    run("refresh", exports, "--parquet", "--stop-after", "store")
+    run("run", "publish_product")
+    run("run", "publish_orders")
+    assert TOP_COLOR_LINE in run("run", "top_color_by_year")
+    assert "|Bikes" in run("run", "avg_leadtime_by_category")
+    run("land", exports)
+    assert "|2023-12-29" in run("run", "lead_time_with_holidays")
+    assert "|Tan" in run("update", exports, "--bucketing", "10x4")
+    assert "|archived_rows" in run("archive", "2024-01-01")
+    assert "|stopped" in run("log")
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path):
     folder, output = write_tables(tmp_path, **sound_tables()), str(tmp_path / "result")
     options = ["--set", "share=1", "--output", output]
@@ -66,7 +87,7 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path):
         ("consistent_order_sample unread --set size=1", "has no parameter"),
         ("consistent_order_sample unread --schema s", "keeps no tables"),
         ("consistent_order_sample", "or the --schema of a load"),
-        ("publish_orders --schema s", "needs a folder of exports"),
+        ("store_products --schema s", "needs a folder of exports"),
     ],
 )
 def test_options_that_a_job_cannot_take_are_refused(arguments, complaint):

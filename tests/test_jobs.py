@@ -1,7 +1,7 @@
 """Every job against its SQL statement or its properties.
 
 All jobs run on supplied, awkward and empty exports. Those that can read a warehouse also run on
-the awkward tables as a load would have saved them.
+the awkward tables as the load jobs have saved them.
 """
 
 import inspect
@@ -10,12 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spokehouse.concurrency import for_each
 from spokehouse.crosscheck import statements
-from spokehouse.datasets import DATASETS
-from spokehouse.plans.layers import Layers
-from spokehouse.plans.publish import to_published
-from spokehouse.plans.store import read_store_tables, write_store_tables
+from spokehouse.operators import ordered
+from spokehouse.plans.publish import publish_orders, publish_product
+from spokehouse.plans.raw import land_side_tables
+from spokehouse.plans.refresh import run_refresh
 from spokehouse.registry import all_jobs
+from spokehouse.sources.exports import read_datasets
 from spokehouse.sources.warehouse import Warehouse
 from tests.properties import CHECKS
 from tests.support import assert_same_table, physical_plan, query
@@ -39,16 +41,12 @@ def exports(folders):
 @pytest.fixture(scope="module")
 def sources(spark, exports):
     """What the jobs are given for each input."""
-    layers, warehouse = Layers(spark, exports["saved"]), Warehouse.scratch(spark)
-    write_store_tables(layers.all_raw(), warehouse)
-    warehouse.overwrite_all(
-        {
-            **{dataset.raw_table: layers.raw(dataset) for dataset in DATASETS},
-            **{name: layers.table(name) for name in ("holidays", *[d.feed for d in DATASETS])},
-            **to_published(read_store_tables(warehouse)),
-        }
-    )
-    return exports | {"saved": warehouse}
+    folder, warehouse = exports["saved"], Warehouse.scratch(spark)
+    assert run_refresh(folder, warehouse, read=read_datasets).status == "broken_keys"
+    land_side_tables(folder, warehouse)
+    for publish_unchecked in (publish_product, publish_orders):
+        publish_unchecked(spark, folder, warehouse)
+    return exports | {"saved": warehouse.reopened()}
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +80,16 @@ def test_job_equals_its_statement(results, exports, job, tables):
 @pytest.mark.parametrize(("job", "tables"), cases(CHECKS))
 def test_job_has_its_properties(results, exports, job, tables):
     CHECKS[job](results[job, tables].result(), exports[tables])
+
+
+def test_rankings_and_running_sums_carry_across_slices(spark, folders, many_slices, monkeypatch):
+    def check(job):
+        result = JOBS[job](spark, folders["awkward"]).toArrow()
+        if job in CHECKS:
+            CHECKS[job](result, folders["awkward"])
+        else:
+            assert_same_table(result, query(folders["awkward"], STATEMENTS[job]))
+
+    monkeypatch.setattr(ordered, "TASK_ROWS", 6)
+    users = [job for job, function in JOBS.items() if "OrderedGroups" in function.__globals__]
+    assert {"freight_allocation", "product_history"} < set(for_each(spark, users, check))

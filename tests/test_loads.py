@@ -1,14 +1,27 @@
 """What the batch loads leave in the warehouse, also when they are stopped or refused."""
 
-from datetime import datetime
+import inspect
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from spokehouse.datasets import HEADERS, LINES, PRODUCTS
-from spokehouse.errors import KeyCheckError, MissingColumnsError, UnreadableValuesError
+from spokehouse.concurrency import for_each
+from spokehouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS
+from spokehouse.errors import (
+    DataCheckError,
+    KeyCheckError,
+    MissingColumnsError,
+    UnreadableValuesError,
+)
+from spokehouse.incremental.archive import (
+    ORDER_TABLES,
+    archive_old_orders,
+    archive_orders,
+    count_archive,
+)
 from spokehouse.incremental.orders import (
     MonthlyOrders,
     backfill_changed_months,
@@ -18,18 +31,25 @@ from spokehouse.incremental.restatement import restate_color_revenue
 from spokehouse.incremental.update import apply_feeds
 from spokehouse.plans.analysis import LEAD_TIMES, TOP_COLORS, top_color_by_year
 from spokehouse.plans.guarded import SERVED_TABLES, check_then_publish, offer_load
-from spokehouse.plans.layers import PUBLISHED_ORDERS, Layers
+from spokehouse.plans.layers import PUBLISHED_ORDERS, PUBLISHED_PRODUCTS, Layers
+from spokehouse.plans.load_log import read_log
 from spokehouse.plans.publish import write_publish_tables
 from spokehouse.plans.quarantine import quarantine_table, refresh_with_quarantine
-from spokehouse.plans.raw import REFUSED_PRODUCT_DROPS, land_product_files, load_raw_tables
+from spokehouse.plans.raw import (
+    REFUSED_PRODUCT_DROPS,
+    land_product_files,
+    land_side_tables,
+    load_raw_tables,
+)
 from spokehouse.plans.refresh import STAGES, TABLES, run_refresh
+from spokehouse.plans.star import DATE_DIMENSION, PRODUCT_DIMENSION, build_sales_star
 from spokehouse.plans.store import KEY_CHECKS, store_and_check_keys
 from spokehouse.quality.columns import REJECTED_VALUES, unreadable_values
 from spokehouse.quality.orders import FAILED_LINES, order_expectations
 from spokehouse.quality.sampling import consistent_order_sample
+from spokehouse.registry import all_jobs
 from spokehouse.sources.csv_folder import read_csv_dataset
-from spokehouse.sources.exports import read_datasets
-from spokehouse.sources.warehouse import Warehouse
+from spokehouse.sources.exports import read_datasets, read_feeds
 from tests.support import assert_same_table, rows_of
 from tests.tables import (
     arrow_table,
@@ -60,13 +80,17 @@ def test_a_stopped_refresh_resumes_over_leftovers_and_redoes_nothing(spark, ware
     assert stopped.written == STAGES["raw"] + STAGES["store"]
     finished_files = files_of(warehouse, stopped.written)
 
-    resumed = run_refresh(folder, warehouse, load_id="monday")
+    resumed = run_refresh(folder, warehouse.reopened(), load_id="monday")
     assert (resumed.written, resumed.failure) == (TABLES, None)
     assert files_of(warehouse, stopped.written) == finished_files
     assert rows_of(warehouse.read(TOP_COLORS)) == TOP_COLOR_ROWS
     assert rows_of(warehouse.read(LEAD_TIMES)) == [("Bikes", 2.0), ("Clothing", 3.5)]
     assert "id" not in warehouse.read(PUBLISHED_ORDERS).columns
 
+    run_refresh("not even read", warehouse.reopened(), load_id="monday")
+    attempts = rows_of(read_log(warehouse)["attempt", "status", "published_lines"])
+    assert attempts == [(1, "stopped", 9), (2, "completed", 3), (3, "skipped", 3)]
+
 
 def test_a_failed_key_check_stops_the_next_load_before_publishing(warehouse, tmp_path):
     run_refresh(write_csv_folder(tmp_path / "good", sound_tables()), warehouse)
@@ -79,6 +103,8 @@ def test_a_failed_key_check_stops_the_next_load_before_publishing(warehouse, tmp
     report = {table: rest for table, *rest in rows_of(result.report())}
     assert report[LINES.store_table] == [True, 4, None]
     assert report[PUBLISHED_ORDERS] == [False, None, None]
+    entry = read_log(warehouse).where("attempt = 2")["status", "problems", "failed_check"].first()
+    assert entry == ("broken_keys", 1, str(result.failure))
 
 
 def test_a_missing_column_stops_a_load_before_any_write(spark, warehouse, tmp_path):
@@ -120,11 +146,12 @@ def test_store_tables_marked_as_failed_cannot_be_published(spark, warehouse, tmp
 def test_only_sound_loads_replace_the_served_tables(spark, warehouse, tmp_path):
     def offer(name, tables):
         offer_load(read_datasets(spark, write_tables(tmp_path / name, **tables)), warehouse)
-        return files_of(warehouse, SERVED_TABLES)
+        return files_of(warehouse.reopened(), SERVED_TABLES)
 
     first = offer("first", sound_tables())
     assert offer("refused", with_orphan()) == first
     assert warehouse.read(PUBLISHED_ORDERS).count() == 3
+    assert warehouse.read(f"refused_{LINES.store_table}").count() == 4
 
     shorter = sound_tables()
     shorter[LINES.name].pop()
@@ -191,13 +218,13 @@ def test_a_correction_rewrites_only_its_months_and_can_be_repeated(spark, wareho
     monthly.publish(layers.orders)
 
     def december_files():
-        return rows_of(monthly.table.read([(2023, 12)]).select("_metadata.file_path"))
+        return rows_of(monthly.read([(2023, 12)]).select("_metadata.file_path"))
 
     untouched = december_files()
     correction = work_out_correction(layers.headers, layers.lines, layers.changes(HEADERS))
     for rewritten in ({(2024, 2), (2024, 3)}, {(2024, 3)}):
         assert monthly.correct(correction) == rewritten
-        saved = monthly.table.read().select("SalesOrderDetailID", "OrderYear", "OrderMonth")
+        saved = monthly.read().select("SalesOrderDetailID", "OrderYear", "OrderMonth")
         assert rows_of(saved) == [(100, 2023, 12), (101, 2023, 12), (102, 2024, 3)]
     assert december_files() == untouched
 
@@ -226,18 +253,103 @@ def test_saved_layers_equal_those_derived_from_the_exports(spark, warehouse, tmp
         assert_same_table(saved, expected)
 
 
-def test_updates_build_on_each_other_and_leave_other_months_alone(spark, warehouse, tmp_path):
+def update(warehouse, folder, **feeds):
+    """Apply feeds as an application that knows only the location."""
+    apply_feeds(read_feeds(warehouse.spark, write_tables(folder, **feeds)), warehouse.reopened())
+
+
+def test_updates_build_on_each_other_and_leave_other_months_alone(warehouse, tmp_path):
     run_refresh(write_csv_folder(tmp_path / "csv", sound_tables()), warehouse)
-    feeds = {"product_updates": [change(1, ProductID="2", Color="Teal")]}
-    apply_feeds(write_tables(tmp_path / "monday", **feeds), warehouse)
+    recoloured = {"product_updates": [change(1, ProductID="2", Color="Teal")]}
+    update(warehouse, tmp_path / "monday", **recoloured)
     assert rows_of(warehouse.read(TOP_COLORS)) == [TOP_COLOR_ROWS[0], (2024, "Teal", 8)]
     december = [f for f in warehouse.read(PUBLISHED_ORDERS).inputFiles() if "OrderMonth=12" in f]
 
-    feeds["detail_updates"] = [change(1, "delete", SalesOrderDetailID="102")]
-    reopened = Warehouse.open(spark, f"{warehouse.schema}_again", location=warehouse.location)
-    apply_feeds(write_tables(tmp_path / "tuesday", **feeds), reopened)
-    assert rows_of(reopened.read(TOP_COLORS)) == TOP_COLOR_ROWS[:1]
-    assert reopened.read(PUBLISHED_ORDERS).inputFiles() == december
+    deleted = {"detail_updates": [change(1, "delete", SalesOrderDetailID="102")]}
+    update(warehouse, tmp_path / "tuesday", **deleted)
+    assert rows_of(warehouse.read(TOP_COLORS)) == TOP_COLOR_ROWS[:1]
+    assert warehouse.read(PUBLISHED_ORDERS).inputFiles() == december
+    assert rows_of(warehouse.read(PUBLISHED_PRODUCTS).select("Color")) == [("Red",), ("Teal",)]
+
+    files = files_of(warehouse, TABLES + [dataset.raw_feed for dataset in DATASETS])
+    update(warehouse, tmp_path / "replayed", **recoloured, **deleted)
+    update(warehouse, tmp_path / "empty")
+    assert files_of(warehouse, files) == files
+
+
+def test_after_two_updates_every_report_equals_that_of_the_changed_data(spark, warehouse, tmp_path):
+    tables = sound_tables()
+    run_refresh(write_csv_folder(tmp_path / "csv", tables), warehouse)
+    product = {"ProductID": "1", "Color": "Teal", "ListPrice": "$5"}
+    header = {"SalesOrderID": "12", "OrderDate": "2025-03", "CustomerID": "5", "Freight": "3"}
+    moved = tables[LINES.name][0] | {"SalesOrderID": "12"}
+    monday = {PRODUCTS.feed: [change(1, **product)], LINES.feed: [change(2, **moved)]}
+    tuesday = {
+        HEADERS.feed: [change(1, **header), change(2, "delete", SalesOrderID="11")],
+        LINES.feed: [change(1, **moved | {"OrderQty": "99"})],
+    }
+    update(warehouse, tmp_path / "monday", **monday)
+    update(warehouse, tmp_path / "tuesday", **tuesday)
+
+    tables[PRODUCTS.name][:2], tables[HEADERS.name][1] = [product], header
+    tables[LINES.name][0] = moved
+    feeds = {d.feed: monday.get(d.feed, []) + tuesday.get(d.feed, []) for d in DATASETS}
+    changed = write_tables(tmp_path / "changed", **tables, **feeds)
+    land_side_tables(changed, warehouse)
+    reports = [job for job in all_jobs().values() if "source" in inspect.signature(job).parameters]
+
+    def differs(report) -> bool:
+        return rows_of(report(spark, warehouse)) != rows_of(report(spark, changed))
+
+    assert [r.__name__ for r, wrong in for_each(spark, reports, differs).items() if wrong] == []
+
+
+def test_a_load_that_is_stored_but_not_published_cannot_be_updated(warehouse, tmp_path):
+    run_refresh(write_csv_folder(tmp_path / "csv", with_orphan()), warehouse, "bad")
+    with pytest.raises(DataCheckError, match="Load bad is stored but not published"):
+        update(warehouse, tmp_path / "feeds", product_updates=[change(1, ProductID="2")])
+
+
+def test_archiving_leaves_recent_months_alone_and_can_be_repeated(spark, warehouse, tmp_path):
+    folder, new_year = write_tables(tmp_path, **with_orphan()), date(2024, 1, 1)
+    archive_old_orders(spark, folder, warehouse, before=date(2000, 1, 1))
+    february = warehouse.read(PUBLISHED_ORDERS, [(2024, 2)]).inputFiles()
+    archive_orders(warehouse.reopened(), new_year)
+    assert warehouse.read(PUBLISHED_ORDERS).inputFiles() == february
+
+    counts = rows_of(count_archive(warehouse))
+    assert (LINES.store_table, None, 2, 2) in counts
+    archive_orders(warehouse.reopened(), new_year)
+    assert rows_of(count_archive(warehouse)) == counts
+    assert rows_of(archive_old_orders(spark, folder, warehouse, new_year)) == counts
+
+
+def test_a_replayed_change_does_not_bring_an_archived_order_back(warehouse, tmp_path):
+    run_refresh(write_csv_folder(tmp_path / "csv", sound_tables()), warehouse)
+    feeds = {HEADERS.feed: [change(1, SalesOrderID="10", OrderDate="2023-12-30")]}
+    update(warehouse, tmp_path / "first", **feeds)
+    archive_orders(warehouse, date(2024, 1, 1))
+    update(warehouse, tmp_path / "again", **feeds)
+    for table in ORDER_TABLES:
+        assert rows_of(warehouse.read(table).select("SalesOrderID")) == [(11,)]
+
+
+def test_members_of_the_star_keep_their_keys(spark, warehouse, tmp_path):
+    tables = sound_tables()
+    build_sales_star(spark, write_tables(tmp_path / "first", **tables), warehouse)
+    tables[PRODUCTS.name] = [{"ProductID": "2", "Color": "Teal"}, {"ProductID": "-7"}]
+    tables[LINES.name][0]["ProductID"] = "0"
+    build_sales_star(spark, write_tables(tmp_path / "second", **tables), warehouse.reopened())
+    products = warehouse.read(PRODUCT_DIMENSION)
+    assert rows_of(products["product_key", "ProductID", "Color", "product_inferred"]) == [
+        (0, None, None, False),
+        (1, 1, "Red", False),
+        (2, 2, "Teal", False),
+        (3, -7, "N/A", False),
+        (4, 0, None, True),
+    ]
+    days = [key for key, *_ in rows_of(warehouse.read(DATE_DIMENSION))]
+    assert (days[:2], days[-1], len(days)) == ([0, 20231229], 20240208, 43)
 
 
 def test_a_restatement_refreshes_the_top_colours(spark, warehouse, tmp_path):

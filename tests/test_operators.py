@@ -93,7 +93,8 @@ def test_new_keys_are_found_without_shuffling_the_large_table(spark):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(new))
 
 
-def test_an_as_of_join_finds_the_latest_version_on_or_before_the_day(spark, draw):
+@pytest.mark.parametrize("long_history", [0, 5, 32])
+def test_an_as_of_join_finds_the_latest_version_on_or_before_the_day(spark, draw, long_history):
     days = [None, date(1900, 1, 1)]
     days += [date(1969, 9, 1) + timedelta(days=n) for n in range(0, 400, 8)]
     versions = {(key, day): draw.random() for key in (1, 2) for day in draw.sample(days, 12)}
@@ -108,7 +109,8 @@ def test_an_as_of_join_finds_the_latest_version_on_or_before_the_day(spark, draw
         return start, versions[key, start]
 
     history = frame(spark, [(*k, v) for k, v in versions.items()], "k int, since date, v double")
-    found = as_of_join(frame(spark, rows, "k int, day date"), history, "k", "day", "since")
+    dated = frame(spark, rows, "k int, day date")
+    found = as_of_join(dated, history, "k", "day", "since", long_history)
     assert rows_of(found) == ordered((*row, *latest(*row)) for row in rows)
 
 

@@ -7,6 +7,7 @@ import pytest
 from spokehouse.datasets import LINES
 from spokehouse.plans.analysis import avg_leadtime_by_category, top_color_by_year
 from spokehouse.plans.layers import Layers
+from spokehouse.quality.products import stray_label_spellings
 from tests.support import rows_of
 from tests.tables import write_tables
 
@@ -107,3 +108,11 @@ def test_each_line_with_a_lead_time_has_one_vote_in_the_average(spark, tmp_path)
         ],
     )
     assert rows_of(avg_leadtime_by_category(spark, folder)) == [(None, None), ("Bikes", 4.0)]
+
+
+def test_any_white_space_around_a_label_is_a_stray_spelling(spark, tmp_path):
+    strays = ["\tRed", "Red\N{NO-BREAK SPACE}", "red\n\N{IDEOGRAPHIC SPACE}"]
+    colors = ["Red", "Red", "R ed", *strays]
+    products = [{"ProductID": str(number), "Color": color} for number, color in enumerate(colors)]
+    found = stray_label_spellings(spark, write_tables(tmp_path, products=products))
+    assert rows_of(found) == [("Color", stray, 1, "Red") for stray in strays]

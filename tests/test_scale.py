@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from spokehouse.datasets import HEADERS, LINES
+from spokehouse.datasets import HEADERS, LINES, PRODUCTS
+from spokehouse.incremental.history import build_history
 from spokehouse.incremental.orders import MonthlyOrders
 from spokehouse.plans.layers import Layers
 from spokehouse.registry import all_jobs
-from tests.support import final_plan
+from tests.support import final_plan, physical_plan
 from tests.tables import sound_tables, write_tables
 
 COPIES = 100_000
@@ -52,4 +53,32 @@ def test_sales_broadcast_neither_lines_nor_headers(spark, folders):
 def test_reading_one_month_opens_only_its_folder(spark, warehouse, tmp_path):
     monthly = MonthlyOrders(warehouse)
     monthly.publish(Layers(spark, write_tables(tmp_path, **sound_tables())).orders)
-    assert "InMemoryFileIndex(1 paths)" in final_plan(monthly.table.read([(2023, 12)]))
+    assert "InMemoryFileIndex(1 paths)" in final_plan(monthly.read([(2023, 12)]))
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles", "scans"),
+    [
+        ("revenue_cube", 9, 3),
+        ("list_price_at_order_date", 4, 4),
+        ("freight_allocation", 3, 2),
+        ("category_fill_report", 6, 3),
+        ("foreign_key_orphans", 4, 3),
+    ],
+)
+def test_a_plan_without_broadcasts_has_no_surplus_steps(
+    spark, folders, configure, job, shuffles, scans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffles_and_scans(all_jobs()[job](spark, folders["supplied"])) == (shuffles, scans)
+
+
+def test_a_history_of_small_groups_reads_its_input_once(spark, folders):
+    layers = Layers(spark, folders["supplied"])
+    history = build_history(layers.products, layers.changes(PRODUCTS), PRODUCTS.key, ["Color"])
+    assert shuffles_and_scans(history) == (3, 2)
+
+
+def shuffles_and_scans(rows) -> tuple[int, int]:
+    plan = physical_plan(rows)
+    return len(re.findall(r"\bExchange ", plan)), plan.count("FileScan")

@@ -1,9 +1,10 @@
 """CSV folders, the warehouse, and tables that are changed in place."""
 
+import gzip
 import os
 import uuid
 from datetime import datetime
-from itertools import permutations
+from itertools import count, permutations
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,16 +12,22 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from spokehouse.datasets import LINES, PRODUCTS
-from spokehouse.errors import MissingColumnsError
+from spokehouse.errors import MissingColumnsError, UnwritableValuesError
 from spokehouse.operators.changes import VERSION, with_null_version
-from spokehouse.sources.csv_folder import read_csv_dataset, unpack_csv_files, write_csv_dataset
+from spokehouse.sources import csv_folder
+from spokehouse.sources.csv_folder import (
+    fit_for_csv,
+    read_csv_dataset,
+    unpack_csv_files,
+    write_csv_dataset,
+)
 from spokehouse.sources.deliveries import split_into_deliveries
 from spokehouse.sources.exports import read_export
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.inbox import check_headers, read_records
 from spokehouse.sources.keyed_table import Bucketing, KeyedTable
-from spokehouse.sources.partitioned_table import PartitionedTable
 from spokehouse.sources.scratch import materialize, materialized
-from spokehouse.sources.warehouse import Warehouse
+from spokehouse.sources.warehouse import ManagedWarehouse, Warehouse
 from tests.support import frame, ordered, rows_of
 
 LINE_HEADER = ",".join(LINES.columns)
@@ -77,6 +84,39 @@ def test_one_bad_header_refuses_the_dataset(spark, tmp_path, content, missing):
     assert (error.value.source, error.value.columns) == (LINES.name, missing)
 
 
+def test_the_check_of_a_large_file_stops_at_its_header(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_folder, "SMALL_FILE_BYTES", 1000)
+    folder = write_line_files(tmp_path, LINE_HEADER)
+    # The made-up file has a wrong checksum, which fails any reader that gets to its end.
+    packed = gzip.compress(f"\n{LINE_HEADER}\n".encode() + b"1,2,3,4,5,6\n" * 2_000_000, 1)
+    (tmp_path / LINES.name / "large.csv.gz").write_bytes(packed[:-8] + bytes(8))
+    read_csv_dataset(spark, folder, LINES)
+    with pytest.raises(Exception, match="large.csv.gz"):
+        spark.read.text(f"{folder}/{LINES.name}").count()
+
+
+def test_large_files_of_many_splits_are_each_checked_once(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    monkeypatch.setattr(csv_folder, "SMALL_FILE_BYTES", 1000)
+    records = f"\n{LINE_HEADER}" * 300
+    contents = LINE_HEADER + records, LINE_HEADER[1:] + records, LINE_HEADER[1:], LINE_HEADER
+    with pytest.raises(MissingColumnsError) as error:
+        read_csv_dataset(spark, write_line_files(tmp_path, *contents), LINES)
+    assert (error.value.columns, error.value.problems) == (["SalesOrderID"], 2)
+
+
+def test_a_line_break_is_padding_in_a_number_and_refused_in_a_text(spark, tmp_path):
+    def rows(dataset, **values):
+        columns = ", ".join(f"{column} string" for column in dataset.columns)
+        return frame(spark, [[values.get(column, "1") for column in dataset.columns]], columns)
+
+    write_csv_dataset(fit_for_csv(rows(LINES, OrderQty="3\n"), LINES), str(tmp_path), LINES)
+    written = read_csv_dataset(spark, str(tmp_path), LINES)
+    assert rows_of(written) == [("1", "1", "3 ", "1", "1", "1")]
+    with pytest.raises(UnwritableValuesError, match="1 in products.Color"):
+        fit_for_csv(rows(PRODUCTS, Color="Red\r"), PRODUCTS)
+
+
 def test_an_absent_dataset_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv_dataset(spark, str(tmp_path), LINES)
@@ -152,38 +192,73 @@ def test_overwriting_replaces_columns_partitions_and_properties(spark, warehouse
     assert warehouse.get_property("t", "note") is None
 
 
+def test_the_next_application_finds_empty_tables_and_properties(spark, warehouse):
+    warehouse.overwrite("t", frame(spark, [], "p int, v string"), ["p"])
+    warehouse.set_property("t", "note", "kept")
+    later = warehouse.reopened()
+    assert later.read("t").dtypes == [("v", "string"), ("p", "int")]
+    assert later.get_property("t", "note") == "kept"
+
+
+def test_a_failed_write_changes_no_table_and_leaves_no_rows(spark, warehouse):
+    warehouse.overwrite_all({"a": spark.range(3), "b": spark.range(4)})
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('made up')) AS id")
+    with pytest.raises(Exception, match="made up"):
+        warehouse.overwrite_all({"a": spark.range(9), "b": failing})
+    assert rows_of(warehouse.reopened().row_counts("ab")) == [("a", 3), ("b", 4)]
+    assert not list(Path(urlparse(warehouse.location).path, "_staging").iterdir())
+
+
+def test_tables_can_be_left_to_the_catalog(spark, warehouse):
+    managed = ManagedWarehouse(spark, warehouse.schema)
+    managed.overwrite_all({"t": spark.range(3)})
+    managed.append("t", spark.range(2))
+    managed.set_property("t", "note", "set")
+    assert (managed.read("t").count(), managed.get_property("t", "note")) == (5, "set")
+    with pytest.raises(ValueError, match="file format"):
+        managed.replace_partitions("t", spark.range(1))
+
+
 @pytest.fixture
 def partitioned(spark, tmp_path):
     warehouse = Warehouse.open(spark, f"s_{uuid.uuid4().hex}", location=f"{tmp_path}/my tables")
-    table = PartitionedTable(warehouse, "t", ["p"])
-    table.overwrite(frame(spark, [("a", 1), ("b", 2), ("c", 3), ("d", None)], "v string, p int"))
-    return table
+    rows = frame(spark, [("a", 1), ("b", 2), ("c", 3), ("d", None)], "v string, p int")
+    warehouse.overwrite("t", rows, ["p"])
+    assert rows_of(spark.table(warehouse.name("t"))) == rows_of(rows)
+    return warehouse
 
 
 def test_replacing_partitions_leaves_the_files_of_others_and_can_empty_some(spark, partitioned):
-    def files_of_first():
-        return rows_of(partitioned.read([(1,)]).select("_metadata.file_path"))
-
-    before = files_of_first()
+    before = partitioned.read("t", [(1,)]).inputFiles()
     rows = frame(spark, [("B", 2), ("E", 5)], "v string, p int")
-    partitioned.replace(rows)
-    partitioned.drop(partitioned.unfilled({(2,), (3,), (4,), (None,)}, rows))
-    assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
-    spark.catalog.recoverPartitions(partitioned.warehouse.name("t"))
-    assert rows_of(partitioned.read()) == [("B", 2), ("E", 5), ("a", 1)]
-    assert files_of_first() == before
-
-
-def test_a_replacement_cut_short_in_its_commit_is_completed_later(partitioned, monkeypatch):
-    def lose_partition_and_stop(warehouse, table, rows):
-        for file in Path(urlparse(warehouse.location).path, table, "p=2").iterdir():
-            os.truncate(file, 0)
-        raise KeyboardInterrupt
-
+    partitioned.replace_partitions("t", rows, {(2,), (3,), (4,), (None,)})
+    for table in (partitioned.read("t"), spark.table(partitioned.name("t"))):
+        assert rows_of(table) == [("B", 2), ("E", 5), ("a", 1)]
+    assert rows_of(partitioned.reopened().read("t")) == [("B", 2), ("E", 5), ("a", 1)]
+    assert partitioned.read("t", [(1,)]).inputFiles() == before
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_a_change_cut_short_at_any_rename_happens_wholly_or_not_at_all(
+    spark, partitioned, monkeypatch, renames
+):
+    move, made = Folder.move, count()
+
+    def move_until_the_crash(*arguments):
+        if next(made) >= renames:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    partitioned.overwrite("u", spark.range(1))
+    before = rows_of(partitioned.read("t")), 1
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Warehouse, "overwrite_partitions", lose_partition_and_stop)
-        partitioned.replace(partitioned.read([(2,)]).selectExpr("upper(v) AS v", "p"))
-    assert rows_of(partitioned.read()) == [("B", 2), ("a", 1), ("c", 3), ("d", None)]
+        patch.setattr(Folder, "move", move_until_the_crash)
+        with partitioned.changes() as change:
+            louder = partitioned.read("t", [(2,)]).selectExpr("upper(v) AS v", "p")
+            change.replace_partitions("t", louder, [(3,)])
+            change.overwrite("u", spark.range(2))
+    later, after = partitioned.reopened(), ([("B", 2), ("a", 1), ("d", None)], 2)
+    assert (rows_of(later.read("t")), later.read("u").count()) == (after if renames else before)
 
 
 def changes(spark, *rows):
@@ -212,9 +287,22 @@ def test_merges_do_not_depend_on_order_or_repeats(spark, warehouse, order):
     assert rows_of(warehouse.read("t").select("k", "v")) == expected
 
 
-@pytest.mark.parametrize("can_be_rebuilt", [False, True])
-def test_deleting_the_last_row_of_a_bucket_empties_it(spark, warehouse, can_be_rebuilt):
-    table = KeyedTable(warehouse, "t", "k", VERSION, Bucketing(10, 4), can_be_rebuilt)
+def test_a_merge_rewrites_only_the_buckets_that_it_changes(spark, warehouse):
+    def files():
+        return [warehouse.read("t", [(bucket,)]).inputFiles() for bucket in range(3)]
+
+    stored = with_null_version(frame(spark, [(1, "a"), (12, "b"), (23, "c")], "k long, v string"))
+    KeyedTable(warehouse, "t", "k", bucketing=Bucketing.parse("10x4")).load(stored)
+    table, loaded = KeyedTable(warehouse.reopened(), "t", "k"), files()
+    table.merge(changes(spark, (12, "new", 2, 2)))
+    merged = files()
+    assert [old == new for old, new in zip(loaded, merged)] == [True, False, True]
+    table.merge(changes(spark, (12, "new", 2, 2), (12, None, 1, 1)))
+    assert files() == merged
+
+
+def test_deleting_the_last_row_of_a_bucket_empties_it(spark, warehouse):
+    table = KeyedTable(warehouse, "t", "k", VERSION, Bucketing(10, 4))
     table.load(with_null_version(frame(spark, [(1, "a"), (12, "b")], "k long, v string")))
     table.merge(changes(spark, (12, None, 1, 1), (23, None, 1, 2)))
     assert rows_of(table.read().select("k", "v")) == [(1, "a")]

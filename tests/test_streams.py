@@ -3,6 +3,8 @@
 import uuid
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.crosscheck import statements
-from spokehouse.datasets import HEADERS, LINES
+from spokehouse.datasets import HEADERS, LINES, PRODUCTS
 from spokehouse.plans.analysis import TOP_COLORS
 from spokehouse.plans.layers import Layers
 from spokehouse.registry import all_jobs
@@ -25,6 +27,15 @@ from tests.support import assert_same_table, frame, query, rows_of
 from tests.tables import arrow_table, sound_tables, write_tables
 
 STREAM_JOBS = [name for name in all_jobs() if name.startswith("stream_")]
+STREAMED_TABLES = {
+    "stream_current_order_lines": [LINES.feed],
+    "stream_feed_quality": [HEADERS.feed],
+    "stream_join_lines_to_orders": [LINES.feed, HEADERS.feed],
+    "stream_land_inbox": ["inbox_files"],
+    "stream_orphan_lines": [LINES.feed, HEADERS.feed],
+    "stream_store_products": [PRODUCTS.name],
+    "stream_top_color_by_year": [LINES.name],
+}
 START = datetime(2026, 1, 31, 23, 30)
 
 
@@ -80,6 +91,66 @@ def test_a_batch_written_but_not_committed_is_not_doubled(spark, folders, monkey
     assert_same_table(result, query(folders["awkward"], statements()[job]))
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_scheduled_runs_in_new_applications_add_up_to_the_whole(
+    spark, warehouse, folders, configure, tmp_path, job
+):
+    """A third of the rows arrive before the first run, and two more files before the second."""
+    configure({runner.BATCH_BYTES_SETTING: "1"})
+    exports, later = tmp_path / "exports", {}
+    for source in Path(folders["awkward"]).iterdir():
+        rows = pq.read_table(source)
+        (exports / source.name).mkdir(parents=True)
+        if source.stem in STREAMED_TABLES[job]:
+            rows = rows.sort_by("received_at") if "received_at" in rows.column_names else rows
+            rows, *thirds = (rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3] for n in range(3))
+            later |= {exports / source.name / f"{n}.parquet": part for n, part in enumerate(thirds)}
+        pq.write_table(rows, exports / source.name / "first.parquet")
+
+    unfinished = {"final": False} if job == "stream_orphan_lines" else {}
+    all_jobs()[job](spark, str(exports), warehouse.reopened(), **unfinished)
+    for file in reversed(later):
+        pq.write_table(later[file], file)
+    result = all_jobs()[job](spark, str(exports), warehouse.reopened()).toArrow()
+    assert_same_table(result, query(folders["awkward"], statements()[job]))
+    assert len(list(Path(urlparse(warehouse.location).path).glob("checkpoints/*/commits/?"))) == 3
+
+
+def test_headers_are_prepared_only_for_new_lines_and_after_a_change(spark, warehouse, tmp_path):
+    tables, exports = sound_tables(), tmp_path / "my exports"
+    lines = Feed(spark, tmp_path, LINES.name)
+
+    def lookup_after_run():
+        layers, later = Layers(spark, str(exports)), warehouse.reopened()
+        writer = track_top_colors(lines.stream, layers.headers, layers.products, later)
+        catch_up(writer, str(tmp_path / "checkpoint"))
+        return later.read("state_order_years").inputFiles()
+
+    write_tables(exports, **tables)
+    lines.deliver(tables[LINES.name][0])
+    first = lookup_after_run()
+    lines.deliver(tables[LINES.name][1])
+    assert lookup_after_run() == first
+
+    tables[HEADERS.name][1]["OrderDate"] = "2030-01"
+    write_tables(exports, **tables)
+    assert lookup_after_run() == first
+    lines.deliver(tables[LINES.name][2])
+    assert lookup_after_run() != first
+    assert rows_of(warehouse.read(TOP_COLORS).select("OrderYear")) == [(2023,), (2030,)]
+
+
+def test_a_lagging_line_is_reported_in_a_batch_without_headers(spark, warehouse, feeds, tmp_path):
+    lines, headers = feeds
+    watch = OrphanWatch(frame(spark, [], "SalesOrderID bigint"), warehouse)
+    writer = watch.watch(lines.stream, headers.stream)
+    headers.deliver(upsert(1, order=1, minutes=5000))
+    catch_up(writer, str(tmp_path / "checkpoint"))
+    lines.deliver(upsert(1, order=2, minutes=0), upsert(2, order=3, minutes=4990))
+    catch_up(writer, str(tmp_path / "checkpoint"))
+    assert rows_of(warehouse.read(ORPHANS).select("update_id")) == [(1,)]
+
+
 def test_a_scheduled_stream_takes_up_only_new_files_in_a_new_catalog(spark, tmp_path):
     export = tmp_path / f"{HEADERS.feed}.parquet"
     export.mkdir()
