@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import run_offsets
 from spokehouse.llm.batches import Batches, map_batches
 
-PARCELS = "bucket int, records int, numbers binary, content binary"
+PARCELS = "bucket int, salt long, records int, numbers binary, content binary"
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,8 @@ class Buckets:
         compress = zstandard.ZstdCompressor(level=1).compress
         return [
             address[offsets[:-1]] * width,
+            # Spreads the parcels for a range over it. A sum is the same in any order of records.
+            [numbers[a:b].sum(dtype=np.int64) if width > 1 else 0 for a, b in pairwise(offsets)],
             np.diff(offsets),
             # Like bytes of neighbouring numbers are much alike, so they are laid side by side.
             [compress(numbers[a:b].T.copy()) for a, b in pairwise(offsets)],
@@ -66,7 +68,7 @@ class Buckets:
         width = self._first_width
         while width > 1:
             room = F.least(F.lit(width), self.count - F.col("bucket"))
-            stop = F.col("bucket") + F.pmod(F.hash("numbers"), room)
+            stop = F.col("bucket") + F.pmod(F.hash("salt"), room)
             split = partial(self._split, width=(width := width // self.fan_out))
             parcels = map_batches(parcels.repartitionById(self.count, stop), split, PARCELS)
         return parcels.repartitionById(self.count, "bucket")

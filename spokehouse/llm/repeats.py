@@ -88,7 +88,8 @@ def with_repeated_spans(
     most_rows, size = per_id.agg(F.max("rows"), F.zeroifnull(F.sum("size"))).first()
     variant = F.lit(0).cast("long") if most_rows == 1 else F.xxhash64(utf8(text))
     texts = docs.select(doc.alias("doc"), variant.alias("variant"), utf8(text).alias("text"))
-    texts = on_all_cores(texts.where("doc IS NOT NULL"))
+    # What a task sends where depends on the order of its rows, which a retry must find again.
+    texts = on_all_cores(texts.where("doc IS NOT NULL")).sortWithinPartitions("doc", "variant")
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     by_window = Buckets(max(cores, size // (passes * _TEXT_BYTES_PER_BUCKET)), method.layout)
