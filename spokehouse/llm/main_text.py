@@ -54,7 +54,7 @@ _FURNITURE_WORDS = _names(
 )
 _ARTICLE_WORDS = _names("article body content entry main post story text")
 # Classes such as `has-sidebar` describe a layout, and do not name the element.
-_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|\S*-with-\S*")
+_LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category|\S*-with)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -124,7 +124,7 @@ class _Page(HTMLParser):
 
         element, attributes = _Element(tag, self.current), dict(attrs)
         element.block = element if tag in _BLOCKS else self.current.block
-        words = _hint_words(attributes)
+        words = _hint_words(tag, attributes)
         element.dropped = tag in _UNSHOWN or _is_hidden(attributes)
         element.furniture = tag in _FURNITURE or not (
             words.isdisjoint(_FURNITURE_WORDS) or self.open["pre"] or self.open["code"]
@@ -188,9 +188,12 @@ def extract_main_text(html: str) -> str:
     return " ".join(text for block, text in paragraphs if block in kept)
 
 
-def _hint_words(attributes: dict[str, str | None]) -> set[str]:
-    hints = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in _WORD.findall(_LAYOUT_CLASS.sub("", hints))}
+def _hint_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """A heading's id only repeats its text, and in running text `header` means a heading."""
+    names = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    hints = _LAYOUT_CLASS.sub("", " ".join(attributes.get(name) or "" for name in names))
+    words = {word.lower() for word in _WORD.findall(hints)}
+    return words - {"header"} if tag in _HEADINGS or tag in ("th", "thead", "tr") else words
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

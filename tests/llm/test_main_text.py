@@ -16,6 +16,7 @@ LONG = "Rivers rise, bend, flood and fall, and the towns beside them, large or s
 CHATTER = "<p>Well, I think, honestly, that this, too, is wrong, as ever, and here is why.</p>" * 9
 LINKS = "".join(f'<li><a href="/{n}">Another story, worth, reading, {n}</a>' for n in range(30))
 BODY = f"<h1>Rivers</h1><p>{LONG}</p><p>Yes.</p><ul><li>one<li>two</ul><p>{LONG}"
+SOUP = [" ", *"< > </ <! <![ <? -- p a td li div nav ' = &# ; /".split()]
 TEXT = f"Rivers {LONG} Yes. one two {LONG}"
 
 
@@ -41,10 +42,15 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> Caf&eacute; &amp;amp;\n&#x1F600;&nbsp;un<b>bro</b>ken <a href=x>link</a>, 1 < 2 &amp"
+    page = "<p> Caf&eacute; &amp;amp;\n&#x1F600;&nbsp;un<b>bro</b>ken <a>link</a>, 1 < 2 &amp"
     assert extract_main_text(page) == "Café &amp; 😀 unbroken link, 1 < 2 &"
 
 
+def test_a_heading_is_not_furniture_for_its_anchor_or_for_being_a_header():
+    page = f'<div>{BODY}<h2 id="related-work" class="section-header">Related work</h2></div>'
+    assert extract_main_text(page) == f"{TEXT} Related work"
+
+
 def test_pages_without_an_article_give_no_text():
     assert extract_main_text(f"<header><h1>Site</h1></header><ul>{LINKS}</ul><footer>End") == ""
 
@@ -55,7 +61,7 @@ def test_deep_and_long_pages_are_taken_whole():
     assert extract_main_text("a&#" + "9" * 5000 + ";") == "a\N{REPLACEMENT CHARACTER}"
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- p a td li div nav ' = &# ; /".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(max_examples=300, deadline=None)
 def test_no_tag_soup_fails(parts):
     text = extract_main_text("".join(parts))
