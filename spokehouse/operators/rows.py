@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def report_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A handful of rows as a DataFrame. Unlike `createDataFrame`, this starts no Python worker."""
@@ -38,9 +40,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cluster. A large one is left alone."""
+    """Spread a scan of too few row groups to occupy the cluster. A large one is left alone.
+
+    Counting its splits would not tell: of those that share a row group, only one gets its rows.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = size < cores * _ROW_GROUP_BYTES and len(scan._jdf.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def first_of_each_task(rows: DataFrame) -> DataFrame:
