@@ -7,7 +7,7 @@ has in common with the scan of the text before it.
 
 import base64
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -191,18 +191,33 @@ def with_token_ids(
     the cluster, once however often the text repeats. The ids do not depend on the chunking. A null
     or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD.
     """
+    outputs = "token_ids array<int>"
+    return with_encoding(docs, vocabulary, lambda _, ids: [ids], outputs, chunking, text)
+
+
+def with_encoding(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    derive: Callable[[Vocabulary, pa.Array], Sequence],
+    outputs: str,
+    chunking: Chunking = Chunking(),
+    text: str = "text",
+) -> DataFrame:
+    """Encode as `with_token_ids` does, and add the `outputs` that `derive` makes of the id lists.
+
+    It runs in the worker that has the ids. As a later step, it would take a worker of its own.
+    """
     shared, scans = share(docs.sparkSession, vocabulary), unused_name(docs, "scans")
 
     def encode(texts: pa.Array, scanned: pa.Array):
-        return [_encode_texts(shared.value, chunking, texts, scanned)]
+        return derive(shared.value, _encode_texts(shared.value, chunking, texts, scanned))
 
     is_long = F.length(utf8(text)) > chunking.size
     long_docs = docs.where(is_long)
     scanned = _scan_chunks(long_docs, chunking, text).withColumnRenamed("scans", scans)
     rows = on_all_cores(docs.where(~is_long)).withColumn(scans, F.lit(None).cast("array<binary>"))
     rows = rows.union(attach(long_docs, scanned, digest=digest(text)))
-    encoded = with_outputs(rows, encode, [utf8(text), F.col(scans)], "token_ids array<int>")
-    return encoded.drop(scans)
+    return with_outputs(rows, encode, [utf8(text), F.col(scans)], outputs).drop(scans)
 
 
 def with_decoded_bytes(

@@ -1,7 +1,7 @@
 """Each operator applied to a whole exported table, with results digested for comparing runs."""
 
-import hashlib
 import os
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import offsets_of
-from spokehouse.llm.batches import with_outputs
-from spokehouse.llm.bpe import Vocabulary, with_decoded_bytes, with_token_ids
+from spokehouse.llm.bpe import Vocabulary, with_encoding
 from spokehouse.llm.columns import utf8
 from spokehouse.llm.decontamination import with_contamination
 from spokehouse.llm.language import fit_language_models, with_language
@@ -62,19 +61,28 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, and return digests of the ids and the bytes."""
     docs = read_export(spark, data_dir, "documents").select("doc_id", "text")
-    return with_round_trip(docs, tokenizer_dir).drop("text", "token_ids")
+    return with_round_trip(docs, tokenizer_dir, keep_ids=False).drop("text")
 
 
-def with_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, `ids_sha256` and `decoded_sha256` by the multilingual ranks.
+def with_round_trip(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True
+) -> DataFrame:
+    """Add `n_tokens`, `ids_sha256`, `decoded_sha256` and, if they are to be kept, `token_ids`.
 
-    These are read from `tokenizer_dir`, by default the folder named in `TOKENIZER_DIR`.
+    The multilingual ranks are read from `tokenizer_dir`, by default the one in `TOKENIZER_DIR`.
     """
-    vocabulary = Vocabulary.read(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded, ids = with_token_ids(docs, vocabulary), F.col("token_ids")
-    counted = with_outputs(encoded, _digest_ids, [ids], "n_tokens long, ids_sha256 string")
-    decoded = with_decoded_bytes(counted, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+    def round_trip(vocabulary: Vocabulary, id_lists: pa.Array):
+        ids, sizes = id_lists.flatten().to_numpy().astype("<u4"), id_lists.value_lengths()
+        of_ids = [sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets_of(sizes))]
+        of_bytes = [sha256(text.as_buffer()).hexdigest() for text in vocabulary.decode(id_lists)]
+        return [sizes, of_ids, of_bytes, id_lists] if keep_ids else [sizes, of_ids, of_bytes]
+
+    outputs = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    if keep_ids:
+        outputs += ", token_ids array<int>"
+    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return with_encoding(docs, Vocabulary.read(ranks), round_trip, outputs)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +143,3 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
-
-
-def _digest_ids(id_lists: pa.Array):
-    ids, sizes = id_lists.flatten().to_numpy().astype("<u4"), id_lists.value_lengths()
-    return sizes, [hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets_of(sizes))]
