@@ -106,7 +106,8 @@ def with_repeated_spans(
         partial(_spans, buckets=by_doc, window=method.window),
         f"doc long, variant long, removed_spans {SPANS}",
     )
-    marked = attach(docs, materialize(spans), doc=doc, variant=variant)
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares its sort.
+    marked = attach(docs, materialize(spans).hint("shuffle_hash"), doc=doc, variant=variant)
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
 
 
