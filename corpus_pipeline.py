@@ -7,7 +7,7 @@ that they were given, with `text` and `n_chars` brought up to date where they cu
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.columns import column
+from spokehouse.llm.columns import columns_except
 from spokehouse.llm.decontamination import with_contamination
 from spokehouse.llm.language import fit_language_models, has_letter, with_language
 from spokehouse.llm.queries import with_round_trip
@@ -29,8 +29,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     models = fit_language_models(docs)
     if not models.trees:
         return docs.where(has_letter("text"))
-    identified = with_language(_set_aside(docs), models)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    identified = with_language(_set_aside(docs), models).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    return _restored(identified, F.col("text"), docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +42,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut what an earlier document holds too, and drop a document of which nothing is left."""
     cut = remove_repeated_bytes(_set_aside(docs), min_bytes=50, whole_characters=True)
     left = cut.where("length(kept_bytes) > 0 OR size(removed_spans) = 0")
-    return _with_text(left, F.col("kept_bytes").cast("string"), docs.columns)
+    return _restored(left, F.col("kept_bytes").cast("string"), docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the contaminated documents, and cut any benchmark passage out of the others."""
     checked = with_contamination(_set_aside(docs), read_export(spark, sf_dir, "benchmark"))
-    return _with_text(checked.where("NOT contaminated"), F.col("kept_text"), docs.columns)
+    return _restored(checked.where("NOT contaminated"), F.col("kept_text"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,13 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole row, which no column of theirs can then replace."""
-    return docs.select("doc_id", "text", F.struct(*map(column, docs.columns)).alias("document"))
+    """What the operators read, beside the other columns, which none of theirs can then replace."""
+    return docs.select("doc_id", "text", F.struct(*columns_except(docs, ["text"])).alias("others"))
 
 
-def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+def _restored(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """The rows that were set aside, with `text` and `n_chars` replaced where the text differs."""
-    values = {name: F.col("document")[name] for name in columns}
+    values = {name: F.col("others")[name] for name in columns} | {"text": F.col("text")}
     for name, new in (("text", text), ("n_chars", F.length(text))):
         if name in values:
             values[name] = F.when(text != F.col("text"), new).otherwise(values[name])
