@@ -15,7 +15,7 @@ from spokehouse.llm.columns import columns_except
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times the size of their text, so this bounds a worker's memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -39,8 +39,8 @@ _PLACE = [("bucket", "i4"), ("doc", "i8"), ("variant", "i8"), ("start", "i4"), (
 _FINDING = np.dtype([*_PLACE, ("count", "i4")])
 _UNDECIDED, _REPEATED = -1, 0
 
-_TEXT_BYTES_PER_BUCKET = 4 << 20
-_LOAD_BYTES = 24 << 20
+_TEXT_BYTES_PER_BUCKET = 3 << 20
+_LOAD_BYTES = 12 << 20
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Says which of some routes, random 64-bit numbers, belong to the current pass.
