@@ -137,7 +137,7 @@ def load_run_log(
     `branch` is the archived CSV export, `inbox` the CSV drops, and `main` the Parquet export. Each
     attempt knows only the location of the tables.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = warehouse or Warehouse.scratch(spark)
     sources = {
         "branch": cache(lambda: unpack_extract(spark, data_dir)),
         "inbox": cache(lambda: unpack_extract(spark, data_dir, "inbox_files")),
@@ -145,8 +145,8 @@ def load_run_log(
     }
     for load_id in loads.split(","):
         read = read_datasets if load_id == "main" else read_csv_datasets
-        run_refresh(sources[load_id](), warehouse.reopened(), load_id, read=read)
-    return read_log(warehouse).drop("failed_check", "ended_at")
+        run_refresh(sources[load_id](), warehouse or tables.reopened(), load_id, read=read)
+    return read_log(tables).drop("failed_check", "ended_at")
 
 
 def _run_stages(

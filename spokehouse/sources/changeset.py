@@ -27,17 +27,19 @@ _MARKER = "_changeover.json"
 
 @dataclass
 class Changeover:
-    """What a marker holds: the renames, and the tables and partitions that they change."""
+    """What a marker holds: renames out of the way and into place, and what they change."""
 
-    moves: list[tuple[str, str]] = field(default_factory=list)
+    retired: list[tuple[str, str]] = field(default_factory=list)
+    installed: list[tuple[str, str]] = field(default_factory=list)
     tables: list[str] = field(default_factory=list)
     partitions: dict[str, list[Partition]] = field(default_factory=dict)
 
-    def carry_out(self, live: Folder) -> None:
-        """Make the renames that have not been made yet."""
-        for source, target in self.moves:
-            if live.has(source) and not live.has(target):
-                live.move(source, target)
+
+def finish_moves(live: Folder, moves: list[tuple[str, str]]) -> None:
+    """Make the renames that have not been made yet."""
+    for source, target in moves:
+        if live.has(source) and not live.has(target):
+            live.move(source, target)
 
 
 def unfinished_changeovers(live: Folder) -> Iterator[Changeover]:
@@ -150,6 +152,6 @@ class Changeset:
 
     def _swap(self, path: str, staged: str | None) -> None:
         if self._live.has(path):
-            self._changeover.moves.append((path, f"{self._old}/{path}"))
+            self._changeover.retired.append((path, f"{self._old}/{path}"))
         if staged:
-            self._changeover.moves.append((f"{self._new}/{staged}", path))
+            self._changeover.installed.append((f"{self._new}/{staged}", path))

@@ -3,6 +3,7 @@
 import logging
 import threading
 import uuid
+import zlib
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -13,7 +14,12 @@ from pyspark.sql.types import StructType
 
 from spokehouse.concurrency import for_each
 from spokehouse.operators.rows import union_all
-from spokehouse.sources.changeset import Changeset, property_file, unfinished_changeovers
+from spokehouse.sources.changeset import (
+    Changeset,
+    finish_moves,
+    property_file,
+    unfinished_changeovers,
+)
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.table_folders import Partition, TableFolders
@@ -22,6 +28,9 @@ log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
+# The property of a catalog entry that identifies the columns and partitioning it was made for.
+_DEFINITION = "spokehouse.definition"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -155,26 +164,34 @@ class Warehouse:
         """The tables, once every committed change is in place."""
         with _lock_of(self.location):
             for changeover in unfinished_changeovers(self._folders):
+                finish_moves(self._folders, changeover.retired)
                 for table in changeover.tables:
                     self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-                changeover.carry_out(self._folders)
+                finish_moves(self._folders, changeover.installed)
                 for table in (*changeover.tables, *changeover.partitions):
                     self._list_in_catalog(table, map(tuple, changeover.partitions.get(table, ())))
         return self._folders
 
     def _list_in_catalog(self, table: str, changed: Iterable[Partition] = ()) -> None:
         name, layout = self.name(table), self._folders.layout(table)
-        is_listed = self.spark.catalog.tableExists(name)
-        if is_listed and self.spark.table(name).columns == layout.schema.names:
-            self.spark.catalog.refreshTable(name)
+        catalog, columns = self.spark.catalog, ", ".join(map(_quote, layout.partition_by))
+        definition = f"({layout.schema.toDDL()}) USING {self.table_format}"
+        definition += columns and f" PARTITIONED BY ({columns})"
+        digest = str(zlib.crc32(definition.encode()))
+
+        # An entry is out of date if the table was since replaced by way of another catalog.
+        is_listed = catalog.tableExists(name)
+        is_stale = is_listed and self._catalog_property(table, _DEFINITION) != digest
+        if is_stale and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+            is_listed = False
+        if is_listed:
+            catalog.refreshTable(name)
         else:
-            if is_listed:
-                self.spark.sql(f"DROP TABLE {name}")
-            columns = ", ".join(map(_quote, layout.partition_by))
+            folder = _literal(f"{self.location}/{table}")
             self.spark.sql(
-                f"CREATE TABLE {name} ({layout.schema.toDDL()}) USING {self.table_format}"
-                + (columns and f" PARTITIONED BY ({columns})")
-                + f" LOCATION {_literal(f'{self.location}/{table}')}"
+                f"CREATE TABLE {name} {definition} LOCATION {folder}"
+                f" TBLPROPERTIES ('{_DEFINITION}' = '{digest}')"
             )
             changed = self._folders.partitions(table)
 
@@ -189,6 +206,9 @@ class Warehouse:
         if dropped:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
 
+    def _catalog_property(self, table: str, key: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()).get(key)
+
     def _default_location(self) -> str | None:
         return self.spark.catalog.getDatabase(self._namespace).locationUri
 
@@ -230,10 +250,7 @@ class ManagedWarehouse(Warehouse):
         self._writer(table, rows).saveAsTable(self.name(table), mode="append")
 
     def get_property(self, table: str, key: str) -> str | None:
-        if not self.exists(table):
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}")
-        return dict(properties.collect()).get(key) or None
+        return self.exists(table) and self._catalog_property(table, key) or None
 
     def set_property(self, table: str, key: str, value: str | None) -> None:
         setting = f"{_literal(key)} = {_literal(value or '')}"

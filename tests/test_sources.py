@@ -200,6 +200,14 @@ def test_the_next_application_finds_empty_tables_and_properties(spark, warehouse
     assert later.get_property("t", "note") == "kept"
 
 
+def test_a_catalog_entry_follows_a_table_that_another_catalog_replaced(spark, warehouse):
+    rows = frame(spark, [("a", 1), ("b", 2)], "v string, p int")
+    warehouse.overwrite("t", rows)
+    warehouse.reopened().overwrite("t", rows, ["p"])
+    warehouse.replace_partitions("t", rows.limit(0), [(1,)])
+    assert rows_of(spark.table(warehouse.name("t"))) == [("b", 2)]
+
+
 def test_a_failed_write_changes_no_table_and_leaves_no_rows(spark, warehouse):
     warehouse.overwrite_all({"a": spark.range(3), "b": spark.range(4)})
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('made up')) AS id")
