@@ -50,6 +50,7 @@ from spokehouse.quality.sampling import consistent_order_sample
 from spokehouse.registry import all_jobs
 from spokehouse.sources.csv_folder import read_csv_dataset
 from spokehouse.sources.exports import read_datasets, read_feeds
+from spokehouse.sources.warehouse import ManagedWarehouse
 from tests.support import assert_same_table, rows_of
 from tests.tables import (
     arrow_table,
@@ -92,6 +93,14 @@ def test_a_stopped_refresh_resumes_over_leftovers_and_redoes_nothing(spark, ware
     assert attempts == [(1, "stopped", 9), (2, "completed", 3), (3, "skipped", 3)]
 
 
+def test_a_refresh_can_leave_its_tables_to_the_catalog(spark, warehouse, tmp_path):
+    managed = ManagedWarehouse(spark, warehouse.schema)
+    folder = write_csv_folder(tmp_path, sound_tables())
+    statuses = [run_refresh(folder, managed, "monday").status for _ in range(2)]
+    assert statuses == ["completed", "skipped"]
+    assert rows_of(managed.read(TOP_COLORS)) == TOP_COLOR_ROWS
+
+
 def test_a_failed_key_check_stops_the_next_load_before_publishing(warehouse, tmp_path):
     run_refresh(write_csv_folder(tmp_path / "good", sound_tables()), warehouse)
     served = files_of(warehouse, STAGES["publish"] + STAGES["analysis"])
