@@ -7,6 +7,7 @@ has in common with the scan of the text before it.
 
 import base64
 import heapq
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,7 +29,25 @@ from spokehouse.operators.rows import on_all_cores
 # Pre-tokens: contractions; letters, digits or other signs after an optional space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16. Rank files are applied with the classes of that
+# version, as tiktoken does, so these count as other signs.
+_AFTER_UNICODE_16 = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+
 _SPLIT = regex.compile(SPLIT_PATTERN)
+# The one wide range spares most characters the test against all the narrow ones.
+_TOO_NEW = re.compile(rf"[\u0558-\U0010FFFF](?<=[{_AFTER_UNICODE_16}])")
 # A cut can falsify the last two matches before it, as when `'ll` is read as `'` and `l`.
 _UNSURE_MATCHES = 2
 _NO_MERGE = np.iinfo(np.int32).max
@@ -145,6 +164,20 @@ class Vocabulary:
         return parts[parts >= 0]
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, in one scan from the text's start."""
+    masked = _masked(text)
+    pieces = _SPLIT.findall(masked)
+    if masked == text:
+        return pieces
+    return [text[a:b] for a, b in pairwise(offsets_of(list(map(len, pieces))))]
+
+
+def _masked(text: str) -> str:
+    """The text as the pattern is to see it, with a sign in place of each too new character."""
+    return text if text.isascii() else _TOO_NEW.sub("\N{REPLACEMENT CHARACTER}", text)
+
+
 @dataclass(frozen=True)
 class Chunking:
     """Chunks start every `size` characters, and reach `overlap` characters into the next."""
@@ -158,7 +191,7 @@ class Chunking:
     @staticmethod
     def scan(chunk: str) -> bytes:
         """A bit for each place at which a match of a scan from the chunk's start surely starts."""
-        boundaries = offsets_of(list(map(len, _SPLIT.findall(chunk))))
+        boundaries = offsets_of(list(map(len, pre_tokens(chunk))))
         marks = np.zeros(len(chunk), bool)
         marks[boundaries[:-_UNSURE_MATCHES]] = True
         return np.packbits(marks).tobytes()
@@ -169,7 +202,7 @@ class Chunking:
         A scan is adopted at the first true boundary that it has too. Where the overlap holds none,
         as inside a pre-token longer than it, the text is matched onward until one is reached.
         """
-        position, chunk, boundaries = 0, None, None
+        masked, position, chunk, boundaries = _masked(text), 0, None, None
         while position < len(text):
             if chunk != position // self.size:
                 chunk = position // self.size
@@ -177,7 +210,7 @@ class Chunking:
                 boundaries = chunk * self.size + np.flatnonzero(marks)
             ahead = boundaries[np.searchsorted(boundaries, position) :]
             in_step = len(ahead) > 1 and ahead[0] == position
-            cuts = ahead.tolist() if in_step else _SPLIT.match(text, position).span()
+            cuts = ahead.tolist() if in_step else _SPLIT.match(masked, position).span()
             yield [text[a:b] for a, b in pairwise(cuts)]
             position = cuts[-1]
 
@@ -254,7 +287,7 @@ def _encode_texts(
 ) -> pa.Array:
     parts, pieces_per_text = [pa.array([], pa.large_string())], []
     for text, scans in zip(_strings(texts), scanned.to_pylist()):
-        pieces = chunking.stitch(text, scans) if scans else [_SPLIT.findall(text)]
+        pieces = chunking.stitch(text, scans) if scans else [pre_tokens(text)]
         own = [pa.array(part, pa.large_string()) for part in pieces]
         parts += own
         pieces_per_text.append(sum(map(len, own)))

@@ -17,6 +17,7 @@ from spokehouse.llm.bpe import (
     SPLIT_PATTERN,
     Chunking,
     Vocabulary,
+    pre_tokens,
     with_decoded_bytes,
     with_token_ids,
 )
@@ -38,12 +39,21 @@ def encode(vocabulary):
     ).encode_ordinary
 
 
-@given(st.text("'lrevs 1\n.é😀", max_size=60), st.integers(1, 12), st.integers(0, 8))
+@given(st.text("'lrevs 1\n.é😀\u088f", max_size=60), st.integers(1, 12), st.integers(0, 8))
 @settings(max_examples=500, deadline=None)
 def test_stitched_chunks_give_the_pieces_of_one_scan(text, size, overlap):
     chunking = Chunking(size, overlap)
     scans = [chunking.scan(chunk) for chunk in chunking.cut(text)]
-    assert list(chain(*chunking.stitch(text, scans))) == regex.findall(SPLIT_PATTERN, text)
+    assert list(chain(*chunking.stitch(text, scans))) == pre_tokens(text)
+
+
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_has_the_class_that_tiktoken_gives_it(kind, member):
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    joining = {character for character in characters if len(pre_tokens(member + character)) == 1}
+    assert joining == set(matcher.decode(matcher.encode_ordinary(characters)))
 
 
 def test_ordinary_text_resynchronises_within_every_overlap():
@@ -63,6 +73,7 @@ def test_short_and_long_pieces_merge_by_rank(vocabulary, encode, text):
 def test_odd_texts_encode_alike_in_any_chunks_and_come_back(spark, vocabulary, encode, chunking):
     spaces = "a\x1c\x1fb\x85\u00a0\u2028\u3000 c \t\r\n\n  d\0\ufeff I'll <|endoftext|> ٣² e\u0301"
     texts = [None, "", " ", spaces, spaces * 20, "😀" * 500, "a" * 3000 + " " * 999 + "b"]
+    texts += ["a\u088f's \U000323b0'll 1\U00011de0't" * times for times in (1, 40)]
     rows = [*enumerate(texts), *[(None, prose(2, 30_000))] * 2]
     docs = docs_frame(spark, rows, "token_ids", "_scans", "digest", "decoded")
     found = records(with_decoded_bytes(with_token_ids(docs, vocabulary, chunking), vocabulary))
