@@ -1,13 +1,14 @@
 """Shuffling billions of small fixed-size records as compressed parcels.
 
 As Spark rows, the windows of a corpus would take ten times the room of its text. A parcel is one
-row that holds all records which a batch has for one bucket, and a bucket is one Spark partition.
+row that holds all records which a batch has for one bucket. A task holds one bucket at a time.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import zstandard
@@ -26,11 +27,22 @@ class Buckets:
 
     A batch is never split more than `fan_out` ways, so that parcels stay large enough to compress.
     With more buckets than that, a parcel is addressed to a range of them and split again there.
+    With more than `max_tasks`, a task takes several buckets in turn, so that neither the memory of
+    a worker nor the number of shuffle blocks keeps growing with the corpus.
     """
 
     count: int
     layout: np.dtype
     fan_out: int = 1024
+    max_tasks: int = 1 << 15
+
+    @property
+    def shuffles(self) -> int:
+        """How often a record is shuffled on the way to its bucket."""
+        steps = 1
+        while self.fan_out**steps < self.count:
+            steps += 1
+        return steps
 
     def pack(self, records: np.ndarray, width: int | None = None) -> list:
         """The columns of the parcels that hold these records, one per `width` buckets."""
@@ -50,9 +62,32 @@ class Buckets:
             [compress(content[a:b].tobytes()) for a, b in pairwise(offsets)],
         ]
 
-    def unpack(self, batches: Batches) -> np.ndarray:
-        """All records of a partition's parcels."""
-        parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Shuffle parcels so that those of each bucket follow each other in one partition."""
+        width = self._first_width
+        while width > 1:
+            room = F.least(F.lit(width), self.count - F.col("bucket"))
+            stops = parcels.withColumn("bucket", F.col("bucket") + F.pmod(F.hash("salt"), room))
+            split = partial(self._split, width=(width := width // self.fan_out))
+            parcels = map_batches(self._gathered(stops), split, PARCELS)
+        return self._gathered(parcels)
+
+    def unpack(self, batches: Batches) -> Iterator[np.ndarray]:
+        """The records of each bucket that was delivered to a partition."""
+        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+        for _, of_bucket in groupby(parcels, itemgetter("bucket")):
+            yield self._records(list(of_bucket))
+
+    def _gathered(self, parcels: DataFrame) -> DataFrame:
+        if self.count <= self.max_tasks:
+            return parcels.repartitionById(self.count, "bucket")
+        task = F.col("bucket") % self.max_tasks
+        return parcels.repartitionById(self.max_tasks, task).sortWithinPartitions("bucket")
+
+    def _split(self, batches: Batches, width: int) -> Iterator[list]:
+        return (self.pack(records, width) for records in self.unpack(batches))
+
+    def _records(self, parcels: list[dict]) -> np.ndarray:
         records = np.empty(sum(parcel["records"] for parcel in parcels), self.layout)
         numbers, content = self._parts(records)
         expand, end = zstandard.ZstdDecompressor().decompress, 0
@@ -63,19 +98,6 @@ class Buckets:
             content[rows] = np.frombuffer(expand(parcel["content"]), np.uint8).reshape(size, -1)
         return records
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
-        """Shuffle parcels so that each partition holds exactly one bucket."""
-        width = self._first_width
-        while width > 1:
-            room = F.least(F.lit(width), self.count - F.col("bucket"))
-            stop = F.col("bucket") + F.pmod(F.hash("salt"), room)
-            split = partial(self._split, width=(width := width // self.fan_out))
-            parcels = map_batches(parcels.repartitionById(self.count, stop), split, PARCELS)
-        return parcels.repartitionById(self.count, "bucket")
-
-    def _split(self, batches: Batches, width: int) -> Iterator[list]:
-        yield self.pack(self.unpack(batches), width)
-
     def _parts(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = records.view(np.uint8).reshape(len(records), self.layout.itemsize)
         _, content_at = self.layout.fields.get("content", (None, self.layout.itemsize))
@@ -83,10 +105,7 @@ class Buckets:
 
     @property
     def _first_width(self) -> int:
-        width = 1
-        while width * self.fan_out < self.count:
-            width *= self.fan_out
-        return width
+        return self.fan_out ** (self.shuffles - 1)
 
 
 def in_loads(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

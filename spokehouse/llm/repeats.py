@@ -30,6 +30,7 @@ from spokehouse.llm.arrays import (
 from spokehouse.llm.batches import Batches, map_batches
 from spokehouse.llm.buckets import PARCELS, Buckets, in_loads, join_records
 from spokehouse.llm.columns import SPANS, attach, column, utf8
+from spokehouse.llm.passes import materialize_and_free
 from spokehouse.operators.rows import on_all_cores, union_all
 from spokehouse.sources.scratch import materialize
 
@@ -41,7 +42,6 @@ _UNDECIDED, _REPEATED = -1, 0
 
 _TEXT_BYTES_PER_BUCKET = 3 << 20
 _LOAD_BYTES = 12 << 20
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Says which of some routes, random 64-bit numbers, belong to the current pass.
 Wanted = Callable[[np.ndarray], np.ndarray]
@@ -79,7 +79,8 @@ def with_repeated_spans(
     """Add `removed_spans`: the maximal ranges covered by windows that an earlier document holds.
 
     Each of the `passes` reads the corpus and shuffles its share of the windows, and frees that
-    shuffle before the next begins. More passes need less disk and give the same result.
+    shuffle before the next begins. More passes need less disk and give the same result. A corpus
+    so large that its windows are shuffled in several steps gets as many times the passes.
     """
     doc = column(doc_id).cast("long")
     per_id = docs.groupBy(doc).agg(
@@ -92,14 +93,14 @@ def with_repeated_spans(
     texts = on_all_cores(texts.where("doc IS NOT NULL")).sortWithinPartitions("doc", "variant")
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    by_window = Buckets(max(cores, size // (passes * _TEXT_BYTES_PER_BUCKET)), method.layout)
+    passes, by_window = divide_work(size, passes, cores, method.layout)
     by_doc = Buckets(by_window.count, _FINDING)
     findings = []
     for turn in range(passes):
         send = partial(_send, method=method, buckets=by_window, turn=turn, passes=passes)
         judge = partial(_judge, method=method, by_window=by_window, by_doc=by_doc)
         stretches = by_window.deliver(map_batches(texts, send, PARCELS))
-        findings.append(_materialize_and_free(map_batches(stretches, judge, PARCELS)))
+        findings.append(materialize_and_free(map_batches(stretches, judge, PARCELS)))
 
     spans = map_batches(
         by_doc.deliver(union_all(findings)),
@@ -111,6 +112,16 @@ def with_repeated_spans(
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
 
 
+def divide_work(size: int, shares: int, cores: int, layout: np.dtype) -> tuple[int, Buckets]:
+    """The fewest passes, and their buckets, whose shuffles each hold one of `shares` at most."""
+    passes = shares
+    while True:
+        buckets = Buckets(max(cores, size // (passes * _TEXT_BYTES_PER_BUCKET)), layout)
+        if buckets.shuffles * shares <= passes:
+            return passes, buckets
+        passes += 1
+
+
 def _send(batches: Batches, method: Method, buckets: Buckets, turn: int, passes: int):
     def wanted(routes: np.ndarray) -> np.ndarray:
         return (routes >> np.uint64(56)).astype(np.uint16) % passes == turn
@@ -136,7 +147,11 @@ def _send(batches: Batches, method: Method, buckets: Buckets, turn: int, passes:
 
 
 def _judge(batches: Batches, method: Method, by_window: Buckets, by_doc: Buckets):
-    records = by_window.unpack(batches)
+    for records in by_window.unpack(batches):
+        yield by_doc.pack(_merged(_repeats_among(records, method), by_doc))
+
+
+def _repeats_among(records: np.ndarray, method: Method) -> np.ndarray:
     undecided = records["back"] == _UNDECIDED
     found, records = [_findings(records, ~undecided)], records.compress(undecided)
     records["back"] = _REPEATED
@@ -149,16 +164,17 @@ def _judge(batches: Batches, method: Method, by_window: Buckets, by_doc: Buckets
         windows["start"] += place
         windows["count"] = 1
         found.append(windows)
-    yield by_doc.pack(_merged(join_records(found), by_doc))
+    return join_records(found)
 
 
 def _spans(batches: Batches, buckets: Buckets, window: int):
-    findings = _merged(buckets.unpack(batches), buckets)
-    offsets = run_offsets(findings["doc"], findings["variant"])
-    # A document's certain findings sort first. Without one, those that point back mean nothing.
-    runs = [(a, b) for a, b in pairwise(offsets) if findings["back"][a] == _REPEATED]
-    firsts = findings[[a for a, _ in runs]]
-    yield firsts["doc"], firsts["variant"], [_covered(findings[a:b], window) for a, b in runs]
+    for records in buckets.unpack(batches):
+        findings = _merged(records, buckets)
+        offsets = run_offsets(findings["doc"], findings["variant"])
+        # A document's certain findings sort first. Without one, those that point back mean nothing.
+        runs = [(a, b) for a, b in pairwise(offsets) if findings["back"][a] == _REPEATED]
+        firsts = findings[[a for a, _ in runs]]
+        yield firsts["doc"], firsts["variant"], [_covered(findings[a:b], window) for a, b in runs]
 
 
 def _covered(findings: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -229,15 +245,3 @@ def _merged(findings: np.ndarray, buckets: Buckets) -> np.ndarray:
     merged["start"], merged["count"] = starts & 0xFFFFFFFF, ends - starts
     merged["bucket"] = mixed(merged["doc"] ^ merged["variant"]) % np.uint64(buckets.count)
     return merged
-
-
-def _materialize_and_free(rows: DataFrame) -> DataFrame:
-    """Save rows, and have Spark release their shuffles now and not at some garbage collection."""
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES_SETTING, None) is not None:
-        return materialize(rows)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.unset(_FREE_SHUFFLES_SETTING)

@@ -1,6 +1,7 @@
 """Suffix-array and substring deduplication, against a dictionary of all windows."""
 
 import random
+from functools import partial
 from hashlib import sha256
 from os.path import commonprefix
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokehouse.llm import suffix_dedup
+from spokehouse.llm import repeats, suffix_dedup
 from spokehouse.llm.arrays import offsets_of, window_hashes
 from spokehouse.llm.buckets import PARCELS, Buckets
 from spokehouse.llm.queries import substring_dedup, suffix_array_dedup
@@ -108,10 +109,33 @@ def test_parcels_reach_their_bucket_through_several_splits(spark):
     delivered = buckets.deliver(frame(spark, zip(*columns), PARCELS))
     table = delivered.selectExpr("*", "spark_partition_id() AS partition").toArrow()
     for bucket in range(11):
-        arrived = buckets.unpack(table.filter(pa.compute.field("partition") == bucket).to_batches())
+        parcels = table.filter(pa.compute.field("partition") == bucket)
+        (arrived,) = buckets.unpack(parcels.to_batches())
         assert np.array_equal(arrived, sent[bucket::11])
 
 
+@pytest.mark.parametrize("gigabytes, wanted", [(5, (2, 1)), (30, (4, 2)), (100_000, (6, 3))])
+def test_a_pass_takes_the_same_share_of_disk_at_any_size(gigabytes, wanted):
+    passes, buckets = repeats.divide_work(gigabytes * 10**9, 2, 8, repeats.stretch_layout(12))
+    assert (passes, buckets.shuffles) == wanted
+
+
+@pytest.mark.parametrize(
+    "remove, units",
+    [(remove_repeated_bytes, bytes), (remove_repeated_passages, lambda data: tuple(data.split()))],
+)
+def test_the_plan_for_a_huge_corpus_cuts_the_same_spans(spark, monkeypatch, remove, units):
+    monkeypatch.setattr(repeats, "_TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(repeats, "Buckets", partial(Buckets, fan_out=3, max_tasks=4))
+    rows = tangled_rows()
+    flags = removed_flags([(doc_id, units((text or "").encode())) for doc_id, text in rows], 50)
+    found = records(remove(docs_frame(spark, rows), passes=1))
+    assert len(found) == len(rows)
+    for row in found:
+        removed = flags[row["doc_id"], units((row["text"] or "").encode())]
+        assert pairs(row["removed_spans"]) == runs_of(removed), row["doc_id"]
+
+
 @pytest.mark.parametrize("passes, crowded_from", [(1, 10**9), (3, 3)])
 def test_repeated_bytes_are_cut_however_the_work_is_split(spark, monkeypatch, passes, crowded_from):
     monkeypatch.setattr(suffix_dedup, "_ONE_TEXT_IN", 1)
