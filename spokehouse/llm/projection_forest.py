@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import mixed, offsets_of, ranges, unite
 from spokehouse.llm.batches import share, with_outputs
 from spokehouse.llm.columns import attach, column
-from spokehouse.llm.tiles import Tiles, compare_in_groups, with_component_ids
+from spokehouse.llm.passes import materialize_and_free
+from spokehouse.llm.tiles import Tiles, compare_tiles, in_tiles, with_component_ids
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.rows import on_all_cores
-from spokehouse.sources.scratch import materialize
+from spokehouse.operators.rows import on_all_cores, union_all
 
 _DIRECTIONS = 1024
 _LEAST_FOR_MEDIAN = 16
 _ROWS_PER_STEP = 256
 # Cosines this near the threshold are computed again, by one formula whatever leaf holds the pair.
 _ROUNDING = 1e-9
+_LINKS = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def with_embedding_classes(
     That is `n_links`, the other rows linked directly; `component_id`, the least id that links
     reach; and `kept`, whether that is the row's own. Every link is verified in double precision
     and counted once. Pairs are never listed, so a large group of near copies costs arithmetic but
-    no room, and equal vectors are compared once.
+    no room, and equal vectors are compared once. The disks hold one tree's shuffle at a time.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Repeated rows are separate vectors that link. A
@@ -120,8 +121,27 @@ def with_embedding_classes(
         .groupBy(values.alias("vector"))
         .agg(F.count("*").alias("copies"), F.min(own_id).alias("first_id"))
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize_and_free(distinct.withColumn("node", F.monotonically_increasing_id()))
+    found = _links_in_leaves(nodes, shape, min_cosine)
 
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    keyed = nodes.withColumn("key", _key(F.col("vector"))).drop("vector")
+    classes = with_component_ids(keyed, found.selectExpr("node AS a", "root AS b"))
+    facts = balanced_join(classes, links, ["node"], "left").selectExpr(
+        "key", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
+    )
+    component_id = F.coalesce("component_id", own_id)
+    return attach(rows, facts.where("n_links > 0"), key=_key(values)).withColumns(
+        {
+            "n_links": F.zeroifnull("n_links"),
+            "component_id": component_id,
+            "kept": own_id.eqNullSafe(component_id),
+        }
+    )
+
+
+def _links_in_leaves(nodes: DataFrame, shape: ForestShape, min_cosine: float) -> DataFrame:
+    """Fit the forests, send every `node` down them, and return what `_link_tiles` finds."""
     depth = max(1, (nodes.count() // shape.leaf_size).bit_length())
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(shape.sample_size).toArrow()
     forests = {
@@ -130,33 +150,28 @@ def with_embedding_classes(
     }
     descend = partial(
         _descend,
-        forests=share(rows.sparkSession, forests),
+        forests=share(nodes.sparkSession, forests),
         unfitted=partial(Forest, shape, depth, min_cosine),
     )
-    routed = with_outputs(
-        on_all_cores(nodes.drop("first_id")), descend, [F.col("vector")], "leaves array<long>"
+    vectors = on_all_cores(nodes.drop("first_id"))
+    routed = materialize_and_free(
+        with_outputs(vectors, descend, [F.col("vector")], "leaves array<long>")
     )
     members = routed.select("*", F.posexplode("leaves").alias("rank", "group")).select(
         "node", "group", "vector", "copies", F.slice("leaves", 1, "rank").alias("earlier_leaves")
     )
+    tiled = in_tiles(members, shape.slice_size)
+    tree = F.shiftright("group", depth) % shape.trees
     compare = partial(_link_tiles, min_cosine=min_cosine)
-    found = materialize(
-        compare_in_groups(members, shape.slice_size, compare, "node long, root long, links long")
+    return union_all(
+        materialize_and_free(compare_tiles(tiled.where(tree == number), compare, _LINKS))
+        for number in range(shape.trees)
     )
 
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = with_component_ids(nodes, found.selectExpr("node AS a", "root AS b"))
-    facts = balanced_join(classes, links, ["node"], "left").selectExpr(
-        "vector", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
-    )
-    component_id = F.coalesce("component_id", own_id)
-    return attach(rows, facts, vector=values).withColumns(
-        {
-            "n_links": F.zeroifnull("n_links"),
-            "component_id": component_id,
-            "kept": own_id.eqNullSafe(component_id),
-        }
-    )
+
+def _key(vector: Column) -> Column:
+    """128 bits that stand for a usable vector in joins, and null for any other."""
+    return F.when(_usable(vector), F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
 
 
 def _usable(vector: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import ranges, unite
 from spokehouse.llm.batches import with_outputs
 from spokehouse.llm.columns import attach, column, row_hash, unused_name, utf8
-from spokehouse.llm.tiles import Tiles, compare_in_groups, with_component_ids
+from spokehouse.llm.tiles import Tiles, compare_tiles, in_tiles, with_component_ids
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.rows import on_all_cores
 from spokehouse.sources.scratch import materialize
@@ -85,7 +85,7 @@ def with_fingerprint_classes(
     ]
     members = nodes.select("node", F.explode(F.array(*groups)).alias("group"))
     compare = partial(_spanning_links, max_distance=max_distance)
-    links = compare_in_groups(members, slice_size, compare, "a long, b long")
+    links = compare_tiles(in_tiles(members, slice_size), compare, "a long, b long")
     classes = with_component_ids(nodes, links).drop("first_id")
     return attach(fingerprinted, classes, node=F.col("fingerprint"))
 

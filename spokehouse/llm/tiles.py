@@ -29,13 +29,8 @@ class Tiles(NamedTuple):
     ends: np.ndarray
 
 
-def compare_in_groups(
-    members: DataFrame,
-    slice_size: int,
-    compare: Callable[[Tiles], Iterator[Sequence]],
-    outputs: str,
-) -> DataFrame:
-    """Let `compare` see every two members (`node`) of each `group` together exactly once.
+def in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
+    """Put the members (`node`) of each `group` into tiles, where every two meet exactly once.
 
     A group is one tile, unless it has more than `slice_size` members. It is then hashed into
     slices of about that size, and each pair of slices is a tile, so no task gets all of it.
@@ -44,13 +39,19 @@ def compare_in_groups(
     sliced = balanced_join(members, materialize(sizes.where("slices > 1")), ["group"], "left")
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
-    tiled = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
+    return sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
         *members.columns,
         F.least(own, other).alias("lower_slice"),
         F.greatest(own, other).alias("upper_slice"),
         (own > other).cast("int").alias("side"),
     )
 
+
+def compare_tiles(
+    tiled: DataFrame, compare: Callable[[Tiles], Iterator[Sequence]], outputs: str
+) -> DataFrame:
+    """Shuffle the rows of `in_tiles` to their tiles, and return what `compare` makes of those."""
+
     def compare_partition(batches: Batches) -> Iterator[Sequence]:
         for rows in _whole_tiles(batches):
             yield from compare(_tiles(rows))
