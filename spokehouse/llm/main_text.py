@@ -52,9 +52,14 @@ _FURNITURE_WORDS = _names(
     " newsletter notice pager pagination popup promo related replies reply search share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget"
 )
-_ARTICLE_WORDS = _names("article body content entry main post story text")
+_POST_WORDS = _names("article entry post story")
+_ARTICLE_WORDS = _POST_WORDS | _names("body content main text")
 # Classes such as `has-sidebar` describe a layout, and do not name the element.
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category|\S*-with)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<!\S)comments?[-_](?:open|closed|enabled|disabled)(?!\S)")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -72,12 +77,20 @@ class _Element:
     dropped: bool = False
     furniture: bool = False
     article_like: bool = False
+    in_own_header: bool = False
     holds_main: bool = False
     holds_title: bool = False
+    holds_content: bool = False
+    texts_before: int = 0
     chars: int = 0
     link_chars: int = 0
+    heading_chars: int = 0
     points: float = 0
 
+    @property
+    def prose_chars(self) -> int:
+        return max(self.chars - self.link_chars - self.heading_chars, 0)
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -107,6 +120,7 @@ class _Page(HTMLParser):
         self.current = _Element("body")
         self.current.block = self.current
         self.elements, self.pieces, self.open, self.paragraph = [self.current], [], Counter(), 0
+        self.texts = 0
         # The space ends any last text. As in browsers, an endless tag or comment is left out.
         self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
 
@@ -122,16 +136,19 @@ class _Page(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        element, attributes = _Element(tag, self.current), dict(attrs)
+        element, attributes = _Element(tag, self.current, texts_before=self.texts), dict(attrs)
         element.block = element if tag in _BLOCKS else self.current.block
         words = _hint_words(tag, attributes)
+        marks = words & _FURNITURE_WORDS if not (self.open["pre"] or self.open["code"]) else set()
+        marks |= {tag} & _FURNITURE
+        own_header = marks == {"header"} and bool(self.open["article"] or words & _POST_WORDS)
+        element.in_own_header = own_header or self.current.in_own_header
         element.dropped = tag in _UNSHOWN or _is_hidden(attributes)
-        element.furniture = tag in _FURNITURE or not (
-            words.isdisjoint(_FURNITURE_WORDS) or self.open["pre"] or self.open["code"]
-        )
+        element.furniture = bool(marks) and not own_header
         element.article_like = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
         element.holds_main = tag == "main" or attributes.get("role") == "main"
         element.holds_title = tag == "h1"
+        element.holds_content = element.article_like and tag in _CONTAINERS
         self.elements.append(element)
         self.open[tag] += 1
         self.current = element
@@ -148,6 +165,15 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        block, text = self.current.block, data.strip()
+        if block.tag not in _HEADINGS:
+            if self.current.in_own_header:
+                return
+        elif block.tag != "h1" and block.parent.texts_before == self.texts:
+            # Beside an article, a container that opens with such a heading holds its comments.
+            if not self.open["article"] and _COMMENTS_HEADING.fullmatch(text):
+                block.parent.furniture = True
+        self.texts += bool(text)
         self.pieces.append(_Piece(self.paragraph, self.current, data, self.open["a"] > 0))
 
     def parse_marked_section(self, i, report=1):
@@ -171,7 +197,8 @@ def extract_main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and single spaces throughout.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are left out, and nothing else is, however short. A page without an article gives no text.
+    are left out, and nothing else is, however short. Of the article's own header, the headline
+    stays. A page without an article gives no text.
     """
     page = _Page(html)
     _drop_furniture(page)
@@ -192,7 +219,7 @@ def _hint_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
     """A heading's id only repeats its text, and in running text `header` means a heading."""
     names = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
     hints = _LAYOUT_CLASS.sub("", " ".join(attributes.get(name) or "" for name in names))
-    words = {word.lower() for word in _WORD.findall(hints)}
+    words = {word.lower() for word in _WORD.findall(_STATE_CLASS.sub("", hints))}
     return words - {"header"} if tag in _HEADINGS or tag in ("th", "thead", "tr") else words
 
 
@@ -202,34 +229,53 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 def _measure(elements: list[_Element], pieces: list[_Piece]) -> None:
-    """Count the characters below each element, and those of them that are in links."""
+    """Count the characters below each element but outside its furniture, and those of them that
+    are in links and in headings."""
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.chars = element.link_chars = element.heading_chars = 0
     for piece in pieces:
         size = len(piece.text.strip())
         piece.element.chars += size
         piece.element.link_chars += size * piece.in_link
+        piece.element.heading_chars += size * (piece.element.block.tag in _HEADINGS)
     for element in reversed(elements[1:]):
-        if not element.dropped:
+        if not (element.dropped or element.furniture):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+            element.parent.heading_chars += element.heading_chars
 
 
 def _drop_furniture(page: _Page) -> None:
     """Drop what surrounds the article, except an element that turns out to wrap it.
 
-    Some sites put the whole page into a form, and a missing end tag does the same for a menu.
+    Some sites put the whole page into a form, and a missing end tag does the same for a menu. Such
+    a wrapper holds more text than lies outside the furniture, where there is no titled article.
     """
     root, *elements = page.elements
     _measure(page.elements, page.pieces)
+    outside = {root}
+    for element in elements:
+        if element.parent in outside and not (element.furniture or element.dropped):
+            outside.add(element)
+    has_article = root.prose_chars > 0 and any(element.tag == "h1" for element in outside)
+
+    unwrapped = Counter()
     for element in reversed(elements):
-        is_bulk = 2 * (element.chars - element.link_chars) > root.chars - root.link_chars
-        may_wrap = element.tag == "form" or element.tag not in _FURNITURE
-        element.holds_main |= element.holds_title and is_bulk and element.tag == "article"
-        if element.holds_main or element.holds_title and is_bulk and may_wrap:
+        size = element.prose_chars + unwrapped[element]
+        is_bulk = size > root.chars - root.link_chars and not has_article
+        if element.tag == "form":
+            may_wrap = element.holds_title or element.holds_content and not root.prose_chars
+        else:
+            may_wrap = element.holds_title and element.tag not in _FURNITURE
+        element.holds_main |= may_wrap and is_bulk and element.tag == "article"
+        if element.furniture and (element.holds_main or may_wrap and is_bulk):
             element.furniture = False
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_title |= element.holds_title
+            unwrapped[element] += element.prose_chars
+        unwrapped[element.parent] += unwrapped[element]
+        if not element.furniture or element.tag == "header":
+            element.parent.holds_main |= element.holds_main
+            element.parent.holds_title |= element.holds_title
+            element.parent.holds_content |= element.holds_content
     for element in elements:
         element.dropped |= element.furniture or element.parent.dropped
 
@@ -268,15 +314,27 @@ def _article(elements: list[_Element]) -> set[_Element]:
         ancestor = ancestor.parent
     best = ancestor if ancestor.parent else best
     self_contained = best.tag in ("article", "main")
-    while best.parent and best.parent.chars == best.chars:
+    while best.parent and (best.parent.chars == best.chars or _only_heads(best.parent, best)):
         best = best.parent
 
+    # A sibling is as good as the best container in it, so that no depth of wrappers hides one.
+    well_scored = {element for element in elements if element.score >= threshold}
+    for element in reversed(elements):
+        if element in well_scored:
+            well_scored.add(element.parent)
+
     def belongs(sibling: _Element) -> bool:
         reads_on = sibling.tag in _PROSE or sibling.tag == best.tag == "section"
         if sibling.link_density >= _MOST_LINKS_IN_PROSE:
             return False
         if self_contained:
-            return sibling.article_like and sibling.score >= threshold
-        return reads_on or sibling.score >= threshold
+            return sibling.article_like and sibling in well_scored
+        return reads_on or sibling in well_scored
 
     return {best, *(e for e in elements if e.parent is best.parent and belongs(e))}
+
+
+def _only_heads(parent: _Element, child: _Element) -> bool:
+    """Whether an element below the page's root only adds the headings that its child lacks."""
+    adds_headings = parent.chars - parent.heading_chars == child.chars
+    return parent.parent is not None and adds_headings and not child.heading_chars

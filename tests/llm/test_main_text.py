@@ -15,7 +15,8 @@ from tests.support import frame, ordered, rows_of
 LONG = "Rivers rise, bend, flood and fall, and the towns beside them, large or small, plan for it."
 CHATTER = "<p>Well, I think, honestly, that this, too, is wrong, as ever, and here is why.</p>" * 9
 LINKS = "".join(f'<li><a href="/{n}">Another story, worth, reading, {n}</a>' for n in range(30))
-BODY = f"<h1>Rivers</h1><p>{LONG}</p><p>Yes.</p><ul><li>one<li>two</ul><p>{LONG}"
+UNTITLED = f"<p>{LONG}</p><p>Yes.</p><ul><li>one<li>two</ul><p>{LONG}"
+BODY = f"<h1>Rivers</h1>{UNTITLED}"
 SOUP = [" ", *"< > </ <! <![ <? -- p a td li div nav ' = &# ; /".split()]
 TEXT = f"Rivers {LONG} Yes. one two {LONG}"
 
@@ -35,6 +36,16 @@ TEXT = f"Rivers {LONG} Yes. one two {LONG}"
         f'<script>a = "</p>";</script><style>p {{}}</style><![odd]>{BODY}<!-- never ends <p>x',
         f"<article><h1>Rivers</h1><section><p>{LONG}<p>Yes.</section>one<br>two<div>{LONG}",
         f"<h1>Rivers</h1><div><p>{LONG}</div><p>Yes.<ul><li>one<li>two</ul><div><p>{LONG}</div>",
+        f'<article class="post comments-open">{BODY}</article><div id="comments">{CHATTER}</div>',
+        f'<div class="content-sidebar-wrap"><div>{BODY}</div></div><div id="comments">{CHATTER}',
+        f'<form><div class="sidebar-left"><div>{BODY}</div></div></form><aside>{CHATTER}</aside>',
+        f'<form><div class="content">{BODY.replace("h1", "h2")}</div></form>',
+        f"<article>{BODY}</article><section><h2>9 Comments</h2><div>{CHATTER}</div></section>",
+        f'<div class="masthead"><h1>Site</h1>{CHATTER}</div><div>{BODY}</div>',
+        f"<article><header><h1>Rivers</h1><p>Posted on Monday</header>{UNTITLED}</article>",
+        f'<div><div class="entry-header"><h1>Rivers</h1>Monday</div><div>{UNTITLED}</div></div>',
+        f"<main><h1>Rivers</h1><article>{UNTITLED}</article></main>",
+        f"<div><div><h3>Browse</h3><nav>{LINKS}</nav></div><article>{BODY}</article></div>",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -51,7 +62,19 @@ def test_a_heading_is_not_furniture_for_its_anchor_or_for_being_a_header():
     assert extract_main_text(page) == f"{TEXT} Related work"
 
 
+def test_parts_under_their_own_headings_and_wrappers_stay_together():
+    short, long = f"<h2>A</h2><div><p>{LONG}</div>", f"<h2>B</h2><div>{f'<p>{LONG}' * 3}</div>"
+    page = f"<div><h1>Rivers</h1><div>{short}</div><div>{long}</div></div>"
+    assert extract_main_text(page) == f"Rivers A {LONG} B {LONG} {LONG} {LONG}"
+
+
+def test_an_article_may_have_a_section_about_comments():
+    page = f"<article>{BODY}<section><h2>Comments</h2><p>Start one with #.</section></article>"
+    assert extract_main_text(page) == f"{TEXT} Comments Start one with #."
+
+
 def test_pages_without_an_article_give_no_text():
+    assert extract_main_text('<div id="header"><h1>Site</h1></div><form><p>Sign in</form>') == ""
     assert extract_main_text(f"<header><h1>Site</h1></header><ul>{LINKS}</ul><footer>End") == ""
 
 
