@@ -209,3 +209,9 @@ def test_every_cluster_is_used_given_enough_distinct_points(spark, distinct):
     clusters = set(rows_of(points.select("a", cluster_of(points, ["x", "y"], k=5))))
     assert len(clusters) == distinct
     assert {cluster for _, cluster in clusters} == set(range(min(distinct, 5)))
+
+
+def test_points_that_rounding_cannot_part_raise_an_error_and_do_not_loop(spark):
+    points = frame(spark, [(1e15 + 1,), (1e15 + 2,)], "x double")
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        cluster_of(points, ["x"], k=2)
