@@ -165,11 +165,14 @@ def has_letter(text: str) -> Column:
 
 
 def _sample(examples: DataFrame, sample_bytes: int) -> DataFrame:
-    """The first `sample_bytes` of each language. About thrice as many are drawn before sorting."""
-    rates = examples.groupBy("language").agg(
-        F.greatest(3 * sample_bytes / F.sum(F.length("text")), 32 / F.count("*")).alias("rate")
-    )
+    """The first `sample_bytes` of each language. About thrice as many are drawn before sorting.
+
+    The rates count equal texts once, or a large group of copies would starve its language.
+    """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53)
+    sizes = examples.select("language", draw.alias("draw"), F.length("text").alias("size"))
+    rate = F.greatest(3 * sample_bytes / F.sum("size"), 32 / F.count("*")).alias("rate")
+    rates = sizes.distinct().groupBy("language").agg(rate)
     drawn = balanced_join(examples, materialize(rates), ["language"]).where(draw < F.col("rate"))
     in_order = Window.partitionBy("language").orderBy(draw, "text")
     room = sample_bytes + F.length("text") - F.sum(F.length("text")).over(in_order)

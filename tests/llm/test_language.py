@@ -78,6 +78,14 @@ def test_the_sample_is_bounded_and_a_tie_goes_to_the_first_name(spark):
         fit_language_models(twins, max_grams=10)
 
 
+def test_a_large_group_of_copies_takes_nothing_from_the_sample(spark):
+    def counts(examples):
+        models = fit_language_models(frame(spark, examples, LABELLED), order=1, sample_bytes=2000)
+        return {name: dict(zip(tree.grams, tree.counts)) for name, tree in models.trees.items()}
+
+    assert counts(EXAMPLES + [EXAMPLES[0]] * 2000) == counts(EXAMPLES)
+
+
 def test_without_labels_nothing_is_determined(spark):
     models = fit_language_models(frame(spark, [], LABELLED))
     assert with_language(docs_frame(spark, [(1, "word")]), models).first().lang_pred == "und"
