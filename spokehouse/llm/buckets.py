@@ -4,7 +4,7 @@ As Spark rows, the windows of a corpus would take ten times the room of its text
 row that holds all records which a batch has for one bucket. A task holds one bucket at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -20,6 +20,9 @@ from spokehouse.llm.batches import Batches, map_batches
 
 PARCELS = "bucket int, salt long, records int, numbers binary, content binary"
 
+# Changes records that have met on their way. It may readdress them within the given buckets.
+Combine = Callable[[np.ndarray, range], None]
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -62,13 +65,14 @@ class Buckets:
             [compress(content[a:b].tobytes()) for a, b in pairwise(offsets)],
         ]
 
-    def deliver(self, parcels: DataFrame) -> DataFrame:
+    def deliver(self, parcels: DataFrame, combine: Combine | None = None) -> DataFrame:
         """Shuffle parcels so that those of each bucket follow each other in one partition."""
         width = self._first_width
         while width > 1:
             room = F.least(F.lit(width), self.count - F.col("bucket"))
             stops = parcels.withColumn("bucket", F.col("bucket") + F.pmod(F.hash("salt"), room))
-            split = partial(self._split, width=(width := width // self.fan_out))
+            width //= self.fan_out
+            split = partial(self._split, width=width, combine=combine)
             parcels = map_batches(self._gathered(stops), split, PARCELS)
         return self._gathered(parcels)
 
@@ -84,8 +88,13 @@ class Buckets:
         task = F.col("bucket") % self.max_tasks
         return parcels.repartitionById(self.max_tasks, task).sortWithinPartitions("bucket")
 
-    def _split(self, batches: Batches, width: int) -> Iterator[list]:
-        return (self.pack(records, width) for records in self.unpack(batches))
+    def _split(self, batches: Batches, width: int, combine: Combine | None) -> Iterator[list]:
+        reach = width * self.fan_out
+        for records in self.unpack(batches):
+            if combine:
+                first = int(records["bucket"][0]) // reach * reach
+                combine(records, range(first, min(first + reach, self.count)))
+            yield self.pack(records, width)
 
     def _records(self, parcels: list[dict]) -> np.ndarray:
         records = np.empty(sum(parcel["records"] for parcel in parcels), self.layout)

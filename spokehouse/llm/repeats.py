@@ -4,7 +4,8 @@ This is the data flow that the suffix-array and the substring deduplication shar
 
 1. Each task cuts its texts into stretches of consecutive windows, such that equal windows are
    routed to the same bucket. Of equal stretches it sends on only the first, so a passage that a
-   third of the corpus holds reaches its bucket once per load, not once per document.
+   third of the corpus holds reaches its bucket once per load, not once per document. Where the
+   shuffle takes several steps, each of them thins such a passage out again.
 2. Each bucket finds the stretches, or parts of them, that an earlier document holds too.
 3. The findings are shuffled to their documents, merged into spans, and joined to the texts.
 """
@@ -99,7 +100,7 @@ def with_repeated_spans(
     for turn in range(passes):
         send = partial(_send, method=method, buckets=by_window, turn=turn, passes=passes)
         judge = partial(_judge, method=method, by_window=by_window, by_doc=by_doc)
-        stretches = by_window.deliver(map_batches(texts, send, PARCELS))
+        stretches = by_window.deliver(map_batches(texts, send, PARCELS), settle_on_the_way)
         findings.append(materialize_and_free(map_batches(stretches, judge, PARCELS)))
 
     spans = map_batches(
@@ -146,6 +147,14 @@ def _send(batches: Batches, method: Method, buckets: Buckets, turn: int, passes:
         yield buckets.pack(join_records([load.compress(undecided), decided]))
 
 
+def settle_on_the_way(stretches: np.ndarray, buckets: range) -> None:
+    """Decide the stretches that have met an earlier equal one, and spread them over `buckets`."""
+    rows = np.flatnonzero(stretches["back"] == _UNDECIDED)
+    rows = rows[held_earlier(stretches["doc"][rows], _kinds(stretches.take(rows)))]
+    stretches["back"][rows] = _REPEATED
+    stretches["bucket"][rows] = buckets.start + mixed(stretches["doc"][rows]) % len(buckets)
+
+
 def _judge(batches: Batches, method: Method, by_window: Buckets, by_doc: Buckets):
     for records in by_window.unpack(batches):
         yield by_doc.pack(_merged(_repeats_among(records, method), by_doc))

@@ -114,6 +114,18 @@ def test_parcels_reach_their_bucket_through_several_splits(spark):
         assert np.array_equal(arrived, sent[bucket::11])
 
 
+def test_a_passage_that_every_load_sends_does_not_fill_its_bucket(spark):
+    layout = repeats.stretch_layout(4)
+    buckets, sent = Buckets(16, layout, fan_out=8), np.zeros(800, layout)
+    sent["bucket"], sent["doc"], sent["back"], sent["count"] = 11, np.arange(800), -1, 1
+    loads = [buckets.pack(sent[n : n + 1]) for n in range(800)]
+    parcels = [tuple(np.asarray(values, object).item() for values in load) for load in loads]
+    delivered = buckets.deliver(frame(spark, parcels, PARCELS), repeats.settle_on_the_way)
+    arrived = list(buckets.unpack(delivered.toArrow().to_batches()))
+    assert sorted(np.concatenate(arrived)["doc"]) == list(range(800))
+    assert max(map(len, arrived)) < 200
+
+
 @pytest.mark.parametrize("gigabytes, wanted", [(5, (2, 1)), (30, (4, 2)), (100_000, (6, 3))])
 def test_a_pass_takes_the_same_share_of_disk_at_any_size(gigabytes, wanted):
     passes, buckets = repeats.divide_work(gigabytes * 10**9, 2, 8, repeats.stretch_layout(12))
