@@ -3,6 +3,10 @@
 Each node of a tree splits its vectors at their median along a random direction. A vector close to
 the split spills into both children, which keeps most close pairs together, and further trees catch
 the rest. Only vectors that share a leaf are compared.
+
+No tree can split a *crowd*, a group of near copies that would overfill a leaf. But two vectors that
+each lie within half the linking angle of one centre are linked. One cosine per member thus proves
+all links inside a crowd, and the leaves compare its members only with the vectors outside it.
 """
 
 import math
@@ -27,6 +31,7 @@ from spokehouse.operators.rows import on_all_cores, union_all
 
 _DIRECTIONS = 1024
 _LEAST_FOR_MEDIAN = 16
+_LEAST_FOR_CROWD = 4
 _ROWS_PER_STEP = 256
 # Cosines this near the threshold are computed again, by one formula whatever leaf holds the pair.
 _ROUNDING = 1e-9
@@ -39,8 +44,9 @@ class ForestShape:
 
     The trees are deep enough for leaves of `leaf_size` vectors before spill. `spill` is the margin
     around a split, in standard deviations of the gap that a pair at the threshold has along a
-    random direction. A path forks at most `max_spills` times. The medians are fitted on at most
-    `sample_size` vectors, and a leaf beyond `slice_size` is shared among tasks.
+    random direction. A path forks at most `max_spills` times. The medians and the centres of crowds
+    are fitted on at most `sample_size` vectors. A leaf beyond `slice_size` is shared among tasks,
+    which also takes care of a crowd that the sample misses.
     """
 
     trees: int = 8
@@ -59,17 +65,32 @@ class Forest:
     depth: int
     min_cosine: float
     centre: np.ndarray
+    crowd_centres: list[np.ndarray] = field(default_factory=list)
     medians: dict[tuple[int, int], pd.Series] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, sample: np.ndarray, shape: ForestShape, depth: int, min_cosine: float) -> "Forest":
-        """Fit on unit vectors. A node with too few of them splits through their common centre."""
+    def fit(
+        cls, sample: np.ndarray, shape: ForestShape, depth: int, min_cosine: float, rate: float = 1
+    ) -> "Forest":
+        """Fit on unit vectors that were sampled at the given `rate`.
+
+        A node with too few of them splits through their common centre.
+        """
+        close = sample @ sample.T >= min_cosine
+        crowds = _crowd_centres(sample, close, max(_LEAST_FOR_CROWD, rate * shape.leaf_size))
         # Near copies count once, or a large group of them would draw every median into its midst.
-        sample = sample[~np.triu(sample @ sample.T >= min_cosine, 1).any(axis=0)]
-        forest = cls(shape, depth, min_cosine, sample.mean(axis=0))
-        forest.leaves(sample, fitting=True)
+        unlike = sample[~np.triu(close, 1).any(axis=0)]
+        forest = cls(shape, depth, min_cosine, unlike.mean(axis=0), list(crowds))
+        forest.leaves(unlike, fitting=True)
         return forest
 
+    def crowds(self, units: np.ndarray) -> np.ndarray:
+        """The first crowd that holds each vector, or -1. Other dimensions get other numbers."""
+        centres = np.reshape(self.crowd_centres, (-1, len(self.centre)))
+        inside = units @ centres.T >= math.sqrt((1 + self.min_cosine) / 2) + _ROUNDING
+        first = np.column_stack([inside, np.ones(len(units), bool)]).argmax(axis=1)
+        return np.where(first < len(centres), len(self.centre) * self.shape.sample_size + first, -1)
+
     def leaves(self, units: np.ndarray, fitting: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Descend all trees, and return the row and the leaf of each arrival."""
         dimension = len(self.centre)
@@ -106,8 +127,8 @@ def with_embedding_classes(
 
     That is `n_links`, the other rows linked directly; `component_id`, the least id that links
     reach; and `kept`, whether that is the row's own. Every link is verified in double precision
-    and counted once. Pairs are never listed, so a large group of near copies costs arithmetic but
-    no room, and equal vectors are compared once. The disks hold one tree's shuffle at a time.
+    and counted once. Pairs are never listed, equal vectors are compared once, and the work on a
+    crowd of near copies grows only with its size. The disks hold one tree's shuffle at a time.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Repeated rows are separate vectors that link. A
@@ -141,11 +162,12 @@ def with_embedding_classes(
 
 
 def _links_in_leaves(nodes: DataFrame, shape: ForestShape, min_cosine: float) -> DataFrame:
-    """Fit the forests, send every `node` down them, and return what `_link_tiles` finds."""
-    depth = max(1, (nodes.count() // shape.leaf_size).bit_length())
+    """Fit the forests, send every `node` down them, and return the links as `_link_tiles` does."""
+    count = nodes.count()
+    depth = max(1, (count // shape.leaf_size).bit_length())
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(shape.sample_size).toArrow()
     forests = {
-        vectors.shape[1]: Forest.fit(_unit(vectors), shape, depth, min_cosine)
+        vectors.shape[1]: Forest.fit(_unit(vectors), shape, depth, min_cosine, len(sample) / count)
         for _, vectors in _by_dimension(sample["vector"].combine_chunks())
     }
     descend = partial(
@@ -155,18 +177,37 @@ def _links_in_leaves(nodes: DataFrame, shape: ForestShape, min_cosine: float) ->
     )
     vectors = on_all_cores(nodes.drop("first_id"))
     routed = materialize_and_free(
-        with_outputs(vectors, descend, [F.col("vector")], "leaves array<long>")
+        with_outputs(vectors, descend, [F.col("vector")], "leaves array<long>, crowd long")
     )
-    members = routed.select("*", F.posexplode("leaves").alias("rank", "group")).select(
-        "node", "group", "vector", "copies", F.slice("leaves", 1, "rank").alias("earlier_leaves")
-    )
-    tiled = in_tiles(members, shape.slice_size)
+    earlier_leaves = F.slice("leaves", 1, "rank").alias("earlier_leaves")
+    arrivals = routed.select("*", F.posexplode("leaves").alias("rank", "group"))
+    members = arrivals.select("node", "group", "vector", "copies", "crowd", earlier_leaves)
+    tiled = in_tiles(members, shape.slice_size, clique="crowd")
     tree = F.shiftright("group", depth) % shape.trees
     compare = partial(_link_tiles, min_cosine=min_cosine)
-    return union_all(
+    in_trees = [
         materialize_and_free(compare_tiles(tiled.where(tree == number), compare, _LINKS))
         for number in range(shape.trees)
-    )
+    ]
+    return union_all([*in_trees, _links_in_crowds(routed)])
+
+
+def _links_in_crowds(routed: DataFrame) -> DataFrame:
+    """Link each member of a crowd to all the others. There are fewer crowds than sampled rows."""
+    members = routed.where("crowd IS NOT NULL").select("crowd", "node", "copies")
+    root, size = F.min("node").alias("root"), F.sum("copies").alias("size")
+    crowds = F.broadcast(members.groupBy("crowd").agg(root, size))
+    return members.join(crowds, "crowd").selectExpr("node", "root", "size - copies AS links")
+
+
+def _crowd_centres(sample: np.ndarray, close: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """The mean direction of each group of at least `least` near copies, the densest first."""
+    free = np.ones(len(sample), bool)
+    for seed in np.argsort(-close.sum(axis=1), kind="stable"):
+        members = close[seed] & free
+        if free[seed] and members.sum() >= least and (total := sample[members].sum(axis=0)).any():
+            free &= ~members
+            yield total / np.linalg.norm(total)
 
 
 def _key(vector: Column) -> Column:
@@ -199,25 +240,30 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _descend(vectors: pa.Array, forests: Broadcast, unfitted):
-    arrivals = [np.zeros((2, 0), np.int64)]
+    arrivals, crowds = [np.zeros((2, 0), np.int64)], np.full(len(vectors), -1)
     for rows, matrix in _by_dimension(vectors):
         forest = forests.value.get(matrix.shape[1]) or unfitted(np.zeros(matrix.shape[1]))
-        reached, leaves = forest.leaves(_unit(matrix))
+        units = _unit(matrix)
+        reached, leaves = forest.leaves(units)
         arrivals.append(np.stack([leaves, rows[reached]]))
+        crowds[rows] = forest.crowds(units)
     leaves, rows = np.hstack(arrivals)
     offsets = offsets_of(np.bincount(rows, minlength=len(vectors)))
-    return [pa.LargeListArray.from_arrays(offsets, leaves[np.lexsort((leaves, rows))])]
+    listed = pa.LargeListArray.from_arrays(offsets, leaves[np.lexsort((leaves, rows))])
+    return listed, pa.array(crowds, mask=crowds < 0)
 
 
 def _link_tiles(tiles: Tiles, min_cosine: float) -> Iterator[tuple]:
     """For each linked member, its number of links here and a member that it is connected to."""
     nodes, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
+    crowds = tiles.rows["crowd"].fill_null(-1).to_numpy()
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for start, left_end, right_start, end in zip(*tiles[1:]):
         vectors = _matrix(tiles.rows["vector"][start:end])
         strips = _close(vectors, left_end - start, right_start - start, min_cosine)
         for left, right, linked in strips:
             left, right = left + start, right + start
+            linked &= (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
             linked &= ~_met_before(tiles.rows["earlier_leaves"], left, right)
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked

@@ -29,17 +29,33 @@ class Tiles(NamedTuple):
     ends: np.ndarray
 
 
-def in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
+def in_tiles(members: DataFrame, slice_size: int, clique: str | None = None) -> DataFrame:
     """Put the members (`node`) of each `group` into tiles, where every two meet exactly once.
 
     A group is one tile, unless it has more than `slice_size` members. It is then hashed into
     slices of about that size, and each pair of slices is a tile, so no task gets all of it.
+
+    Members with the same value in the column `clique` need not meet. A group's largest clique gets
+    slices of its own that meet only the others, so its tiles grow with its size, not the square.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    sliced = balanced_join(members, materialize(sizes.where("slices > 1")), ["group"], "left")
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
-    return sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
+    label = F.col(clique) if clique else F.lit(None).cast("long")
+    in_clique = F.when(F.isnotnull("label"), F.col("count"))
+    largest = F.zeroifnull(F.max(in_clique))
+    parts = members.groupBy("group", label.alias("label")).count()
+    sizes = parts.groupBy("group").agg(
+        F.max_by("label", in_clique).alias("largest_clique"),
+        F.ceil(largest / slice_size).alias("clique_slices"),
+        F.ceil((F.sum("count") - largest) / slice_size).alias("slices"),
+    )
+    divided = materialize(sizes.where("slices > 1 OR clique_slices > 0"))
+    sliced = balanced_join(members, divided, ["group"], "left")
+
+    slices, clique_slices = F.coalesce("slices", F.lit(1)), F.zeroifnull("clique_slices")
+    apart, draw, other = label == F.col("largest_clique"), F.xxhash64("node"), F.col("other")
+    own = F.when(apart, slices + F.pmod(draw, clique_slices)).otherwise(F.pmod(draw, slices))
+    to_meet = F.when(apart, slices).otherwise(slices + clique_slices)
+    others = F.when(to_meet > 0, F.sequence(F.lit(0), to_meet - 1))
+    return sliced.withColumn("other", F.explode(others)).select(
         *members.columns,
         F.least(own, other).alias("lower_slice"),
         F.greatest(own, other).alias("upper_slice"),

@@ -1,12 +1,15 @@
 """Near-duplicate embeddings, against the cosines of all pairs."""
 
 import math
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from spokehouse.llm.projection_forest import Forest, ForestShape, with_embedding_classes
 from spokehouse.llm.queries import embedding_near_dedup
+from spokehouse.llm.tiles import in_tiles
 from tests.llm.support import exported, least_reachable
 from tests.support import frame, ordered, rows_of
 
@@ -56,6 +59,47 @@ def test_each_link_counts_once_in_crowds_chains_and_copies(spark):
         assert rows_of(found[RESULT]) == by_all_pairs(ids, vectors)
 
 
+def test_links_inside_between_and_around_tight_crowds(spark):
+    draw = np.random.default_rng(2)
+    apart = unit(draw.normal(size=(200, 24)))
+
+    def around(centre, size, least, most):
+        return at_cosine(draw, np.tile(centre, (size, 1)), draw.uniform(least, most, (size, 1)))
+
+    tight, fringe = around(apart[0], 400, 0.985, 1), around(apart[0], 30, 0.94, 0.985)
+    neighbour = around(at_cosine(draw, apart[0], 0.94), 150, 0.99, 1)
+    vectors = np.vstack([apart, tight, fringe, neighbour, tight[:9]]).astype("f4").tolist()
+    shorter = around(unit(np.ones(5)), 60, 0.999, 1).astype("f4").tolist()
+    ids, shorter_ids = draw.permutation(len(vectors)).tolist(), list(range(1000, 1060))
+    rows = zip(ids + shorter_ids, vectors + shorter)
+    table = frame(spark, rows, "vec_id long, embedding array<float>")
+    found = with_embedding_classes(table, shape=ForestShape(leaf_size=32, slice_size=100))
+    wanted = by_all_pairs(ids, vectors) + by_all_pairs(shorter_ids, shorter)
+    assert rows_of(found[RESULT]) == wanted
+
+
+def test_opposite_members_of_a_crowd_are_still_linked():
+    angles = np.linspace(-0.6, 0.6, 1001) * math.acos(0.95)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    members = units[Forest.fit(units, ForestShape(), 1, 0.95).crowds(units) >= 0]
+    assert 0.95 <= (members @ members.T).min() < 0.951
+
+
+@pytest.mark.parametrize("outsiders", [0, 3, 25])
+def test_a_clique_meets_the_other_members_of_its_group_but_not_itself(spark, outsiders):
+    rows = [(node, 1, 7 if node < 200 else None) for node in range(200 + outsiders)]
+    tiled = in_tiles(frame(spark, rows, "node long, group long, crowd long"), 10, clique="crowd")
+    tiles = defaultdict(lambda: ([], []))
+    for lower, upper, side, node in rows_of(tiled["lower_slice", "upper_slice", "side", "node"]):
+        tiles[lower, upper][side].append(node)
+    met = [
+        tuple(sorted(pair))
+        for (lower, upper), (left, right) in tiles.items()
+        for pair in (combinations(left, 2) if lower == upper else product(left, right))
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(range(len(rows)), 2) if b >= 200]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300])]
