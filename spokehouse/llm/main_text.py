@@ -7,8 +7,11 @@ with the siblings that score well too or read as running text.
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby, takewhile
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,17 +49,21 @@ _ENDS = {
 
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
 _FURNITURE_WORDS = _names(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
-    " dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies reply search share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar widget"
+    "ad adbox ads adsense adslot alert alertdialog banner complementary consent contentinfo"
+    " copyright dialog disqus gdpr header masthead menubar modal notice pager pagination popup"
+    " promo related replies reply search share sharing social subscribe toolbar topbar widget"
+)
+# Stems that mark it also within a longer word, as in `sitefooter` or `cookiebar`.
+_FURNITURE_STEM = re.compile(
+    r"advert|breadcrumb|comment(?!ar|at|ed)|cookie|footer|menu$|nav$|navbar|navigation|newsletter"
+    r"|sidebar|sponsor"
 )
 _POST_WORDS = _names("article entry post story")
 _ARTICLE_WORDS = _POST_WORDS | _names("body content main text")
 # Classes such as `has-sidebar` describe a layout, and do not name the element.
 _LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category|\S*-with)[-_]\S*")
 _STATE_CLASS = re.compile(r"(?<!\S)comments?[-_](?:open|closed|enabled|disabled)(?!\S)")
+_LAYOUT_PREFIXES = ("has", "no", "with")
 _COMMENTS_HEADING = re.compile(
     r"(?i)(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)"
 )
@@ -67,6 +74,7 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MOST_LINKS_IN_PROSE = 0.5
+_LEAST_LINKS_IN_MENU = 3
 
 
 @dataclass(eq=False, slots=True)
@@ -77,6 +85,7 @@ class _Element:
     dropped: bool = False
     furniture: bool = False
     article_like: bool = False
+    in_marked_article: bool = False
     in_own_header: bool = False
     holds_main: bool = False
     holds_title: bool = False
@@ -110,6 +119,14 @@ class _Piece(NamedTuple):
     in_link: bool
 
 
+class _Paragraph(NamedTuple):
+    """A block's text. `menu_links` counts its links if they are all that it says, else it is 0."""
+
+    block: _Element
+    text: str
+    menu_links: int
+
+
 class _Page(HTMLParser):
     """A page's elements and pieces of text, both in page order. Nothing here recurses."""
 
@@ -139,13 +156,15 @@ class _Page(HTMLParser):
         element, attributes = _Element(tag, self.current, texts_before=self.texts), dict(attrs)
         element.block = element if tag in _BLOCKS else self.current.block
         words = _hint_words(tag, attributes)
-        marks = words & _FURNITURE_WORDS if not (self.open["pre"] or self.open["code"]) else set()
+        in_code = self.open["pre"] or self.open["code"]
+        marks = set() if in_code else set(filter(_names_furniture, words))
         marks |= {tag} & _FURNITURE
         own_header = marks == {"header"} and bool(self.open["article"] or words & _POST_WORDS)
         element.in_own_header = own_header or self.current.in_own_header
         element.dropped = tag in _UNSHOWN or _is_hidden(attributes)
         element.furniture = bool(marks) and not own_header
         element.article_like = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
+        element.in_marked_article = element.article_like or self.current.in_marked_article
         element.holds_main = tag == "main" or attributes.get("role") == "main"
         element.holds_title = tag == "h1"
         element.holds_content = element.article_like and tag in _CONTAINERS
@@ -198,21 +217,36 @@ def extract_main_text(html: str) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out, and nothing else is, however short. Of the article's own header, the headline
-    stays. A page without an article gives no text.
+    stays. Where no markup says where the article is, a run of bare links at its start or end
+    counts as a menu. A page without an article gives no text.
     """
     page = _Page(html)
     _drop_furniture(page)
     pieces = [piece for piece in page.pieces if not piece.element.dropped]
     _measure(page.elements, pieces)
-    paragraphs = _paragraphs(pieces)
-    for block, text in paragraphs:
+    paragraphs = list(_paragraphs(pieces))
+    for block, text, _ in paragraphs:
         _pass_points_up(block, text)
 
     kept = _article(page.elements)
     for element in page.elements:
         if element.parent in kept:
             kept.add(element)
-    return " ".join(text for block, text in paragraphs if block in kept)
+    paragraphs = [paragraph for paragraph in paragraphs if paragraph.block in kept]
+    start, end = _menu_length(paragraphs), len(paragraphs) - _menu_length(reversed(paragraphs))
+    return " ".join(paragraph.text for paragraph in paragraphs[start:end])
+
+
+def _menu_length(paragraphs: Iterable[_Paragraph]) -> int:
+    """How many of the first paragraphs together make a menu."""
+    links = list(takewhile(bool, (paragraph.menu_links for paragraph in paragraphs)))
+    return len(links) if sum(links) >= _LEAST_LINKS_IN_MENU else 0
+
+
+def _names_furniture(word: str) -> bool:
+    if word in _FURNITURE_WORDS:
+        return True
+    return bool(_FURNITURE_STEM.search(word)) and not word.startswith(_LAYOUT_PREFIXES)
 
 
 def _hint_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
@@ -280,12 +314,18 @@ def _drop_furniture(page: _Page) -> None:
         element.dropped |= element.furniture or element.parent.dropped
 
 
-def _paragraphs(pieces: list[_Piece]) -> list[tuple[_Element, str]]:
-    parts: dict[int, tuple[_Element, list[str]]] = {}
-    for piece in pieces:
-        parts.setdefault(piece.paragraph, (piece.element.block, []))[1].append(piece.text)
-    joined = ((block, " ".join("".join(texts).split())) for block, texts in parts.values())
-    return [(block, text) for block, text in joined if text]
+def _paragraphs(pieces: list[_Piece]) -> Iterator[_Paragraph]:
+    for _, run in groupby(pieces, attrgetter("paragraph")):
+        parts = list(run)
+        if text := " ".join("".join(part.text for part in parts).split()):
+            block = parts[0].element.block
+            may_be_menu = not (block.in_marked_article or block.tag in _HEADINGS)
+            yield _Paragraph(block, text, _bare_links(parts) if may_be_menu else 0)
+
+
+def _bare_links(parts: list[_Piece]) -> int:
+    worded = [part.in_link for part in parts if any(map(str.isalnum, part.text))]
+    return len(worded) if all(worded) else 0
 
 
 def _pass_points_up(block: _Element, text: str) -> None:

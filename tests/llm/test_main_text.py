@@ -46,6 +46,11 @@ TEXT = f"Rivers {LONG} Yes. one two {LONG}"
         f'<div><div class="entry-header"><h1>Rivers</h1>Monday</div><div>{UNTITLED}</div></div>',
         f"<main><h1>Rivers</h1><article>{UNTITLED}</article></main>",
         f"<div><div><h3>Browse</h3><nav>{LINKS}</nav></div><article>{BODY}</article></div>",
+        f"<ul>{LINKS}</ul>{BODY}<div><a>Terms</a> | <a>Jobs</a> | <a>Help</a></div>",
+        f"<div><p><a>Home</a> <a>News</a> <a>Sport</a></p>{BODY}<ul>{LINKS}</ul></div>",
+        f'<div id="cookiebar">{LONG}</div>{BODY}<div class="sitefooter">{LONG}</div>',
+        f'<div class="topnav">Home</div>{BODY}<div id="usercomments">{CHATTER}</div>',
+        f'<h1>Rivers</h1><div class="commentary nosidebar">{UNTITLED}</div>',
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -73,6 +78,14 @@ def test_an_article_may_have_a_section_about_comments():
     assert extract_main_text(page) == f"{TEXT} Comments Start one with #."
 
 
+def test_links_stay_amid_the_text_in_a_marked_article_and_where_they_are_few():
+    links = "<ul><li><a>A</a><li><a>B</a><li><a>C</a></ul>"
+    assert extract_main_text(f"{BODY}{links}<p>{LONG}") == f"{TEXT} A B C {LONG}"
+    assert extract_main_text(f"<article>{BODY}{links}</article>") == f"{TEXT} A B C"
+    page = f"<h1><a>Rivers</a></h1>{UNTITLED}<p><a>Source</a>"
+    assert extract_main_text(page) == f"{TEXT} Source"
+
+
 def test_pages_without_an_article_give_no_text():
     assert extract_main_text('<div id="header"><h1>Site</h1></div><form><p>Sign in</form>') == ""
     assert extract_main_text(f"<header><h1>Site</h1></header><ul>{LINKS}</ul><footer>End") == ""
