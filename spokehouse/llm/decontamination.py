@@ -1,7 +1,8 @@
 """Finding and removing the passages of a training corpus that come from test items."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,7 @@ def with_contamination(
     window: int = 13,
     max_percent: float = 5,
     index_bytes: int = 4 << 20,
+    indexes_per_scan: int = 4,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
@@ -72,8 +74,9 @@ def with_contamination(
     `longest_match`, in words; `kept_text`, with the spans cut out; and `contaminated`, which holds
     if there are hits and they are at least `max_percent` of the words.
 
-    Each `index_bytes` of items make one broadcast automaton. If there are more, the corpus is read
-    once for each, and only the hits are carried along.
+    Each `index_bytes` of items make one broadcast automaton, and a worker streams its words through
+    `indexes_per_scan` of them. If there are more, the corpus is read again for the others, and only
+    the hits are carried along.
 
     A null text has no words and stays null. Items without words match nothing, a repeated item id
     counts once, and an item with a null id is found but not listed.
@@ -81,12 +84,12 @@ def with_contamination(
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
     distinct = items.select(column(item_id).cast("string"), utf8(item_text)).distinct()
-    *others, last = _indexes(distinct, window, index_bytes)
+    *others, last = batched(_indexes(distinct, window, index_bytes), indexes_per_scan)
     docs, earlier = on_all_cores(docs), unused_name(docs, "hits")
     nothing = F.lit(None).cast(f"struct<{_HITS}>")
     if others:
         texts = docs.select(digest(text).alias("digest"), utf8(text).alias("text"))
-        found = union_all(_scan(texts, index, F.col("text"), nothing) for index in others)
+        found = union_all(_scan(texts, indexes, F.col("text"), nothing) for indexes in others)
         docs = attach(docs, _combined(found).toDF("digest", earlier), digest=digest(text))
     scanned = _scan(docs, last, utf8(text), F.col(earlier) if others else nothing).drop(earlier)
     hit, words = F.col("n_hit"), F.col("n_words")
@@ -122,29 +125,30 @@ def _combined(found: DataFrame) -> DataFrame:
     return hits.distinct().groupBy("digest").agg(together)
 
 
-def _scan(rows: DataFrame, index: Broadcast, text: Column, earlier: Column) -> DataFrame:
-    return with_outputs(rows, partial(_scan_batch, index), [text, earlier], _OUTPUTS)
+def _scan(rows: DataFrame, shared: Sequence[Broadcast], text: Column, earlier: Column) -> DataFrame:
+    return with_outputs(rows, partial(_scan_batch, shared), [text, earlier], _OUTPUTS)
 
 
-def _scan_batch(shared: Broadcast, texts: pa.Array, earlier: pa.Array):
-    index, words = shared.value, _normalised_words(texts)
+def _scan_batch(shared: Sequence[Broadcast], texts: pa.Array, earlier: pa.Array):
+    words = _normalised_words(texts)
     spans, windows, ids = ([kind() for _ in texts] for kind in (list, set, set))
     longest = [0] * len(texts)
     for row, hits in enumerate(earlier.to_pylist()):
         if hits:
             spans[row] += [(span["start"], span["end"]) for span in hits["hit_spans"]]
             ids[row], longest[row] = set(hits["item_ids"]), hits["longest_match"]
-    for row, end, window, length in index.matches(words):
-        spans[row].append((end - index.automaton.widths[window], end))
-        windows[row].add(window)
-        longest[row] = max(longest[row], length)
+    for index in (part.value for part in shared):
+        for row, end, window, length in index.matches(words):
+            spans[row].append((end - index.automaton.widths[window], end))
+            windows[row].add((index, window))
+            longest[row] = max(longest[row], length)
 
     text_offsets = flat_bytes(texts)[1]
     n_hit, kept = np.zeros(len(texts), np.int64), [None] * len(texts)
     for row in filter(spans.__getitem__, range(len(texts))):
         starts, ends = merge_spans(*np.array(spans[row]).T)
         spans[row], n_hit[row] = list(zip(starts.tolist(), ends.tolist())), (ends - starts).sum()
-        for window in windows[row]:
+        for index, window in windows[row]:
             ids[row].update(index.ids[item] for item in index.automaton.items_with(window))
         first_bytes = words.starts[words.offsets[row] + starts] - text_offsets[row]
         last_bytes = words.ends[words.offsets[row] + ends - 1] - text_offsets[row]

@@ -41,8 +41,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, words, wi
     ]
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 600])
-def test_hits_are_the_same_with_one_automaton_or_several(spark, index_bytes):
+@pytest.mark.parametrize("index_bytes, per_scan", [(1 << 20, 4), (600, 1), (300, 2)])
+def test_hits_are_the_same_with_one_automaton_or_several(spark, index_bytes, per_scan):
     # Made-up test items, some of which share a passage, and texts that quote parts of them.
     draw, long = random.Random(3), [prose(n, 40) for n in range(4)]
     items = [*zip([2, 10, 33, None], long), (4, long[0][40:] + " end"), (2, long[0])]
@@ -54,7 +54,8 @@ def test_hits_are_the_same_with_one_automaton_or_several(spark, index_bytes):
         rows.append((doc_id, f"{prose(doc_id, draw.randrange(400))} {', '.join(quote)}. The end"))
 
     docs = docs_frame(spark, rows, "n_hit", "_hits", "contaminated", "item_id")
-    found = records(with_contamination(docs, frame(spark, items, ITEMS), index_bytes=index_bytes))
+    sizes = {"index_bytes": index_bytes, "indexes_per_scan": per_scan}
+    found = records(with_contamination(docs, frame(spark, items, ITEMS), **sizes))
     assert ordered((row["doc_id"], row["text"]) for row in found) == ordered(rows)
     for row in found:
         words = normalised(row["text"])
