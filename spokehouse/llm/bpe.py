@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import binary_array, flat_bytes, offsets_of
 from spokehouse.llm.batches import Batches, map_batches, share, with_outputs
-from spokehouse.llm.columns import attach, digest, unused_name, utf8
+from spokehouse.llm.columns import attach, column, digest, unused_name, utf8
 from spokehouse.operators.rows import on_all_cores
 
 # Pre-tokens: contractions; letters, digits or other signs after an optional space; white space.
@@ -259,7 +259,7 @@ def with_decoded_bytes(
     """Add `decoded`, the raw bytes of the tokens. A null list gives none; an unknown id fails."""
     shared = share(rows.sparkSession, vocabulary)
     return with_outputs(
-        rows, lambda lists: [shared.value.decode(lists)], [F.col(ids)], "decoded binary"
+        rows, lambda lists: [shared.value.decode(lists)], [column(ids)], "decoded binary"
     )
 
 
