@@ -1,23 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import balanced_join
 from spokehouse.sources.scratch import materialize
 
+_STEPS_BY_NUMBER = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for all nodes that an undirected edge (`a`, `b`) joins to another.
 
-    A component is named after one of its nodes. In each step every node merges into the neighbour,
-    or itself, with the least hash. That shrinks the graph by a constant factor whatever its shape
-    and numbering, so a chain of n nodes takes O(log n) steps, each smaller than the one before.
+    Nodes are integers, and a component is named after one of its own. In each step every node
+    merges into the neighbour, or itself, with the least hash. That shrinks the graph by a constant
+    factor whatever its shape and numbering, so a chain of n nodes takes O(log n) steps, each
+    smaller than the one before.
+
+    The first steps take the least neighbour itself. Groups are mostly given as stars around their
+    least member, which then vanish at once, where a hash would only about halve them.
     """
     edges = materialize(_simplified(edges))
     steps = []
     while not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(steps))
+        by_number = len(steps) < _STEPS_BY_NUMBER
+        leaders = _least_neighbours(edges) if by_number else _draw_leaders(edges, seed=len(steps))
         steps.append(leaders)
         edges = materialize(_contracted(edges, leaders))
 
@@ -34,14 +41,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> str:
-        return f"struct(xxhash64({node}, {seed}) AS draw, {node} AS leader)"
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "a")
+    return ends.groupBy("node").agg(F.min("a").alias("leader"))
+
+
+def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def draw(node: str) -> Column:
+        """No two integers share a draw, so there are no ties for a retry to break differently."""
+        return F.xxhash64(node, F.lit(seed))
 
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"least({ticket('a')}, {ticket('b')}) AS ticket"
-    )
-    return ends.groupBy("node").agg(F.min("ticket")["leader"].alias("leader"))
+    luckier = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), luckier.alias("leader"))
+    return ends.groupBy("node").agg(F.min_by("leader", draw("leader")).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

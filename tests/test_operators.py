@@ -22,7 +22,7 @@ from spokehouse.operators.quantiles import exact_percentiles
 from spokehouse.operators.ranking import top_n_per_group
 from spokehouse.operators.rows import repeat_rows
 from spokehouse.operators.schema import require_columns
-from tests.support import final_plan, frame, ordered, rows_of
+from tests.support import final_plan, frame, ordered, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -184,6 +184,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark, draw):
     assert sorted(groups.values(), key=min) == sorted(expected, key=min)
 
 
+def test_a_star_around_its_least_member_takes_one_step(spark):
+    found = connected_components(spark.range(1, 50_000).selectExpr("id AS a", "0L AS b"))
+    assert physical_plan(found).count("Generate explode") == 1
+    assert rows_of(found.groupBy("component").count()) == [(0, 50_000)]
+
+
 @pytest.mark.parametrize("chunk_size", [2, 8, 100], ids=["tiles", "masks", "neither"])
 def test_frequent_sets_equal_a_full_enumeration(spark, draw, chunk_size):
     baskets = [draw.sample(range(14), draw.randint(1, 7)) for _ in range(130)]
