@@ -30,22 +30,25 @@ def find_orphaned_lines(parents: Mapping[Dataset, DataFrame], lines: DataFrame)
 
     One scan of the lines finds the dangling keys of both parents, and a second fetches their rows.
     """
-    keys = {relationship: parent.key for relationship, parent in LINE_PARENTS.items()}
-    pairs = ", ".join(f"'{relationship}', {key}" for relationship, key in keys.items())
-    held = lines.selectExpr(f"stack({len(keys)}, {pairs}) AS (relationship, key)")
+    keys = F.array(*[parent.key for parent in LINE_PARENTS.values()])
+    held = lines.select(F.posexplode(keys).alias("parent", "key"))
     known = union_all(
-        parents[parent].selectExpr(f"'{relationship}' AS relationship", f"{parent.key} AS key")
-        for relationship, parent in LINE_PARENTS.items()
+        parents[parent].selectExpr(f"{number} AS parent", f"{parent.key} AS key")
+        for number, parent in enumerate(LINE_PARENTS.values())
     )
     references = count_references(known, held, held.columns)
     dangling = materialize(references.where("parent_rows = 0 OR key IS NULL").select(held.columns))
 
     marked = lines
-    for name, key in keys.items():
-        broken = dangling.where(F.col("relationship") == name).toDF(f"_{name}", key)
-        marked = balanced_join(marked, broken, [key], "left", nulls_match=True)
-    broken = F.explode(F.array(*[f"_{name}" for name in keys])).alias("relationship")
-    return marked.select(broken, *lines.columns).dropna(subset=["relationship"])
+    for number, (name, parent) in enumerate(LINE_PARENTS.items()):
+        broken = dangling.where(F.col("parent") == number)
+        broken = broken.select(F.lit(name), "key").toDF(f"_{name}", parent.key)
+        marked = balanced_join(marked, broken, [parent.key], "left", nulls_match=True)
+    # The sound lines leave first, so their other columns are never typed.
+    marks = [f"_{name}" for name in LINE_PARENTS]
+    orphaned = marked.where(F.coalesce(*marks).isNotNull())
+    relationship = F.explode(F.array(*marks)).alias("relationship")
+    return orphaned.select(relationship, *lines.columns).dropna(subset=["relationship"])
 
 
 def find_products_entered_twice(lines: DataFrame) -> DataFrame:
