@@ -19,7 +19,7 @@ from spokehouse.operators.itemsets import frequent_sets
 from spokehouse.operators.joins import balanced_join, with_key_in
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.ranking import top_n_per_group
-from spokehouse.operators.rows import repeat_rows, spread
+from spokehouse.operators.rows import repeat_rows, spread, tasks_for
 from spokehouse.plans.layers import Layers, Source
 from spokehouse.plans.sales import order_month
 from spokehouse.registry import job
@@ -41,31 +41,45 @@ _TOGETHER_WEIGHT = 0.3
 # The most places, over all shelves, that are broadcast.
 _FRONT_ROWS = 20_000
 
+# About how many votes one task adds up in memory.
+_TASK_VOTES = 1_000_000
+
 _ALL_PRODUCTS = "*"
+_SHELF_VOTES = "voters * overall_share + shelf_voters * shelf_share"
 _PAIR = ["CustomerID", "ProductID"]
 
 
 def recommend(monthly_sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """The `n` best-scoring known products that each customer has never had on an order."""
+    """The `n` best-scoring known products that each customer has never had on an order.
+
+    A customer's votes are cast, added up and ranked in one task. Only those of customers with so
+    many products that they could exhaust the front of a shelf are spread over the cluster.
+    """
+    spark = monthly_sales.sparkSession
     owned, purchases, entries = _reduce_history(monthly_sales)
 
-    def best_sellers() -> tuple[DataFrame, DataFrame]:
+    def visit_shelves() -> tuple[DataFrame, DataFrame]:
         shelves = materialize(_fill_shelves(purchases, products))
-        return shelves, materialize(_best_sellers(owned, shelves, n))
+        return shelves, materialize(_visits(owned, shelves, n))
 
-    (shelves, sellers), rules = side_by_side(
-        owned.sparkSession, best_sellers, lambda: materialize(_find_rules(entries))
+    (shelves, visits), rules = side_by_side(
+        spark, visit_shelves, lambda: materialize(_find_rules(entries))
     )
-    bars = sellers.where(F.col("rank") == n).selectExpr("CustomerID", "best_seller AS bar")
-    scored = (
-        sellers.unionByName(_partners(owned, bars, shelves, rules), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.max("best_seller")).alias("alone"), F.max("together").alias("together"))
-        .selectExpr(*_PAIR, "greatest(alone, together) AS score", "together > alone AS is_partner")
-    )
-    best = top_n_per_group(scored, ["CustomerID"], [F.desc("score"), "ProductID"], n, "rank")
-    reason = "if(is_partner, 'bought_together', 'best_seller') AS reason"
-    return best.selectExpr("CustomerID", "rank", "ProductID", "score", reason)
+    rules = materialize(with_key_in(rules, shelves.selectExpr("ProductID AS partner"), ["partner"]))
+    reach = _FRONT_ROWS // max(1, shelves.where("place = 1").count())
+    is_large = F.col("voters") + n > reach
+    large = materialize(visits.where(is_large).select("CustomerID").distinct())
+    of_small, of_large = (balanced_join(owned, large, ["CustomerID"], h) for h in ("anti", "semi"))
+
+    (places,) = visits.where(~is_large).select(F.zeroifnull(F.sum("depth"))).first()
+    (partners,) = rules.select(F.zeroifnull(F.sum("orders"))).first()
+    tasks = tasks_for(spark, places + partners, _TASK_VOTES)
+    front = shelves.where(F.col("place") <= reach)
+    best = _rank(_tally_by_customer(of_small, visits.where(~is_large), front, rules, tasks), n)
+    if large.isEmpty():
+        return best
+    spread_out = _tally_by_pair(of_large, visits.where(is_large), shelves, rules, reach, n)
+    return best.unionByName(_rank(spread_out, n))
 
 
 @job
@@ -76,30 +90,38 @@ def product_recommendations(spark: SparkSession, source: Source, n: int = 10) ->
 
 
 def _reduce_history(monthly_sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """In one pass and one shuffle: who has each product, its purchases by month, and its orders."""
-    dated = monthly_sales.withColumn("month", month_number("order_month"))
-    facts = dated.selectExpr(
-        "stack(3, 0, CustomerID, 1, bigint(month), 2, SalesOrderID) AS (kind, value)",
-        "ProductID",
-        "OrderQty",
-    ).where("if(kind = 0, value IS NOT NULL, OrderQty > 0 AND ProductID IS NOT NULL)")
-    reduced = materialize(facts.groupBy("kind", "value", "ProductID").count())
-    return (
-        reduced.where("kind = 0").selectExpr("value AS CustomerID", "ProductID"),
-        reduced.where("kind = 1").selectExpr("value AS month", "ProductID", "count"),
-        reduced.where("kind = 2").selectExpr("value AS basket", "ProductID AS item"),
+    """Who has each product, its purchases with their month, and its orders."""
+    sales = materialize(
+        monthly_sales.select(
+            "SalesOrderID",
+            *_PAIR,
+            month_number("order_month").cast("bigint").alias("month"),
+            F.expr("OrderQty > 0 AND ProductID IS NOT NULL").alias("is_purchase"),
+        )
     )
+    purchases = sales.where("is_purchase")
+    tasks = tasks_for(sales.sparkSession, sales.count(), _TASK_VOTES)
+    owned = sales.where("CustomerID IS NOT NULL").select(_PAIR).repartition(tasks, *_PAIR)
+    entries = purchases.selectExpr("SalesOrderID AS basket", "ProductID AS item")
+    owned, entries = side_by_side(
+        sales.sparkSession,
+        lambda: materialize(owned.distinct().sortWithinPartitions(_PAIR)),
+        lambda: materialize(entries.repartition(tasks, "basket").distinct()),
+    )
+    return owned, purchases.select("month", "ProductID"), entries
 
 
 def _fill_shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each purchased product on both its shelves: `place`, `shelf_share` and `overall_share`."""
+    months = materialize(purchases.groupBy("month").count())
     # Not the very last month, which may be a placeholder far in the future.
-    (now,) = purchases.select(F.zeroifnull(F.percentile("month", 0.99, F.col("count")))).first()
+    (now,) = months.select(F.zeroifnull(F.percentile("month", 0.99, F.col("count")))).first()
     age = F.expr(f"least(greatest({now}D - coalesce(month, 0), 0) / {_HALF_LIFE_MONTHS}, 10)")
-    weight = F.sum((F.pow(0.5, age) * 100_000).cast("bigint") * F.col("count")).alias("weight")
+    weights = months.select("month", (F.pow(0.5, age) * 100_000).cast("bigint").alias("weight"))
+    weighted = balanced_join(purchases, F.broadcast(weights), ["month"], nulls_match=True)
     category_shelf = F.concat_ws(":", F.lit("category"), "ProductCategoryName")
     shelf = F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf")
-    popularity = purchases.groupBy("ProductID").agg(weight)
+    popularity = weighted.groupBy("ProductID").agg(F.sum("weight").alias("weight"))
     shelved = popularity.join(products.select("ProductID", shelf), "ProductID")
 
     ranked = OrderedGroups.of(shelved, ["shelf"], [F.desc("weight"), "ProductID"])
@@ -120,7 +142,8 @@ def _fill_shelves(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def _find_rules(entries: DataFrame) -> DataFrame:
     """For each product, every `partner` that is often ordered with it, and the `confidence`.
 
-    That is a decimal, so that its sums do not depend on the order of the rows.
+    That is a decimal, so that its sums do not depend on the order of the rows. `orders` counts the
+    product's own orders.
     """
     pairs = frequent_sets(entries, _MIN_SHARED_ORDERS, max_size=2).selectExpr(
         "stack(2, items[0], items[1], items[1], items[0]) AS (item, partner)", "support"
@@ -128,13 +151,14 @@ def _find_rules(entries: DataFrame) -> DataFrame:
     confidence = (F.col("support") / (F.col("count") + _DAMPING_ORDERS)).cast("decimal(8,7)")
     return (
         balanced_join(pairs, entries.groupBy("item").count(), ["item"])
-        .select(F.col("item").alias("ProductID"), "partner", confidence.alias("confidence"))
+        .withColumn("confidence", confidence)
+        .selectExpr("item AS ProductID", "partner", "confidence", "count AS orders")
         .where(F.col("confidence") >= _MIN_CONFIDENCE)
     )
 
 
-def _best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
-    """Each customer's `n` new products with the most `best_seller` votes, and their `rank`.
+def _visits(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Each customer's shelves, with their `voters` and the `depth` to which they must be searched.
 
     No customer is compared with every product. Whoever has k products of a shelf finds n others
     among its first n + k, and no later one can beat those.
@@ -149,20 +173,70 @@ def _best_sellers(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
         .agg(F.count("*").alias("shelf_voters"), (F.count("*") + n).alias("depth"))
         .join(customers, "CustomerID")
     )
-    votes = _first_places(materialize(overall.unionByName(by_category)), shelves).selectExpr(
-        *_PAIR, "voters * overall_share + shelf_voters * shelf_share AS votes"
+    return overall.unionByName(by_category)
+
+
+def _tally_by_customer(
+    owned: DataFrame, visits: DataFrame, front: DataFrame, rules: DataFrame, tasks: int
+) -> DataFrame:
+    """The `best_seller` and `together` votes of new products, for visits that stay in the `front`.
+
+    A visit is shuffled as one row, and turns into votes only in the task that adds them up.
+    """
+    candidates = front.select("ProductID").union(rules.select("partner")).distinct()
+    # A link from a candidate to itself has no confidence, and marks it as one the customer has.
+    links = rules.drop("orders").unionByName(
+        candidates.withColumn("partner", F.col("ProductID")), allowMissingColumns=True
+    )
+    linked = balanced_join(owned, links.hint("merge"), ["ProductID"]).drop("ProductID")
+    votes = (
+        linked.unionByName(visits, allowMissingColumns=True)
+        .repartition(tasks, "CustomerID")
+        .withColumn("place", F.expr("explode_outer(sequence(1L, depth))"))
+        .join(F.broadcast(front), ["shelf", "place"], "left")
+        .withColumn("ProductID", F.coalesce("partner", "ProductID"))
+        .where("ProductID IS NOT NULL")
+    )
+    tallied = votes.groupBy(*_PAIR).agg(
+        F.max(F.expr(_SHELF_VOTES)).alias("best_seller"),
+        (F.sum("confidence") * _TOGETHER_WEIGHT).alias("together"),
+        F.expr("bool_or(partner IS NOT NULL AND confidence IS NULL)").alias("is_owned"),
     )
+    return tallied.where("NOT is_owned")
+
+
+def _tally_by_pair(
+    owned: DataFrame, visits: DataFrame, shelves: DataFrame, rules: DataFrame, reach: int, n: int
+) -> DataFrame:
+    """The same for customers of any size, and only for products that can be among their best."""
+    votes = _first_places(visits, shelves, reach).selectExpr(*_PAIR, f"{_SHELF_VOTES} AS votes")
     new = _for_new_products(votes, owned, F.max("votes").alias("best_seller"))
-    return top_n_per_group(new, ["CustomerID"], [F.desc("best_seller"), "ProductID"], n, "rank")
+    sellers = materialize(
+        top_n_per_group(new, ["CustomerID"], [F.desc("best_seller"), "ProductID"], n, "rank")
+    )
+    bars = sellers.where(F.col("rank") == n).selectExpr("CustomerID", "best_seller AS bar")
+    return (
+        sellers.unionByName(_partners(owned, bars, rules), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(*[F.max(name).alias(name) for name in ("best_seller", "together")])
+    )
+
+
+def _rank(tallied: DataFrame, n: int) -> DataFrame:
+    scored = tallied.withColumn("alone", F.zeroifnull("best_seller")).selectExpr(
+        *_PAIR, "greatest(alone, together) AS score", "together > alone AS is_partner"
+    )
+    best = top_n_per_group(scored, ["CustomerID"], [F.desc("score"), "ProductID"], n, "rank")
+    reason = "if(is_partner, 'bought_together', 'best_seller') AS reason"
+    return best.selectExpr("CustomerID", "rank", "ProductID", "score", reason)
 
 
-def _first_places(visits: DataFrame, shelves: DataFrame) -> DataFrame:
+def _first_places(visits: DataFrame, shelves: DataFrame, reach: int) -> DataFrame:
     """Each visit with the products on the first `depth` places of its `shelf`.
 
     Every customer reaches the same few places in front. Those are broadcast, so they make no hot
     keys, and only the rarer visits that go deeper are shuffled.
     """
-    reach = _FRONT_ROWS // max(1, shelves.where("place = 1").count())
     places = F.expr(f"explode(sequence(1L, least(depth, {max(reach, 1)})))")
     front = F.broadcast(shelves.where(F.col("place") <= reach))
     near = spread(visits, "CustomerID").withColumn("place", places).join(front, ["shelf", "place"])
@@ -172,14 +246,13 @@ def _first_places(visits: DataFrame, shelves: DataFrame) -> DataFrame:
     return near.unionByName(balanced_join(far, shelves, ["shelf", "place"]))
 
 
-def _partners(owned: DataFrame, bars: DataFrame, shelves: DataFrame, rules: DataFrame) -> DataFrame:
+def _partners(owned: DataFrame, bars: DataFrame, rules: DataFrame) -> DataFrame:
     """The `together` votes of the new products that reach the `bar` of a customer's best sellers.
 
     A partner that all its rules together could not lift to the bar gets no votes to begin with.
     """
     together = F.sum("confidence") * _TOGETHER_WEIGHT
-    on_offer = with_key_in(rules, shelves.selectExpr("ProductID AS partner"), ["partner"])
-    ceilings = on_offer.groupBy("partner").agg(together.alias("ceiling"))
+    ceilings = rules.groupBy("partner").agg(together.alias("ceiling"))
     voters = balanced_join(owned, bars, ["CustomerID"], "left").fillna(0.0, "bar")
     votes = balanced_join(
         voters,

@@ -14,12 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.rows import spread, union_all
+from spokehouse.operators.rows import spread, tasks_for, union_all
 from spokehouse.sources.scratch import materialize
 
 # How many baskets can have a bit in a signed 64-bit mask.
 _MASK_BITS = 63
 
+# How many occurrences of sets one task counts in memory.
+_TASK_SETS = 1_500_000
+
+# The sets headed by an item that is in more baskets than this are counted in several parts.
+_PART_BASKETS = 50_000
+
 
 def frequent_sets(
     entries: DataFrame, min_support: int, max_size: int, chunk_size: int = 128
@@ -37,9 +43,8 @@ def frequent_sets(
         extended = _extend(members, prefix, min_support)
         prefix = [*prefix, _prefix_column(prefix)]
         items = [*prefix, "item"]
-        support = F.count_if("is_counted") + F.max(F.bit_count("mask"))
-        counted = extended.groupBy(*items).agg(support.alias("support"))
-        frequent = materialize(counted.where(F.col("support") >= min_support))
+        tasks = tasks_for(entries.sparkSession, _count_pairs(members, prefix[:-1]), _TASK_SETS)
+        frequent = materialize(_count_sets(extended, prefix, min_support, tasks))
         levels.append(frequent.select(F.sort_array(F.array(*items)).alias("items"), "support"))
         if size == max_size or frequent.isEmpty():
             break
@@ -82,6 +87,37 @@ def _prefix_column(prefix: list[str]) -> str:
     return f"item_{len(prefix) + 1}"
 
 
+def _count_pairs(members: DataFrame, prefix: list[str]) -> int:
+    """The most rows that `_extend` makes of the baskets without a bit."""
+    sizes = members.where("is_counted").groupBy("basket", *prefix).count()
+    return sizes.selectExpr("coalesce(sum(count * (count - 1) DIV 2), 0)").first()[0]
+
+
+def _count_sets(extended: DataFrame, prefix: list[str], min_support: int, tasks: int) -> DataFrame:
+    """The frequent ones among the sets, with their `support`.
+
+    Nearly all sets occur once, so counting before the shuffle would only fill memory and spill.
+    They are sent by prefix instead, which keeps a basket's sets in runs that compress well.
+    """
+    part = F.expr(f"pmod(hash(basket), ceil(head_frequency / {_PART_BASKETS}D))")
+    occurrences = extended.select(
+        *prefix,
+        F.when(F.col("head_frequency") > _PART_BASKETS, part).alias("part"),
+        "is_counted",
+        F.bit_count("mask").alias("masked"),
+        "item",
+    )
+    return (
+        occurrences.repartition(tasks, *prefix, "part")
+        .groupBy(*prefix, "part", "item")
+        .agg(F.count_if("is_counted").alias("counted"), F.max("masked").alias("masked"))
+        .where(f"part IS NOT NULL OR counted + masked >= {min_support}")
+        .groupBy(*prefix, "item")
+        .agg((F.sum("counted") + F.max("masked")).alias("support"))
+        .where(F.col("support") >= min_support)
+    )
+
+
 def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFrame:
     """Combine two sets of a basket that share their prefix into one set that is an item longer.
 
@@ -106,6 +142,7 @@ def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFram
         "basket",
         *prefix,
         f"x.item AS {_prefix_column(prefix)}",
+        "x.frequency AS head_frequency",
         "y.item",
         "y.frequency",
         "x.mask & y.mask AS mask",

@@ -39,6 +39,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """A task count that occupies the cluster, and grows with the rows so that no task's share does.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about a hash table or sort.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of too few row groups to occupy the cluster. A large one is left alone.
 

@@ -56,7 +56,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
+    rows.write.mode("append").parquet(empty_folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
 
 
