@@ -9,7 +9,7 @@ from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.keys import count_references
 from spokehouse.operators.ordered import OrderedGroups
 from spokehouse.operators.rows import no_rows, report_rows, union_all
-from spokehouse.plans.layers import Layers, Source
+from spokehouse.plans.layers import Layers, Source, join_orders
 from spokehouse.registry import job
 from spokehouse.sources.changeset import Changeset
 from spokehouse.sources.scratch import materialize
@@ -29,46 +29,60 @@ _REFERENCES = {
     CUSTOMER_DIMENSION: ("customer_key", ["customer_key"]),
     DATE_DIMENSION: ("date_key", ["order_date_key", "ship_date_key"]),
 }
+_FACT_KEYS = [column for _, columns in _REFERENCES.values() for column in columns]
 _SOURCE_IDS = {PRODUCT_DIMENSION: "ProductID", CUSTOMER_DIMENSION: "CustomerID"}
 
 
-def write_star(orders: DataFrame, products: DataFrame, warehouse: Warehouse) -> None:
+def write_star(
+    orders: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    headers_and_lines: tuple[DataFrame, DataFrame] | None = None,
+) -> None:
     """Replace the facts and all three dimensions together, from the two publish tables.
 
     A member keeps its key for good, also while no source mentions it. Raises `KeyCheckError`, and
     replaces nothing, unless every key of a fact has exactly one member.
+
+    If `orders` is a join still to be computed, give its `headers_and_lines` too. Each then gets its
+    key before they are paired, and the wide rows of the facts are never shuffled.
     """
+    mentions = materialize(_mentions(orders))
     builders = {
         PRODUCT_DIMENSION: lambda: _with_keys(
-            _product_members(orders, products), PRODUCT_DIMENSION, warehouse
+            _product_members(mentions, products), PRODUCT_DIMENSION, warehouse
         ).fillna(False, "product_inferred"),
         CUSTOMER_DIMENSION: lambda: _with_keys(
-            _customer_members(orders), CUSTOMER_DIMENSION, warehouse
+            mentions.select("CustomerID", "first_order_date"), CUSTOMER_DIMENSION, warehouse
         ),
-        DATE_DIMENSION: lambda: _calendar(orders),
+        DATE_DIMENSION: lambda: _calendar(mentions),
     }
     with warehouse.changes() as change:
         for_each(warehouse.spark, builders, lambda name: change.overwrite(name, builders[name]()))
-        facts = orders
-        for dimension, own_id in _SOURCE_IDS.items():
-            key, _ = _REFERENCES[dimension]
-            keys = change.read(dimension).select(own_id, key)
-            facts = balanced_join(facts, keys, [own_id], "left").fillna(UNKNOWN, key).drop(own_id)
+        if headers_and_lines:
+            headers, lines = headers_and_lines
+            headers = _refer(headers, CUSTOMER_DIMENSION, change)
+            facts = join_orders(headers, _refer(lines, PRODUCT_DIMENSION, change))
+        else:
+            facts = _refer(_refer(orders, CUSTOMER_DIMENSION, change), PRODUCT_DIMENSION, change)
         dates = {"order_date_key": date_key("OrderDate"), "ship_date_key": date_key("ShipDate")}
-        change.overwrite(FACTS, facts.withColumns(dates).drop("OrderDate", "ShipDate"))
+        kept = orders.drop(*_SOURCE_IDS.values(), "OrderDate", "ShipDate").columns
+        change.overwrite(FACTS, facts.withColumns(dates).select(*kept, *_FACT_KEYS))
         _require_one_member_per_key(change)
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
     """Each saved fact with its keys, and with the main attributes of its product and customer."""
     sales = warehouse.read(FACTS)
-    for dimension in _SOURCE_IDS:
-        sales = balanced_join(sales, warehouse.read(dimension), _REFERENCES[dimension][1])
+    # Customers first: an order's facts are saved together, and compress well while they stay so.
+    for dimension in (CUSTOMER_DIMENSION, PRODUCT_DIMENSION):
+        members = _for_lookup(warehouse.read(dimension))
+        sales = balanced_join(sales, members, _REFERENCES[dimension][1])
     return sales.select(
         "SalesOrderID",
         "SalesOrderDetailID",
         "TotalLineExtendedPrice",
-        *[column for _, columns in _REFERENCES.values() for column in columns],
+        *_FACT_KEYS,
         "ProductID",
         "product_inferred",
         "ProductCategoryName",
@@ -88,25 +102,48 @@ def build_sales_star(
 ) -> DataFrame:
     """Save the published orders as facts and dimensions with lasting keys, and join them again."""
     warehouse, layers = warehouse or Warehouse.scratch(spark), Layers(spark, source)
-    published = [layers.orders, layers.products]
-    if not isinstance(source, Warehouse):
-        published = for_each(spark, published, materialize).values()
-    write_star(*published, warehouse)
+    if isinstance(source, Warehouse):
+        write_star(layers.orders, layers.products, warehouse)
+    else:
+        products = materialize(layers.products)
+        write_star(layers.orders, products, warehouse, (layers.headers, layers.lines))
     return read_star(warehouse)
 
 
-def _product_members(orders: DataFrame, products: DataFrame) -> DataFrame:
+def _mentions(orders: DataFrame) -> DataFrame:
+    """A row for each product of the orders, and one for each customer with their dates."""
+    ids = "ProductID, NULL, NULL, NULL, NULL, CustomerID, OrderDate, ShipDate"
+    stacked = orders.selectExpr(f"stack(2, {ids}) AS (ProductID, CustomerID, ordered, shipped)")
+    return stacked.groupBy("ProductID", "CustomerID").agg(
+        F.min("ordered").alias("first_order_date"),
+        F.min(F.least("ordered", "shipped")).alias("first_day"),
+        F.max(F.greatest("ordered", "shipped")).alias("last_day"),
+    )
+
+
+def _for_lookup(members: DataFrame) -> DataFrame:
+    """Hash each task's share of the members, so that the facts need no sort.
+
+    Numbered members compress so well that Spark would otherwise broadcast millions of them.
+    """
+    return members.hint("shuffle_hash")
+
+
+def _refer(rows: DataFrame, dimension: str, change: Changeset) -> DataFrame:
+    """The rows with a dimension's key in place of their own id."""
+    own_id, (key, _) = _SOURCE_IDS[dimension], _REFERENCES[dimension]
+    keys = _for_lookup(change.read(dimension).select(own_id, key))
+    return balanced_join(rows, keys, [own_id], "left").fillna(UNKNOWN, key).drop(own_id)
+
+
+def _product_members(mentions: DataFrame, products: DataFrame) -> DataFrame:
     """The published products, and those inferred from the orders alone."""
-    inferred = orders.select("ProductID").distinct().join(products, "ProductID", "anti")
+    inferred = mentions.select("ProductID").dropna().join(products, "ProductID", "anti")
     return products.withColumn("product_inferred", F.lit(False)).unionByName(
         inferred.withColumn("product_inferred", F.lit(True)), allowMissingColumns=True
     )
 
 
-def _customer_members(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("CustomerID").agg(F.min("OrderDate").alias("first_order_date"))
-
-
 def _with_keys(members: DataFrame, dimension: str, warehouse: Warehouse) -> DataFrame:
     """A dimension's rows. New members are numbered on from the saved ones, in order of id."""
     spark, own_id, (key, _) = warehouse.spark, _SOURCE_IDS[dimension], _REFERENCES[dimension]
@@ -128,12 +165,13 @@ def _with_keys(members: DataFrame, dimension: str, warehouse: Warehouse) -> Data
     return rows
 
 
-def _calendar(orders: DataFrame) -> DataFrame:
+def _calendar(mentions: DataFrame) -> DataFrame:
     """The unknown day, and every day from the first to the last that an order names."""
-    days = "unix_date(OrderDate), unix_date(ShipDate)"
-    first, end = orders.selectExpr(f"min(least({days}))", f"max(greatest({days})) + 1").first()
-    numbers = orders.sparkSession.range(first or 0, end or 0, numPartitions=1)
-    numbers = numbers.union(report_rows(orders.sparkSession, [(None,)], "id bigint"))
+    first, end = mentions.selectExpr(
+        "unix_date(min(first_day))", "unix_date(max(last_day)) + 1"
+    ).first()
+    numbers = mentions.sparkSession.range(first or 0, end or 0, numPartitions=1)
+    numbers = numbers.union(report_rows(mentions.sparkSession, [(None,)], "id bigint"))
     return numbers.selectExpr("date_from_unix_date(int(id)) AS calendar_date").select(
         date_key("calendar_date").alias("date_key"),
         "calendar_date",

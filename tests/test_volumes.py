@@ -6,6 +6,8 @@ import pytest
 
 from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
+from spokehouse.plans.star import FACTS, build_sales_star
+from spokehouse.sources.table_folders import TableFolders
 from tests.support import frame, rows_of
 
 
@@ -44,3 +46,24 @@ def test_sets_that_are_counted_in_parts_get_their_whole_support(spark, monkeypat
     monkeypatch.setattr(itemsets, "_PART_BASKETS", 3)
     entries = frame(spark, [(b, i) for b in range(20) for i in (1, 2)], "basket long, item long")
     assert rows_of(itemsets.frequent_sets(entries, 20, 2)) == [([1, 2], 20)]
+
+
+@pytest.fixture
+def shuffled_columns(monkeypatch):
+    """For each table, the columns of every shuffle that was planned for its latest write."""
+    found, write = {}, TableFolders.write
+
+    def record(self, table, rows, partition_by):
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explained(rows))
+        found[table] = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+        write(self, table, rows, partition_by)
+
+    monkeypatch.setattr(TableFolders, "write", record)
+    return found
+
+
+def test_whole_facts_are_not_shuffled_to_get_keys(spark, folders, configure, shuffled_columns):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    build_sales_star(spark, folders["supplied"])
+    assert shuffled_columns[FACTS]
+    assert not any({"UnitPrice", "AccountNumber"} <= names for names in shuffled_columns[FACTS])
