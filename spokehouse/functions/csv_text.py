@@ -28,6 +28,11 @@ def header_line(content: Column | str) -> Column:
     return _let(line, lambda text: F.when(has_content(text), text))
 
 
+def through_header(content: Column | str) -> Column:
+    """A file's text up to the end of its header line, without the line break."""
+    return F.regexp_extract(content, _FIRST_LINE, 0)
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a file that have content: its header first, then its records."""
     unmarked = F.regexp_replace(content, rf"\A{_BYTE_ORDER_MARK}", "")

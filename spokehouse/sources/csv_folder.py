@@ -1,16 +1,17 @@
 """Datasets delivered as CSV files in a folder. Every file's own header names its fields."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spokehouse.datasets import DATASETS, Dataset, Kind
 from spokehouse.errors import MissingColumnsError, UnwritableValuesError
-from spokehouse.functions.csv_text import column_names, has_content, missing_columns
+from spokehouse.functions.csv_text import column_names, has_content, missing_columns, through_header
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.rows import first_of_each_task, on_all_cores
+from spokehouse.operators.rows import first_of_each_task
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.scratch import materialize, scratch_folder
 
@@ -20,6 +21,13 @@ CSV_OPTIONS = {"header": True, "charToEscapeQuoteEscaping": "\0"}
 # Up to this size, reading a whole file costs less than starting a task for its first line.
 SMALL_FILE_BYTES = 4 << 20
 
+# Archived files that begin alike are unpacked into one file of about this size.
+_MERGED_BYTES = 2 << 20
+
+# Names the subfolder that tells how many archived files each of its files stands for.
+_MERGED = "spokehouse_merged_files"
+_MERGED_IN_PATH = rf"/{_MERGED}=(\d+)/[^/]*$"
+
 # With these settings, each file of up to a terabyte is one task.
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -44,8 +52,7 @@ def read_csv_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> Data
         headers = headers.union(materialize(_as_headers(_first_lines_of_large_files(spark, path))))
         columns = _describe_columns(headers)
     if missing := _lacking(dataset, columns, file_count):
-        sound = headers.where(F.size(missing_columns("names", dataset.columns)) == 0)
-        raise MissingColumnsError(dataset.name, missing, file_count - sound.count())
+        raise MissingColumnsError(dataset.name, missing, _count_refused(lines, headers, dataset))
 
     names = _without_namesakes([column.name for column in columns] or dataset.columns)
     if all(c.files == file_count and c.leftmost == c.rightmost for c in columns):
@@ -55,14 +62,19 @@ def read_csv_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> Data
 
 
 def unpack_csv_files(files: DataFrame) -> str:
-    """Write archived files (`dataset`, `content`) to a new scratch folder, and return it."""
+    """Write archived files (`dataset`, `content`) to a new scratch folder, and return it.
+
+    Creating, listing and opening a small file costs far more than its records do. So files that are
+    equal up to the end of their header, sound or not, are written as one with all their records.
+    """
     spark = files.sparkSession
     folder = scratch_folder(spark, "csv")
     names = [dataset.name for dataset in DATASETS]
     for name in names:
         Folder(spark, folder).make(f"dataset={name}")
-    wanted = on_all_cores(files.where(F.col("dataset").isin(names)).select("dataset", "content"))
-    wanted.write.mode("append").partitionBy("dataset").option("maxRecordsPerFile", 1).text(folder)
+    merged = _merge_files(files.where(F.col("dataset").isin(names)))
+    writer = merged.write.mode("append").partitionBy("dataset", _MERGED)
+    writer.option("maxRecordsPerFile", 1).text(folder)
     return folder
 
 
@@ -88,6 +100,36 @@ def write_csv_dataset(rows: DataFrame, folder: str, dataset: Dataset) -> None:
     rows.write.options(**CSV_OPTIONS, **untrimmed).csv(f"{folder}/{dataset.name}")
 
 
+def _merge_files(files: DataFrame) -> DataFrame:
+    """`dataset` and `content` of files that each hold one header and the records of several."""
+    cut = files.withColumn("head", through_header("content")).selectExpr(
+        "dataset",
+        "head",
+        "substr(content, length(head) + 1) AS records",
+        "spark_partition_id() AS split",
+    )
+    alike = ["dataset", "head", "split"]
+    in_turn = Window.partitionBy(*alike).orderBy("records")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = F.floor(F.sum(F.octet_length("records")).over(so_far) / _MERGED_BYTES)
+    content = F.concat_ws("", "head", F.collect_list("records"))
+    return (
+        cut.withColumn("part", part)
+        .groupBy(*alike, "part")
+        .agg(F.count("*").alias(_MERGED), content.alias("content"))
+        .select("dataset", _MERGED, "content")
+    )
+
+
+def _count_refused(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> int:
+    """The files that lack a required column. A merged one counts for all that went into it."""
+    merged = [re.search(_MERGED_IN_PATH, file) for file in lines.inputFiles()]
+    sound = headers.where(F.size(missing_columns("names", dataset.columns)) == 0)
+    files = F.coalesce(F.regexp_extract("file", _MERGED_IN_PATH, 1).try_cast("bigint"), F.lit(1))
+    (passed,) = sound.select(F.zeroifnull(F.sum(files))).first()
+    return sum(int(match[1]) if match else 1 for match in merged) - passed
+
+
 def _first_lines_of_small_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """`file` and its first `line` with content.
 
@@ -112,7 +154,9 @@ def _first_lines_of_large_files(spark: SparkSession, path: str) -> DataFrame:
     """The same from one task per file, which stops at that line."""
     session, settings = spark.newSession(), spark.conf.getAll | _ONE_FILE_PER_TASK
     for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Spark refuses to set what belongs to the whole application on one session.
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
     lines = _first_blocks(session.read.text(path), f"_metadata.file_size > {SMALL_FILE_BYTES}")
     return first_of_each_task(lines)
 
@@ -158,7 +202,7 @@ def _without_namesakes(names: Sequence[str]) -> list[str]:
 
 def _read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).drop(_MERGED)
 
 
 def _read_by_header(

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from spokehouse.datasets import LINES
+from spokehouse.errors import MissingColumnsError
 from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
 from spokehouse.plans.star import FACTS, build_sales_star
+from spokehouse.sources import csv_folder
 from spokehouse.sources.table_folders import TableFolders
 from tests.support import frame, rows_of
 
@@ -67,3 +70,29 @@ def test_whole_facts_are_not_shuffled_to_get_keys(spark, folders, configure, shu
     build_sales_star(spark, folders["supplied"])
     assert shuffled_columns[FACTS]
     assert not any({"UnitPrice", "AccountNumber"} <= names for names in shuffled_columns[FACTS])
+
+
+def unpack_line_files(spark, contents: list[str]) -> str:
+    rows = [(LINES.name, content) for content in contents]
+    files = frame(spark, rows, "dataset string, content string")
+    return csv_folder.unpack_csv_files(files.coalesce(1))
+
+
+@pytest.mark.parametrize(("size", "files"), [(10_000, 1), (200, 3)])
+def test_files_with_one_header_are_unpacked_into_few(spark, monkeypatch, size, files):
+    monkeypatch.setattr(csv_folder, "_MERGED_BYTES", size)
+    header = ",".join(LINES.columns)
+    folder = unpack_line_files(spark, [f"{header}\r\n{n}" for n in range(100, 200)])
+    lines = csv_folder.read_csv_dataset(spark, folder, LINES)
+    assert (len(lines.inputFiles()), lines.columns) == (files, LINES.columns)
+    assert [int(row[0]) for row in rows_of(lines)] == list(range(100, 200))
+
+
+def test_refused_files_are_counted_singly_although_unpacked_together(spark):
+    header = ",".join(LINES.columns)
+    # The damaged and empty files are made up for this test.
+    refused = [f"{header[1:]}\n1"] * 3 + ["", "", "\n", None]
+    folder = unpack_line_files(spark, [header] * 4 + refused)
+    with pytest.raises(MissingColumnsError) as error:
+        csv_folder.read_csv_dataset(spark, folder, LINES)
+    assert error.value.problems == 7
