@@ -96,3 +96,10 @@ def test_refused_files_are_counted_singly_although_unpacked_together(spark):
     with pytest.raises(MissingColumnsError) as error:
         csv_folder.read_csv_dataset(spark, folder, LINES)
     assert error.value.problems == 7
+
+
+def test_tables_and_their_rewritten_partitions_are_compressed_with_zstd(spark, warehouse):
+    rows = spark.range(10).selectExpr("id", "int(id % 2) AS part")
+    warehouse.overwrite("t", rows, ["part"])
+    warehouse.replace_partitions("t", rows.where("part = 1"))
+    assert {file.split(".")[-2] for file in warehouse.read("t").inputFiles()} == {"zstd"}
