@@ -1,11 +1,13 @@
 """How much the heavier jobs shuffle, write and hold in one task."""
 
 import re
+from datetime import date
 
 import pytest
 
-from spokehouse.datasets import LINES
+from spokehouse.datasets import HEADERS, LINES
 from spokehouse.errors import MissingColumnsError
+from spokehouse.incremental.archive import ORDER_TABLES, archive_orders, archive_table
 from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
 from spokehouse.plans.star import FACTS, build_sales_star
@@ -103,3 +105,21 @@ def test_tables_and_their_rewritten_partitions_are_compressed_with_zstd(spark, w
     warehouse.overwrite("t", rows, ["part"])
     warehouse.replace_partitions("t", rows.where("part = 1"))
     assert {file.split(".")[-2] for file in warehouse.read("t").inputFiles()} == {"zstd"}
+
+
+def test_archiving_shuffles_only_the_ids_of_orders(spark, warehouse, configure, shuffled_columns):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    orders = spark.range(20_000, numPartitions=2).selectExpr(
+        "if(id = 7, NULL, xxhash64(id)) AS SalesOrderID",
+        "if(id < 10000 AND id != 5 OR id = 15000, date'2020-01-01', date'2024-01-01') AS OrderDate",
+        "id AS payload",
+    )
+    warehouse.overwrite_all(dict.fromkeys(ORDER_TABLES, orders))
+    archive_orders(warehouse, date(2023, 1, 1))
+    assert not any("payload" in names for table in shuffled_columns.values() for names in table)
+    old = {*range(10_000), 15_000} - {5, 7}
+    for table, expected in (
+        (archive_table(HEADERS.store_table), old),
+        (HEADERS.store_table, set(range(20_000)) - old),
+    ):
+        assert [n for (n,) in rows_of(warehouse.read(table).select("payload"))] == sorted(expected)
