@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.datasets import HEADERS, LINE_PARENTS, LINES, PRODUCTS, Dataset
 from spokehouse.functions.money import extended_price, total_or_zero
 from spokehouse.operators.joins import balanced_join
-from spokehouse.operators.keys import collapse_copies
+from spokehouse.operators.keys import collapse_copies, count_references, repeated_keys
 from spokehouse.operators.rows import union_all
 from spokehouse.plans.analysis import write_analysis_tables
 from spokehouse.plans.publish import write_publish_tables
@@ -31,12 +31,17 @@ def classify_headers(headers: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Like `classify_headers`; a line also needs its parents, whose keys must be unique."""
+    """Like `classify_headers`; a line also needs its parents.
+
+    The absent parents are found from the keys alone, and whole lines are joined only with those.
+    """
     flagged, faults = _flag_conflicts(lines, LINES), {}
     for relationship, parents in (("order", headers), ("product", products)):
-        key, found = LINE_PARENTS[relationship].key, f"has_{relationship}"
-        flagged = balanced_join(flagged, parents.selectExpr(key, f"true AS {found}"), [key], "left")
-        faults[f"no_{relationship}"] = F.isnull(found)
+        key, fault = LINE_PARENTS[relationship].key, f"no_{relationship}"
+        absent = count_references(parents, lines, [key]).where("parent_rows = 0")
+        absent = materialize(absent.selectExpr(key, f"true AS {fault}"))
+        flagged = balanced_join(flagged, absent, [key], "left")
+        faults[fault] = F.isnull(key) | F.col(fault)
     return _with_outcome(flagged, LINES, faults)
 
 
@@ -84,12 +89,20 @@ def refresh_with_quarantine(
 def _flag_conflicts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The distinct rows, each with its `copies` and whether its key `conflicts`.
 
-    Both sides of the join need the same rows and columns of `variants`, so Spark makes them once.
+    Only the rows of repeated keys are shuffled and compared. Both sides of their join need the same
+    rows and columns of `variants`, so Spark makes them once.
     """
-    variants = collapse_copies(rows)
+    key = [dataset.key]
+    repeated = materialize(repeated_keys(rows, key).select(key))
+    single, several = (
+        balanced_join(rows, repeated, key, how, nulls_match=True) for how in ("anti", "semi")
+    )
+    variants = collapse_copies(several)
     has_variants = (F.sum("copies") > F.max("copies")).alias("conflicts")
-    disputed = variants.groupBy(dataset.key).agg(has_variants).where("conflicts")
-    return balanced_join(variants, disputed, [dataset.key], "left", nulls_match=True)
+    disputed = variants.groupBy(key).agg(has_variants).where("conflicts")
+    return balanced_join(variants, disputed, key, "left", nulls_match=True).unionByName(
+        single.selectExpr("*", "1L AS copies", "false AS conflicts")
+    )
 
 
 def _with_outcome(flagged: DataFrame, dataset: Dataset, faults: Mapping[str, Column]) -> DataFrame:

@@ -10,6 +10,7 @@ from spokehouse.errors import MissingColumnsError
 from spokehouse.incremental.archive import ORDER_TABLES, archive_orders, archive_table
 from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
+from spokehouse.plans.quarantine import classify_lines
 from spokehouse.plans.star import FACTS, build_sales_star
 from spokehouse.sources import csv_folder
 from spokehouse.sources.table_folders import TableFolders
@@ -123,3 +124,13 @@ def test_archiving_shuffles_only_the_ids_of_orders(spark, warehouse, configure,
         (HEADERS.store_table, set(range(20_000)) - old),
     ):
         assert [n for (n,) in rows_of(warehouse.read(table).select("payload"))] == sorted(expected)
+
+
+def test_lines_with_sound_keys_are_classified_without_a_shuffle(spark):
+    ids = spark.range(5000).union(spark.range(2))
+    lines = ids.selectExpr(*[f"id AS {column}" for column in LINES.columns])
+    parents = spark.range(4999).selectExpr("id AS SalesOrderID", "id + 1 AS ProductID")
+    classified = classify_lines(lines, parents, parents)
+    assert 0 < sum(shuffled_rows(classified)) < 100
+    counts = dict(rows_of(classified.groupBy("outcome").sum("copies")))
+    assert counts == {"accepted": 4998, "no_order": 1, "no_product": 1, "repeat": 2}
