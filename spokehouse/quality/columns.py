@@ -1,9 +1,9 @@
 """Reports on the values of source columns: what is missing, and what typing rejects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.datasets import DATASETS, Dataset
+from spokehouse.datasets import DATASETS, Dataset, Kind
 from spokehouse.functions.parsing import is_blank, parse
 from spokehouse.operators.rows import report_rows, union_all
 from spokehouse.operators.schema import list_unreadable, require_readable
@@ -18,18 +18,16 @@ REJECTED_VALUES = "quality_rejected_values"
 def measure_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per column: its null, blank and unreadable values, and its exact number of distinct ones.
 
-    One scan counts every distinct cell, and the measures are read off those counts.
+    One scan counts the cells, and the measures are read off those counts. A value other than text
+    is one bit in a word that it shares with 63 neighbours, so a key needs no entry for every row.
     """
-    cells = [
-        F.struct(
-            is_blank(column).alias("is_blank"), parse(column, kind).cast("string").alias("value")
-        )
-        for column, kind in dataset.kinds.items()
-    ]
+    cells = [_cell(column, kind) for column, kind in dataset.kinds.items()]
+    bit = F.expr("shiftleft(1L, int(cell.number & 63))")
     counts = (
         raw.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
-        .groupBy("position", "cell.is_blank", "cell.value")
-        .agg(F.count("*").alias("cells"))
+        .withColumn("word", F.shiftright("cell.number", 6))
+        .groupBy("position", "cell.is_blank", "cell.text", "word")
+        .agg(F.count("*").alias("cells"), F.bit_or(bit).alias("bits"))
     )
     # A count of zero for each column gives it a row even if the table is empty.
     zeros = report_rows(
@@ -39,9 +37,9 @@ def measure_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
         "row_count": "sum(cells)",
         "null_count": "sum(if(is_blank IS NULL, cells, 0))",
         "blank_count": "sum(if(is_blank, cells, 0))",
-        "unreadable_count": "sum(if(NOT is_blank AND value IS NULL, cells, 0))",
-        "null_rate": "try_divide(sum(if(value IS NULL, cells, 0)), sum(cells))",
-        "distinct_count": "count(value)",
+        "unreadable_count": "sum(if(NOT is_blank AND text IS NULL AND word IS NULL, cells, 0))",
+        "null_rate": "try_divide(sum(if(text IS NULL AND word IS NULL, cells, 0)), sum(cells))",
+        "distinct_count": "count(text) + coalesce(sum(bit_count(bits)), 0)",
     }
     return (
         counts.unionByName(zeros, allowMissingColumns=True)
@@ -79,3 +77,17 @@ def unreadable_values(
     if strict:
         require_readable(saved)
     return saved
+
+
+def _cell(column: str, kind: Kind) -> Column:
+    """`is_blank`, and the typed value either as `text` or as a whole `number` of its own."""
+    text, number = F.lit(None).cast("string"), parse(column, kind)
+    match kind:
+        case Kind.TEXT:
+            text, number = number, F.lit(None)
+        case Kind.DATE:
+            number = F.unix_date(number)
+        case Kind.DECIMAL:
+            number = number * 10_000
+    blank = is_blank(column).alias("is_blank")
+    return F.struct(blank, text.alias("text"), number.cast("bigint").alias("number"))

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.datasets import HEADERS, LINES
 from spokehouse.errors import MissingColumnsError
@@ -12,6 +13,7 @@ from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
 from spokehouse.plans.quarantine import classify_lines
 from spokehouse.plans.star import FACTS, build_sales_star
+from spokehouse.quality.columns import measure_columns
 from spokehouse.sources import csv_folder
 from spokehouse.sources.table_folders import TableFolders
 from tests.support import frame, rows_of
@@ -134,3 +136,18 @@ def test_lines_with_sound_keys_are_classified_without_a_shuffle(spark):
     assert 0 < sum(shuffled_rows(classified)) < 100
     counts = dict(rows_of(classified.groupBy("outcome").sum("copies")))
     assert counts == {"accepted": 4998, "no_order": 1, "no_product": 1, "repeat": 2}
+
+
+def test_distinct_keys_are_counted_without_an_entry_for_each(spark):
+    raw = spark.range(-5000, 5000).selectExpr(*[f"string(id) AS {c}" for c in LINES.columns[:4]])
+    metrics = measure_columns(raw.withColumns(dict.fromkeys(LINES.columns[4:], F.lit("1"))), LINES)
+    assert 0 < sum(shuffled_rows(metrics)) < 2000
+    assert rows_of(metrics.select("distinct_count")) == [(1,)] * 2 + [(10_000,)] * 4
+
+
+def test_the_largest_amounts_stay_distinct_to_their_last_place(spark):
+    amounts = [f"{sign}99999999999999.999{digit}" for sign in "+-" for digit in "89"]
+    columns = ", ".join(f"{column} string" for column in LINES.columns)
+    raw = frame(spark, [[amount] * len(LINES.columns) for amount in amounts], columns)
+    prices = measure_columns(raw, LINES).where("column_name = 'UnitPrice'")
+    assert rows_of(prices.select("distinct_count")) == [(4,)]
