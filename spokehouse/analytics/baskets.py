@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from spokehouse.operators.itemsets import frequent_sets
 from spokehouse.operators.joins import balanced_join
 from spokehouse.operators.ranking import top_n_per_group
+from spokehouse.operators.rows import tasks_for
 from spokehouse.plans.layers import Layers, Source
 from spokehouse.registry import job
 from spokehouse.sources.scratch import materialize
 
+# How many lines one task rids of repeats in memory.
+_TASK_LINES = 1_000_000
+
 
 def find_partners(lines: DataFrame, n: int, min_orders: int) -> DataFrame:
     """For each product, the `n` others that share the most orders with it, `min_orders` at least.
@@ -66,4 +70,5 @@ def frequent_product_sets(
 
 def _basket_entries(lines: DataFrame) -> DataFrame:
     entries = lines.selectExpr("SalesOrderID AS basket", "ProductID AS item")
-    return materialize(entries.dropna().distinct())
+    tasks = tasks_for(lines.sparkSession, lines.count(), _TASK_LINES)
+    return materialize(entries.dropna().repartition(tasks, "basket").distinct())

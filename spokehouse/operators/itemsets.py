@@ -40,15 +40,16 @@ def frequent_sets(
     prefix: list[str] = []
     levels = []
     for size in range(2, max_size + 1):
+        heads = [*prefix, _prefix_column(prefix)]
+        items = [*heads, "item"]
+        tasks = tasks_for(entries.sparkSession, _count_pairs(members, prefix), _TASK_SETS)
         extended = _extend(members, prefix, min_support)
-        prefix = [*prefix, _prefix_column(prefix)]
-        items = [*prefix, "item"]
-        tasks = tasks_for(entries.sparkSession, _count_pairs(members, prefix[:-1]), _TASK_SETS)
-        frequent = materialize(_count_sets(extended, prefix, min_support, tasks))
+        frequent = materialize(_count_sets(extended, heads, min_support, tasks))
         levels.append(frequent.select(F.sort_array(F.array(*items)).alias("items"), "support"))
         if size == max_size or frequent.isEmpty():
             break
-        members = materialize(balanced_join(extended, frequent, items, "semi"))
+        members = materialize(_growing_sets(members, frequent, prefix, min_support))
+        prefix = heads
     return union_all(levels)
 
 
@@ -79,8 +80,12 @@ def _frequent_members(entries: DataFrame, min_support: int, chunk_size: int) ->
 
 
 def _bit_of_basket(largest_first: list) -> Column:
-    bits = [F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(largest_first)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+    """Costs most rows one lookup in a set, instead of a comparison with each of the baskets."""
+    if not largest_first:
+        return F.lit(0).cast("bigint")
+    basket, bits = F.col("basket"), F.lit([1 << n for n in range(len(largest_first))])
+    bit = F.element_at(bits, F.array_position(F.lit(largest_first), basket).cast("int"))
+    return F.when(basket.isin(largest_first), bit).otherwise(0).cast("bigint")
 
 
 def _prefix_column(prefix: list[str]) -> str:
@@ -118,10 +123,36 @@ def _count_sets(extended: DataFrame, prefix: list[str], min_support: int, tasks:
     )
 
 
-def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFrame:
+def _growing_sets(
+    members: DataFrame, frequent: DataFrame, prefix: list[str], min_support: int
+) -> DataFrame:
+    """The occurrences of those `frequent` sets that have a sibling to be combined with.
+
+    Members of no such set are dropped first. The others carry a hashed bit for each item that may
+    follow them, which rules out most other pairs before they are shuffled for the exact test.
+    """
+    heads = [*prefix, _prefix_column(prefix)]
+    families = frequent.groupBy(*heads).count().where("count > 1")
+    growing = materialize(balanced_join(frequent, families, heads, "semi"))
+    roles = f"stack(2, {heads[-1]}, shiftleft(1L, hash(item)), item, 0L) AS (item, follower)"
+    followers = (
+        growing.selectExpr(*prefix, roles)
+        .groupBy(*prefix, "item")
+        .agg(F.bit_or("follower").alias("followers"))
+    )
+    needed = materialize(balanced_join(members, followers, [*prefix, "item"]))
+    may_follow = "x.followers & shiftleft(1L, hash(y.item)) != 0"
+    likely = _extend(needed, prefix, min_support, may_follow).drop("head_frequency")
+    return balanced_join(likely, growing, [*heads, "item"], "semi")
+
+
+def _extend(
+    members: DataFrame, prefix: list[str], min_support: int, condition: str = "true"
+) -> DataFrame:
     """Combine two sets of a basket that share their prefix into one set that is an item longer.
 
     The rarer of the two last items joins the prefix, so a best seller never heads a large group.
+    In the `condition`, the set with that item is `x` and the other `y`.
     """
     # With the basket's own columns in the key, both sides are alike and share one shuffle.
     tile = ["basket", "is_counted", "chunks", *prefix, "low_chunk", "high_chunk"]
@@ -137,6 +168,7 @@ def _extend(members: DataFrame, prefix: list[str], min_support: int) -> DataFram
         .where("x.frequency < y.frequency OR (x.frequency = y.frequency AND x.item < y.item)")
         .where("low_chunk = high_chunk OR x.chunk != y.chunk")
         .where(f"is_counted OR bit_count(x.mask & y.mask) >= {min_support}")
+        .where(condition)
     )
     return combined.selectExpr(
         "basket",

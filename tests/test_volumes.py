@@ -14,7 +14,7 @@ from spokehouse.operators import itemsets
 from spokehouse.plans.quarantine import classify_lines
 from spokehouse.plans.star import FACTS, build_sales_star
 from spokehouse.quality.columns import measure_columns
-from spokehouse.sources import csv_folder
+from spokehouse.sources import csv_folder, scratch
 from spokehouse.sources.table_folders import TableFolders
 from tests.support import frame, rows_of
 
@@ -151,3 +151,21 @@ def test_the_largest_amounts_stay_distinct_to_their_last_place(spark):
     raw = frame(spark, [[amount] * len(LINES.columns) for amount in amounts], columns)
     prices = measure_columns(raw, LINES).where("column_name = 'UnitPrice'")
     assert rows_of(prices.select("distinct_count")) == [(4,)]
+
+
+def test_rare_pairs_are_not_shuffled_again_to_grow_larger_sets(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles, save = [], scratch._write_and_read
+
+    def record(rows, folder):
+        shuffles.extend(shuffled_rows(rows))
+        return save(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", record)
+    # The rows and columns of a grid as baskets: every item is frequent, but none of 62,400 pairs.
+    baskets = "explode(array(id DIV 40, 40 + id % 40)) AS basket"
+    grid = spark.range(1600).selectExpr(baskets, "id AS item")
+    bundle = spark.range(-3, 0).selectExpr("explode(array(-1L, -2L)) AS basket", "id AS item")
+    found = itemsets.frequent_sets(grid.union(bundle), min_support=2, max_size=3)
+    assert [items for items, _ in rows_of(found)] == [[-3, -2], [-3, -2, -1], [-3, -1], [-2, -1]]
+    assert len([rows for rows in shuffles if rows > 10_000]) == 1
