@@ -13,6 +13,7 @@ from spokehouse.functions.parsing import parse
 from spokehouse.functions.products import DEFAULT_COLOR, implied_category, preference
 from spokehouse.operators.joins import balanced_join, with_key_in, with_key_not_in
 from spokehouse.operators.ranking import greatest_per_group
+from spokehouse.operators.rows import tasks_for
 from spokehouse.operators.schema import require_columns, type_columns
 from spokehouse.plans.sales import (
     add_up,
@@ -36,6 +37,9 @@ PUBLISHED_ORDERS = "publish_orders"
 # The partition columns of the published orders, where those are saved by month.
 MONTH = ["OrderYear", "OrderMonth"]
 
+# How many lines one task sums by order, and a report then sorts, in memory.
+_TASK_LINES = 250_000
+
 # What a feed says about a change, besides the record. The product feed has no change type.
 _CHANGE_COLUMNS = ("update_id", "changed_at", "received_at", "change_type")
 
@@ -184,11 +188,16 @@ class Layers:
 
         The lines are summed before they meet their headers. Both sides then have few rows per
         order, so the result can stay partitioned by order for the windows of a report.
+
+        Nearly every line makes a sum of its own, so they are summed only after the shuffle, by a
+        number of tasks that grows with the lines.
         """
         by = [HEADERS.key, *product_columns]
+        lines = self.sales(order_year()) if self._is_saved else measure_lines(self.lines)
+        tasks = tasks_for(self._spark, lines.count(), _TASK_LINES)
+        described = with_product(lines, self.products, product_columns).repartition(tasks, *by)
         if self._is_saved:
-            sales = with_product(self.sales(order_year()), self.products, product_columns)
-            return add_up(sales, *by, "OrderYear")
-        parts = add_up(with_product(measure_lines(self.lines), self.products, product_columns), *by)
-        years = count_headers(self.headers, order_year()).hint("merge")
-        return times_copies(parts.join(years, HEADERS.key))
+            return add_up(described, *by, "OrderYear").repartition(tasks, HEADERS.key)
+        parts = add_up(described, *by).repartition(tasks, HEADERS.key)
+        years = count_headers(self.headers, order_year()).repartition(tasks, HEADERS.key)
+        return times_copies(parts.join(years.hint("merge"), HEADERS.key))

@@ -11,6 +11,7 @@ from spokehouse.errors import MissingColumnsError
 from spokehouse.incremental.archive import ORDER_TABLES, archive_orders, archive_table
 from spokehouse.models import recommendations
 from spokehouse.operators import itemsets
+from spokehouse.plans import layers
 from spokehouse.plans.quarantine import classify_lines
 from spokehouse.plans.star import FACTS, build_sales_star
 from spokehouse.quality.columns import measure_columns
@@ -138,6 +139,13 @@ def test_lines_with_sound_keys_are_classified_without_a_shuffle(spark):
     assert counts == {"accepted": 4998, "no_order": 1, "no_product": 1, "repeat": 2}
 
 
+def test_no_task_of_the_cube_gets_much_more_than_its_share_of_lines(spark, folders, monkeypatch):
+    monkeypatch.setattr(layers, "_TASK_LINES", 250)
+    parts = layers.Layers(spark, folders["supplied"]).yearly_order_parts("Color")
+    sizes = parts.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in sizes.collect()) < 500
+
+
 def test_distinct_keys_are_counted_without_an_entry_for_each(spark):
     raw = spark.range(-5000, 5000).selectExpr(*[f"string(id) AS {c}" for c in LINES.columns[:4]])
     metrics = measure_columns(raw.withColumns(dict.fromkeys(LINES.columns[4:], F.lit("1"))), LINES)
